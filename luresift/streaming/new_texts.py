@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from luresift.functions.text import has_content
+from luresift.functions.common import digest
+from luresift.operators.messages import without_blanks
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import INBOX
 from luresift.streaming.runner import run_batches
@@ -19,15 +20,15 @@ def first_sightings(messages: DataFrame) -> DataFrame:
     picks the earliest and thins them out map-side; a text is new while it has been in only one batch.
     """
     return (
-        messages.where(has_content(F.col("text")))
+        without_blanks(messages)
         .withColumn("batch", F.current_timestamp())
-        .groupBy("text")
+        .groupBy(digest(F.col("text")))
         .agg(
-            F.min(F.struct("arrived_at", "sms_id", "sender")).alias("first"),
+            F.min(F.struct("arrived_at", "sms_id", "sender", "text")).alias("first"),
             (F.min("batch") == F.max("batch")).alias("is_new"),
         )
         .where("is_new")
-        .select("text", "first.*")
+        .select("first.*")
     )
 
 
