@@ -17,50 +17,56 @@ from luresift.functions.contacts import LINK, PHONE
 from luresift.functions.patterns import phrase_pattern
 
 # The wording that raises each phrase flag. Stems such as "suspend" match only as whole words.
-_URGENCY = r"\b(urgent|immediately|now|asap|hurry|expire[sd]?|last.?chance|today.?only)\b"
-_OTP_PIN = (
-    r"\b(share.{0,20}(otp|pin|cvv|password)|(send|enter|provide|give).{0,20}(otp|pin)|confirm.{0,20}pin"
-    r"|otp.{0,30}(share|send|required|verify|claim|transfer|receive|unlock|activate)"
-    r"|pin.{0,20}(share|send|required|verify|unlock|activate)|upi.{0,10}pin|cvv\b)"
-)
-_KYC_BLOCK = r"\b(kyc|blocked?|suspend|deactivat|frozen?|locked?)\b"
-_PRIZE = r"\b(won|winner|prize|lottery|reward|congratul|claim|lucky)\b"
-_CALL_ACTION = r"\b(call|contact|click|tap|visit|open|download|install)\b.{0,30}(link|here|now|below|number|app)\b"
-_REFUND_TRICK = r"\b(refund|cashback|electricity.?bill|gas.?bill)\b.{0,40}\b(upi|pay|send|transfer)\b"
+PHRASES = {
+    "urgency": r"\b(urgent|immediately|now|asap|hurry|expire[sd]?|last.?chance|today.?only)\b",
+    "otp_pin": (
+        r"\b(share.{0,20}(otp|pin|cvv|password)|(send|enter|provide|give).{0,20}(otp|pin)|confirm.{0,20}pin"
+        r"|otp.{0,30}(share|send|required|verify|claim|transfer|receive|unlock|activate)"
+        r"|pin.{0,20}(share|send|required|verify|unlock|activate)|upi.{0,10}pin|cvv\b)"
+    ),
+    "kyc_block": r"\b(kyc|blocked?|suspend|deactivat|frozen?|locked?)\b",
+    "prize": r"\b(won|winner|prize|lottery|reward|congratul|claim|lucky)\b",
+    "call_action": (
+        r"\b(call|contact|click|tap|visit|open|download|install)\b.{0,30}(link|here|now|below|number|app)\b"
+    ),
+    "refund_trick": r"\b(refund|cashback|electricity.?bill|gas.?bill)\b.{0,40}\b(upi|pay|send|transfer)\b",
+}
+
+_PATTERNS = {name: phrase_pattern(phrase) for name, phrase in PHRASES.items()} | {"phone": PHONE, "url": LINK}
 
 
 @dataclass(frozen=True)
 class RedFlag:
-    """One trick: the Java pattern that finds it, how serious it is and why it matters."""
+    """One trick: how serious it is, why it matters, and how its evidence is shown."""
 
     name: str
     severity: str
-    pattern: str
     why: str
     lists_every_match: bool = False
     quotable: bool = True
 
     def raised(self, text: Column) -> Column:
         """Whether ``text`` raises the flag; false for a null text."""
-        return text.isNotNull() & text.rlike(self.pattern)
+        return text.isNotNull() & text.rlike(_PATTERNS[self.name])
 
     def match(self, text: Column) -> Column:
         """The words that raise the flag, spelled as in ``text``; null if there are none."""
-        if not self.lists_every_match:
-            return F.regexp_substr(text, F.lit(self.pattern))
-        return F.nullif(F.array_join(F.regexp_extract_all(text, F.lit(self.pattern), 0), ", "), F.lit(""))
+        pattern = F.lit(_PATTERNS[self.name])
+        if self.lists_every_match:
+            return F.nullif(F.array_join(F.regexp_extract_all(text, pattern, 0), ", "), F.lit(""))
+        return F.regexp_substr(text, pattern)
 
 
 # In checklist order. Links are not quoted back, so that a warning never spreads them.
 RED_FLAGS = (
-    RedFlag("urgency", "high", phrase_pattern(_URGENCY), "A deadline is meant to keep you from checking."),
-    RedFlag("otp_pin", "high", phrase_pattern(_OTP_PIN), "Whoever has your code or PIN can move your money."),
-    RedFlag("kyc_block", "high", phrase_pattern(_KYC_BLOCK), "Talk of losing your account is meant to scare."),
-    RedFlag("prize", "high", phrase_pattern(_PRIZE), "Winnings from a draw you never entered are bait."),
-    RedFlag("phone", "medium", PHONE, "Ring a number only if you already know it.", lists_every_match=True),
-    RedFlag("url", "high", LINK, "The message holds a link, which may lead to a forged page.", quotable=False),
-    RedFlag("call_action", "medium", phrase_pattern(_CALL_ACTION), "You are being steered to act at once."),
-    RedFlag("refund_trick", "high", phrase_pattern(_REFUND_TRICK), "Getting money back never takes a payment."),
+    RedFlag("urgency", "high", "A deadline is meant to keep you from checking."),
+    RedFlag("otp_pin", "high", "Whoever has your code or PIN can move your money."),
+    RedFlag("kyc_block", "high", "Talk of losing your account is meant to scare."),
+    RedFlag("prize", "high", "Winnings from a draw you never entered are bait."),
+    RedFlag("phone", "medium", "Ring a number only if you already know it.", lists_every_match=True),
+    RedFlag("url", "high", "The message holds a link, which may lead to a forged page.", quotable=False),
+    RedFlag("call_action", "medium", "You are being steered to act at once."),
+    RedFlag("refund_trick", "high", "Getting money back never takes a payment."),
 )
 
 FLAG_BY_NAME = {flag.name: flag for flag in RED_FLAGS}

@@ -1,4 +1,4 @@
-"""Finding the named queries."""
+"""Finding and running the named queries."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from luresift.errors import JobError
 from luresift.plans import corpus, evaluation, flags, incremental, senders, text, training, verdicts
+from luresift.sources.versions import publish
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -22,3 +24,12 @@ def named_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a named query, and store its result if there is an output location."""
+    queries = named_queries()
+    if name not in queries:
+        raise JobError(f"There is no query {name}. The queries are: {', '.join(queries)}.")
+    result = queries[name](spark, data_dir)
+    return publish(result, output) if output else result

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; any session works.
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark drop a checkpoint once the DataFrame built on it is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

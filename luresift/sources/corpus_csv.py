@@ -11,7 +11,14 @@ from luresift.sources.tables import LABELLED
 
 EXCHANGE_SCHEMA = "text STRING, label INT, language STRING"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled, no other character is special, and white space is data.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file with line breaks inside quotes cannot be split between tasks, so files are kept small.
 _ROWS_PER_FILE = 1_000_000

@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from luresift.session import build_session
 from tests import odd_rows
 
+# Each example is a batch of texts and costs a few Spark jobs.
+hypothesis.settings.register_profile("spark", max_examples=8, deadline=None, database=None, derandomize=True)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

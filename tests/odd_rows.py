@@ -132,7 +132,10 @@ def _inbox(draw: random.Random) -> list[tuple]:
         delay = draw.choice([0, 0, 0, 0, 10, 20, 30, 1440, 4000, -60, None])
         sent = None if delay is None else arrived - (moment(minutes=delay) - moment())
         sender = SENDERS[0] if draw.random() < 1 / 3 else draw.choice(SENDERS)
-        rows.append((sms_id, draw.choice([None, *range(8)]), sender, draw.choice(texts), sent, arrived))
+        text = draw.choice(texts)
+        if text in SCAM_TEXTS and draw.random() < 0.2:
+            text += f" ref{draw.randrange(5)}"
+        rows.append((sms_id, draw.choice([None, *range(8)]), sender, text, sent, arrived))
     rows += [*draw.sample(rows, 40), *[rows[0]] * 100]
     draw.shuffle(rows)
     return rows
