@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from luresift.functions.patterns import DIGIT, NOT_AFTER_DIGIT
+from luresift.functions.patterns import DIGIT, NOT_AFTER_DIGIT, quick_reject
 
 # An Indian mobile number, and the ways in which a link can begin.
 MOBILE_NUMBER = f"[6-9]{DIGIT}{{9}}"
+_LINK_OPENING = r"(https?://|www\.|bit\.ly/|tinyurl\.com)"
+
 PHONE = f"(?=[6-9]){NOT_AFTER_DIGIT}{MOBILE_NUMBER}(?!{DIGIT})"
-LINK = r"(?iU)(https?://|www\.|bit\.ly/|tinyurl\.com)\S+"
+LINK = rf"(?iU){quick_reject(_LINK_OPENING)}{_LINK_OPENING}\S+"
 
 _HOST = r"\A(?:https?://)?+(?:www\.)?+([a-z0-9.-]*[a-z0-9-])"
 

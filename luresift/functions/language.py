@@ -42,7 +42,7 @@ def script_count(text: Column, language: str) -> Column:
 def uses_script(text: Column, language: str, at_least: int = _SUBSTANTIAL) -> Column:
     """Whether ``script_count`` reaches ``at_least``; stops reading as soon as it does."""
     script = SCRIPTS[language]
-    return text.rlike(rf"\A(?>[^{script}]*[{script}]){{{at_least}}}")
+    return text.rlike(rf"\A(?:(?>[^{script}]*)[{script}]){{{at_least}}}")
 
 
 def _first_script(text: Column, mixed_names: Mapping[str, str], at_least: int) -> Column:

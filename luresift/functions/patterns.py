@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from luresift.functions.text import WORD_CHARACTERS
 
 # Java steps back by whole code points only if a look-behind spells out a character beyond the
@@ -14,6 +16,19 @@ NOT_AFTER_DIGIT = f"(?<![{DIGIT}{_ASTRAL_DIGIT}])"
 _NOT_AFTER_WORD = f"(?<![{WORD_CHARACTERS}{_ASTRAL_DIGIT}])"
 
 
+def quick_reject(pattern: str) -> str:
+    """A look-ahead for a pattern whose alternatives each open with three or more plain letters.
+
+    Java tries every alternative at every position. Testing for the first three letters of any of them
+    rules out most positions at a third of the cost, and never changes what matches.
+    """
+    openings = re.findall("[(|]+([a-z]{3}(?![?*{]))?", pattern)
+    if not all(openings):
+        raise ValueError(f"Every alternative must open with three plain letters: {pattern}")
+    classes = (f"[{''.join(sorted(set(letters)))}]" for letters in zip(*openings, strict=True))
+    return f"(?={''.join(classes)})"
+
+
 def phrase_pattern(pattern: str) -> str:
     r"""Prepare a pattern that starts with ``\b`` and has a Latin letter next to every ``\b``.
 
@@ -21,4 +36,4 @@ def phrase_pattern(pattern: str) -> str:
     ``WORD_CHARACTERS``, because the meaning of Java's own ``\b`` depends on the JDK version.
     """
     body = pattern.removeprefix(r"\b").replace(r"\b", f"(?:(?!{WORD})|{_NOT_AFTER_WORD})")
-    return f"(?iud){_NOT_AFTER_WORD}{body}"
+    return f"(?iud){quick_reject(pattern)}{_NOT_AFTER_WORD}{body}"

@@ -24,6 +24,7 @@ _LINK_WORD = "urltoken"
 # The text that the model reads in place of a null.
 _NULL_TEXT = "nan"
 
+SHORTEST_TOKEN = 2
 CHAR_TERM_LENGTHS = (2, 3, 4)
 
 
@@ -50,7 +51,7 @@ def clean(text: Column) -> Column:
 
 def tokens(processed: Column) -> Column:
     """The runs of two or more word characters in a cleaned text."""
-    return F.regexp_extract_all(processed, F.lit(f"[{WORD_CHARACTERS}]{{2,}}"), 0)
+    return F.regexp_extract_all(processed, F.lit(f"[{WORD_CHARACTERS}]{{{SHORTEST_TOKEN},}}"), 0)
 
 
 def word_terms(words: Column) -> Column:

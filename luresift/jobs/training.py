@@ -8,14 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luresift.errors import TooFewExamplesError
 from luresift.jobs.reporting import log_table
 from luresift.model.scoring import Model, load_model
-from luresift.model.training import DEFAULT_C, fit_model
-from luresift.model.validation import cross_validate, folded_documents
+from luresift.model.training import DEFAULT_C, training_sets
+from luresift.model.validation import fold_measures, leaving_one_out, out_of_fold_scores
 from luresift.model.vocabulary import as_documents
 from luresift.operators.evaluation import class_report, measure
-from luresift.operators.splits import SEED, TEST, TRAIN, class_sizes, with_holdout_split
+from luresift.operators.splits import FOLDS, SEED, TEST, TRAIN, class_sizes, require_classes, with_fold, with_holdout_split
 from luresift.runtime import concurrently, spread
 from luresift.sources.corpus_csv import read_corpus
 from luresift.sources.versions import publish
@@ -49,12 +48,20 @@ def train(
     """
     reports = reports or f"{model.rstrip('/')}_reports"
     labelled = read_corpus(spark, corpus).select("msg_id", "text", "label")
-    sizes = class_sizes(labelled, at_least=1)
+    sizes = class_sizes(labelled)
+    require_classes(sizes, at_least=1)
     _log.info("Loaded %d rows: %d scam, %d legitimate.", sum(sizes.values()), sizes[1], sizes[0])
 
+    rows, subsets = with_holdout_split(labelled, seed=seed), [F.col("split") == TRAIN]
+    if cross_validation and min(sizes.values()) >= FOLDS:
+        rows, subsets = with_fold(rows), subsets + leaving_one_out()
+    elif cross_validation:
+        _log.warning("Cross-validation skipped: it needs %d rows of each class.", FOLDS)
+    documents = as_documents(rows)
+    train_side, *folds = training_sets(documents, subsets)
+
     def fit_and_test() -> Training:
-        documents = as_documents(with_holdout_split(labelled, seed=seed))
-        fitted = fit_model(documents.where(F.col("split") == TRAIN), c)
+        fitted = train_side.fit(c)
         fitted.save(model)
         scored = fitted.score(documents).select("msg_id", "label", "split", "scam_prob", "pred")
         predictions = publish(scored, f"{reports}/predictions")
@@ -65,15 +72,10 @@ def train(
         return Training(fitted, predictions, test_measures)
 
     def validate() -> None:
-        try:
-            folded = folded_documents(labelled)
-        except TooFewExamplesError as shortage:
-            _log.warning("Cross-validation skipped. %s", shortage)
-            return
-        folds = publish(cross_validate(folded, c), f"{reports}/cross_validation")
-        log_table("Cross-validated F1", folds.select("fold", "f1", "mean_f1", "std_f1").orderBy("fold"))
-
-    return concurrently(spark, [fit_and_test, validate] if cross_validation else [fit_and_test])[0]
+        measures = publish(fold_measures(out_of_fold_scores(documents, folds, c)), f"{reports}/cross_validation")
+        log_table("Cross-validated F1", measures.select("fold", "f1", "mean_f1", "std_f1").orderBy("fold"))
+
+    return concurrently(spark, [fit_and_test, validate] if folds else [fit_and_test])[0]
 
 
 def recheck(spark: SparkSession, corpus: str, model: str, seed: int = SEED) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from luresift.functions.text import tokens
 from luresift.model import term_index
 from luresift.model.term_index import Hits, TermIndex
 
@@ -39,12 +38,12 @@ class Features:
     def _column(self, summarize: Callable[[TermIndex, Hits], pa.Array], result: DataType | str) -> Column:
         shared = self._index
 
-        def known_terms(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def known_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = cloudpickle.loads(shared.value)
-            for texts, words in batches:
-                yield index.apply(summarize, texts, words)
+            for texts in batches:
+                yield index.apply(summarize, texts)
 
-        return F.arrow_udf(known_terms, result)("processed", tokens(F.col("processed")))
+        return F.arrow_udf(known_terms, result)("processed")
 
     def positions(self) -> Column:
         """The row positions of the terms that the text holds."""
@@ -97,9 +96,7 @@ class Features:
 
         def summarize(index: TermIndex, hits: Hits) -> pa.Array:
             contribution = index.weights(hits) * index.column("coef")[hits.term]
-            ranked = np.lexsort((-np.abs(contribution).round(RANKING_DECIMALS), hits.row))
-            row_start = np.searchsorted(hits.row, np.arange(hits.n_rows))[hits.row]
-            kept = ranked[np.arange(len(ranked)) - row_start < top]
+            kept = hits.strongest(np.abs(contribution).round(RANKING_DECIMALS), top)
             named = index.table.select(["block", "term"]).take(hits.term[kept])
             fields = [*(column.combine_chunks() for column in named.columns), pa.array(contribution[kept])]
             structs = pa.StructArray.from_arrays(fields, ["block", "term", "contribution"])

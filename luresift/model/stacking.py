@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from luresift.functions.red_flags import RED_FLAGS
 from luresift.functions.verdict import prediction
-from luresift.model.training import fit_model
-from luresift.model.validation import folded_documents, hold_out, out_of_fold_scores
+from luresift.model.training import training_sets
+from luresift.model.validation import folded_documents, leaving_one_out, out_of_fold_scores
 from luresift.operators.evaluation import measure
 from luresift.operators.splits import FOLDS, SEED
 from luresift.runtime import concurrently, materialize
@@ -31,11 +31,10 @@ def stack(labelled: DataFrame) -> DataFrame:
     too good, and would teach the trees to ignore the flags.
     """
     flag_values = F.array(*(flag.raised(F.col("text")).cast("double") for flag in RED_FLAGS))
-    training, held_out = hold_out(folded_documents(labelled.withColumn("flag_values", flag_values)), FOLDS)
-    base, unseen_scores = concurrently(
-        labelled.sparkSession,
-        [lambda: fit_model(training), lambda: out_of_fold_scores(training, folds=FOLDS - 1)],
-    )
+    folded = folded_documents(labelled, flag_values=flag_values)
+    held_out = folded.where(F.col("fold") == FOLDS)
+    training, *inner = training_sets(folded, [F.col("fold") < FOLDS, *leaving_one_out(FOLDS - 1)])
+    base, unseen_scores = concurrently(folded.sparkSession, [training.fit, lambda: out_of_fold_scores(folded, inner)])
     examples = materialize(_with_tree_features(unseen_scores).select("label", "features").hint("rebalance"))
     trees = GBTClassifier(maxIter=10, stepSize=0.3, maxDepth=3, maxBins=256, minInstancesPerNode=5, seed=SEED)
     stacked_prob = vector_to_array(F.col("probability"))[1]

@@ -1,9 +1,8 @@
-"""Looks up the terms of a batch of texts in a vocabulary that fits in memory.
+"""Looks up the terms of a batch of cleaned texts in a vocabulary that fits in memory.
 
 A message has about three character terms per letter. Turning each into a row to join and regroup
-costs over ten times as much as matching them in the arrays of an Arrow batch, and Spark has no
-function that looks up array elements in a large map. This module runs inside tasks and imports
-nothing else from the package.
+costs many times more than matching them in the arrays of an Arrow batch, and Spark has no function
+that looks up array elements in a large map. This module is sent to the tasks with the index.
 """
 
 from __future__ import annotations
@@ -17,11 +16,20 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CODE_POINT_BITS = 21
-_LONGEST_CHAR_TERM = 4
+from luresift.functions.text import CHAR_TERM_LENGTHS, SHORTEST_TOKEN, WORD_CHARACTERS
 
-# Batches are worked off in pieces of about this many code points, which stay in the CPU's cache.
-_PIECE = 50_000
+# Batches are worked off in pieces of about this many bytes, which bounds the memory in use.
+_PIECE_BYTES = 1_000_000
+
+
+def _lists(n_lists: int, owner: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Gather ``values`` into lists by their ascending ``owner`` numbers."""
+    return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n_lists + 1)), values)
+
+
+def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of numbers; negative if either is."""
+    return first.astype(np.int64) << 32 | second
 
 
 class Hits(NamedTuple):
@@ -34,74 +42,100 @@ class Hits(NamedTuple):
 
     def as_lists(self, values: np.ndarray | pa.Array) -> pa.ListArray:
         """One list per text from one value per entry."""
-        return pa.ListArray.from_arrays(np.searchsorted(self.row, np.arange(self.n_rows + 1)), values)
+        return _lists(self.n_rows, self.row, values)
+
+    def strongest(self, strength: np.ndarray, top: int) -> np.ndarray:
+        """The positions of each text's ``top`` entries, strongest first and ties in term order."""
+        first = np.searchsorted(self.row, np.arange(self.n_rows))[self.row]
+        # A plain sort of this key is fast, and rules out all but a few entries for the exact one.
+        rough = self.row + 0.5 / (1 + strength)
+        last_in = np.sort(rough)[np.minimum(first + top, len(rough)) - 1]
+        contenders = np.flatnonzero(rough <= last_in)
+        ranked = contenders[np.lexsort((-strength[contenders], self.row[contenders]))]
+        row = self.row[ranked]
+        return ranked[np.arange(len(row)) - np.searchsorted(row, row) < top]
 
 
 class TermIndex:
-    """A table with ``block`` and ``term`` columns, whose terms are known by their row positions."""
+    """A table with ``block`` and ``term`` columns. Terms go by their row positions; -1 is unknown."""
 
     def __init__(self, table: pa.Table) -> None:
         self.table = table
         self.is_char = pc.equal(table["block"], "char").to_numpy()
+        terms = table["term"].combine_chunks()
+        self._word_terms = terms.filter(~self.is_char)
         self._word_positions = np.flatnonzero(~self.is_char)
-        self._words = table["term"].take(self._word_positions).combine_chunks()
-        self._trie = self._build_trie()
-
-    def _build_trie(self) -> list[tuple[pd.Index, np.ndarray]]:
-        """Per length from 2: the edges (node, next code point), and the term each one completes."""
-        lengths = pc.utf8_length(self.table["term"]).to_numpy()
-        within_a_word = pc.match_substring_regex(self.table["term"], "^ ?[^ ]+ ?$").to_numpy()
-        positions = np.flatnonzero(self.is_char & within_a_word)
-        spelled = np.array(self.table["term"].take(positions).to_pylist(), f"U{_LONGEST_CHAR_TERM}")
-        code_points = spelled.view(np.uint32).reshape(-1, _LONGEST_CHAR_TERM).astype(np.int64)
-        node, levels = code_points[:, 0], []
-        for length in range(2, _LONGEST_CHAR_TERM + 1):
-            node, edges = pd.factorize(node << _CODE_POINT_BITS | code_points[:, length - 1])
-            completes = np.full(len(edges) + 1, -1)
-            ends_here = lengths[positions] == length
-            completes[node[ends_here]] = positions[ends_here]
-            levels.append((pd.Index(edges), completes))
-        return levels
+
+        # Character terms form a trie: per length, the edges (node, next code point) and their terms.
+        positions = np.flatnonzero(self.is_char & np.asarray(pc.match_substring_regex(terms, "^ ?[^ ]+ ?$")))
+        lengths, longest = pc.utf8_length(terms).to_numpy()[positions], max(CHAR_TERM_LENGTHS)
+        code_points = np.array(terms.take(positions).to_pylist(), f"U{longest}").view(np.uint32).reshape(-1, longest)
+        node, self._trie = code_points[:, 0], []
+        for length in CHAR_TERM_LENGTHS:
+            node, edges = pd.factorize(_key(node, code_points[:, length - 1]))
+            term_at = np.full(len(edges) + 1, -1, np.int32)
+            term_at[node[lengths == length]] = positions[lengths == length]
+            self._trie.append((pd.Index(edges), term_at))
 
     def column(self, name: str) -> np.ndarray:
         """A numeric column of the table."""
         return self.table[name].to_numpy()
 
-    def apply(self, summarize: Callable[[TermIndex, Hits], pa.Array], texts: pa.Array, tokens: pa.Array) -> pa.Array:
-        """One value per cleaned text, made by ``summarize`` from the text's known terms."""
-        sizes = pc.utf8_length(texts).to_numpy() + 2
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PIECE)) + 1
-        pieces = (slice(start, stop) for start, stop in pairwise([0, *cuts, len(texts)]))
-        return pa.concat_arrays([summarize(self, self._find(texts[at], tokens[at], sizes[at])) for at in pieces])
-
-    def _find(self, texts: pa.Array, tokens: pa.Array, sizes: np.ndarray) -> Hits:
-        # An occurrence is packed as row << bits | term, and is negative for an unknown term.
-        bits = self.table.num_rows.bit_length()
-        rows = np.arange(len(texts)) << bits
-        found = np.concatenate([*self._word_occurrences(tokens, rows), *self._char_occurrences(texts, rows, sizes)])
-        packed, tf = np.unique(found[found >= 0], return_counts=True)
-        return Hits(len(texts), packed >> bits, packed & (1 << bits) - 1, tf)
-
-    def _word_occurrences(self, tokens: pa.Array, rows: np.ndarray) -> list[np.ndarray]:
-        words = tokens.flatten().cast(self._words.type)
-        owner = np.repeat(rows, tokens.value_lengths().to_numpy())
-        pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type))
-        pair_owner = np.where(owner[:-1] == owner[1:], owner[1:], -1)
-        at = pc.index_in(pa.concat_arrays([words, pairs]), self._words).fill_null(-1).to_numpy()
-        return [np.concatenate([owner, pair_owner]) | np.append(self._word_positions, -1)[at]]
-
-    def _char_occurrences(self, texts: pa.Array, rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        # No indexed term has a space inside it, so none can match across words or texts.
-        padded = "".join(f" {text} " for text in texts.to_pylist())
-        code_points = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.int64)
-        node, owner, found = code_points, np.repeat(rows, sizes), []
-        for offset, (edges, completes) in enumerate(self._trie, start=1):
-            node = edges.get_indexer(node[:-1] << _CODE_POINT_BITS | code_points[offset:])
-            found.append(owner[:-offset] | completes[node])
-        return found
+    def apply(self, summarize: Callable[[TermIndex, Hits], pa.Array], texts: pa.Array) -> pa.Array:
+        """One value per text, made by ``summarize`` from the text's known terms."""
+        coded = texts.dictionary_encode()
+        distinct = coded.dictionary
+        piece = np.cumsum(pc.binary_length(distinct).to_numpy()) // _PIECE_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(piece)) + 1, len(distinct)]
+        values = [summarize(self, self._find(distinct[start:stop])) for start, stop in pairwise(cuts)]
+        return pa.concat_arrays(values).take(coded.indices)
 
     def weights(self, hits: Hits) -> np.ndarray:
         """Damped frequency times idf for each entry, scaled to unit length per text and block."""
-        raw = (1 + np.log(hits.tf)) * self.column("idf")[hits.term]
+        raw, repeated = self.column("idf")[hits.term], np.flatnonzero(hits.tf > 1)
+        raw[repeated] *= 1 + np.log(hits.tf[repeated])
         block = 2 * hits.row + self.is_char[hits.term]
         return raw / np.sqrt(np.bincount(block, raw * raw))[block]
+
+    def _find(self, texts: pa.Array) -> Hits:
+        # Each distinct word is taken apart once, and its parts are then copied to where it occurs.
+        # An occurrence of a term is packed into one number, row << bits | term, so that it sorts fast.
+        split = pc.split_pattern(texts, " ")
+        words, bits = split.flatten().dictionary_encode(), self.table.num_rows.bit_length()
+        packing = np.int32 if len(texts) << bits < 2**31 else np.int64
+        row_of_word = pc.list_parent_indices(split).to_numpy().astype(packing) << bits
+
+        def at_each_occurrence(parts: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+            copies = parts.take(words.indices)
+            return np.repeat(row_of_word, copies.value_lengths().to_numpy()), copies.flatten()
+
+        char_row, char_term = at_each_occurrence(self._char_terms_of(words.dictionary))
+        word_row, word_term = self._word_terms_of(*at_each_occurrence(self._tokens_of(words.dictionary)))
+        found = np.concatenate([char_row | char_term.to_numpy(), word_row | word_term], dtype=packing)
+        packed, tf = np.unique(found, return_counts=True)
+        packed = packed.astype(np.intp)
+        return Hits(len(texts), packed >> bits, packed & (1 << bits) - 1, tf)
+
+    @staticmethod
+    def _tokens_of(words: pa.Array) -> pa.ListArray:
+        runs = pc.split_pattern_regex(words, f"[^{WORD_CHARACTERS}]+")
+        kept = pc.utf8_length(runs.flatten()).to_numpy() >= SHORTEST_TOKEN
+        return _lists(len(words), pc.list_parent_indices(runs).to_numpy()[kept], runs.flatten().filter(kept))
+
+    def _word_terms_of(self, row: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens, same_text = tokens.cast(self._word_terms.type), row[:-1] == row[1:]
+        pairs = pc.binary_join_element_wise(tokens[:-1], tokens[1:], pa.scalar(" ", tokens.type)).filter(same_text)
+        at = pc.index_in(pa.concat_arrays([tokens, pairs]), self._word_terms).fill_null(-1).to_numpy()
+        return np.concatenate([row, row[1:][same_text]])[at >= 0], self._word_positions[at[at >= 0]]
+
+    def _char_terms_of(self, words: pa.Array) -> pa.ListArray:
+        # No term in the trie has a space inside it, so none can match across the padded words.
+        padded = f" {'  '.join(words.to_numpy(zero_copy_only=False))} "
+        code_points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+        node, found = code_points, np.full((len(code_points), len(self._trie)), -1, np.int32)
+        for level, (edges, term_at) in enumerate(self._trie):
+            node = edges.get_indexer(_key(node[:-1], code_points[level + 1 :]))
+            found[: len(node), level] = term_at[node]
+        word = np.repeat(np.arange(len(words)), (pc.utf8_length(words).to_numpy() + 2) * len(self._trie))
+        known = np.flatnonzero(found >= 0)
+        return _lists(len(words), word[known], found.ravel()[known])

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.model.features import Features
 from luresift.model.scoring import INTERCEPT, BroadcastModel, Model
-from luresift.model.vocabulary import TERM_LIMITS, fit_vocabulary
-from luresift.operators.splits import balanced_weight, class_sizes
+from luresift.model.vocabulary import TERM_LIMITS, fit_vocabularies
+from luresift.operators.splits import balanced_weight, require_classes
 
 _log = logging.getLogger(__name__)
 
@@ -35,38 +36,55 @@ _LEVELLING_VARIANCE = 0.01
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A fitted vocabulary with the cached ``(label, weight, features)`` rows that it gives."""
+    """Documents together with the vocabulary and the class sizes that come from them alone."""
 
+    documents: DataFrame
     vocabulary: pa.Table
-    features: Features
-    rows: DataFrame
-    n_rows: int
-
-    def in_few_tasks(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in no more partitions than an iterative solver can keep busy."""
-        return rows.coalesce(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
-
-    def levelled_rows(self) -> DataFrame:
-        """The rows plus one that gives all features about the same variance but no measurable loss.
+    class_sizes: Mapping[int, int]
+
+    @property
+    def n_rows(self) -> int:
+        """The number of documents, which is also the sum of their balanced weights."""
+        return sum(self.class_sizes.values())
+
+    @cached_property
+    def features(self) -> Features:
+        """The vocabulary, ready to be applied to any cleaned texts."""
+        return Features(self.documents.sparkSession, self.vocabulary)
+
+    @contextmanager
+    def examples(self) -> Iterator[DataFrame]:
+        """The rows ``(label, weight, features)`` for Spark ML, cached for the length of the block."""
+        weight, vector = balanced_weight(self.class_sizes), self.features.ml_vector()
+        rows = self.documents.select("label", weight.alias("weight"), vector.alias("features")).persist()
+        try:
+            # Counting fills the cache with all cores before the rows are gathered into fewer tasks.
+            yield rows.coalesce(math.ceil(rows.count() / _MIN_ROWS_PER_TASK))
+        finally:
+            rows.unpersist()
+
+    def levelled(self, examples: DataFrame) -> DataFrame:
+        """The examples plus a row that gives all features about the same variance, but no loss.
 
         Spark's linear solvers divide each feature by its standard deviation even with
         ``standardization=False`` and make up for it in the penalty. For TF-IDF, where the variances
         span many orders of magnitude, that leaves the problem so ill-conditioned that it takes six
         to eight times the iterations. One row of huge values and vanishing weight evens out the
-        divisors. Its loss is below double precision, so the optimum stays where it is.
+        divisors. Its loss is at the limit of double precision, so the optimum stays where it is.
         """
-        value = math.sqrt(_LEVELLING_VARIANCE / _LEVELLING_SHARE)
-        levelling = self.rows.sparkSession.range(1, numPartitions=1).select(
+        # Adding the id, which is 0, keeps the optimiser from spelling the vector out in the plan.
+        value = F.col("id") + math.sqrt(_LEVELLING_VARIANCE / _LEVELLING_SHARE)
+        levelling = examples.sparkSession.range(1, numPartitions=1).select(
             F.lit(0).alias("label"),
             F.lit(_LEVELLING_SHARE * self.n_rows).alias("weight"),
-            array_to_vector(F.array_repeat(F.col("id") + value, self.features.dimensions)).alias("features"),
+            array_to_vector(F.array_repeat(value, self.features.dimensions)).alias("features"),
         )
-        return self.in_few_tasks(self.rows.unionByName(levelling))
+        return examples.unionByName(levelling).coalesce(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
 
-    def fit_logistic(self, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS) -> Model:
+    def fit_logistic(self, examples: DataFrame, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS) -> Model:
         """Minimise ``|coef|^2 / 2 + c * sum(weight * loss)``, with an unpenalised intercept."""
-        # Spark minimises the mean loss, and balanced weights add up to the row count. The distance
-        # to the optimum is at most the gradient over the penalty, so the tolerance follows the penalty.
+        # Spark minimises the mean loss. The distance to the optimum is at most the gradient over the
+        # penalty, so the tolerance follows the penalty.
         penalty = 1 / (c * self.n_rows)
         fitted = LogisticRegression(
             regParam=penalty,
@@ -74,31 +92,35 @@ class TrainingSet:
             maxIter=max_iterations,
             standardization=False,
             weightCol="weight",
-        ).fit(self.levelled_rows())
+        ).fit(self.levelled(examples))
         if fitted.summary.totalIterations >= max_iterations:
             _log.warning("Training stopped at the limit of %d iterations before converging.", max_iterations)
 
-        n_terms = self.vocabulary.num_rows
-        coefficients = pa.array(fitted.coefficients.toArray()[:n_terms])
-        terms = self.vocabulary.select(["feature_id", "block", "term", "idf"]).append_column("coef", coefficients)
-        intercept = pa.table([[n_terms], [INTERCEPT], [""], [1.0], [fitted.intercept]], schema=terms.schema)
-        return BroadcastModel(self.rows.sparkSession, pa.concat_tables([terms, intercept]))
+        coefficients = pa.array(fitted.coefficients.toArray()[: len(self.vocabulary)])
+        terms = self.vocabulary.select(["block", "term", "idf"]).append_column("coef", coefficients)
+        intercept = pa.table([[INTERCEPT], [""], [1.0], [fitted.intercept]], schema=terms.schema)
+        table = pa.concat_tables([terms, intercept])
+        return BroadcastModel(examples.sparkSession, table.add_column(0, "feature_id", pa.array(range(len(table)))))
+
+    def fit(self, c: float = DEFAULT_C) -> Model:
+        """The logistic model of these documents."""
+        with self.examples() as examples:
+            return self.fit_logistic(examples, c)
 
 
-@contextmanager
-def training_set(documents: DataFrame, limits: Mapping[str, int] = TERM_LIMITS) -> Iterator[TrainingSet]:
-    """Fit vocabulary, idf and class weights on ``documents`` alone, which must hold both classes."""
-    sizes = class_sizes(documents, at_least=1)
-    vocabulary = fit_vocabulary(documents, sum(sizes.values()), limits)
-    features = Features(documents.sparkSession, vocabulary)
-    rows = documents.select("label", balanced_weight(sizes).alias("weight"), features.ml_vector().alias("features"))
-    try:
-        yield TrainingSet(vocabulary, features, rows, rows.persist().count())
-    finally:
-        rows.unpersist()
+def training_sets(
+    documents: DataFrame, subsets: Sequence[Column], limits: Mapping[str, int] = TERM_LIMITS
+) -> list[TrainingSet]:
+    """A training set for each condition on the result of ``as_documents``; each needs both classes."""
+    counts = (F.count_if(subset) for subset in subsets)
+    per_label = dict(documents.groupBy("label").agg(F.array(*counts)).collect())
+    sizes = [{label: counted[at] for label, counted in per_label.items()} for at in range(len(subsets))]
+    for class_sizes in sizes:
+        require_classes(class_sizes, at_least=1)
+    vocabularies = fit_vocabularies(documents, subsets, [sum(each.values()) for each in sizes], limits)
+    return list(map(TrainingSet, map(documents.where, subsets), vocabularies, sizes))
 
 
 def fit_model(documents: DataFrame, c: float = DEFAULT_C, limits: Mapping[str, int] = TERM_LIMITS) -> Model:
-    """Fit features and classifier on the result of ``as_documents``, or a part of it."""
-    with training_set(documents, limits) as examples:
-        return examples.fit_logistic(c)
+    """Fit features and classifier on all of ``documents``."""
+    return training_sets(documents, [F.lit(True)], limits)[0].fit(c)

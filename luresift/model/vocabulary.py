@@ -2,65 +2,101 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.model.features import Features
 from luresift.operators.messages import with_processed
 from luresift.operators.splits import classified
-from luresift.operators.terms import CHAR, WORD, corpus_frequencies
+from luresift.operators.terms import CHAR, WORD, total_occurrences
 from luresift.runtime import materialize, spread
 
 # How many of each block's most frequent terms are kept. This bounds everything that is broadcast.
 TERM_LIMITS = {WORD: 15_000, CHAR: 20_000}
 
+# Word terms come before character terms, each in code point order.
+_TERM = ["block", "term"]
+_TERM_ORDER = [("block", "descending"), ("term", "ascending")]
 
-def as_documents(labelled: DataFrame, key: str = "msg_id") -> DataFrame:
-    """The classified rows with ``processed`` in place of ``text``, stored for the passes of a fit."""
-    return materialize(with_processed(spread(classified(labelled), key)).drop("text"))
 
+def as_documents(labelled: DataFrame, key: str = "msg_id", **from_text: Column) -> DataFrame:
+    """The classified rows, stored for the passes of a fit.
 
-def fit_vocabulary(documents: DataFrame, n_documents: int, limits: Mapping[str, int] = TERM_LIMITS) -> pa.Table:
-    """``(feature_id, block, term, corpus_freq, doc_freq, idf)`` for the most frequent terms.
+    ``text`` gives way to ``processed`` and to any further columns that are worked out ``from_text``.
+    """
+    return materialize(with_processed(spread(classified(labelled), key)).withColumns(from_text).drop("text"))
+
+
+def fit_vocabulary(documents: DataFrame, limits: Mapping[str, int] = TERM_LIMITS) -> pa.Table:
+    """``(feature_id, block, term, corpus_freq, doc_freq, idf)`` for the most frequent terms."""
+    return fit_vocabularies(documents, [F.lit(True)], [documents.count()], limits)[0]
 
-    Ties at the limit go to the first term. Word terms are numbered before character terms, each in
-    code point order. Documents are counted in a second pass and only for the kept terms, which
-    spares the first pass from telling repeats within a document apart.
+
+def fit_vocabularies(
+    documents: DataFrame, subsets: Sequence[Column], sizes: Sequence[int], limits: Mapping[str, int] = TERM_LIMITS
+) -> list[pa.Table]:
+    """A vocabulary for each of several subsets of the documents, such as those of a cross-validation.
+
+    Every subset has counters of its own, so its vocabulary owes nothing to the rows outside it, yet
+    the documents are read only twice in all: to find the frequent terms, then to count the documents
+    that hold those. ``sizes`` are the subsets' row counts.
     """
-    kept = (
-        corpus_frequencies(documents, block)
+    members = {f"in_{number}": holds.cast("int") for number, holds in enumerate(subsets)}
+    marked = documents.where(reduce(or_, subsets)).withColumns(members)
+    kept = _most_frequent(marked, list(members), limits)
+    doc_freqs = _document_frequencies(marked, list(members), kept.group_by(_TERM).aggregate([]))
+
+    def vocabulary(member: str, size: int) -> pa.Table:
+        terms = kept.filter(pc.field("member") == member).join(doc_freqs, _TERM).sort_by(_TERM_ORDER)
+        doc_freq = terms[member].to_numpy()
+        columns = {name: terms[name] for name in (*_TERM, "corpus_freq")}
+        idf = np.log((1 + size) / (1 + doc_freq)) + 1
+        return pa.table({"feature_id": np.arange(len(terms)), **columns, "doc_freq": doc_freq, "idf": idf})
+
+    return list(map(vocabulary, members, sizes))
+
+
+def _most_frequent(marked: DataFrame, members: list[str], limits: Mapping[str, int]) -> pa.Table:
+    """``(member, block, term, corpus_freq)``; a tie at the limit goes to the first term."""
+    totals = [total_occurrences(marked, block, members).withColumn("block", F.lit(block)) for block in limits]
+    frequencies = reduce(DataFrame.union, totals)
+    if len(members) > 1:
+        frequencies = materialize(frequencies)
+    heads = (
+        frequencies.select(F.lit(member).alias("member"), *_TERM, F.col(member).alias("corpus_freq"))
+        .where((F.col("block") == block) & (F.col("corpus_freq") > 0))
         .orderBy(F.desc("corpus_freq"), "term")
         .limit(limit)
-        .select(F.lit(block).alias("block"), "term", "corpus_freq")
+        for member in members
         for block, limit in limits.items()
     )
-    terms = reduce(DataFrame.union, kept).toArrow().sort_by([("block", "descending"), ("term", "ascending")])
+    return reduce(DataFrame.union, heads).toArrow()
 
-    positions = Features(documents.sparkSession, terms).positions()
-    counted = with_processed(documents).select(F.explode(positions).alias("at")).groupBy("at").count().toArrow()
-    doc_freq = np.zeros(terms.num_rows, np.int64)
-    doc_freq[counted["at"].to_numpy()] = counted["count"].to_numpy()
 
-    return (
-        terms.add_column(0, "feature_id", pa.array(np.arange(terms.num_rows)))
-        .append_column("doc_freq", pa.array(doc_freq))
-        .append_column("idf", pa.array(np.log((1 + n_documents) / (1 + doc_freq)) + 1))
-    )
+def _document_frequencies(marked: DataFrame, members: list[str], terms: pa.Table) -> pa.Table:
+    """``terms`` with, for each member column, the number of its documents that hold the term."""
+    positions = Features(marked.sparkSession, terms).positions()
+    counted = marked.select(F.explode(positions).alias("at"), *members).groupBy("at").sum(*members).toArrow()
+    for member, counts in zip(members, counted.columns[1:], strict=True):
+        by_position = np.bincount(counted["at"], counts, len(terms)).astype(np.int64)
+        terms = terms.append_column(member, pa.array(by_position))
+    return terms
 
 
 def term_weights(documents: DataFrame, vocabulary: pa.Table, key: str = "msg_id") -> DataFrame:
     """The feature table in long form: ``(key, block, term, weight)``."""
     spark = documents.sparkSession
-    names = F.broadcast(spark.createDataFrame(vocabulary.select(["feature_id", "block", "term"])))
+    names = F.broadcast(spark.createDataFrame(vocabulary.select(["feature_id", *_TERM])))
     return (
-        with_processed(documents)
-        .select(key, F.inline(F.array(Features(spark, vocabulary).sparse_lists())))
+        documents.select(key, F.inline(F.array(Features(spark, vocabulary).sparse_lists())))
         .select(key, "weights", F.posexplode("feature_ids").alias("at", "feature_id"))
         .join(names, "feature_id")
-        .select(key, "block", "term", F.col("weights")[F.col("at")].alias("weight"))
+        .select(key, *_TERM, F.col("weights")[F.col("at")].alias("weight"))
     )

@@ -6,6 +6,8 @@ never sorted or shuffled, and the outcome does not depend on how they are stored
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +34,24 @@ def classified(labelled: DataFrame) -> DataFrame:
     return labelled.where(is_class(F.col("label")))
 
 
-def class_sizes(labelled: DataFrame, at_least: int = 0) -> dict[int, int]:
-    """The row count of each class present; fails if a class has fewer than ``at_least`` rows."""
-    sizes = dict(classified(labelled).groupBy("label").count().collect())
+def class_sizes(labelled: DataFrame) -> dict[int, int]:
+    """The row count of each class present."""
+    return dict(classified(labelled).groupBy("label").count().collect())
+
+
+def require_classes(sizes: Mapping[int, int], at_least: int) -> None:
+    """Fail unless both classes have ``at_least`` rows."""
     for label, name in CLASS_NAMES.items():
         if sizes.get(label, 0) < at_least:
             raise TooFewExamplesError(f"Class {name} has {sizes.get(label, 0)} rows but needs {at_least}.")
-    return sizes
 
 
-def balanced_weight(sizes: dict[int, int]) -> Column:
+def balanced_weight(sizes: Mapping[int, int]) -> Column:
     """The row weight that gives every class the same total and all rows a mean of 1."""
     return F.try_divide(F.lit(sum(sizes.values())), len(sizes) * _class_rows(sizes))
 
 
-def _class_rows(sizes: dict[int, int]) -> Column:
+def _class_rows(sizes: Mapping[int, int]) -> Column:
     return choose(F.col("label"), {label: sizes.get(label, 0) for label in CLASS_NAMES}).cast("long")
 
 

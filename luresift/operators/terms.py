@@ -44,15 +44,18 @@ def term_counts(messages: DataFrame, key: str, block: str) -> DataFrame:
     )
 
 
-def corpus_frequencies(messages: DataFrame, block: str) -> DataFrame:
-    """``(term, corpus_freq)``: how often each term of one block occurs in all messages together."""
+def total_occurrences(messages: DataFrame, block: str, weights: list[str]) -> DataFrame:
+    """For each ``term`` of one block, the sum of each ``weights`` column over its occurrences."""
+
+    def totals(rows: DataFrame, items: Column, name: str) -> DataFrame:
+        sums = (F.sum(weight).alias(weight) for weight in weights)
+        return rows.select(F.explode(items).alias(name), *weights).groupBy(name).agg(*sums)
+
     if block == WORD:
-        occurrences = _with_tokens(messages).select(F.explode(_terms(WORD)).alias("term"))
-        return occurrences.groupBy("term").agg(F.count("*").alias("corpus_freq"))
+        return totals(_with_tokens(messages), _terms(WORD), "term")
     # Character terms never span words, so each distinct word needs to be cut up only once.
-    words = with_processed(messages).select(F.explode(F.split("processed", " ")).alias("processed"))
-    pieces = words.groupBy("processed").count().select(F.explode(_terms(CHAR)).alias("term"), "count")
-    return pieces.groupBy("term").agg(F.sum("count").alias("corpus_freq"))
+    words = totals(with_processed(messages), F.split("processed", " "), "processed")
+    return totals(words, _terms(CHAR), "term")
 
 
 def frequent_terms(messages: DataFrame, one_in: int = 10_000) -> DataFrame:

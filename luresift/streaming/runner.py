@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from luresift.runtime import materialize
+
 # These jobs remember ids and texts for good, which outgrows the default in-memory state store.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,15 +61,11 @@ def run_batches(
     ignores a load that it has; together that is exactly once for each table.
     """
 
-    def process_cached(batch: DataFrame, batch_id: int) -> None:
-        try:
-            # Counting commits the stream's state even if every table skips the load.
-            if batch.persist().count():
-                process(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+    def process_once(batch: DataFrame, batch_id: int) -> None:
+        # The stream's state moves on exactly once, however often or seldom the rows are then read.
+        process(materialize(batch), f"batch-{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_cached)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")

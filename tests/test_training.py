@@ -9,8 +9,9 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from luresift.model.training import fit_model, training_set
-from luresift.model.vocabulary import as_documents, fit_vocabulary
+from luresift.model.training import fit_model, training_sets
+from luresift.model.validation import folded_documents, leaving_one_out
+from luresift.model.vocabulary import as_documents
 from luresift.plans import corpus_sql, training
 from luresift.plans.catalogue import named_queries
 from luresift.runtime import small_table
@@ -57,11 +58,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_the_vocabulary_is_cut_by_frequency_then_term(spark, odd_dir):
-    limits, rows = {"word": 40, "char": 200}, folded_rows(odd_dir)
-    fitted = fit_vocabulary(as_documents(LABELLED.load(spark, odd_dir)), len(rows), limits).to_pylist()
-    expected = brute_force.fit_idf([row["text"] for row in rows], limits)
-    assert {(term["block"], term["term"]): term["idf"] for term in fitted} == pytest.approx(expected)
+def test_each_fold_gets_the_vocabulary_of_its_own_training_rows(spark, odd_dir):
+    limits = {"word": 40, "char": 200}
+    sets = training_sets(folded_documents(LABELLED.load(spark, odd_dir)), leaving_one_out(), limits)
+    for fold, fitted in enumerate(sets, start=1):
+        expected = brute_force.fit_idf([row["text"] for row in folded_rows(odd_dir) if row["fold"] != fold], limits)
+        idf = {(term["block"], term["term"]): term["idf"] for term in fitted.vocabulary.to_pylist()}
+        assert idf == pytest.approx(expected)
 
 
 def test_the_fit_reaches_the_minimum_of_the_objective(spark, data_dir):
@@ -78,10 +81,11 @@ def test_texts_without_any_term_give_an_even_model(spark):
 
 
 def test_stopping_at_the_iteration_limit_warns(spark, odd_dir, caplog):
-    with training_set(as_documents(LABELLED.load(spark, odd_dir))) as rows:
-        rows.fit_logistic()
+    (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
+    with everything.examples() as rows:
+        everything.fit_logistic(rows)
         assert "limit" not in caplog.text
-        rows.fit_logistic(max_iterations=2)
+        everything.fit_logistic(rows, max_iterations=2)
     assert "limit of 2 iterations" in caplog.text
 
 
