@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luresift.functions import advice
@@ -17,19 +18,23 @@ from luresift.runtime import concurrently
 from luresift.sources.literals import read_registry
 
 
+@cache
+def _content_signals() -> dict[str, Column]:
+    # Building expressions takes many calls into the JVM; a stream would repeat them for every batch.
+    text, scam_prob = F.col("text"), F.col("scam_prob")
+    return {
+        "content_label": content_label(F.col("pred")),
+        "confidence": confidence(scam_prob),
+        "risk_band": risk_band(scam_prob),
+        "language": message_language(text),
+        "flags": raised_flags(text),
+        "flagged": any_flag(text),
+    }
+
+
 def judge_content(messages: DataFrame, model: Model) -> DataFrame:
     """Add all that follows from ``text`` alone: the score and its readings, language and flags."""
-    text, scam_prob = F.col("text"), F.col("scam_prob")
-    return model.score(messages).withColumns(
-        {
-            "content_label": content_label(F.col("pred")),
-            "confidence": confidence(scam_prob),
-            "risk_band": risk_band(scam_prob),
-            "language": message_language(text),
-            "flags": raised_flags(text),
-            "flagged": any_flag(text),
-        }
-    )
+    return model.score(messages).withColumns(_content_signals())
 
 
 @dataclass(frozen=True)

@@ -10,14 +10,14 @@ from datetime import date
 from types import NoneType
 from typing import get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from luresift.errors import JobError
 from luresift.jobs import chain, corpus, dashboard, inbox, registry, reviews, sightings, training
 from luresift.plans.catalogue import named_queries, run_query
 from luresift.session import build_session
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, scam_bursts, verdicts
+from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, replay, scam_bursts, verdicts
 
 _log = logging.getLogger("luresift")
 
@@ -39,6 +39,7 @@ _COMMANDS: dict[str, Callable] = {
     "stream-new-texts": new_texts.start,
     "stream-live-feed": live_feed.start,
     "stream-feed-files": feed_ingest.start,
+    "replay": replay.replay,
     "query": run_query,
 }
 
@@ -63,8 +64,13 @@ _OPTION_HELP = {
     "cross_validation": "also report five-fold cross-validation",
     "stage": f"run only this stage: {', '.join(chain.STAGES)}",
     "day": "load only this UTC day, YYYY-MM-DD",
+    "before": "the first UTC day that is not complete yet (default: today)",
     "days_per_write": "days of a backlog to read in one pass",
     "interval": "keep running, with a micro-batch every such interval, for example '5 minutes'",
+    "forget_after": "forget a message's id this long after seeing it, for example '7 days' (default: never)",
+    "job": f"the streaming job to feed: {' or '.join(replay.ORDERED_JOBS)}",
+    "archive": "stored messages, in any order",
+    "days_per_step": "days of the archive to land at a time",
     "name": "name of the query",
     "data_dir": "folder with one <table>.parquet per input table",
 }

@@ -39,8 +39,8 @@ def build(spark: SparkSession, labelled: str, feed_files: str, feed_sources: str
     def audit() -> None:
         audited = publish(feeds.file_audit(records), f"{output}/file_audit")
         report_failed_files(audited)
-        readable = audited.where(F.col("status") == feeds.OK).select("source_name")
-        log_table("Sources without a readable file", sources.select("source_name").subtract(readable.distinct()), logging.WARNING)
+        readable = audited.where(F.col("status") == feeds.OK).select("source_name").distinct()
+        log_table("Sources without a readable file", sources.select("source_name").subtract(readable), logging.WARNING)
 
     corpus, _, _ = concurrently(spark, [merge, summarize, audit])
     return publish(corpus, f"{output}/corpus")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,23 +60,22 @@ def _section(rows: DataFrame, name: Column | str, item: Column | str, figure: Co
     return rows.select(F.lit(name), item, figure.cast("double"))
 
 
-def _section_of_columns(row: DataFrame, name: str, columns: Mapping[str, str]) -> DataFrame:
-    figures = row.select(*(F.col(column).cast("double").alias(item) for item, column in columns.items()))
-    return _section(figures.unpivot([], None, "item", "figure"), name, "item", F.col("figure"))
+def _section_of_columns(row: DataFrame, name: str) -> DataFrame:
+    return _section(row.unpivot([], None, "item", "figure"), name, "item", F.col("figure"))
 
 
 def _figures(spark: SparkSession, labelled: DataFrame | None, terms: DataFrame | None) -> DataFrame:
     sections = [small_table(spark, [], "section STRING, item STRING, figure DOUBLE")]
     if labelled is not None:
         rows, label = classified(labelled), F.col("label")
-        sizes = rows.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).toDF("total", "scam", "legitimate")
-        sections.append(_section_of_columns(sizes, "corpus", {column: column for column in sizes.columns}))
+        sizes = rows.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0))
+        sections.append(_section_of_columns(sizes.toDF("total", "scam", "legitimate"), "corpus"))
         languages = rows.dropna(subset="language").groupBy("language").count()
         sections.append(_section(languages, "language", "language", F.col("count")))
     if labelled is not None and terms is not None:
         measures = measure(model_from_table(terms).score(spread(classified(labelled), "msg_id")))
-        items = {name: name for name in (*CELLS, "accuracy")} | {"precision": "scam_precision", "recall": "scam_recall"}
-        sections.append(_section_of_columns(measures, "metrics", items))
+        renamed = measures.withColumnsRenamed({"scam_precision": "precision", "scam_recall": "recall"})
+        sections.append(_section_of_columns(renamed.select(*CELLS, "accuracy", "precision", "recall"), "metrics"))
     if terms is not None:
         name, item = F.concat(F.lit("top_"), "side"), F.concat_ws(":", "block", "term")
         figure = F.when(F.col("side") == "scam", F.col("coef")).otherwise(F.col("strength"))

@@ -55,17 +55,20 @@ def load_days(
     output: str,
     registry: str | None = None,
     day: date | None = None,
+    before: date | None = None,
     days_per_write: int = 7,
 ) -> MergeTable:
     """Merge one UTC day of arrival into the table at ``output``, or every day that it still lacks.
 
-    A day is loaded once, so run this after the day has ended. Each day is a load of its own, recorded
-    together with its rows. A backlog is read ``days_per_write`` days at a time rather than scanned
-    again for every day.
+    Each day is a load of its own, recorded together with its rows, and is never loaded again. Only
+    complete days are therefore taken: those ``before`` a date, by default today. A backlog is read
+    ``days_per_write`` days at a time rather than scanned again for every day.
     """
     table, messages = sightings_table(spark, output), INBOX.read(spark, inbox)
     wanted = [day] if day else [found for (found,) in messages.select(arrival_day()).distinct().collect()]
-    pending = sorted(set(wanted) - set(map(date.fromisoformat, table.loads())))
+    before, loaded = before or datetime.now(timezone.utc).date(), table.loads()
+    pending = sorted(each for each in wanted if each < before and each.isoformat() not in loaded)
+    _log.info("%d complete days are not loaded yet.", len(pending))
     analyzer = Analyzer.load(spark, model, registry)
     for start in range(0, len(pending), days_per_write):
         days = pending[start : start + days_per_write]

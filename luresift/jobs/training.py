@@ -14,7 +14,16 @@ from luresift.model.training import DEFAULT_C, training_sets
 from luresift.model.validation import fold_measures, leaving_one_out, out_of_fold_scores
 from luresift.model.vocabulary import as_documents
 from luresift.operators.evaluation import class_report, measure
-from luresift.operators.splits import FOLDS, SEED, TEST, TRAIN, class_sizes, require_classes, with_fold, with_holdout_split
+from luresift.operators.splits import (
+    FOLDS,
+    SEED,
+    TEST,
+    TRAIN,
+    class_sizes,
+    require_classes,
+    with_fold,
+    with_holdout_split,
+)
 from luresift.runtime import concurrently, spread
 from luresift.sources.corpus_csv import read_corpus
 from luresift.sources.versions import publish

@@ -56,4 +56,5 @@ def stack(labelled: DataFrame) -> DataFrame:
 def _report(stacked: DataFrame) -> None:
     both = stacked.unpivot("label", ["base_prob", "stacked_prob"], "model", "scam_prob")
     for row in sorted(measure(both.withColumn("pred", prediction(F.col("scam_prob"))), "model").collect()):
-        _log.info("The %s model misses %d scams and raises %d false alarms.", row.model.removesuffix("_prob"), row.fn, row.fp)
+        name = row.model.removesuffix("_prob")
+        _log.info("The %s model misses %d scams and raises %d false alarms.", name, row.fn, row.fp)

@@ -50,7 +50,7 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Edges with the same components: from each node to the lowest ``lot`` it reaches locally."""
     batches_at_once = BATCHES_AT_ONCE
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stars_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_at_once)):
             ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in chunk]).dictionary_encode()
             codes = ends.indices.to_numpy()
@@ -67,4 +67,4 @@ def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": names, "other": names.take(root), "lot": lots[by_lot[root]]})
 
     drawn = edges.select("node", "other", F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other"))
-    return drawn.mapInArrow(contract, "node STRING, other STRING, lot BIGINT")
+    return drawn.mapInArrow(stars_of, "node STRING, other STRING, lot BIGINT")

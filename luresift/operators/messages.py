@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.functions.text import clean, has_content
-from luresift.runtime import MEGABYTE, spread
+from luresift.runtime import MEGABYTE, fills_cluster, spread
 
 
 def _spread_if_tiny(inbox: DataFrame) -> DataFrame:
@@ -29,6 +31,17 @@ def readable_messages(inbox: DataFrame) -> DataFrame:
     return distinct_messages(without_blanks(inbox))
 
 
+def once_per_message(inbox: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work``, which adds columns row by row, applied to ``readable_messages``.
+
+    For callers that keep only a few small columns: a large inbox is worked on where it lies, and only
+    those columns are shuffled to drop the copies. A small one is shuffled first, to use all cores.
+    """
+    if fills_cluster(inbox):
+        return work(without_blanks(inbox)).dropDuplicates(["sms_id"])
+    return work(readable_messages(inbox))
+
+
 def rejected_messages(inbox: DataFrame) -> DataFrame:
     """The distinct messages that cannot be judged, with the ``reason``."""
     text = F.col("text")

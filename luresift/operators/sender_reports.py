@@ -9,7 +9,6 @@ from luresift.functions.common import digest
 from luresift.functions.language import MESSAGE_LANGUAGES
 from luresift.functions.sender import GENUINE_SENDER
 from luresift.functions.verdict import SCAM, final_verdict
-from luresift.operators.joins import lookup
 from luresift.operators.senders import contained_codes
 
 

@@ -6,6 +6,7 @@ Spark would run as a nested loop; here it is a single pattern or an equality joi
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -32,17 +33,20 @@ def with_sender_parts(messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_rating(parts: DataFrame, known: Column) -> DataFrame:
+@cache
+def _rating() -> dict[str, Column]:
     key = F.col("sender_key")
     card = rules.findings(key, F.col("sender_format"), F.col("known"))
-    notes = {"sender_reasons": rules.reasons(card), "sender_warnings": rules.warnings(card)}
-    return (
-        parts.withColumn("known", F.coalesce(known, F.lit(False)))
-        .withColumn("score", computed_once(F.when(key.isNotNull(), rules.score(card))))
-        .withColumn("sender_verdict", rules.sender_verdict(F.col("score")))
-        .withColumns({name: F.when(key.isNotNull(), lines) for name, lines in notes.items()})
-        .drop("known")
-    )
+    return {
+        "score": computed_once(F.when(key.isNotNull(), rules.score(card))),
+        "sender_reasons": F.when(key.isNotNull(), rules.reasons(card)),
+        "sender_warnings": F.when(key.isNotNull(), rules.warnings(card)),
+    }
+
+
+def _with_rating(parts: DataFrame, known: Column) -> DataFrame:
+    rated = parts.withColumn("known", F.coalesce(known, F.lit(False))).withColumns(_rating())
+    return rated.withColumn("sender_verdict", rules.sender_verdict(F.col("score"))).drop("known")
 
 
 def contained_codes(brands: DataFrame, codes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +23,9 @@ def _judge_stream(spark: SparkSession, data_dir: str, start: Callable[..., Strea
     return output
 
 
-def _replay_in_order(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> str:
+def _replay_in_order(spark: SparkSession, data_dir: str, job: str) -> str:
     output = new_work_folder(spark, "stream")
-    landing = f"{output}/landing"
-    replay(INBOX.load(spark, data_dir), landing, lambda: start(spark, landing, output))
+    replay(spark, job, INBOX.under(data_dir), f"{output}/landing", output)
     return output
 
 
@@ -46,12 +46,12 @@ def stream_scam_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each text when the inbox streams by in its order of arrival."""
-    return new_texts.sightings_table(spark, _replay_in_order(spark, data_dir, new_texts.start)).read()
+    return new_texts.sightings_table(spark, _replay_in_order(spark, data_dir, "new-texts")).read()
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, the live feed's cutoff and its accepted, late and untimed messages."""
-    return live_feed.days_table(spark, _replay_in_order(spark, data_dir, live_feed.start)).read().drop("newest")
+    return live_feed.days_table(spark, _replay_in_order(spark, data_dir, "live-feed")).read().drop("newest")
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,5 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_verdict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings and verdict of every pair of sender and text after each day has been loaded."""
     inbox, model, registry = (table.under(data_dir) for table in (INBOX, MODEL_TERMS, REGISTRY))
-    return sightings.load_days(spark, inbox, model, new_work_folder(spark, "sightings"), registry).read()
+    output = new_work_folder(spark, "sightings")
+    return sightings.load_days(spark, inbox, model, output, registry, before=date.max).read()

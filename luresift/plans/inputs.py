@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from luresift.analysis import Analyzer, judge_content
 from luresift.model.scoring import Model, load_model
-from luresift.operators.messages import readable_messages
+from luresift.operators.messages import once_per_message, readable_messages
 from luresift.operators.splits import classified
 from luresift.runtime import spread
 from luresift.sources.tables import INBOX, LABELLED, MODEL_TERMS, REGISTRY
@@ -32,13 +32,19 @@ def deployed_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
     return Analyzer.load(spark, MODEL_TERMS.under(data_dir), REGISTRY.under(data_dir))
 
 
-def scored_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable messages with all that follows from their texts."""
-    return judge_content(readable_inbox(spark, data_dir), deployed_model(spark, data_dir))
+def inbox_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What follows from each readable message's text, for queries that need the text no further."""
+    model = deployed_model(spark, data_dir)
+    return once_per_message(INBOX.load(spark, data_dir), lambda messages: judge_content(messages, model))
+
+
+def inbox_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every signal and the verdict of each readable message, for queries that need the text no further."""
+    return once_per_message(INBOX.load(spark, data_dir), deployed_analyzer(spark, data_dir).judge)
 
 
 def judged_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable messages with every signal and their verdicts."""
+    """The same rows for queries that go on to read the texts, or that want only some senders scored."""
     return deployed_analyzer(spark, data_dir).judge(readable_inbox(spark, data_dir))
 
 

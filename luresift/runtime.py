@@ -19,6 +19,9 @@ from luresift.errors import JobError
 
 MEGABYTE = 1 << 20
 
+# The usual size of an input split and of a Parquet row group.
+SPLIT_BYTES = 128 * MEGABYTE
+
 _Result = TypeVar("_Result")
 
 
@@ -49,15 +52,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, key: str, bytes_per_core: int = 128 * MEGABYTE) -> DataFrame:
-    """Share out a freshly read table by ``key`` if it is too small to keep every core busy.
+def fills_cluster(rows: DataFrame, bytes_per_core: int = SPLIT_BYTES) -> bool:
+    """Whether a freshly read table has at least ``bytes_per_core`` for every core."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size >= rows.sparkSession.sparkContext.defaultParallelism * bytes_per_core
+
+
+def spread(rows: DataFrame, key: str, bytes_per_core: int = SPLIT_BYTES) -> DataFrame:
+    """Share out a freshly read table by ``key``, unless it is large enough to fill the cluster.
 
     Text work costs far more per byte than Spark's split sizes assume, and a Parquet row group is
-    read by a single task. Tables above ``bytes_per_core`` for each core are left as they are.
+    read by a single task.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, key) if size < cores * bytes_per_core else rows
+    if fills_cluster(rows, bytes_per_core):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

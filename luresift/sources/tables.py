@@ -7,12 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from luresift.errors import MissingInputError
-from luresift.runtime import MEGABYTE
+from luresift.runtime import SPLIT_BYTES
 from luresift.sources import files, versions
 
-# A backlog is worked off in micro-batches of about one input split for each core.
-_BATCH_BYTES_PER_CORE = 128 * MEGABYTE
-
 
 @dataclass(frozen=True)
 class Table:
@@ -42,7 +39,7 @@ class Table:
         return self.read(spark, self.under(data_dir))
 
     def stream(self, spark: SparkSession, location: str, whole_backlog: bool = False) -> DataFrame:
-        """The files at or below ``location`` as a stream.
+        """The files at or below ``location`` as a stream, in micro-batches of one split per core.
 
         Files that landed together are in no order among themselves. A job that depends on order asks
         for the ``whole_backlog`` in each micro-batch, and sorts it out from the rows' timestamps.
@@ -53,7 +50,7 @@ class Table:
             source = f"{source[:-1]}[{source[-1]}]"
         reader = spark.readStream.schema(self.schema)
         if not whole_backlog:
-            reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+            reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * SPLIT_BYTES)
         return reader.parquet(source, recursiveFileLookup=True)
 
 

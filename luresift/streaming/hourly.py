@@ -34,7 +34,13 @@ def hourly_table(spark: SparkSession, output: str) -> MergeTable:
 
 
 def start(
-    spark: SparkSession, inbox: str, model: str, output: str, registry: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    model: str,
+    output: str,
+    registry: str | None = None,
+    interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep the hourly counts up to date, correcting earlier hours when late messages come in."""
     analyzer = Analyzer.load(spark, model, registry)
@@ -49,4 +55,5 @@ def start(
         )
         hourly_table(spark, output).merge(_add_up(singles), load)
 
-    return run_batches(first_deliveries(without_blanks(INBOX.stream(spark, inbox))), process, output, interval)
+    stream = first_deliveries(without_blanks(INBOX.stream(spark, inbox)), forget_after)
+    return run_batches(stream, process, output, interval)

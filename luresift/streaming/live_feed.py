@@ -56,7 +56,9 @@ def with_standing(messages: DataFrame, earlier_days: DataFrame) -> DataFrame:
     return dated.join(F.broadcast(cutoff_per_calendar_day), "arrival_day").withColumn("standing", standing)
 
 
-def start(spark: SparkSession, inbox: str, output: str, interval: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, inbox: str, output: str, interval: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
     """Write timely messages to the live feed; files must land one day of arrival after another."""
     days = days_table(spark, output)
 
@@ -66,4 +68,5 @@ def start(spark: SparkSession, inbox: str, output: str, interval: str | None = N
         counts = {f"n_{standing}": (F.col("standing") == standing).cast("int") for standing in _STANDINGS}
         days.merge(_add_up(judged.withColumns(counts)), load)
 
-    return run_batches(first_deliveries(INBOX.stream(spark, inbox, whole_backlog=True)), process, output, interval)
+    stream = first_deliveries(INBOX.stream(spark, inbox, whole_backlog=True), forget_after)
+    return run_batches(stream, process, output, interval)

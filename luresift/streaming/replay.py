@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from luresift.errors import JobError
 from luresift.functions.common import utc_day
 from luresift.runtime import new_work_folder
 from luresift.sources import files
+from luresift.sources.tables import INBOX
+from luresift.streaming import live_feed, new_texts
+
+ORDERED_JOBS = {"new-texts": new_texts.start, "live-feed": live_feed.start}
 
 # Steps are counted from a Monday, so steps of seven days are calendar weeks.
 _FIRST_DAY = "1970-01-05"
 
 
-def replay(archive: DataFrame, landing: str, start: Callable[[], StreamingQuery], days_per_step: int = 7) -> None:
-    """Land the archive's messages oldest first, and let the job catch up after each step.
+def replay(spark: SparkSession, job: str, archive: str, inbox: str, output: str, days_per_step: int = 7) -> None:
+    """Land an archive's messages in the folder ``inbox``, oldest first, and let a job catch up.
 
     An archive's files are in no particular order, so its rows are regrouped, in one pass, into whole
-    UTC days of arrival. ``start`` must start the job on ``landing`` without an interval. Afterwards
-    the job can go on with live files in the same folder.
+    UTC days of arrival. A rerun goes on after the last step that landed, and afterwards the job can
+    continue with live files in the same folder, which must be on the shared folder's file system.
     """
-    spark = archive.sparkSession
+    if job not in ORDERED_JOBS:
+        raise JobError(f"Only {' and '.join(ORDERED_JOBS)} need a replay; other jobs read an archive as it is.")
     staging = new_work_folder(spark, "replay")
     step = F.floor(F.datediff(utc_day(F.col("arrived_at")), F.lit(_FIRST_DAY)) / days_per_step)
-    archive.withColumn("step", step).write.partitionBy("step").parquet(staging)
+    INBOX.read(spark, archive).withColumn("step", step).write.partitionBy("step").parquet(staging)
     steps = {int(folder.rpartition("=")[2]): folder for folder in files.matching(spark, f"{staging}/step=*")}
     for number in sorted(steps):
-        files.move(spark, steps[number], f"{landing}/replay-{number}")
-        start().awaitTermination()
+        target = f"{inbox}/replay-{number}"
+        if not files.exists(spark, target):
+            files.move(spark, steps[number], target)
+        ORDERED_JOBS[job](spark, inbox, output).awaitTermination()

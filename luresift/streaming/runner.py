@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from luresift.runtime import materialize
@@ -19,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -34,9 +37,12 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
+def first_deliveries(messages: DataFrame, forget_after: str | None = None) -> DataFrame:
     """A message stream with every ``sms_id`` once, however far apart its copies arrive.
 
+    Where redeliveries are known to stop after a while, ``forget_after`` bounds the state. It runs on
+    the clock rather than on the messages' own times, so it never drops a message as late.
+
     Streaming deduplication has no map-side step, so copies are first thinned out batch by batch;
     otherwise a storm of redeliveries of one message would all reach one task.
     """
@@ -45,7 +51,11 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.take(np.unique(batch["sms_id"].to_numpy(), return_index=True)[1])
 
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["sms_id"])
+    thinned = messages.mapInArrow(thin_out, messages.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(["sms_id"])
+    clocked = thinned.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
+    return clocked.dropDuplicatesWithinWatermark(["sms_id"]).drop("seen_at")
 
 
 def run_batches(
@@ -67,5 +77,5 @@ def run_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")

@@ -26,7 +26,13 @@ def bursts_table(spark: SparkSession, output: str) -> MergeTable:
 
 
 def start(
-    spark: SparkSession, inbox: str, model: str, output: str, registry: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    model: str,
+    output: str,
+    registry: str | None = None,
+    interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep the table of bursts up to date, replacing those that a late message extends or joins."""
     analyzer = Analyzer.load(spark, model, registry)
@@ -38,4 +44,5 @@ def start(
         nearby = bursts.within_reach(tallies.read(), new, found.read_uncombined())
         found.merge(bursts.find_bursts(nearby), load)
 
-    return run_batches(first_deliveries(without_blanks(INBOX.stream(spark, inbox))), process, output, interval)
+    stream = first_deliveries(without_blanks(INBOX.stream(spark, inbox)), forget_after)
+    return run_batches(stream, process, output, interval)

@@ -35,6 +35,7 @@ def start(
     registry: str | None = None,
     strict: bool = False,
     interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each message's verdict exactly once, by the same code as the batch job."""
     analyzer = Analyzer.load(spark, model, registry, strict)
@@ -43,4 +44,4 @@ def start(
         verdicts_table(spark, output).merge(analyzer.judge(without_blanks(messages)), load)
         rejects_table(spark, output).merge(rejected_messages(messages), load)
 
-    return run_batches(first_deliveries(INBOX.stream(spark, inbox)), process, output, interval)
+    return run_batches(first_deliveries(INBOX.stream(spark, inbox), forget_after), process, output, interval)

@@ -20,6 +20,8 @@ hypothesis.settings.load_profile("spark")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tables this small are done before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
@@ -55,7 +57,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return odd_rows.write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def uncoalesced(spark):
     """Keep small shuffles in several partitions, as large ones would be."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -101,7 +101,7 @@ FEED_SOURCES = [
 
 _MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FEED_CONTENTS = [
-    ("scripts", f"{_MARK}Msg,Label,x\r\nइनाम जीता now, SPAM ,1\r\n\r\nplain,ham\r\nవస్తున్నా,Ham,1,2\r\nவா,ham".encode()),
+    ("scripts", f"{_MARK}Msg,Label,x\r\nइनाम जीता now, SPAM ,1\r\n\r\na,ham\r\nసరే,Ham,1,2\r\nவா,ham".encode()),
     ("scripts", "MSG,label,Msg\nfirst,spam,आख़िरी\n,ham,\nx,maybe,नमस्ते\nx,,नमस्ते\n".encode()),
     ("roman", 'v1,v2\nham,caf\xe9 \xa3 5\nspam,"two\r\nlines, ""quoted"""\nham,\xa0\nham\n \n'.encode("latin-1")),
     ("roman", f'v2,v1,v2\n"a"b"c,ham,no\nsay "hi",ham\nlone\rreturn,spam\n"{PLAIN_TEXTS[2]}",spam\n"",ham'.encode()),

@@ -31,6 +31,11 @@ def write_rows(table: Table, rows: Iterable[Sequence], path: Path | str) -> str:
     return str(path)
 
 
+def leave_unfinished(rows: DataFrame, folder: Path) -> None:
+    """What a writer leaves behind if it dies after its files are in place but before it is done."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
+
+
 def read_rows(table: Table, data_dir: str) -> list[tuple]:
     """The rows of one of the tables in ``data_dir``."""
     return [tuple(row.values()) for row in pq.read_table(table.under(data_dir)).to_pylist()]
@@ -46,7 +51,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
     """The value of an expression over the column ``text`` for each of ``texts``."""
-    return [row[0] for row in small_table(spark, ([text] for text in texts), "text STRING").select(expression).collect()]
+    table = small_table(spark, ([text] for text in texts), "text STRING")
+    return [value for (value,) in table.select(expression).collect()]
 
 
 def _plain(value):

@@ -52,7 +52,8 @@ def test_score_percentiles(spark, data_dir):
         SELECT arrival_day, language, list(scam_prob ORDER BY scam_prob) AS ascending
         FROM ({inputs_sql.SCORED_MESSAGES}) GROUP BY ALL
     """
-    groups = {(row["arrival_day"], row["language"]): row["ascending"] for row in run_sql(statement, data_dir).to_pylist()}
+    exact = run_sql(statement, data_dir).to_pylist()
+    groups = {(row["arrival_day"], row["language"]): row["ascending"] for row in exact}
     rows = verdicts.approx_score_quantiles(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == [(*key, pct) for key in sorted(groups) for pct in (10, 50, 75, 90, 99)]
     for row in rows:

@@ -70,7 +70,8 @@ def test_as_of_finds_the_last_change_at_or_before_each_probe(spark, n_changes):
 
     changes = [*((*change, value) for change, value in history.items()), *((k, None, v) for k, v in originals.items())]
     found = ordering.as_of(
-        small_table(spark, probes, "id INT, key STRING, at INT"), small_table(spark, changes, "key STRING, at INT, value INT")
+        small_table(spark, probes, "id INT, key STRING, at INT"),
+        small_table(spark, changes, "key STRING, at INT, value INT"),
     )
     assert sorted(found.collect()) == [(number, key, at, value_at(key, at)) for number, key, at in probes]
 

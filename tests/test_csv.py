@@ -79,7 +79,8 @@ def test_downloads_can_lie_in_one_folder_per_source(spark, tmp_path):
     (tmp_path / "feed" / "b.csv").write_bytes("Text,Label\nइनाम,SPAM\n".encode("utf-8-sig"))
     (tmp_path / "feed" / "notes.txt").write_text("text,label\nnot a download,ham\n")
     usable = feeds.usable(feeds.feed_records(read_feed_files(spark, str(tmp_path)), sources(spark)))
-    assert sorted(usable.select("text", "label", "language").collect()) == [("café", 0, "English"), ("इनाम", 1, "Hindi")]
+    rows = usable.select("text", "label", "language").collect()
+    assert sorted(rows) == [("café", 0, "English"), ("इनाम", 1, "Hindi")]
 
 
 def test_random_texts_survive_export_and_import(spark, tmp_path):

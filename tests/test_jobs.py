@@ -11,11 +11,10 @@ from luresift.cli import main
 from luresift.errors import JobError, MissingInputError
 from luresift.jobs import chain, corpus, dashboard, inbox, registry, reviews, sightings, training
 from luresift.plans import corpus_sql, incremental_sql, senders_sql, verdicts_sql
-from luresift.runtime import small_table
 from luresift.sources import tables, versions
 from luresift.sources.corpus_csv import read_csv
 from tests import brute_force, odd_rows
-from tests.support import assert_same_rows, moment, run_sql, write_rows
+from tests.support import assert_same_rows, leave_unfinished, moment, run_sql, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -44,11 +43,13 @@ def overlapping_loads(table: tables.Table, rows: list[tuple], folder) -> list[st
 
 def test_the_corpus_job_reports_failures_and_replaces_its_output(spark, odd_dir, sample_dir, tmp_path, caplog):
     for data_dir in (sample_dir, odd_dir):
-        corpus.build(spark, *locations(data_dir, tables.LABELLED, tables.FEED_FILES, tables.FEED_SOURCES), str(tmp_path))
+        inputs = locations(data_dir, tables.LABELLED, tables.FEED_FILES, tables.FEED_SOURCES)
+        corpus.build(spark, *inputs, str(tmp_path))
 
     rows = stored(spark, tmp_path / "corpus")
     assert_holds(rows, corpus_sql.BUILD_CORPUS, odd_dir)
-    assert [row.msg_id for row in rows.orderBy("source_rank", "origin_id", "record_no").collect()] == list(range(rows.count()))
+    by_precedence = rows.orderBy("source_rank", "origin_id", "record_no").collect()
+    assert [row.msg_id for row in by_precedence] == list(range(len(by_precedence)))
     exported = f"SELECT nullif(text, '') AS text, label FROM ({corpus_sql.BUILD_CORPUS})"
     assert_holds(read_csv(spark, str(tmp_path / "csv")), exported, odd_dir)
     assert_holds(stored(spark, tmp_path / "summary"), corpus_sql.CORPUS_BUILD_SUMMARY, odd_dir)
@@ -118,14 +119,14 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(spark, odd_dir, tmp_pat
             chain.run(*arguments, stage=stage)
 
     chain.run(*arguments, stage="corpus")
-    half_written = small_table(spark, [(1,)], "junk INT").write
-    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/split/v00000001")
+    leave_unfinished(spark.range(1), tmp_path / "split" / "v00000001")
     assert chain.Chain(*arguments).unfinished() == ("split", "model", "verdicts")
     verdicts = chain.run(*arguments).collect()
     assert len(versions.complete_versions(spark, f"{tmp_path}/corpus")) == 1
     assert chain.Chain(*arguments).unfinished() == ()
 
-    optimum = brute_force.fit(stored(spark, tmp_path / "split").where("split = 'train'").select("text", "label").collect())
+    train_side = stored(spark, tmp_path / "split").where("split = 'train'")
+    optimum = brute_force.fit(train_side.select("text", "label").collect())
     texts = {row[0]: row[3] for row in odd_rows.INBOX if row[3] not in odd_rows.BLANK_TEXTS}
     expected = {sms_id: optimum.probability(text) for sms_id, text in texts.items()}
     assert {row.sms_id: row.scam_prob for row in verdicts} == pytest.approx(expected, abs=0.005)
@@ -139,6 +140,8 @@ def test_days_can_be_loaded_in_any_order_and_twice(spark, odd_dir, tmp_path):
     for day in (3, 1, 3):
         table = sightings.load_days(spark, messages, model, str(tmp_path), codes, day=moment(day).date())
     assert table.loads() == {"2026-03-07", "2026-03-09"}
+    table = sightings.load_days(spark, messages, model, str(tmp_path), codes, before=moment(2).date())
+    assert table.loads() == {"2026-03-06", "2026-03-07", "2026-03-09"}
     for _ in range(2):
         table = sightings.load_days(spark, messages, model, str(tmp_path), codes, days_per_write=2)
         assert_holds(table.read(), incremental_sql.DAILY_VERDICT_UPSERT, odd_dir)
@@ -150,7 +153,8 @@ def test_registry_changes_can_come_in_overlapping_loads(spark, odd_dir, tmp_path
         synced = registry.sync(spark, load, str(tmp_path), tables.REGISTRY.under(odd_dir))
     assert_holds(synced, senders_sql.SYNC_SENDER_REGISTRY, odd_dir)
     quarantined = registry.quarantine_table(spark, str(tmp_path)).read().select("change_id", "reason").collect()
-    assert sorted(quarantined) == [(10, "bad_code"), (11, "bad_code"), (12, "unknown_kind"), (13, "unknown_kind"), (14, "no_time")]
+    reasons = ["bad_code", "bad_code", "unknown_kind", "unknown_kind", "no_time"]
+    assert sorted(quarantined) == list(enumerate(reasons, start=10))
 
     late = write_rows(tables.REGISTRY_CHANGES, [(99, "GONE", "upsert", "x", "x", moment(0))], tmp_path / "late.parquet")
     assert_holds(registry.sync(spark, late, str(tmp_path)), senders_sql.SYNC_SENDER_REGISTRY, odd_dir)

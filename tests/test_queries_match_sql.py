@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from luresift import runtime
 from luresift.model import features
-from luresift.operators import joins, senders
+from luresift.operators import joins, messages, senders
 from luresift.plans import flags_sql, senders_sql, verdicts_sql
 from luresift.plans.catalogue import named_queries
 from tests.support import assert_same_rows, run_sql
@@ -38,19 +40,20 @@ def check(spark, name: str, data_dir: str) -> int:
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, uncoalesced):
+    """The outcomes of the selected cases of the next test. Planning takes most of the time, so several run at once."""
+    items = (item for item in request.session.items if item.function is test_a_query_equals_its_statement)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(check, spark, case[0], request.getfixturevalue(case[1])) for case in cases}
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dir, uncoalesced, name):
-    assert check(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_a_query_equals_its_statement(comparisons, name, tables):
+    n_rows = comparisons[name, tables].result()
+    assert n_rows > 0 or tables != "odd_dir"
 
 
 @pytest.mark.parametrize(
@@ -81,3 +84,12 @@ def test_with_tables_too_large_to_broadcast(spark, odd_dir, uncoalesced, monkeyp
 def test_with_a_model_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(features, "BROADCAST_TERMS", 10)
     check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["score_content", "daily_verdict_rollup", "verdicts_against_reviews", "embedded_links"]
+)
+def test_with_an_inbox_large_enough_to_be_judged_where_it_lies(spark, odd_dir, monkeypatch, name):
+    for module in (runtime, messages):
+        monkeypatch.setattr(module, "fills_cluster", lambda *_: True)
+    check(spark, name, odd_dir)

@@ -10,6 +10,7 @@ from luresift.runtime import small_table
 from luresift.sources import versions
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import Table
+from tests.support import leave_unfinished
 
 COUNTS = Table("counts", "key STRING, n BIGINT", "Count first.")
 
@@ -23,13 +24,11 @@ def failing_half_way(spark):
     return spark.range(8, numPartitions=8).select(F.lit("a").alias("key"), n.alias("n"))
 
 
-def leave_unfinished(rows, folder):
-    """What a writer leaves behind if it dies after its files are in place but before it is done."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
-
-
 def summing_table(spark, folder, **options):
-    return MergeTable(spark, str(folder), COUNTS.schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), **options)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return MergeTable(spark, str(folder), COUNTS.schema, add_up, **options)
 
 
 def test_readers_see_the_last_complete_version(spark, tmp_path):

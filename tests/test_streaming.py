@@ -45,10 +45,15 @@ CASES = {
         verdicts,
         odd_rows.INBOX,
         JUDGING,
-        {verdicts.verdicts_table: incremental_sql.STREAM_ANALYZE_INBOX, verdicts.rejects_table: verdicts_sql.REJECTED_MESSAGES},
+        {
+            verdicts.verdicts_table: incremental_sql.STREAM_ANALYZE_INBOX,
+            verdicts.rejects_table: verdicts_sql.REJECTED_MESSAGES,
+        },
     ),
     "hourly": Case(hourly, odd_rows.INBOX, JUDGING, {hourly.hourly_table: incremental_sql.STREAM_HOURLY_VERDICTS}),
-    "bursts": Case(scam_bursts, odd_rows.INBOX, JUDGING, {scam_bursts.bursts_table: incremental_sql.STREAM_SCAM_BURSTS}),
+    "bursts": Case(
+        scam_bursts, odd_rows.INBOX, JUDGING, {scam_bursts.bursts_table: incremental_sql.STREAM_SCAM_BURSTS}
+    ),
     "new_texts": Case(new_texts, IN_ARRIVAL_ORDER, {}, {new_texts.sightings_table: incremental_sql.STREAM_DEDUP_TEXTS}),
     "live_feed": Case(
         live_feed,
@@ -106,7 +111,8 @@ def test_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monkeypat
         merge(*arguments)
         raise OSError("simulated crash")
 
-    for rows, crash in zip(parts(run.case.rows, 4), [None, crash_after_writing, crash_before_writing, None], strict=True):
+    crashes = [None, crash_after_writing, crash_before_writing, None]
+    for rows, crash in zip(parts(run.case.rows, len(crashes)), crashes, strict=True):
         run.land(rows)
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -131,6 +137,18 @@ def test_with_an_interval_the_job_keeps_running(spark, odd_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_ids_can_be_forgotten_to_bound_the_state(spark, odd_dir, tmp_path):
+    def deliveries(forget_after: str) -> int:
+        (tmp_path / forget_after).mkdir()
+        run = Run(spark, CASES["verdicts"], odd_dir, tmp_path / forget_after)
+        for sms_id in (1, 2, 1):
+            run.land([(sms_id, None, None, "hello", None, moment(-1000 * sms_id))])
+            run.start(forget_after=forget_after).awaitTermination()
+        return verdicts.verdicts_table(spark, run.output).read().count()
+
+    assert (deliveries("1 hour"), deliveries("1 millisecond")) == (2, 3)
+
+
 def test_late_messages_extend_and_join_stored_bursts(spark, odd_dir, tmp_path):
     run = Run(spark, CASES["bursts"], odd_dir, tmp_path)
 

@@ -53,6 +53,11 @@ def f1(pairs) -> float:
     return 2 * cells[1, 1] / (2 * cells[1, 1] + cells[0, 1] + cells[1, 0])
 
 
+def lucky_f1(scored: list[dict], luck: float) -> float:
+    """The F1 if every probability lay ``luck`` nearer to its row's label."""
+    return f1((row["label"], row["prob"] + (luck if row["label"] else -luck) > 0.5) for row in scored)
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -122,16 +127,14 @@ def test_tuning_marks_the_best_c(spark, sample_dir):
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: round(row.mean_f1, 12))]
     for row in rows:
         folds = [held_out_scores(sample_dir, fold, c=row.c_value) for fold in range(1, 6)]
-        worst, best = (
-            statistics.mean(f1((r["label"], r["prob"] + (luck if r["label"] else -luck) > 0.5) for r in fold) for fold in folds)
-            for luck in (-TOLERANCE, TOLERANCE)
-        )
+        worst, best = (statistics.mean(lucky_f1(fold, luck) for fold in folds) for luck in (-TOLERANCE, TOLERANCE))
         assert worst - 1e-12 <= row.mean_f1 <= best + 1e-12
         assert row.n_rows == sum(map(len, folds))
 
 
 def test_each_feature_set_is_a_model_of_its_own(spark, data_dir):
-    measured = {(row.feature_set, row.language): row for row in training.feature_block_comparison(spark, data_dir).collect()}
+    compared = training.feature_block_comparison(spark, data_dir).collect()
+    measured = {(row.feature_set, row.language): row for row in compared}
     for name, blocks in {"word": ["word"], "char": ["char"], "both": ["word", "char"]}.items():
         by_language = {}
         for row in held_out_scores(data_dir, 5, limits={block: brute_force.LIMITS[block] for block in blocks}):
