@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luresift.functions import advice
+from luresift.functions.common import digest
+from luresift.functions.contacts import contacts
 from luresift.functions.language import message_language
 from luresift.functions.red_flags import any_flag, raised_flags
-from luresift.functions.verdict import confidence, content_label, final_verdict, risk_band
+from luresift.functions.verdict import confidence, content_label, final_verdict, is_doubtful, risk_band
 from luresift.model.scoring import Model, load_model
+from luresift.operators.messages import once_per_message
 from luresift.operators.senders import SenderCheck
 from luresift.runtime import concurrently
 from luresift.sources.literals import read_registry
@@ -29,14 +32,21 @@ def _content_signals() -> dict[str, Column]:
         "language": message_language(text),
         "flags": raised_flags(text),
         "flagged": any_flag(text),
+        "contacts": contacts(text),
+        "text_digest": digest(text),
     }
 
 
 def judge_content(messages: DataFrame, model: Model) -> DataFrame:
-    """Add all that follows from ``text`` alone: the score and its readings, language and flags."""
+    """Add all that follows from ``text`` alone: the score and its readings, language, flags, contacts."""
     return model.score(messages).withColumns(_content_signals())
 
 
+def doubtful_messages(inbox: DataFrame, model: Model) -> DataFrame:
+    """The distinct readable messages that the model is unsure about, with their scores."""
+    return once_per_message(inbox, lambda messages: model.score(messages).where(is_doubtful(F.col("scam_prob"))))
+
+
 @dataclass(frozen=True)
 class Analyzer:
     """A model and a sender check, loaded once and applied to any number of DataFrames.

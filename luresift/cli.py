@@ -90,15 +90,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "'")
+
+
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).partition("\n")[0]
+    return _description(function).partition("\n")[0]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="luresift", description="Find payment scams in text messages.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in _COMMANDS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command = commands.add_parser(name, help=_summary(job), description=_description(job))
         command.formatter_class = argparse.RawDescriptionHelpFormatter
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_option(command, parameter)

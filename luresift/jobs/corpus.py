@@ -19,10 +19,11 @@ from luresift.sources.versions import publish
 
 
 def build(spark: SparkSession, labelled: str, feed_files: str, feed_sources: str, output: str) -> DataFrame:
-    """Build the corpus and return it as stored, with ``msg_id`` numbering it in order of precedence.
+    """Merge hand-labelled messages and outside CSV files into one corpus without repeated texts.
 
-    Writes ``corpus`` (the input of the training job), ``csv``, ``summary`` and ``file_audit`` under
-    ``output``. ``corpus`` comes last, so that its presence means that the job finished.
+    Writes ``csv``, ``summary``, ``file_audit`` and ``corpus`` under ``output``. ``corpus`` is returned and
+    is the input of the training job, with ``msg_id`` numbering it in order of precedence. It is written
+    last, so that its presence means that the job finished.
     """
     curated, sources = read_corpus(spark, labelled), FEED_SOURCES.read(spark, feed_sources)
     records = materialize(feeds.feed_records(read_feed_files(spark, feed_files), sources).drop("text_raw"))

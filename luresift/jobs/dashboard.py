@@ -27,8 +27,9 @@ _TOO_GOOD_ACCURACY = 0.999
 
 
 def build(spark: SparkSession, corpus: str, model: str, output: str) -> DataFrame:
-    """Write ``figures``, ``sample`` and ``languages`` under ``output``; returns the figures.
+    """Profile the corpus, measure the saved model on it and list the model's strongest terms.
 
+    Writes ``figures``, which it returns, ``sample`` and ``languages`` under ``output``.
     The model is measured on every labelled row; use ``training.recheck`` for a model that was fitted
     on this corpus. If corpus or model is missing, the sections that do not need it are still written.
     """

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from luresift.analysis import Analyzer, with_advice
 from luresift.errors import JobError
-from luresift.operators.messages import readable_messages, rejected_messages
+from luresift.model.word_removal import explain
+from luresift.operators.flags import checklist
+from luresift.operators.messages import readable_messages, rejected_messages, without_blanks
 from luresift.runtime import concurrently, small_table
 from luresift.sources.tables import INBOX
 from luresift.sources.versions import publish
@@ -17,11 +20,16 @@ VERDICT_COLUMNS = [
     *("advice_case", "scam_percent", "headline", "reasons", "tip_topics", "tips"),
 ]
 
+_WORDS_SHOWN = 10
+
 
 def analyze(
     spark: SparkSession, inbox: str, model: str, output: str, registry: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write ``verdicts`` and ``rejects`` (null and blank texts) under ``output``; returns the verdicts."""
+    """Give every message of an inbox one explained verdict.
+
+    Writes ``verdicts``, which it returns, and ``rejects`` (null and blank texts) under ``output``.
+    """
     messages = INBOX.read(spark, inbox)
     judged = Analyzer.load(spark, model, registry, strict).judge(readable_messages(messages))
     verdicts, _ = concurrently(
@@ -42,9 +50,18 @@ def check_message(
     registry: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The verdict for one message, exactly as ``analyze`` would give it."""
-    typed = small_table(spark, [(0, sender, text)], "sms_id BIGINT, sender STRING, text STRING")
-    message = readable_messages(typed)
+    """Judge one message, and add the details of its red flags and the words that sway its score."""
+    message = without_blanks(small_table(spark, [(0, sender, text)], "sms_id BIGINT, sender STRING, text STRING"))
     if message.isEmpty():
         raise JobError("The message is blank; there is nothing to judge.")
-    return with_advice(Analyzer.load(spark, model, registry, strict).judge(message)).select(VERDICT_COLUMNS)
+    analyzer = Analyzer.load(spark, model, registry, strict)
+    words = explain(message, analyzer.model.score).where(F.col("word_rank") <= _WORDS_SHOWN)
+    details = _listed(checklist(message), "flag_no", F.concat_ws(": ", "severity", "detail"), "flag_details")
+    weights = _listed(words, "word_rank", F.format_string("%s %+.3f", "word", "weight"), "word_weights")
+    verdict = with_advice(analyzer.judge(message)).select(*VERDICT_COLUMNS, "content_label", "confidence")
+    return verdict.join(details, "sms_id", "left").join(weights, "sms_id", "left").drop("sms_id")
+
+
+def _listed(rows: DataFrame, order: str, line: Column, name: str) -> DataFrame:
+    lines = F.sort_array(F.collect_list(F.struct(order, line.alias("line"))))["line"]
+    return rows.groupBy("sms_id").agg(lines.alias(name))

@@ -88,7 +88,7 @@ def train(
 
 
 def recheck(spark: SparkSession, corpus: str, model: str, seed: int = SEED) -> DataFrame:
-    """The measures of a saved model on the test rows, which are drawn again from corpus and seed."""
+    """Measure a saved model on its test rows, which are drawn again from corpus and seed."""
     saved = load_model(spark, model)
     tested = with_holdout_split(read_corpus(spark, corpus), seed=seed).where(F.col("split") == TEST)
     return measure(saved.score(spread(tested, "msg_id")))

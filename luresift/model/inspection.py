@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from luresift.functions.language import message_language
 from luresift.functions.text import char_term_total, word_term_total
 from luresift.model.scoring import Model
+from luresift.operators.messages import once_per_message
 from luresift.operators.terms import BLOCKS, CHAR, WORD
 from luresift.operators.traffic import arrival_day
 
@@ -36,26 +37,30 @@ def contributions(messages: DataFrame, model: Model, top: int = TOP_TERMS) -> Da
     )
 
 
-def coverage(messages: DataFrame, model: Model) -> DataFrame:
+def coverage(inbox: DataFrame, model: Model) -> DataFrame:
     """Per day, language and block: the share of term occurrences that the model knows.
 
     ``n_blind`` counts the messages of which it knows none. Falling coverage calls for retraining.
     """
-    totals = {WORD: word_term_total(F.col("processed")), CHAR: char_term_total(F.col("processed"))}
+    processed = F.col("processed")
+    facts = {
+        "language": message_language(F.col("text")),
+        "total": F.struct(word_term_total(processed).alias(WORD), char_term_total(processed).alias(CHAR)),
+    }
     per_block = (
         F.struct(
             F.lit(block).alias("block"),
             F.count("*").alias("n_messages"),
-            F.sum(total).alias("n_terms"),
+            F.sum(f"total.{block}").alias("n_terms"),
             F.sum(f"known.{block}").alias("n_known"),
-            F.try_divide(F.sum(f"known.{block}"), F.sum(total)).alias("coverage"),
+            F.try_divide(F.sum(f"known.{block}"), F.sum(f"total.{block}")).alias("coverage"),
             F.count_if(F.col(f"known.{block}") == 0).alias("n_blind"),
         )
-        for block, total in totals.items()
+        for block in BLOCKS
     )
     return (
-        model.with_known_counts(messages)
-        .groupBy(arrival_day(), message_language(F.col("text")).alias("language"))
+        once_per_message(inbox, lambda messages: model.with_known_counts(messages).withColumns(facts))
+        .groupBy(arrival_day(), "language")
         .agg(F.array(*per_block).alias("blocks"))
         .select("arrival_day", "language", F.inline("blocks"))
     )

@@ -26,8 +26,10 @@ _log = logging.getLogger(__name__)
 DEFAULT_C = 2.0
 MAX_ITERATIONS = 1000
 
-# Every iteration is a Spark job; with fewer rows than this a task costs more to start than to run.
+# Every iteration is a Spark job, and below the first size a task costs more to start than to run.
+# A row's features take about 3 kB, twenty times its text; the second size is what a core can cache.
 _MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 150_000
 
 # The share of the total weight that the levelling row has, and the variance it adds to each feature.
 _LEVELLING_SHARE = 1e-30
@@ -47,6 +49,20 @@ class TrainingSet:
         """The number of documents, which is also the sum of their balanced weights."""
         return sum(self.class_sizes.values())
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many models of this size to fit side by side: small ones leave most cores idle."""
+        return max(1, self._cores * _MAX_ROWS_PER_TASK // self.n_rows)
+
+    @property
+    def _cores(self) -> int:
+        return self.documents.sparkSession.sparkContext.defaultParallelism
+
+    @property
+    def _tasks(self) -> int:
+        busy = min(self._cores, math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
+        return max(busy, math.ceil(self.n_rows / _MAX_ROWS_PER_TASK))
+
     @cached_property
     def features(self) -> Features:
         """The vocabulary, ready to be applied to any cleaned texts."""
@@ -56,10 +72,12 @@ class TrainingSet:
     def examples(self) -> Iterator[DataFrame]:
         """The rows ``(label, weight, features)`` for Spark ML, cached for the length of the block."""
         weight, vector = balanced_weight(self.class_sizes), self.features.ml_vector()
-        rows = self.documents.select("label", weight.alias("weight"), vector.alias("features")).persist()
+        documents = self.documents.repartition(self._tasks) if self._tasks > self._cores else self.documents
+        rows = documents.select("label", weight.alias("weight"), vector.alias("features")).persist()
         try:
-            # Counting fills the cache with all cores before the rows are gathered into fewer tasks.
-            yield rows.coalesce(math.ceil(rows.count() / _MIN_ROWS_PER_TASK))
+            # Counting fills the cache with all cores, even if the solver then needs only a few.
+            rows.count()
+            yield rows.coalesce(self._tasks)
         finally:
             rows.unpersist()
 
@@ -79,7 +97,7 @@ class TrainingSet:
             F.lit(_LEVELLING_SHARE * self.n_rows).alias("weight"),
             array_to_vector(F.array_repeat(value, self.features.dimensions)).alias("features"),
         )
-        return examples.unionByName(levelling).coalesce(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
+        return examples.unionByName(levelling).coalesce(self._tasks)
 
     def fit_logistic(self, examples: DataFrame, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS) -> Model:
         """Minimise ``|coef|^2 / 2 + c * sum(weight * loss)``, with an unpenalised intercept."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luresift.functions.contacts import contacts
 from luresift.functions.sender import FAKE_SENDER, UNVERIFIED_SENDER
 from luresift.functions.verdict import SCAM
 from luresift.operators.components import connected_components
@@ -19,8 +18,10 @@ def scam_contacts(judged: DataFrame) -> DataFrame:
     def in_scam(column: str) -> Column:
         return F.when(F.col("verdict") == SCAM, F.col(column))
 
+    # An inner explode would make Catalyst add a filter that extracts the contacts a second time.
     return (
-        judged.select("*", F.inline(contacts(F.col("text"))))
+        judged.select("*", F.inline_outer("contacts"))
+        .dropna(subset="contact")
         .groupBy("contact_kind", "contact")
         .agg(
             F.count("*").alias("n_messages"),
@@ -42,7 +43,7 @@ def sender_rings(judged: DataFrame) -> DataFrame:
     """
     covered = (F.col("pred") == 1) & F.col("sender_verdict").isin(FAKE_SENDER, UNVERIFIED_SENDER)
     node = F.concat(F.lit("sender:"), "sender_key").alias("node")
-    scams = materialize(judged.where(covered).select("sender_key", contacts(F.col("text")).alias("contacts")))
+    scams = materialize(judged.where(covered).select("sender_key", "contacts"))
     edges = (
         scams.select("sender_key", F.inline("contacts"))
         .select(node, F.concat_ws(":", "contact_kind", "contact").alias("other"))

@@ -32,10 +32,10 @@ def readable_messages(inbox: DataFrame) -> DataFrame:
 
 
 def once_per_message(inbox: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``work``, which adds columns row by row, applied to ``readable_messages``.
+    """``work``, which extends or filters rows one by one, applied to ``readable_messages``.
 
-    For callers that keep only a few small columns: a large inbox is worked on where it lies, and only
-    those columns are shuffled to drop the copies. A small one is shuffled first, to use all cores.
+    A large inbox is worked on where it lies, so that only the rows and columns which the caller keeps
+    are shuffled to drop the copies. A small one is shuffled first, to use all cores.
     """
     if fills_cluster(inbox):
         return work(without_blanks(inbox)).dropDuplicates(["sms_id"])

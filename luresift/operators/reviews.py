@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from luresift.functions.common import utc_day
 from luresift.functions.language import corpus_language
 from luresift.functions.text import has_content
-from luresift.functions.verdict import SCAM_ABOVE, is_class, is_doubtful
+from luresift.functions.verdict import SCAM_ABOVE, is_class
 from luresift.operators.corpus import curated_candidates
 from luresift.operators.joins import lookup
 from luresift.operators.ordering import with_row_number
@@ -29,17 +29,12 @@ def latest_decisions(reviews: DataFrame) -> DataFrame:
     return reviews.where(is_class(F.col("label"))).groupBy("sms_id").agg(F.max(_review()).alias("review"))
 
 
-def unreviewed(messages: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The distinct messages on which no review has come to a decision."""
-    return messages.join(latest_decisions(reviews), "sms_id", "left_anti")
-
-
-def doubt_queue(scored: DataFrame) -> DataFrame:
-    """The doubtful messages, numbered from the one that the model is least sure about."""
-    doubtful = materialize(scored.where(is_doubtful(F.col("scam_prob"))).select("sms_id", "scam_prob", "text"))
-    doubt = F.round(F.abs(F.col("scam_prob") - SCAM_ABOVE), 6)
-    queue = with_row_number(doubtful, [doubt, "sms_id"], "queue_no", start=1)
-    return queue.select("sms_id", "queue_no", "scam_prob", "text")
+def queue(doubtful: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The distinct messages that no review has decided, numbered from the most doubtful."""
+    waiting = doubtful.select("sms_id", "scam_prob", "text").join(latest_decisions(reviews), "sms_id", "left_anti")
+    certainty = F.round(F.abs(F.col("scam_prob") - SCAM_ABOVE), 6)
+    numbered = with_row_number(materialize(waiting), [certainty, "sms_id"], "queue_no", start=1)
+    return numbered.select("sms_id", "queue_no", "scam_prob", "text")
 
 
 def verdict_agreement(judged: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luresift.functions.common import digest
 from luresift.functions.language import MESSAGE_LANGUAGES
 from luresift.functions.sender import GENUINE_SENDER
 from luresift.functions.verdict import SCAM, final_verdict
@@ -21,11 +20,10 @@ def risk_profiles(judged: DataFrame) -> DataFrame:
     )
     return (
         judged.dropna(subset="sender_key")
-        .withColumn("text", digest(F.col("text")))
         .groupBy("sender_key", "sender_verdict")
         .agg(
             F.count("*").alias("n_messages"),
-            F.count_distinct("text").alias("n_texts"),
+            F.count_distinct("text_digest").alias("n_texts"),
             F.count_distinct("recipient_id").alias("n_recipients"),
             F.count_if(F.col("verdict") == SCAM).alias("n_scam"),
             F.count_if("flagged").alias("n_flagged"),

@@ -88,7 +88,7 @@ def estimated_reach(judged: DataFrame) -> DataFrame:
 
     The daily HyperLogLog sketches are merged for the overall figures, so the messages are read once.
     """
-    counted = {"est_senders": "sender_key", "est_recipients": "recipient_id", "est_texts": "text"}
+    counted = {"est_senders": "sender_key", "est_recipients": "recipient_id", "est_texts": "text_digest"}
     daily = judged.groupBy(arrival_day(), "verdict").agg(
         F.count("*").alias("n_messages"),
         *(F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from luresift.analysis import Analyzer, judge_content
 from luresift.model.scoring import Model, load_model
@@ -32,20 +33,20 @@ def deployed_analyzer(spark: SparkSession, data_dir: str) -> Analyzer:
     return Analyzer.load(spark, MODEL_TERMS.under(data_dir), REGISTRY.under(data_dir))
 
 
-def inbox_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What follows from each readable message's text, for queries that need the text no further."""
+def scored_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable messages with all that follows from their texts."""
     model = deployed_model(spark, data_dir)
     return once_per_message(INBOX.load(spark, data_dir), lambda messages: judge_content(messages, model))
 
 
-def inbox_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every signal and the verdict of each readable message, for queries that need the text no further."""
-    return once_per_message(INBOX.load(spark, data_dir), deployed_analyzer(spark, data_dir).judge)
+def judged_inbox(spark: SparkSession, data_dir: str, *sender_verdicts: str) -> DataFrame:
+    """The readable messages with every signal and their verdicts.
 
-
-def judged_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rows for queries that go on to read the texts, or that want only some senders scored."""
-    return deployed_analyzer(spark, data_dir).judge(readable_inbox(spark, data_dir))
+    If sender ratings are given, the messages of other senders are left out before they are scored.
+    """
+    analyzer = deployed_analyzer(spark, data_dir)
+    wanted = F.col("sender_verdict").isin(*sender_verdicts) if sender_verdicts else F.lit(True)
+    return once_per_message(INBOX.load(spark, data_dir), lambda messages: analyzer.judge(messages).where(wanted))
 
 
 def scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luresift.functions.sender import sender_key
+from luresift.functions.sender import FAKE_SENDER, GENUINE_SENDER, UNVERIFIED_SENDER, sender_key
 from luresift.jobs import registry as registry_job
 from luresift.operators import campaigns, registry, sender_reports, senders
 from luresift.operators.joins import lookup
@@ -62,7 +62,7 @@ def sender_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_spoofing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each registry code, the scam content sent under it or under a look-alike."""
-    return sender_reports.brand_spoofing(judged_inbox(spark, data_dir), REGISTRY.load(spark, data_dir))
+    return sender_reports.brand_spoofing(judged_inbox(spark, data_dir, GENUINE_SENDER), REGISTRY.load(spark, data_dir))
 
 
 def scam_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,9 @@ def scam_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scam_sender_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scam senders grouped into rings by the numbers and hosts that they share."""
-    return campaigns.sender_rings(judged_inbox(spark, data_dir))
+    return campaigns.sender_rings(judged_inbox(spark, data_dir, FAKE_SENDER, UNVERIFIED_SENDER))
 
 
 def trust_building_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fake senders that wrote harmless messages to a recipient before their first scam."""
-    return campaigns.trust_building(judged_inbox(spark, data_dir))
+    return campaigns.trust_building(judged_inbox(spark, data_dir, FAKE_SENDER))

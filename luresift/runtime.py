@@ -76,8 +76,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], _Result]]) -> list[_Result]:
-    """Run independent chains of Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(len(tasks)) as pool:
+def concurrently(spark: SparkSession, tasks: Sequence[Callable[[], _Result]], at_once: int = 0) -> list[_Result]:
+    """Run independent chains of Spark jobs side by side, by default all, and return their results in order."""
+    with ThreadPoolExecutor(at_once or len(tasks)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [task.result() for task in running]

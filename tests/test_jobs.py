@@ -188,7 +188,8 @@ def test_the_command_line_trains_on_a_csv_file_and_checks_a_message(spark, tmp_p
     assert main(["check", "--text", "Send OTP", *model]) == 0
     assert "LEGITIMATE" in capsys.readouterr().out
     assert main(["check", "--text", "Send OTP", *model, "--strict"]) == 0
-    assert "SCAM" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert all(part in shown for part in ("SCAM", 'high: The message says "Send OTP"', "otp +0."))
     assert main(["check", "--text", " ", *model]) == 1
 
 

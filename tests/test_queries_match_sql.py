@@ -87,7 +87,17 @@ def test_with_a_model_too_large_to_broadcast(spark, odd_dir, monkeypatch, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["score_content", "daily_verdict_rollup", "verdicts_against_reviews", "embedded_links"]
+    "name",
+    [
+        "daily_verdict_rollup",
+        "embedded_links",
+        "review_queue",
+        "scam_contact_report",
+        "score_content",
+        "trust_building_sequences",
+        "verdicts_against_reviews",
+        "vocabulary_coverage",
+    ],
 )
 def test_with_an_inbox_large_enough_to_be_judged_where_it_lies(spark, odd_dir, monkeypatch, name):
     for module in (runtime, messages):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections import Counter
 from functools import cache
@@ -80,6 +81,15 @@ def test_the_fit_reaches_the_minimum_of_the_objective(spark, data_dir):
     assert fitted.objective(rows) == pytest.approx(optimum.objective(rows), rel=1e-5)
 
 
+def test_a_set_too_large_for_the_cores_is_cut_up_and_fitted_alone(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("luresift.model.training._MAX_ROWS_PER_TASK", 20)
+    (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
+    with everything.examples() as rows:
+        assert (rows.rdd.getNumPartitions(), everything.fits_at_once) == (math.ceil(everything.n_rows / 20), 1)
+        fitted = everything.fit_logistic(rows)
+    assert fitted.intercept == pytest.approx(brute_force.fit(examples(folded_rows(odd_dir))).intercept, abs=0.01)
+
+
 def test_texts_without_any_term_give_an_even_model(spark):
     rows = small_table(spark, [(1, "", 0, None), (2, "!", 1, None), (3, "?", 1, None)], LABELLED.schema)
     assert fit_model(as_documents(rows)).intercept == pytest.approx(0, abs=1e-3)
