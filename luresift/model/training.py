@@ -31,9 +31,11 @@ MAX_ITERATIONS = 1000
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 150_000
 
-# The share of the total weight that the levelling row has, and the variance it adds to each feature.
+# The levelling row's share of the total weight, the variance that it adds to each feature, and the
+# row count beyond which that variance fades, as the penalty does next to the data.
 _LEVELLING_SHARE = 1e-30
 _LEVELLING_VARIANCE = 0.01
+_LEVELLING_FADES_FROM = 100_000
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,9 @@ class TrainingSet:
         to eight times the iterations. One row of huge values and vanishing weight evens out the
         divisors. Its loss is at the limit of double precision, so the optimum stays where it is.
         """
+        variance = _LEVELLING_VARIANCE * min(1, _LEVELLING_FADES_FROM / self.n_rows)
         # Adding the id, which is 0, keeps the optimiser from spelling the vector out in the plan.
-        value = F.col("id") + math.sqrt(_LEVELLING_VARIANCE / _LEVELLING_SHARE)
+        value = F.col("id") + math.sqrt(variance / _LEVELLING_SHARE)
         levelling = examples.sparkSession.range(1, numPartitions=1).select(
             F.lit(0).alias("label"),
             F.lit(_LEVELLING_SHARE * self.n_rows).alias("weight"),
@@ -106,7 +109,7 @@ class TrainingSet:
         penalty = 1 / (c * self.n_rows)
         fitted = LogisticRegression(
             regParam=penalty,
-            tol=min(max(4 * penalty, 1e-7), 1e-3),
+            tol=min(max(2 * penalty, 1e-8), 1e-3),
             maxIter=max_iterations,
             standardization=False,
             weightCol="weight",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from luresift.runtime import materialize
+from luresift.runtime import materialize, on_one_machine
 
 # These jobs remember ids and texts for good, which outgrows the default in-memory state store.
 _STATE_SETTINGS = {
@@ -25,11 +25,15 @@ _STARTING = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those settings that the session leaves open; a query copies them as it starts."""
-    left_open = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Every partition has a state store, and Spark never coalesces those.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
     for key in left_open:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -77,5 +81,5 @@ def run_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _STARTING, _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{output}/checkpoint")
