@@ -62,6 +62,7 @@ _OPTION_HELP = {
     "c": "inverse strength of the regularisation",
     "seed": "seed of the 80/20 split",
     "cross_validation": "also report five-fold cross-validation",
+    "holdout": "measure only on the rows that the training job kept from the model",
     "stage": f"run only this stage: {', '.join(chain.STAGES)}",
     "day": "load only this UTC day, YYYY-MM-DD",
     "before": "the first UTC day that is not complete yet (default: today)",

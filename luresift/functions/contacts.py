@@ -12,7 +12,7 @@ MOBILE_NUMBER = f"[6-9]{DIGIT}{{9}}"
 _LINK_OPENING = r"(https?://|www\.|bit\.ly/|tinyurl\.com)"
 
 PHONE = f"(?=[6-9]){NOT_AFTER_DIGIT}{MOBILE_NUMBER}(?!{DIGIT})"
-LINK = rf"(?iU){quick_reject(_LINK_OPENING)}{_LINK_OPENING}\S+"
+LINK = rf"{quick_reject(_LINK_OPENING)}(?iU){_LINK_OPENING}\S+"
 
 _HOST = r"\A(?:https?://)?+(?:www\.)?+([a-z0-9.-]*[a-z0-9-])"
 

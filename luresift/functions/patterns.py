@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from luresift.functions.text import WORD_CHARACTERS
 
@@ -11,22 +12,31 @@ from luresift.functions.text import WORD_CHARACTERS
 _ASTRAL_DIGIT = "\N{MATHEMATICAL BOLD DIGIT ZERO}"
 
 DIGIT = r"\p{Nd}"
-WORD = f"[{WORD_CHARACTERS}]"
 NOT_AFTER_DIGIT = f"(?<![{DIGIT}{_ASTRAL_DIGIT}])"
 _NOT_AFTER_WORD = f"(?<![{WORD_CHARACTERS}{_ASTRAL_DIGIT}])"
 
+# The characters beyond ASCII that equal an ASCII letter when case is ignored.
+_CASE_TWINS = {
+    "i": "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}-\N{LATIN SMALL LETTER DOTLESS I}",
+    "k": "\N{KELVIN SIGN}",
+    "s": "\N{LATIN SMALL LETTER LONG S}",
+}
+
+
+def _in_any_case(letters: Iterable[str]) -> str:
+    return f"[{''.join(letter + letter.upper() + _CASE_TWINS.get(letter, '') for letter in sorted(set(letters)))}]"
+
 
 def quick_reject(pattern: str) -> str:
-    """A look-ahead for a pattern whose alternatives each open with three or more plain letters.
+    """A look-ahead for a case-blind pattern whose alternatives each open with three plain letters.
 
     Java tries every alternative at every position. Testing for the first three letters of any of them
-    rules out most positions at a third of the cost, and never changes what matches.
+    rules out most positions in about a third of the time, and never changes what matches.
     """
     openings = re.findall("[(|]+([a-z]{3}(?![?*{]))?", pattern)
     if not all(openings):
         raise ValueError(f"Every alternative must open with three plain letters: {pattern}")
-    classes = (f"[{''.join(sorted(set(letters)))}]" for letters in zip(*openings, strict=True))
-    return f"(?={''.join(classes)})"
+    return f"(?={''.join(map(_in_any_case, zip(*openings, strict=True)))})"
 
 
 def phrase_pattern(pattern: str) -> str:
@@ -35,5 +45,5 @@ def phrase_pattern(pattern: str) -> str:
     The result ignores case, lets ``.`` match all but a line feed, and puts ``\b`` at the edges of
     ``WORD_CHARACTERS``, because the meaning of Java's own ``\b`` depends on the JDK version.
     """
-    body = pattern.removeprefix(r"\b").replace(r"\b", f"(?:(?!{WORD})|{_NOT_AFTER_WORD})")
-    return f"(?iud){quick_reject(pattern)}{_NOT_AFTER_WORD}{body}"
+    body = pattern.removeprefix(r"\b").replace(r"\b", f"(?:(?![{WORD_CHARACTERS}])|{_NOT_AFTER_WORD})")
+    return f"{quick_reject(pattern)}(?iud){_NOT_AFTER_WORD}{body}"

@@ -15,7 +15,7 @@ from luresift.model.inspection import strongest_features
 from luresift.model.scoring import model_from_table
 from luresift.operators.evaluation import measure
 from luresift.operators.profile import language_by_class, sample_rows
-from luresift.operators.splits import classified
+from luresift.operators.splits import TEST, classified, with_holdout_split
 from luresift.runtime import concurrently, small_table, spread
 from luresift.sources.corpus_csv import read_corpus
 from luresift.sources.tables import MODEL_TERMS
@@ -26,17 +26,25 @@ _log = logging.getLogger(__name__)
 _TOO_GOOD_ACCURACY = 0.999
 
 
-def build(spark: SparkSession, corpus: str, model: str, output: str) -> DataFrame:
+def build(spark: SparkSession, corpus: str, model: str, output: str, holdout: bool = False) -> DataFrame:
     """Profile the corpus, measure the saved model on it and list the model's strongest terms.
 
-    Writes ``figures``, which it returns, ``sample`` and ``languages`` under ``output``.
-    The model is measured on every labelled row; use ``training.recheck`` for a model that was fitted
-    on this corpus. If corpus or model is missing, the sections that do not need it are still written.
+    Writes ``figures``, which it returns, ``sample`` and ``languages`` under ``output``. The model is
+    measured on every labelled row or, with ``holdout``, on those that the training job kept from it.
+    If corpus or model is missing, the sections that do not need it are still written.
     """
     labelled, terms = _if_present(read_corpus, spark, corpus), _if_present(MODEL_TERMS.read, spark, model)
-    tables = {"figures": _figures(spark, labelled, terms)}
+    sections, side_tables = [small_table(spark, [], "section STRING, item STRING, figure DOUBLE")], {}
     if labelled is not None:
-        tables |= {"sample": sample_rows(labelled), "languages": language_by_class(labelled)}
+        sections.append(_corpus_sections(labelled))
+        side_tables = {"sample": sample_rows(labelled), "languages": language_by_class(labelled)}
+    if terms is not None:
+        sections.append(_term_sections(terms))
+    if labelled is not None and terms is not None:
+        tested = with_holdout_split(labelled).where(F.col("split") == TEST) if holdout else classified(labelled)
+        sections.append(_metrics_section(tested, terms))
+
+    tables = {"figures": reduce(DataFrame.union, sections), **side_tables}
     figures, *_ = concurrently(spark, [partial(publish, rows, f"{output}/{name}") for name, rows in tables.items()])
 
     accuracy = figures.where((F.col("section") == "metrics") & (F.col("item") == "accuracy")).first()
@@ -65,20 +73,20 @@ def _section_of_columns(row: DataFrame, name: str) -> DataFrame:
     return _section(row.unpivot([], None, "item", "figure"), name, "item", F.col("figure"))
 
 
-def _figures(spark: SparkSession, labelled: DataFrame | None, terms: DataFrame | None) -> DataFrame:
-    sections = [small_table(spark, [], "section STRING, item STRING, figure DOUBLE")]
-    if labelled is not None:
-        rows, label = classified(labelled), F.col("label")
-        sizes = rows.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0))
-        sections.append(_section_of_columns(sizes.toDF("total", "scam", "legitimate"), "corpus"))
-        languages = rows.dropna(subset="language").groupBy("language").count()
-        sections.append(_section(languages, "language", "language", F.col("count")))
-    if labelled is not None and terms is not None:
-        measures = measure(model_from_table(terms).score(spread(classified(labelled), "msg_id")))
-        renamed = measures.withColumnsRenamed({"scam_precision": "precision", "scam_recall": "recall"})
-        sections.append(_section_of_columns(renamed.select(*CELLS, "accuracy", "precision", "recall"), "metrics"))
-    if terms is not None:
-        name, item = F.concat(F.lit("top_"), "side"), F.concat_ws(":", "block", "term")
-        figure = F.when(F.col("side") == "scam", F.col("coef")).otherwise(F.col("strength"))
-        sections.append(_section(strongest_features(terms), name, item, figure))
-    return reduce(DataFrame.union, sections)
+def _corpus_sections(labelled: DataFrame) -> DataFrame:
+    rows, label = classified(labelled), F.col("label")
+    sizes = rows.agg(F.count("*"), F.count_if(label == 1), F.count_if(label == 0)).toDF("total", "scam", "legitimate")
+    languages = rows.dropna(subset="language").groupBy("language").count()
+    return _section_of_columns(sizes, "corpus").union(_section(languages, "language", "language", F.col("count")))
+
+
+def _term_sections(terms: DataFrame) -> DataFrame:
+    name, item = F.concat(F.lit("top_"), "side"), F.concat_ws(":", "block", "term")
+    figure = F.when(F.col("side") == "scam", F.col("coef")).otherwise(F.col("strength"))
+    return _section(strongest_features(terms), name, item, figure)
+
+
+def _metrics_section(tested: DataFrame, terms: DataFrame) -> DataFrame:
+    measures = measure(model_from_table(terms).score(spread(tested, "msg_id")))
+    renamed = measures.withColumnsRenamed({"scam_precision": "precision", "scam_recall": "recall"})
+    return _section_of_columns(renamed.select(*CELLS, "accuracy", "precision", "recall"), "metrics")

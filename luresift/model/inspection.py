@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luresift.functions.language import message_language
@@ -19,7 +19,7 @@ def strongest_features(model_terms: DataFrame, top: int = TOP_TERMS) -> DataFram
     """The ``top`` terms with the highest coefficients (side ``scam``) and with the lowest."""
     terms = model_terms.where(F.col("block").isin(*BLOCKS))
 
-    def side(name: str, *order) -> DataFrame:
+    def side(name: str, *order: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.orderBy(*order)).alias("feature_rank")
         return terms.orderBy(*order).limit(top).select(F.lit(name).alias("side"), rank, "block", "term", "coef")
 

@@ -34,8 +34,11 @@ def stack(labelled: DataFrame) -> DataFrame:
     folded = folded_documents(labelled, flag_values=flag_values)
     held_out = folded.where(F.col("fold") == FOLDS)
     training, *inner = training_sets(folded, [F.col("fold") < FOLDS, *leaving_one_out(FOLDS - 1)])
-    base, unseen_scores = concurrently(folded.sparkSession, [training.fit, lambda: out_of_fold_scores(folded, inner)])
-    examples = materialize(_with_tree_features(unseen_scores).select("label", "features").hint("rebalance"))
+    fits = [training.fit, lambda: out_of_fold_scores(folded, inner)]
+    base, unseen_scores = concurrently(folded.sparkSession, fits, training.fits_at_once)
+    # The trees sample their split points by position, so a fixed row order makes them repeatable.
+    unordered = _with_tree_features(unseen_scores).select("msg_id", "label", "features")
+    examples = materialize(unordered.repartition("msg_id").sortWithinPartitions("msg_id"))
     trees = GBTClassifier(maxIter=10, stepSize=0.3, maxDepth=3, maxBins=256, minInstancesPerNode=5, seed=SEED)
     stacked_prob = vector_to_array(F.col("probability"))[1]
     stacked = materialize(

@@ -91,7 +91,7 @@ def _document_frequencies(marked: DataFrame, members: list[str], terms: pa.Table
 
 
 def term_weights(documents: DataFrame, vocabulary: pa.Table, key: str = "msg_id") -> DataFrame:
-    """The feature table in long form: ``(key, block, term, weight)``."""
+    """The feature table in long form: ``(key, block, term, weight)``. The vocabulary's size is capped."""
     spark = documents.sparkSession
     names = F.broadcast(spark.createDataFrame(vocabulary.select(["feature_id", *_TERM])))
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from luresift.runtime import MEGABYTE, materialize
 
-BROADCAST_BYTES = 64 * MEGABYTE
+BROADCAST_BYTES = 32 * MEGABYTE
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -15,8 +15,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured, and
     broadcast if it is small. Otherwise the rows of each key are split by the partition they came
-    from, and every such piece gets its own copy of the key's table rows, so no task receives more of
-    one key than one partition held. Spark's own skew handling would not do: it skips joins that are
+    from, and every such piece gets its own copy of the key's table rows, so that the pieces of
+    a busy key go to different tasks. Spark's own skew handling would not do: it skips joins that are
     next to an aggregation on the same key, as most of these are.
     """
     table = materialize(table)

@@ -34,6 +34,7 @@ def with_row_number(rows: DataFrame, order: list[Column | str], name: str, start
     ``rows`` is evaluated twice, first to sample range bounds; materialize it if that is costly.
     """
     ranged = _in_ranges(rows, order)
+    # One row per partition is collected here and broadcast below.
     sizes = sorted(ranged.groupBy("_range").count().collect())
     firsts = accumulate((size for _, size in sizes), initial=start)
     offsets = [(number, first) for (number, _), first in zip(sizes, firsts, strict=False)]

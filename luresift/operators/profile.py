@@ -21,6 +21,7 @@ def language_by_class(labelled: DataFrame) -> DataFrame:
             F.count_if(F.col("label") == 0).alias("n_legitimate"),
         )
     )
+    # The window sees one row per language.
     return counts.withColumn("size_rank", F.row_number().over(Window.orderBy(F.desc("n_total"), "language")))
 
 

@@ -57,11 +57,16 @@ def test_the_corpus_job_reports_failures_and_replaces_its_output(spark, odd_dir,
     assert all(word in caplog.text for word in ("unreadable", "missing_column", "silent", "language_class"))
 
 
-def test_the_training_job_reports_its_figures(spark, odd_dir, tmp_path, caplog):
-    training.train(spark, tables.LABELLED.under(odd_dir), str(tmp_path / "model"))
+def test_the_training_job_reports_its_figures_and_the_dashboard_repeats_them(spark, odd_dir, tmp_path, caplog):
+    labelled, model = tables.LABELLED.under(odd_dir), str(tmp_path / "model")
+    reported = training.train(spark, labelled, model).test_measures.first()
     assert all(word in caplog.text for word in ("legitimate.", "accuracy", "weighted avg", "std_f1"))
     assert stored(spark, tmp_path / "model_reports" / "cross_validation").count() == 5
 
+    figures = dashboard.build(spark, labelled, model, str(tmp_path), holdout=True).where("section = 'metrics'")
+    shown = dict(figures.select("item", "figure").collect())
+    assert all(shown[item] == reported[item] for item in ("tn", "fp", "fn", "tp", "accuracy"))
+
 
 def test_training_on_a_handful_of_rows_skips_only_the_cross_validation(spark, tmp_path, caplog):
     few = write_rows(tables.LABELLED, [(1, "see you", 0, None), (2, "send otp", 1, None)], tmp_path / "few.parquet")

@@ -15,6 +15,7 @@ from luresift.plans import corpus_sql, incremental_sql, verdicts_sql
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY, Table
 from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, scam_bursts, verdicts
+from luresift.streaming.replay import replay
 from tests import odd_rows
 from tests.support import assert_same_rows, moment, run_sql, write_rows
 
@@ -137,6 +138,15 @@ def test_with_an_interval_the_job_keeps_running(spark, odd_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.parametrize("name", ["new_texts", "live_feed"])
+def test_an_unordered_archive_of_many_files_can_be_replayed_day_by_day(spark, odd_dir, tmp_path, name):
+    run = Run(spark, CASES[name], odd_dir, tmp_path)
+    for number, rows in enumerate(parts(odd_rows.INBOX, 3)):
+        write_rows(INBOX, rows, tmp_path / "archive" / f"{number}.parquet")
+    replay(spark, name.replace("_", "-"), str(tmp_path / "archive"), str(run.landing), run.output, days_per_step=1)
+    run.assert_batch_result()
+
+
 def test_ids_can_be_forgotten_to_bound_the_state(spark, odd_dir, tmp_path):
     def deliveries(forget_after: str) -> int:
         (tmp_path / forget_after).mkdir()
