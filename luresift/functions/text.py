@@ -56,9 +56,9 @@ def tokens(processed: Column) -> Column:
 
 def word_terms(words: Column) -> Column:
     """Every token of the array ``words`` and every pair of neighbours, repeats included."""
-    n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    firsts, seconds = F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs)
-    return F.concat(words, F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
+    # Looks ahead at two tokens and steps over one. Unlike zip_with, this stays in generated code.
+    next_two = F.lit(r"\G(?=([^ ]+ [^ ]+))[^ ]+ ")
+    return F.concat(words, F.regexp_extract_all(F.array_join(words, " "), next_two, 1))
 
 
 def char_terms(processed: Column) -> Column:
