@@ -98,7 +98,8 @@ def rate_as_of(messages: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     ever_listed = history.where("value").select(F.col("key").alias("code")).distinct()
-    probes = contained_codes(parts, ever_listed).select("sms_id", "code", "arrived_at").toDF("id", "key", "at")
+    brand_codes = contained_codes(parts.select("brand_part").distinct(), ever_listed)
+    probes = lookup(parts, brand_codes, ["brand_part"]).select("sms_id", "code", "arrived_at").toDF("id", "key", "at")
     known = as_of(probes, history).groupBy(F.col("id").alias("sms_id")).agg(F.bool_or("value").alias("known"))
     return _with_rating(parts.join(known, "sms_id", "left"), F.col("known"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from luresift.operators.traffic import arrival_day
+from luresift.runtime import materialize
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import INBOX
 from luresift.streaming.runner import first_deliveries, run_batches
@@ -46,7 +47,7 @@ def with_standing(messages: DataFrame, earlier_days: DataFrame) -> DataFrame:
     credible = F.when(F.col("sent_at") <= F.col("arrived_at"), F.col("sent_at"))
     dated = messages.select("*", arrival_day(), credible.alias("newest"))
     before = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
-    cutoff_per_calendar_day = (
+    cutoff_per_calendar_day = materialize(
         dated.unionByName(earlier_days, allowMissingColumns=True)
         .groupBy("arrival_day")
         .agg(F.max("newest").alias("newest"))
