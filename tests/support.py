@@ -18,6 +18,15 @@ from luresift.runtime import small_table
 from luresift.sources.tables import Table
 
 
+def selected_cases(request, parameter: str) -> list[dict]:
+    """The parameters of the selected tests of the requesting module that take ``parameter``.
+
+    Small Spark jobs leave most cores idle, so fixtures use this to run those tests' jobs side by side.
+    """
+    items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return [item.callspec.params for item in items if parameter in item.callspec.params]
+
+
 def moment(day: int = 0, **later: float) -> datetime:
     """An instant counted from midnight UTC on Friday, 6 March 2026."""
     return datetime(2026, 3, 6, tzinfo=timezone.utc) + timedelta(days=day, **later)

@@ -14,9 +14,9 @@ from luresift.runtime import small_table
 from tests.support import run_sql
 
 
-@pytest.fixture(params=["large", "odd", "empty"])
-def data_dir(request, data_root, odd_dir, empty_dir):
-    return {"large": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}[request.param]
+@pytest.fixture(params=["larger_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 def assert_frequent(estimated: dict[str, int], true: dict[str, int], one_in: int) -> None:

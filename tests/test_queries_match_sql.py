@@ -13,7 +13,7 @@ from luresift.model import features
 from luresift.operators import joins, messages, senders
 from luresift.plans import flags_sql, senders_sql, verdicts_sql
 from luresift.plans.catalogue import named_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, selected_cases
 
 QUERIES = named_queries()
 
@@ -42,9 +42,7 @@ def check(spark, name: str, data_dir: str) -> int:
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, uncoalesced):
-    """The outcomes of the selected cases of the next test. Planning takes most of the time, so several run at once."""
-    items = (item for item in request.session.items if item.function is test_a_query_equals_its_statement)
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    cases = [(case["name"], case["tables"]) for case in selected_cases(request, "tables")]
     with ThreadPoolExecutor(5) as pool:
         return {case: pool.submit(check, spark, case[0], request.getfixturevalue(case[1])) for case in cases}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import pairwise
 from types import ModuleType
@@ -17,7 +18,7 @@ from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, M
 from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, scam_bursts, verdicts
 from luresift.streaming.replay import replay
 from tests import odd_rows
-from tests.support import assert_same_rows, moment, run_sql, write_rows
+from tests.support import assert_same_rows, moment, run_sql, selected_cases, write_rows
 
 IN_ARRIVAL_ORDER = sorted(odd_rows.INBOX, key=lambda row: (row[5], row[0]))
 
@@ -101,27 +102,39 @@ def parts(rows: list, count: int) -> list[list]:
     return [rows[start:stop] for start, stop in pairwise(len(rows) * cut // count for cut in range(count + 1))]
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_restarts_and_crashes_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
-    run, merge = Run(spark, CASES[name], odd_dir, tmp_path), MergeTable.merge_loads
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
+    """Each job fed in four parts, restarted for each, and made to crash just after and before a write."""
+    merge, crash_points = MergeTable.merge_loads, {}
 
-    def crash_before_writing(*_):
-        raise OSError("simulated crash")
+    def merge_or_crash(table: MergeTable, *arguments) -> None:
+        point = crash_points.get(table.location.rpartition("/")[0])
+        if point != "before":
+            merge(table, *arguments)
+        if point:
+            raise OSError("simulated crash")
 
-    def crash_after_writing(*arguments):
-        merge(*arguments)
-        raise OSError("simulated crash")
-
-    crashes = [None, crash_after_writing, crash_before_writing, None]
-    for rows, crash in zip(parts(run.case.rows, len(crashes)), crashes, strict=True):
-        run.land(rows)
-        if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
-                patch.setattr(MergeTable, "merge_loads", crash)
-                run.start().awaitTermination()
+    def feed(run: Run) -> Run:
+        for rows, point in zip(parts(run.case.rows, 4), [None, "after", "before", None], strict=True):
+            run.land(rows)
+            if point:
+                crash_points[run.output] = point
+                with pytest.raises(StreamingQueryException, match="simulated crash"):
+                    run.start().awaitTermination()
+                del crash_points[run.output]
+            run.start().awaitTermination()
         run.start().awaitTermination()
-    run.start().awaitTermination()
-    run.assert_batch_result()
+        return run
+
+    jobs = [case["job"] for case in selected_cases(request, "job")]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(jobs)) as pool:
+        patch.setattr(MergeTable, "merge_loads", merge_or_crash)
+        return {job: pool.submit(feed, Run(spark, CASES[job], odd_dir, tmp_path_factory.mktemp(job))) for job in jobs}
+
+
+@pytest.mark.parametrize("job", CASES)
+def test_restarts_and_crashes_change_nothing(interrupted_runs, job):
+    interrupted_runs[job].result().assert_batch_result()
 
 
 def test_with_an_interval_the_job_keeps_running(spark, odd_dir, tmp_path):

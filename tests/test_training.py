@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -18,7 +19,7 @@ from luresift.plans.catalogue import named_queries
 from luresift.runtime import small_table
 from luresift.sources.tables import FEED_FILES, INBOX, LABELLED, REVIEWS
 from tests import brute_force, odd_rows
-from tests.support import read_rows, run_sql, write_rows
+from tests.support import read_rows, run_sql, selected_cases, write_rows
 
 # How far a fitted probability may lie from the optimum's.
 TOLERANCE = 0.005
@@ -59,9 +60,29 @@ def lucky_f1(scored: list[dict], luck: float) -> float:
     return f1((row["label"], row["prob"] + (luck if row["label"] else -luck) > 0.5) for row in scored)
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def result_of(name: str, *tables: str):
+    """Give a test the ``result`` of a training query, and the ``data_dir`` it read, for each of ``tables``."""
+    return pytest.mark.parametrize("case", [(name, each) for each in tables], ids=tables)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    def run(name: str, data_dir: str) -> list:
+        return getattr(training, name)(spark, data_dir).collect()
+
+    cases = [parameters["case"] for parameters in selected_cases(request, "case")]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+
+
+@pytest.fixture
+def result(results, case) -> list:
+    return results[case].result()
+
+
+@pytest.fixture
+def data_dir(request, case) -> str:
+    return request.getfixturevalue(case[1])
 
 
 def test_each_fold_gets_the_vocabulary_of_its_own_training_rows(spark, odd_dir):
@@ -73,8 +94,9 @@ def test_each_fold_gets_the_vocabulary_of_its_own_training_rows(spark, odd_dir):
         assert idf == pytest.approx(expected)
 
 
-def test_the_fit_reaches_the_minimum_of_the_objective(spark, data_dir):
-    fitted = brute_force.Logistic.from_rows(training.fit_logistic_model(spark, data_dir).collect())
+@result_of("fit_logistic_model", "sample_dir", "odd_dir")
+def test_the_fit_reaches_the_minimum_of_the_objective(result, data_dir):
+    fitted = brute_force.Logistic.from_rows(result)
     rows = examples(folded_rows(data_dir))
     optimum = brute_force.fit(rows)
     assert fitted.idf == pytest.approx(optimum.idf)
@@ -104,47 +126,49 @@ def test_stopping_at_the_iteration_limit_warns(spark, odd_dir, caplog):
     assert "limit of 2 iterations" in caplog.text
 
 
-def test_the_training_job_learns_from_the_train_side_only(spark, data_dir):
+@result_of("train_scam_model", "sample_dir", "odd_dir")
+def test_the_training_job_learns_from_the_train_side_only(result, data_dir):
     texts = {row["msg_id"]: row["text"] for row in folded_rows(data_dir)}
-    rows = training.train_scam_model(spark, data_dir).collect()
-    optimum = brute_force.fit([(texts[row.msg_id], row.label) for row in rows if row.split == "train"])
-    assert sorted(row.msg_id for row in rows) == sorted(texts)
-    for row in rows:
+    optimum = brute_force.fit([(texts[row.msg_id], row.label) for row in result if row.split == "train"])
+    assert sorted(row.msg_id for row in result) == sorted(texts)
+    for row in result:
         assert row.scam_prob == pytest.approx(optimum.probability(texts[row.msg_id]), abs=TOLERANCE)
         assert row.pred == (row.scam_prob > 0.5)
 
 
-def test_a_later_run_reproduces_the_test_measures(spark, odd_dir):
-    rechecked, reported = sorted(training.holdout_recheck(spark, odd_dir).collect())
-    sizes = Counter(row["label"] for row in folded_rows(odd_dir))
+@result_of("holdout_recheck", "odd_dir")
+def test_a_later_run_reproduces_the_test_measures(result, data_dir):
+    rechecked, reported = sorted(result)
+    sizes = Counter(row["label"] for row in folded_rows(data_dir))
     assert (rechecked.stage, reported.stage) == ("recheck", "training")
     assert rechecked[1:] == reported[1:]
     assert (reported.n_total, reported.tp + reported.fn) == (sizes.total(), round(sizes[1] / 5))
 
 
-def test_cross_validation_refits_everything_per_fold(spark, data_dir):
-    rows = training.cross_validate_f1(spark, data_dir).collect()
-    assert sorted(row.fold for row in rows) == [1, 2, 3, 4, 5]
-    for row in rows:
+@result_of("cross_validate_f1", "sample_dir", "odd_dir")
+def test_cross_validation_refits_everything_per_fold(result, data_dir):
+    assert sorted(row.fold for row in result) == [1, 2, 3, 4, 5]
+    for row in result:
         assert_confusion(row, held_out_scores(data_dir, row.fold))
-        assert row.mean_f1 == pytest.approx(statistics.mean(other.f1 for other in rows))
-        assert row.std_f1 == pytest.approx(statistics.pstdev(other.f1 for other in rows))
+        assert row.mean_f1 == pytest.approx(statistics.mean(other.f1 for other in result))
+        assert row.std_f1 == pytest.approx(statistics.pstdev(other.f1 for other in result))
 
 
-def test_tuning_marks_the_best_c(spark, sample_dir):
-    rows = sorted(training.tune_regularization(spark, sample_dir).collect())
+@result_of("tune_regularization", "sample_dir")
+def test_tuning_marks_the_best_c(result, data_dir):
+    rows = sorted(result)
     assert [(row.trial, row.c_value) for row in rows] == [(1, 0.5), (2, 2.0), (3, 8.0)]
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: round(row.mean_f1, 12))]
     for row in rows:
-        folds = [held_out_scores(sample_dir, fold, c=row.c_value) for fold in range(1, 6)]
+        folds = [held_out_scores(data_dir, fold, c=row.c_value) for fold in range(1, 6)]
         worst, best = (statistics.mean(lucky_f1(fold, luck) for fold in folds) for luck in (-TOLERANCE, TOLERANCE))
         assert worst - 1e-12 <= row.mean_f1 <= best + 1e-12
         assert row.n_rows == sum(map(len, folds))
 
 
-def test_each_feature_set_is_a_model_of_its_own(spark, data_dir):
-    compared = training.feature_block_comparison(spark, data_dir).collect()
-    measured = {(row.feature_set, row.language): row for row in compared}
+@result_of("feature_block_comparison", "sample_dir", "odd_dir")
+def test_each_feature_set_is_a_model_of_its_own(result, data_dir):
+    measured = {(row.feature_set, row.language): row for row in result}
     for name, blocks in {"word": ["word"], "char": ["char"], "both": ["word", "char"]}.items():
         by_language = {}
         for row in held_out_scores(data_dir, 5, limits={block: brute_force.LIMITS[block] for block in blocks}):
@@ -154,45 +178,45 @@ def test_each_feature_set_is_a_model_of_its_own(spark, data_dir):
     assert not measured
 
 
-def test_outside_sources_are_tested_but_not_trained_on(spark, sample_dir):
-    corpus = run_sql(corpus_sql.BUILD_CORPUS, sample_dir).to_pylist()
+@result_of("cross_source_evaluation", "sample_dir")
+def test_outside_sources_are_tested_but_not_trained_on(result, data_dir):
+    corpus = run_sql(corpus_sql.BUILD_CORPUS, data_dir).to_pylist()
     optimum = brute_force.fit(examples(row for row in corpus if row["source"] == "curated"))
-    measured = training.cross_source_evaluation(spark, sample_dir).collect()
-    assert {row.source for row in measured} == {row["source"] for row in corpus} - {"curated"}
-    for source in measured:
+    assert {row.source for row in result} == {row["source"] for row in corpus} - {"curated"}
+    for source in result:
         rows = [row for row in corpus if row["source"] == source.source]
         assert_confusion(source, [row | {"prob": optimum.probability(row["text"])} for row in rows])
 
 
-def test_retraining_learns_from_the_reviewed_corpus(spark, odd_dir):
+@result_of("retrain_with_reviews", "odd_dir")
+def test_retraining_learns_from_the_reviewed_corpus(result, data_dir):
     old = brute_force.Logistic.from_rows(odd_rows.MODEL_TERMS)
-    new = brute_force.fit(examples(run_sql(corpus_sql.MERGE_REVIEWS_INTO_CORPUS, odd_dir).to_pylist()))
-    texts = {row[0]: row[3] for row in read_rows(INBOX, odd_dir) if row[3] not in odd_rows.BLANK_TEXTS}
-    rows = training.retrain_with_reviews(spark, odd_dir).collect()
-    assert sorted(row.sms_id for row in rows) == sorted(texts)
-    for row in rows:
+    new = brute_force.fit(examples(run_sql(corpus_sql.MERGE_REVIEWS_INTO_CORPUS, data_dir).to_pylist()))
+    texts = {row[0]: row[3] for row in read_rows(INBOX, data_dir) if row[3] not in odd_rows.BLANK_TEXTS}
+    assert sorted(row.sms_id for row in result) == sorted(texts)
+    for row in result:
         assert row.old_prob == pytest.approx(old.probability(texts[row.sms_id]))
         assert row.new_prob == pytest.approx(new.probability(texts[row.sms_id]), abs=TOLERANCE)
         assert row.shift == ["same", "to_scam", "to_legitimate"][(row.new_prob > 0.5) - (row.old_prob > 0.5)]
 
 
-def test_every_classifier_comes_near_the_logistic_model_on_held_out_rows(spark, data_root):
-    measured = training.compare_classifiers(spark, str(data_root / "sf0.01"))
-    summary = measured.groupBy("classifier").agg(F.avg("f1"), F.count("*"), F.sum("n_test")).collect()
-    mean_f1 = {row[0]: row[1] for row in summary}
-    assert {row[2:] for row in summary} == {(5, len(folded_rows(str(data_root / "sf0.01"))))}
+@result_of("compare_classifiers", "larger_dir")
+def test_every_classifier_comes_near_the_logistic_model_on_held_out_rows(result, data_dir):
+    folds = {row.classifier: [other for other in result if other.classifier == row.classifier] for row in result}
+    mean_f1 = {name: statistics.mean(row.f1 for row in rows) for name, rows in folds.items()}
+    sizes = {(len(rows), sum(row.n_test for row in rows)) for rows in folds.values()}
+    assert sizes == {(5, len(folded_rows(data_dir)))}
     assert len(mean_f1) == 5
     assert mean_f1["logistic_regression"] > 0.9
     assert min(mean_f1.values()) > 0.85 * mean_f1["logistic_regression"]
 
 
-def test_stacking_keeps_the_base_model_and_its_quality(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
-    rows = training.stacked_boosted_model(spark, data_dir).collect()
+@result_of("stacked_boosted_model", "larger_dir")
+def test_stacking_keeps_the_base_model_and_its_quality(result, data_dir):
     expected = {row["msg_id"]: row["prob"] for row in held_out_scores(data_dir, 5)}
-    assert {row.msg_id: row.base_prob for row in rows} == pytest.approx(expected, abs=TOLERANCE)
-    assert all(0 <= row.stacked_prob <= 1 and row.pred == (row.stacked_prob > 0.5) for row in rows)
-    assert f1((row.label, row.pred) for row in rows) > f1((row.label, row.base_prob > 0.5) for row in rows) - 0.03
+    assert {row.msg_id: row.base_prob for row in result} == pytest.approx(expected, abs=TOLERANCE)
+    assert all(0 <= row.stacked_prob <= 1 and row.pred == (row.stacked_prob > 0.5) for row in result)
+    assert f1((row.label, row.pred) for row in result) > f1((row.label, row.base_prob > 0.5) for row in result) - 0.03
 
 
 @pytest.mark.parametrize("query", [training.compare_classifiers, training.stacked_boosted_model])
