@@ -45,14 +45,20 @@ def merge(spark: SparkSession, labelled: str, reviews: str, inbox: str, output:
     return publish(loop.reviewed_corpus(evidence.read()).withColumn("msg_id", F.xxhash64("text")), f"{output}/corpus")
 
 
-def retrain(spark: SparkSession, corpus: str, inbox: str, model: str, new_model: str) -> DataFrame:
-    """Fit on the whole corpus, save at ``new_model``, and return how each message's score would shift."""
+def retrain(
+    spark: SparkSession, corpus: str, inbox: str, model: str, new_model: str, output: str | None = None
+) -> DataFrame:
+    """Fit on the whole corpus, save at ``new_model``, and return how each message's score would shift.
+
+    The shifts are also stored if there is an ``output`` location.
+    """
     if new_model.rstrip("/") == model.rstrip("/"):
         raise JobError("Give the new model a location of its own, so that the deployed one stays as it is.")
     deployed = load_model(spark, model)
     candidate = fit_model(as_documents(read_corpus(spark, corpus)))
     candidate.save(new_model)
-    return _shifts(readable_messages(INBOX.read(spark, inbox)), deployed, candidate)
+    shifts = _shifts(readable_messages(INBOX.read(spark, inbox)), deployed, candidate)
+    return publish(shifts, output) if output else shifts
 
 
 def _shifts(messages: DataFrame, old: Model, new: Model) -> DataFrame:

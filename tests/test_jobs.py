@@ -180,11 +180,16 @@ def test_reviews_can_come_in_overlapping_loads(spark, odd_dir, tmp_path):
     assert {"undecided", "blank_message"} <= {row.reason for row in quarantined}
 
 
-def test_retraining_refuses_to_replace_the_deployed_model(spark, odd_dir):
+def test_retraining_stores_its_results_but_never_over_the_deployed_model(spark, odd_dir, tmp_path):
     labelled, messages, model = locations(odd_dir, tables.LABELLED, tables.INBOX, tables.MODEL_TERMS)
     with pytest.raises(JobError, match="location of its own"):
         reviews.retrain(spark, labelled, messages, model, model + "/")
 
+    reviews.retrain(spark, labelled, messages, model, str(tmp_path / "model"), str(tmp_path / "shifts"))
+    rescored = inbox.analyze(spark, messages, str(tmp_path / "model"), str(tmp_path))
+    expected = rescored.select("sms_id", rescored.scam_prob.alias("new_prob"))
+    assert_same_rows(stored(spark, tmp_path / "shifts").select("sms_id", "new_prob"), expected)
+
 
 def test_the_command_line_trains_on_a_csv_file_and_checks_a_message(spark, tmp_path, capsys):
     (tmp_path / "corpus.csv").write_text("text,label,language\nsee you,0,English\nsend otp,1,English\n", "utf-8-sig")
