@@ -8,63 +8,83 @@ it can reach within its task's share of the edges, which saves most of the passe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from luresift.operators.joins import lookup
+from luresift.operators.joins import salted_join
 from luresift.runtime import materialize
 
-# How many Arrow batches of edges a task holds in memory at a time.
-BATCHES_AT_ONCE = 100
+# About how many edges a task holds in memory at a time.
+EDGES_AT_ONCE = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row ``(node, component)`` for every string in the edges ``(node, other)``.
+    """One row ``(node, component)`` for every string or number in the edges ``(node, other)``.
 
     A component is named after an arbitrary one of its nodes.
     """
-    renamings = []
-    while not renamings or not edges.isEmpty():
-        stars = materialize(_local_stars(edges, seed=len(renamings)))
-        renaming = materialize(stars.groupBy("node").agg(F.min_by("other", "lot").alias("component")))
-        renamings.append(renaming)
-        renamed = _renamed(_renamed(stars.drop("lot"), "node", renaming), "other", renaming)
-        edges = materialize(renamed.where(F.col("node") != F.col("other")).distinct())
-    components = renamings.pop()
-    for renaming in reversed(renamings):
-        components = _renamed(renaming, "component", components)
-    return components
+    return _contract(materialize(edges.select("node", "other")), seed=0)
+
+
+def lowest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes of a graph in memory, numbered from 0, the lowest node that each can reach."""
+    root = np.arange(n_nodes)
+    while (apart := root[left] != root[right]).any():
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    n_shares = max(math.ceil(edges.count() / EDGES_AT_ONCE), 1)
+    stars = materialize(_local_stars(edges.coalesce(n_shares), seed))
+    if n_shares == 1:
+        return stars.select("node", F.col("other").alias("component"))
+    renaming = materialize(stars.groupBy("node").agg(F.min_by("other", "lot").alias("component")))
+    renamed = _renamed(materialize(_renamed(stars.drop("lot"), "node", renaming)), "other", renaming)
+    remaining = materialize(renamed.where(F.col("node") != F.col("other")).distinct())
+    return materialize(_renamed(renaming, "component", _contract(remaining, seed + 1)))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     new_names = renaming.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    return lookup(rows, new_names, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return salted_join(rows, new_names, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+
+def _shares(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[list[pa.RecordBatch]]:
+    share, size = [], 0
+    for batch in batches:
+        share.append(batch)
+        size += batch.num_rows
+        if size >= n_rows:
+            yield share
+            share, size = [], 0
+    if share:
+        yield share
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     """Edges with the same components: from each node to the lowest ``lot`` it reaches locally."""
-    batches_at_once = BATCHES_AT_ONCE
 
     def stars_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, batches_at_once)):
-            ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in chunk]).dictionary_encode()
+        for share in _shares(batches, EDGES_AT_ONCE):
+            ends = pa.concat_arrays([batch[side] for side in (0, 1) for batch in share]).dictionary_encode()
             codes = ends.indices.to_numpy()
             lots = np.empty(len(ends.dictionary), np.int64)
-            lots[codes] = np.concatenate([batch[side].to_numpy() for side in (2, 3) for batch in chunk])
+            lots[codes] = np.concatenate([batch[side].to_numpy() for side in (2, 3) for batch in share])
             by_lot = np.argsort(lots)
-            left, right = np.split(np.argsort(by_lot)[codes], 2)
-            root = np.arange(len(lots))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_reachable(len(lots), *np.split(np.argsort(by_lot)[codes], 2))
             names = ends.dictionary.take(by_lot)
             yield pa.record_batch({"node": names, "other": names.take(root), "lot": lots[by_lot[root]]})
 
     drawn = edges.select("node", "other", F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "other"))
-    return drawn.mapInArrow(stars_of, "node STRING, other STRING, lot BIGINT")
+    name = edges.schema["node"].dataType
+    return drawn.mapInArrow(stars_of, StructType().add("node", name).add("other", name).add("lot", "long"))

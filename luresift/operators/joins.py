@@ -1,28 +1,67 @@
-"""A join that stays balanced when one key holds most of the rows."""
+"""Joins that stay balanced when one key holds most of the rows."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luresift.runtime import MEGABYTE, materialize
+from luresift.runtime import MEGABYTE, materialize, small_table
 
 BROADCAST_BYTES = 32 * MEGABYTE
 
+# A busy key is cut into pieces of this share of an average task, but not into crumbs.
+_PIECES_PER_TASK = 8
+_SMALLEST_PIECE = 32
 
-def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured, and
-    broadcast if it is small. Otherwise the rows of each key are split by the partition they came
-    from, and every such piece gets its own copy of the key's table rows, so that the pieces of
-    a busy key go to different tasks. Spark's own skew handling would not do: it skips joins that are
-    next to an aggregation on the same key, as most of these are.
-    """
+def lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", row_id: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that is broadcast if it measures small, and by ``salted_join`` if not."""
     table = materialize(table)
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
-    salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
-    copies = salted.select(*on, "_salt").distinct().join(table, on)
+    return salted_join(rows, table, on, how, row_id)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    row_id: Sequence[str] = (),
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The keys are counted first, from
+    ``keys`` if that is a cheaper source of them than ``rows``. Only busy keys are salted: their rows
+    are split by a hash of ``row_id`` (by default the whole row), and each piece gets its own copy of
+    the key's table rows. Spark's own skew handling would not do: it skips joins that are next to an
+    aggregation on the same key, as most of these are.
+    """
+    busy = _busy_keys(rows if keys is None else keys, on)
+    if not busy:
+        return rows.join(table, on, how)
+    pieces = F.broadcast(small_table(rows.sparkSession, busy, "_key BIGINT, _pieces BIGINT"))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    n_pieces = F.coalesce("_pieces", F.lit(1))
+    row_hash = F.xxhash64(*row_id) if row_id else F.xxhash64(F.to_json(F.struct("*")))
+    salted, copies = (
+        side.withColumn("_key", key).join(pieces, "_key", "left").withColumn("_salt", salt).drop("_key", "_pieces")
+        for side, salt in [(rows, F.pmod(row_hash, n_pieces)), (table, F.explode(F.sequence(F.lit(0), n_pieces - 1)))]
+    )
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _busy_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
+    """The hashes of the keys that need several pieces, with that number; a few per shuffle partition at most."""
+    most = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    largest = dict(counts.where(F.col("count") > _SMALLEST_PIECE).orderBy(F.desc("count")).take(most + 1))
+    piece = max(largest.pop(None, 0) / most, _SMALLEST_PIECE)
+    return [(key, math.ceil(size / piece)) for key, size in largest.items() if size > piece]

@@ -78,7 +78,7 @@ def test_as_of_finds_the_last_change_at_or_before_each_probe(spark, n_changes):
 
 @pytest.mark.parametrize("edges_in_memory", [20, 100_000])
 def test_components_of_a_long_chain_a_star_and_scraps(spark, monkeypatch, edges_in_memory):
-    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", edges_in_memory)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_in_memory)
     edges = [
