@@ -12,7 +12,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from luresift.model import term_index
 from luresift.model.term_index import Hits, TermIndex
 
 # The most terms that are broadcast, which is about 50 MB in every Python worker.
@@ -21,9 +20,6 @@ BROADCAST_TERMS = 500_000
 # Contributions that agree to this many decimals count as equal when they are ranked.
 RANKING_DECIMALS = 9
 
-# The index travels with its code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(term_index)
-
 
 class Features:
     """Expressions over the column ``processed`` for a table of terms in ``feature_id`` order."""

@@ -10,11 +10,12 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import luresift
 from luresift.errors import JobError
 
 MEGABYTE = 1 << 20
@@ -24,6 +25,9 @@ SPLIT_BYTES = 128 * MEGABYTE
 
 _Result = TypeVar("_Result")
 
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(luresift)
+
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""

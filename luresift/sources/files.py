@@ -41,3 +41,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(target_path.getParent())
     if not file_system.rename(source_path, target_path):
         raise OSError(f"Could not move {source} to {target}.")
+
+
+def as_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme, so that libraries other than Hadoop find the same place."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
