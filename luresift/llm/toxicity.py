@@ -4,9 +4,10 @@ A text's margin is its log-likelihood under the toxic model minus that under the
 
 Two models counted apart would differ mostly by chance: by the rare words, the languages and the copied
 texts that each class happens to hold. So they share their counts. An n-gram's pooled count is divided
-between the classes by its own labels only if these are significant. Otherwise a bigram backs off to the
-division of its last word, and a word to that of the whole sample. Each class then gets an interpolated
-Kneser-Ney model (Chen and Goodman, 1999) of its part of the counts.
+between the classes by its own labels only if these, or those of a word's stem, clearly lean one way.
+Otherwise a bigram backs off to the division of its last word, and a word to that of the whole sample.
+Each class then gets an interpolated Kneser-Ney model (Chen and Goodman, 1999) of its part of the counts,
+which backs off from bigrams to words to stems, so that even an unseen form of an insult counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,14 @@ from pyspark.sql import functions as F
 from luresift.llm.arrays import as_binaries, as_bytes, hash_each, row_numbers, scramble, split_words
 from luresift.llm.frames import bounded_sample, whole_text, with_computed
 from luresift.operators.joins import salted_join
-from luresift.runtime import materialize
+from luresift.runtime import concurrently, materialize
 
 DISCOUNT = 0.75
 
+# A word's stem is its first few letters. The upper half of a word's hash is the hash of its stem.
+STEM_LETTERS = 4
+_STEM_SHIFT = 32
+
 _TEXT_START = 0
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OUTER_MARKS = "¡¿«»‘’‚“”„…–—"
@@ -37,9 +42,15 @@ _OUTER_MARKS = "¡¿«»‘’‚“”„…–—"
 # Each round drops all but one of the examples that agree on a MinHash value of their word pairs.
 _THINNING_ROUNDS = 3
 
+# Labels lean clearly if that is significant and changes the odds of being toxic at least this many times.
+_MIN_ODDS_RATIO = 6
+
 # The scores' log-odds differ by this much between the median examples of the two classes.
 _CONTRAST = 12.0
 
+# The highest log-odds of a text that both models find equally likely.
+_NEUTRAL_LOG_ODDS = -0.5
+
 
 @dataclass(frozen=True)
 class LikelihoodRatios:
@@ -48,15 +59,16 @@ class LikelihoodRatios:
     pairs: pd.Series
     backoffs: pd.Series
     words: pd.Series
-    unknown_word: float
+    stems: pd.Series
 
     def margins(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The mean log-ratio of each row of word hashes; 0 for an empty row."""
+        """The mean log-ratio of each row of word hashes. A word with an unknown stem speaks for neither class."""
         previous = np.concatenate([np.zeros(1, np.uint64), words])
         previous[offsets] = _TEXT_START
         previous = previous[:-1]
-        backed_off = _look_up(self.backoffs, previous, 0.0) + _look_up(self.words, words, self.unknown_word)
-        ratios = _look_up(self.pairs, _pair_hashes(previous, words), backed_off)
+        by_word = _look_up(self.words, words, _look_up(self.stems, words >> _STEM_SHIFT, np.nan))
+        backed_off = _look_up(self.backoffs, previous, 0.0) + by_word
+        ratios = np.nan_to_num(_look_up(self.pairs, _pair_hashes(previous, words), backed_off))
         return np.bincount(row_numbers(offsets), ratios, len(offsets) - 1) / np.maximum(np.diff(offsets), 1)
 
 
@@ -87,9 +99,9 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_entries: int = 250_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 1 or 0.
 
-    At most ``max_examples`` of each class are drawn by a hash of their ids. Each of the model's three
+    At most ``max_examples`` of each class are drawn by a hash of their ids. Each of the model's four
     tables keeps its ``max_entries`` most frequent rows, and the rest backs off, so the model that tasks
-    receive is bounded by 48 bytes per entry.
+    receive is bounded by 64 bytes per entry.
 
     Labels without an id or with another value are ignored, and an id with both labels is toxic. Copies and
     near copies count as one example. Without examples of both classes, every text scores 0.
@@ -112,7 +124,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spaced = as_binaries(np.frombuffer(data.tobytes().translate(_SEPARATORS), np.uint8), offsets)
     words, offsets = split_words(spaced.view(pa.large_string()))
     words = words.dictionary_encode()
-    return hash_each(pc.utf8_trim(pc.utf8_lower(words.dictionary), _OUTER_MARKS))[words.indices.to_numpy()], offsets
+    spellings = pc.utf8_trim(pc.utf8_lower(words.dictionary), _OUTER_MARKS)
+    stems = pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS).dictionary_encode()
+    hashes = hash_each(stems.dictionary)[stems.indices.to_numpy()] << _STEM_SHIFT | hash_each(spellings) >> _STEM_SHIFT
+    return hashes[words.indices.to_numpy()], offsets
 
 
 def _pair_hashes(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -155,18 +170,13 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return reduce(thin, range(_THINNING_ROUNDS), examples)
 
 
-def _divided(counts: DataFrame, even: Column, usual: Column, min_evidence: float) -> DataFrame:
-    """Add ``share``, the toxic part of a count ``n`` of which ``n_toxic`` were seen in toxic examples.
-
-    It stays ``even`` unless the labels are at least ``exp(min_evidence)`` times likelier under their own
-    rate than under the ``usual`` one.
-    """
+def _leans_clearly(rate: Column, n_examples: int) -> Column:
+    """Whether ``n_toxic`` labels out of ``n`` depart from ``rate``, by a likelihood-ratio test and in their odds."""
     n, n_toxic = F.col("n"), F.col("n_toxic")
-    parts = [(n_toxic, usual), (n - n_toxic, 1 - usual)]
-    evidence = sum(F.when(seen > 0, seen * F.log(seen / n / rate)).otherwise(0.0) for seen, rate in parts)
-    is_telling = evidence >= min_evidence
-    share = F.when(is_telling, (n_toxic + even) / (n + 1)).otherwise(even)
-    return counts.withColumns({"share": share, "telling": is_telling})
+    parts = [(n_toxic, n_toxic / n / rate), (n - n_toxic, (n - n_toxic) / n / (1 - rate))]
+    evidence = sum(F.when(seen > 0, seen * F.log(excess)).otherwise(0.0) for seen, excess in parts)
+    excesses = [excess for _, excess in parts]
+    return (evidence >= 1 + math.log(n_examples + 1)) & (F.greatest(*excesses) >= _MIN_ODDS_RATIO * F.least(*excesses))
 
 
 def _shared_counts(examples: DataFrame) -> DataFrame:
@@ -174,23 +184,28 @@ def _shared_counts(examples: DataFrame) -> DataFrame:
     n_examples, n_toxic, n_words, n_toxic_words = examples.select(
         *(F.zeroifnull(F.sum(size * part)) for size in (F.lit(1), F.size("words")) for part in (1, F.col("toxic")))
     ).first()
-    usual, even = F.lit((n_toxic + 0.5) / (n_examples + 1)), F.lit((n_toxic_words + 0.5) / (n_words + 1))
-    min_evidence = 1 + math.log(n_examples + 1)
-    tally = F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")
-
-    words = examples.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-    telling_words = _divided(words.groupBy("word").agg(*tally), even, usual, min_evidence).where("telling")
-    pair_counts = materialize(
-        examples.select("toxic", F.monotonically_increasing_id().alias("example"), "words")
-        .select("toxic", "example", F.inline(_word_pairs()))
-        .distinct()
-        .groupBy("previous", "word")
-        .agg(*tally)
+    usual_rate = F.coalesce("share", F.lit((n_toxic + 0.5) / (n_examples + 1)))
+    share = F.coalesce("share", F.lit((n_toxic_words + 0.5) / (n_words + 1)))
+    leans = _leans_clearly(usual_rate, n_examples)
+    own_share = (F.col("n_toxic") + share) / (F.col("n") + 1)
+    occurrences = (
+        examples.withColumn("example", F.monotonically_increasing_id())
+        .select("example", "toxic", F.inline(_word_pairs()))
+        .withColumn("stem", F.shiftrightunsigned("word", _STEM_SHIFT))
     )
-    word_shares = telling_words.select("word", F.col("share").alias("word_share"))
-    pairs = salted_join(pair_counts, word_shares, ["word"], "left", ["previous"])
-    divided = _divided(pairs, F.coalesce("word_share", even), F.coalesce("word_share", usual), min_evidence)
-    return divided.select("previous", "word", "n", "share")
+
+    def counted(*keys: str) -> DataFrame:
+        holders = occurrences.select("example", "toxic", *keys).distinct()
+        return materialize(holders.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")))
+
+    levels = [partial(counted, *keys) for keys in (["stem"], ["stem", "word"], ["previous", "word"])]
+    stems, words, bigrams = concurrently(examples.sparkSession, levels)
+    # A null share stands for that of the whole sample.
+    stems = stems.withColumn("share", F.lit(None).cast("double")).select("stem", "share", leans.alias("stem_leans"))
+    words = salted_join(words, stems.where("stem_leans"), ["stem"], "left", ["word"])
+    word_shares = words.where(leans | F.col("stem_leans")).select("word", own_share.alias("share"))
+    bigrams = salted_join(bigrams, word_shares, ["word"], "left", ["previous"])
+    return bigrams.select("previous", "word", "n", F.when(leans, own_share).otherwise(share).alias("share"))
 
 
 def _fit_ratios(examples: DataFrame, max_entries: int) -> LikelihoodRatios:
@@ -210,13 +225,17 @@ def _fit_ratios(examples: DataFrame, max_entries: int) -> LikelihoodRatios:
 
     contexts = bigrams.groupBy("previous").agg(by_class(n, "total"), by_class(discount, "reserved"))
     pairs = bigrams.where(n > 1).select("previous", "word", F.array(n * share, n * (1 - share)).alias("count"))
-    types = bigrams.select(by_class(1, "types")).first().types
-    return _kneser_ney(
-        most_frequent(pairs, "count", "previous", "word"),
-        most_frequent(contexts, "total", "previous"),
-        most_frequent(bigrams.groupBy("word").agg(by_class(1, "continuations")), "continuations", "word"),
-        np.array([count or 1.0 for count in types]),
+    words = bigrams.groupBy("word").agg(by_class(1, "continuations"))
+    *tables, (n_types,) = concurrently(
+        examples.sparkSession,
+        [
+            partial(most_frequent, pairs, "count", "previous", "word"),
+            partial(most_frequent, contexts, "total", "previous"),
+            partial(most_frequent, words, "continuations", "word"),
+            bigrams.select(by_class(1, "n_types")).first,
+        ],
     )
+    return _kneser_ney(*tables, np.array([count or 1.0 for count in n_types]))
 
 
 def _kneser_ney(pairs: dict, contexts: dict, words: dict, n_types: np.ndarray) -> LikelihoodRatios:
@@ -226,29 +245,38 @@ def _kneser_ney(pairs: dict, contexts: dict, words: dict, n_types: np.ndarray) -
         return counts * (1 - DISCOUNT / counts.sum(axis=1, keepdims=True))
 
     def log_ratio(probabilities: np.ndarray) -> np.ndarray:
-        return np.log(probabilities[..., 0] / probabilities[..., 1])
+        return np.log(probabilities[:, 0] / probabilities[:, 1])
+
+    stem, stems = pd.factorize(words["word"] >> _STEM_SHIFT)
+    forms = np.zeros((len(stems), 2))
+    np.add.at(forms, stem, words["continuations"] / words["continuations"].sum(axis=1, keepdims=True))
+    seen_stem = discounted(forms) / forms.sum(axis=0)
+    any_stem = (1 - seen_stem.sum(axis=0)) / (len(stems) + 1)
 
     continuation = discounted(words["continuations"]) / n_types
-    unknown = (1 - continuation.sum(axis=0)) / (len(continuation) + 1)
-    unigram = np.vstack([continuation + unknown, unknown])
+    reserved = 1 - continuation.sum(axis=0)
+    any_form = reserved * (seen_stem + any_stem) / (forms.sum(axis=1, keepdims=True) + 1)
+    unigram = continuation + any_form[stem]
+
     backoff = contexts["reserved"] / contexts["total"]
     context = pd.Index(contexts["previous"]).get_indexer(pairs["previous"])
     word = pd.Index(words["word"]).get_indexer(pairs["word"])
     bigram = discounted(pairs["count"]) / contexts["total"][context] + backoff[context] * unigram[word]
     return LikelihoodRatios(
-        pd.Series(log_ratio(bigram), _pair_hashes(pairs["previous"], pairs["word"]))[context >= 0],
+        pd.Series(log_ratio(bigram), _pair_hashes(pairs["previous"], pairs["word"]))[(context >= 0) & (word >= 0)],
         pd.Series(log_ratio(backoff), contexts["previous"]),
-        pd.Series(log_ratio(unigram[:-1]), words["word"]),
-        float(log_ratio(unknown)),
+        pd.Series(log_ratio(unigram), words["word"]),
+        pd.Series(log_ratio(any_form), stems),
     )
 
 
 def _calibrate(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The threshold that misjudges the fewest examples, in the widest of such gaps, and the curve's slope."""
+    """The threshold that misjudges the fewest examples, in the widest such gap, and the curve's slope."""
     if is_toxic.all() or not is_toxic.any() or np.ptp(margins) < 1e-9:
         return math.inf, 1.0
     levels, level = np.unique(margins, return_inverse=True)
     extra_errors = np.cumsum(np.bincount(level, np.where(is_toxic, 1, -1)))[:-1]
     below = np.lexsort([-np.diff(levels), extra_errors])[0]
     spread = np.median(margins[is_toxic]) - np.median(margins[~is_toxic])
-    return float(levels[below : below + 2].mean()), _CONTRAST / (spread if spread > 1e-9 else np.ptp(margins))
+    slope = _CONTRAST / (spread if spread > 1e-9 else np.ptp(margins))
+    return max(levels[below : below + 2].mean(), -_NEUTRAL_LOG_ODDS / slope), slope
