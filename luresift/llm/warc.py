@@ -9,7 +9,6 @@ never lose or repeat a record.
 from __future__ import annotations
 
 import base64
-import io
 import string
 import uuid
 from collections.abc import Iterator
