@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,19 @@ _log = logging.getLogger(__name__)
 DEFAULT_C = 2.0
 MAX_ITERATIONS = 1000
 
+# How far above its minimum, as a share, the objective of a fit may be without a warning.
+MAX_EXCESS = 0.001
+
 # Every iteration is a Spark job, and below the first size a task costs more to start than to run.
 # A row's features take about 3 kB, twenty times its text; the second size is what a core can cache.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 150_000
 
 # The levelling row's share of the total weight, the variance that it adds to each feature, and the
-# row count beyond which that variance fades, as the penalty does next to the data.
+# row count that halves this variance, which fades next to the data as the penalty does.
 _LEVELLING_SHARE = 1e-30
 _LEVELLING_VARIANCE = 0.01
-_LEVELLING_FADES_FROM = 100_000
+_LEVELLING_HALVES_AT = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,8 @@ class TrainingSet:
         return self.documents.sparkSession.sparkContext.defaultParallelism
 
     @property
-    def _tasks(self) -> int:
+    def tasks(self) -> int:
+        """Among how many tasks a solver shares the rows."""
         busy = min(self._cores, math.ceil(self.n_rows / _MIN_ROWS_PER_TASK))
         return max(busy, math.ceil(self.n_rows / _MAX_ROWS_PER_TASK))
 
@@ -70,16 +76,20 @@ class TrainingSet:
         """The vocabulary, ready to be applied to any cleaned texts."""
         return Features(self.documents.sparkSession, self.vocabulary)
 
+    def as_examples(self, documents: DataFrame) -> DataFrame:
+        """Some of the documents as rows ``(label, weight, features)`` for Spark ML."""
+        weight, vector = balanced_weight(self.class_sizes), self.features.ml_vector()
+        return documents.select("label", weight.alias("weight"), vector.alias("features"))
+
     @contextmanager
     def examples(self) -> Iterator[DataFrame]:
-        """The rows ``(label, weight, features)`` for Spark ML, cached for the length of the block."""
-        weight, vector = balanced_weight(self.class_sizes), self.features.ml_vector()
-        documents = self.documents.repartition(self._tasks) if self._tasks > self._cores else self.documents
-        rows = documents.select("label", weight.alias("weight"), vector.alias("features")).persist()
+        """All documents ``as_examples``, cached for the length of the block."""
+        documents = self.documents.repartition(self.tasks) if self.tasks > self._cores else self.documents
+        rows = self.as_examples(documents).persist()
         try:
             # Counting fills the cache with all cores, even if the solver then needs only a few.
             rows.count()
-            yield rows.coalesce(self._tasks)
+            yield rows.coalesce(self.tasks)
         finally:
             rows.unpersist()
 
@@ -92,7 +102,7 @@ class TrainingSet:
         to eight times the iterations. One row of huge values and vanishing weight evens out the
         divisors. Its loss is at the limit of double precision, so the optimum stays where it is.
         """
-        variance = _LEVELLING_VARIANCE * min(1, _LEVELLING_FADES_FROM / self.n_rows)
+        variance = _LEVELLING_VARIANCE / (1 + self.n_rows / _LEVELLING_HALVES_AT)
         # Adding the id, which is 0, keeps the optimiser from spelling the vector out in the plan.
         value = F.col("id") + math.sqrt(variance / _LEVELLING_SHARE)
         levelling = examples.sparkSession.range(1, numPartitions=1).select(
@@ -100,22 +110,24 @@ class TrainingSet:
             F.lit(_LEVELLING_SHARE * self.n_rows).alias("weight"),
             array_to_vector(F.array_repeat(value, self.features.dimensions)).alias("features"),
         )
-        return examples.unionByName(levelling).coalesce(self._tasks)
+        return examples.unionByName(levelling).coalesce(self.tasks)
 
     def fit_logistic(self, examples: DataFrame, c: float = DEFAULT_C, max_iterations: int = MAX_ITERATIONS) -> Model:
         """Minimise ``|coef|^2 / 2 + c * sum(weight * loss)``, with an unpenalised intercept."""
-        # Spark minimises the mean loss. The distance to the optimum is at most the gradient over the
-        # penalty, so the tolerance follows the penalty.
+        # Spark minimises the mean loss. The excess over the minimum is at most the squared gradient over
+        # twice the penalty, so this tolerance stands for the same accuracy at every size.
         penalty = 1 / (c * self.n_rows)
         fitted = LogisticRegression(
             regParam=penalty,
-            tol=min(max(2 * penalty, 1e-8), 1e-3),
+            tol=0.01 * math.sqrt(penalty),
             maxIter=max_iterations,
             standardization=False,
             weightCol="weight",
         ).fit(self.levelled(examples))
         if fitted.summary.totalIterations >= max_iterations:
             _log.warning("Training stopped at the limit of %d iterations before converging.", max_iterations)
+        if (excess := excess_bound(fitted, examples, c)) > MAX_EXCESS:
+            _log.warning("The fit may be up to %.2f%% above the minimum of its objective.", 100 * excess)
 
         coefficients = pa.array(fitted.coefficients.toArray()[: len(self.vocabulary)])
         terms = self.vocabulary.select(["block", "term", "idf"]).append_column("coef", coefficients)
@@ -129,6 +141,23 @@ class TrainingSet:
             return self.fit_logistic(examples, c)
 
 
+def excess_bound(fitted: LogisticRegressionModel, examples: DataFrame, c: float) -> float:
+    """By how much of itself the true objective can at most exceed its minimum: the duality gap, in one pass.
+
+    The dual point is each row's probability of the wrong class, scaled so that both classes pull equally
+    on the intercept. Entropy is concave, so scaling a class's entropy likewise keeps the bound valid.
+    """
+    margin = vector_to_array(F.col("rawPrediction"))[F.col("label").cast("int")]
+    weight, wrong = c * F.col("weight"), 1 / (1 + F.exp(margin))
+    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    sums = [F.sum(weight * term) for term in (loss, loss + wrong * margin, wrong)]
+    by_class = fitted.transform(examples).groupBy("label").agg(*sums, Summarizer.sum(F.col("features"), weight * wrong))
+    _, losses, entropies, pulls, directions = zip(*by_class.collect(), strict=True)
+    scales = min(pulls) / np.array(pulls)
+    implied = scales[0] * directions[0].toArray() - scales[1] * directions[1].toArray()
+    return 1 - (scales @ entropies - implied @ implied / 2) / (sum(losses) + fitted.coefficients.norm(2) ** 2 / 2)
+
+
 def training_sets(
     documents: DataFrame, subsets: Sequence[Column], limits: Mapping[str, int] = TERM_LIMITS
 ) -> list[TrainingSet]:
