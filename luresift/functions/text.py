@@ -15,7 +15,8 @@ WHITE_SPACE = (
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 # Devanagari, Bengali, Gurmukhi and Gujarati; Tamil, Telugu, Kannada and Malayalam.
-_INDIC_BLOCKS = r"\u0900-\u0AFF\u0B80-\u0D7F"
+INDIC_RANGES = (range(0x0900, 0x0B00), range(0x0B80, 0x0D80))
+_INDIC_BLOCKS = "".join(f"{chr(block[0])}-{chr(block[-1])}" for block in INDIC_RANGES)
 
 # What cleaning takes for a link, and the word that stands in for one.
 _LINK = r"http\S+|www\.\S+|bit\.ly/\S+"

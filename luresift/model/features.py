@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from luresift.functions.text import INDIC_RANGES, WORD_CHARACTERS
 from luresift.model.term_index import Hits, TermIndex
+from luresift.runtime import small_table
 
 # The most terms that are broadcast, which is about 50 MB in every Python worker.
 BROADCAST_TERMS = 500_000
@@ -21,6 +25,13 @@ BROADCAST_TERMS = 500_000
 RANKING_DECIMALS = 9
 
 
+@cache
+def token_separators(spark: SparkSession) -> str:
+    """The characters that survive cleaning but are in no token, according to Spark's own Unicode version."""
+    indic = small_table(spark, [["".join(map(chr, chain(*INDIC_RANGES)))]], "text STRING")
+    return indic.select(F.regexp_replace("text", f"[{WORD_CHARACTERS}]", "")).first()[0]
+
+
 class Features:
     """Expressions over the column ``processed`` for a table of terms in ``feature_id`` order."""
 
@@ -29,7 +40,8 @@ class Features:
             raise ValueError(f"{terms.num_rows} terms are too many to broadcast; the limit is {BROADCAST_TERMS}.")
         # Spark ML needs at least one dimension, even if no text has any term.
         self.dimensions = max(terms.num_rows, 1)
-        self._index = spark.sparkContext.broadcast(cloudpickle.dumps(TermIndex(terms.combine_chunks())))
+        index = TermIndex(terms.combine_chunks(), token_separators(spark))
+        self._index = spark.sparkContext.broadcast(cloudpickle.dumps(index))
 
     def _column(self, summarize: Callable[[TermIndex, Hits], pa.Array], result: DataType | str) -> Column:
         shared = self._index

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from luresift.functions.text import CHAR_TERM_LENGTHS, SHORTEST_TOKEN, WORD_CHARACTERS
+from luresift.functions.text import CHAR_TERM_LENGTHS, SHORTEST_TOKEN
 
 # Batches are worked off in pieces of about this many bytes, which bounds the memory in use.
 _PIECE_BYTES = 1_000_000
@@ -57,10 +57,13 @@ class Hits(NamedTuple):
 
 
 class TermIndex:
-    """A table with ``block`` and ``term`` columns. Terms go by their row positions; -1 is unknown."""
+    """A table with ``block`` and ``term`` columns. Terms go by their row positions; -1 is unknown.
 
-    def __init__(self, table: pa.Table) -> None:
-        self.table = table
+    Tokens end at spaces and at ``separators``, so the index relies on no Unicode tables of its own.
+    """
+
+    def __init__(self, table: pa.Table, separators: str) -> None:
+        self.table, self._separators = table, separators
         self.is_char = pc.equal(table["block"], "char").to_numpy()
         terms = table["term"].combine_chunks()
         self._word_terms = terms.filter(~self.is_char)
@@ -116,9 +119,8 @@ class TermIndex:
         packed = packed.astype(np.intp)
         return Hits(len(texts), packed >> bits, packed & (1 << bits) - 1, tf)
 
-    @staticmethod
-    def _tokens_of(words: pa.Array) -> pa.ListArray:
-        runs = pc.split_pattern_regex(words, f"[^{WORD_CHARACTERS}]+")
+    def _tokens_of(self, words: pa.Array) -> pa.ListArray:
+        runs = pc.split_pattern_regex(words, f"[{self._separators}]+")
         kept = pc.utf8_length(runs.flatten()).to_numpy() >= SHORTEST_TOKEN
         return _lists(len(words), pc.list_parent_indices(runs).to_numpy()[kept], runs.flatten().filter(kept))
 

@@ -8,6 +8,7 @@ import pytest
 
 from luresift.errors import JobError, MissingInputError
 from luresift.model.scoring import BroadcastModel, JoinedModel, load_model, model_from_table
+from luresift.model.vocabulary import fit_vocabulary
 from luresift.runtime import small_table
 from luresift.sources.tables import MODEL_TERMS
 from tests import brute_force, odd_rows
@@ -52,6 +53,15 @@ def test_a_score_does_not_depend_on_neighbours_or_on_what_cleaning_removes(spark
     assert found[0] == found[-1] == found[-3]
 
 
+def test_training_and_both_models_agree_on_letters_of_newer_unicode_versions(spark):
+    text = "ab\N{TELUGU LETTER NAKAARA POLLU}cd xx"
+    vocabulary = fit_vocabulary(small_table(spark, [[text]], "processed STRING")).to_pylist()
+    assert all(term["doc_freq"] == 1 for term in vocabulary)
+    terms = [(at, term["block"], term["term"], 1.0, at / 50) for at, term in enumerate(vocabulary)]
+    broadcast, joined = (scores(spark, kind, [*terms, (-1, "intercept", "", 1.0, 0.0)], [text]) for kind in KINDS)
+    assert broadcast == pytest.approx(joined, abs=1e-12)
+
+
 def test_a_saved_model_loads_unchanged(spark, tmp_path):
     table = small_table(spark, odd_rows.MODEL_TERMS, MODEL_TERMS.schema)
     model_from_table(table).save(str(tmp_path))
