@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luresift.analysis import Analyzer
+from luresift.functions.common import DAY
 from luresift.functions.sender import sender_key
-from luresift.operators.messages import readable_messages
-from luresift.operators.traffic import arrival_day
+from luresift.operators.messages import without_blanks
+from luresift.operators.traffic import arrival_day, split_by_day
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import INBOX
 
@@ -41,11 +42,9 @@ def sightings_table(spark: SparkSession, location: str) -> MergeTable:
     return MergeTable(spark, location, _SCHEMA, _combine)
 
 
-def _arrived_on(messages: DataFrame, days: list[date]) -> DataFrame:
-    start, end = (datetime.combine(day, time(), timezone.utc) for day in (min(days), max(days) + timedelta(1)))
-    # Unlike the list of days, the plain range reaches the Parquet scan.
-    in_range = (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
-    return messages.where(in_range & arrival_day().isin(days))
+def _midnight(day: date) -> Column:
+    """The start of a UTC day, as a constant that can be pushed into the Parquet scan."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
 
 
 def load_days(
@@ -56,31 +55,31 @@ def load_days(
     registry: str | None = None,
     day: date | None = None,
     before: date | None = None,
-    days_per_write: int = 7,
 ) -> MergeTable:
     """Merge one UTC day of arrival into the table at ``output``, or every day that it still lacks.
 
     Each day is a load of its own, recorded together with its rows, and is never loaded again. Only
-    complete days are therefore taken: those ``before`` a date, by default today. A backlog is read
-    ``days_per_write`` days at a time rather than scanned again for every day.
+    complete days are therefore taken: those ``before`` a date, by default today. A backlog is regrouped
+    by day in one pass, rather than scanned again for every day.
     """
-    table, messages = sightings_table(spark, output), INBOX.read(spark, inbox)
-    wanted = [day] if day else [found for (found,) in messages.select(arrival_day()).distinct().collect()]
-    before, loaded = before or datetime.now(timezone.utc).date(), table.loads()
-    pending = sorted(each for each in wanted if each < before and each.isoformat() not in loaded)
-    _log.info("%d complete days are not loaded yet.", len(pending))
-    analyzer = Analyzer.load(spark, model, registry)
-    for start in range(0, len(pending), days_per_write):
-        days = pending[start : start + days_per_write]
+    table, analyzer = sightings_table(spark, output), Analyzer.load(spark, model, registry)
+    arrived_at = F.col("arrived_at")
+    is_due = arrived_at < _midnight(before or datetime.now(timezone.utc).date())
+    if day:
+        is_due &= (arrived_at >= _midnight(day)) & (arrived_at < _midnight(day + timedelta(1)))
+    is_loaded = arrival_day().isin([date.fromisoformat(load) for load in table.loads()])
+    pending = without_blanks(INBOX.read(spark, inbox)).where(is_due & ~is_loaded).drop("recipient_id", "sent_at")
+    for arrival, folder in split_by_day(pending).items():
         pairs = (
-            readable_messages(_arrived_on(messages, days))
-            .groupBy(arrival_day(), sender_key(F.col("sender")).alias("sender"), "text")
+            INBOX.read(spark, folder)
+            .dropDuplicates(["sms_id"])
+            .groupBy(sender_key(F.col("sender")).alias("sender"), "text")
             .agg(
                 F.count("*").alias("n_messages"),
-                F.min("arrived_at").alias("first_seen"),
-                F.max("arrived_at").alias("last_seen"),
+                F.min(arrived_at).alias("first_seen"),
+                F.max(arrived_at).alias("last_seen"),
             )
         )
-        table.merge_loads(analyzer.judge(pairs).fillna({"sender_key": ""}), F.col("arrival_day"))
-        _log.info("Loaded %s.", ", ".join(map(str, days)))
+        table.merge(analyzer.judge(pairs).fillna({"sender_key": ""}), arrival.isoformat())
+        _log.info("Loaded %s.", arrival)
     return table

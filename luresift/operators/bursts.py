@@ -7,11 +7,14 @@ that finds them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from luresift.functions.common import time_slot
+from luresift.functions.common import DAY, time_slot
 from luresift.operators.joins import lookup
+from luresift.runtime import materialize
 
 GAP_SECONDS = 30 * 60
 MIN_MESSAGES = 3
@@ -23,6 +26,9 @@ BURST_SCHEMA = (
     "sender_key STRING, burst_start TIMESTAMP, burst_end TIMESTAMP, n_messages BIGINT, n_recipients BIGINT"
 )
 
+# Reads the stored rows of some days, counted from the Unix epoch.
+DayReader = Callable[[list[int]], DataFrame]
+
 
 def _add_up(tallies: DataFrame, *by: str) -> DataFrame:
     return tallies.groupBy("sender_key", *by).agg(
@@ -37,19 +43,33 @@ def tally(messages: DataFrame) -> DataFrame:
     return _add_up(messages.where(sent_at.isNotNull()).withColumns(single), "slot", "recipient_id")
 
 
-def within_reach(tallies: DataFrame, new: DataFrame, known_bursts: DataFrame) -> DataFrame:
-    """The tallies that can share a burst with ``new`` ones, so that old history need not be read.
+def day_of_tally() -> Column:
+    """The day under which a tally is stored."""
+    return time_slot(F.col("first_at"), DAY)
+
+
+def days_of_burst() -> Column:
+    """Each of the days that a burst touches, under all of which it is stored."""
+    return F.explode(F.sequence(time_slot(F.col("burst_start"), DAY), time_slot(F.col("burst_end"), DAY)))
 
-    Before the earliest new message, a burst can take in just one old run: a known burst, or a run too
-    short to be one. A burst that the horizon cuts in two lies within a known one and is outgrown.
+
+def within_reach(new: DataFrame, tallies: DayReader, known_bursts: DayReader) -> DataFrame:
+    """The tallies that can share a burst with ``new`` ones. Only their days are read, and only their senders kept.
+
+    On either side of a new message, a burst can take in just one old run: a known burst, or a run too
+    short to be one. A burst that the edge of these days cuts in two lies within a known one and is outgrown.
     """
-    earliest = new.select(F.min("slot")).first()[0]
-    if earliest is None:
-        return new
-    adjoining = known_bursts.where(time_slot(F.col("burst_end"), GAP_SECONDS) >= earliest - 1)
-    reach = F.least(F.min(time_slot(F.col("burst_start"), GAP_SECONDS)), F.lit(earliest - (MIN_MESSAGES - 1)))
-    recent = tallies.where(F.col("slot") >= adjoining.select(reach).first()[0])
-    return lookup(recent, new.select("sender_key").distinct(), ["sender_key"], "left_semi")
+    key, short_run = ["sender_key", "day"], (MIN_MESSAGES - 1) * GAP_SECONDS
+
+    def days_in(sender_days: DataFrame) -> list[int]:
+        return [day for (day,) in sender_days.select("day").distinct().collect()]
+
+    ends = (F.floor((F.col("slot") * GAP_SECONDS + side * short_run) / DAY) for side in (-1, 1))
+    near = materialize(new.select("sender_key", F.explode(F.sequence(*ends)).alias("day")).distinct())
+    adjoining = known_bursts(days_in(near)).withColumn("day", days_of_burst()).join(near, key, "left_semi")
+    reach = materialize(adjoining.select("sender_key", days_of_burst().alias("day")).union(near).distinct())
+    candidates = tallies(days_in(reach)).withColumn("day", day_of_tally())
+    return lookup(candidates, reach, key, "left_semi", ["slot", "recipient_id"]).drop("day")
 
 
 def find_bursts(tallies: DataFrame) -> DataFrame:
@@ -66,7 +86,7 @@ def find_bursts(tallies: DataFrame) -> DataFrame:
         .select("sender_key", "slot", "burst_start")
     )
     return (
-        lookup(tallies, slots, ["sender_key", "slot"])
+        lookup(tallies, slots, ["sender_key", "slot"], row_id=["recipient_id"])
         .groupBy("sender_key", "burst_start")
         .agg(
             F.max("last_at").alias("burst_end"),

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luresift.functions.common import utc_day
 from luresift.functions.language import ENGLISH, main_script_language, uses_script
+from luresift.functions.scam_kinds import scam_kinds, wording
 from luresift.functions.sender import FAKE_SENDER, GENUINE_SENDER, NO_SENDER, UNVERIFIED_SENDER
 from luresift.functions.verdict import LEGITIMATE, SCAM, SUSPICIOUS, final_verdict
 from luresift.operators.messages import describe
-from luresift.runtime import small_table
+from luresift.runtime import new_work_folder, small_table
+from luresift.sources import files
 
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -26,6 +29,15 @@ def arrival_day() -> Column:
     return utc_day(F.col("arrived_at")).alias("arrival_day")
 
 
+def split_by_day(messages: DataFrame) -> dict[date, str]:
+    """Regroup messages, in one pass, into a folder of Parquet files for each UTC day of arrival, oldest first."""
+    spark = messages.sparkSession
+    staging = new_work_folder(spark, "days")
+    messages.select("*", arrival_day()).write.partitionBy("arrival_day").parquet(staging)
+    folders = files.matching(spark, f"{staging}/arrival_day=*")
+    return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+
+
 def script_census(inbox: DataFrame) -> DataFrame:
     """Messages per language of all six Indic scripts, apart by whether English is mixed in."""
     text = F.col("text")
@@ -83,6 +95,27 @@ def verdict_rollup(judged: DataFrame) -> DataFrame:
     )
 
 
+def kind_breakdown(judged: DataFrame) -> DataFrame:
+    """The messages with the verdict ``SCAM``, per language and kind of scam.
+
+    ``n_scams`` counts those of which this is the main kind, so it adds up to all scams, and ``share`` is its
+    part of the language's. ``n_mentions`` also counts those that use the kind's wording on the side.
+    """
+    is_main = F.col("place") == 0
+    return (
+        judged.where(F.col("verdict") == SCAM)
+        .withColumn("wording", wording(F.col("text")))
+        .select("language", "sender_key", F.posexplode(scam_kinds(F.col("wording"))).alias("place", "kind"))
+        .groupBy("language", "kind")
+        .agg(
+            F.count_if(is_main).alias("n_scams"),
+            F.count("*").alias("n_mentions"),
+            F.count_distinct(F.when(is_main, F.col("sender_key"))).alias("n_senders"),
+        )
+        .withColumn("share", F.col("n_scams") / F.sum("n_scams").over(Window.partitionBy("language")))
+    )
+
+
 def estimated_reach(judged: DataFrame) -> DataFrame:
     """Distinct senders, recipients and texts per verdict, for each day and for ``all`` days.
 

@@ -12,7 +12,7 @@ from luresift.jobs import sightings
 from luresift.plans.corpus import CORPUS_COLUMNS
 from luresift.runtime import new_work_folder
 from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, scam_bursts, verdicts
+from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, scam_bursts, verdicts
 from luresift.streaming.replay import replay
 
 
@@ -54,6 +54,11 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_feed.days_table(spark, _replay_in_order(spark, data_dir, "live-feed")).read().drop("newest")
 
 
+def stream_recent_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message once, from a stream that remembers an id for only an hour of arrivals."""
+    return redeliveries.deliveries_table(spark, _replay_in_order(spark, data_dir, "first-deliveries")).read()
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus after all downloaded files have streamed into it."""
     inputs = (table.under(data_dir) for table in (LABELLED, FEED_FILES, FEED_SOURCES))

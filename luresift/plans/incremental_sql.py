@@ -41,6 +41,8 @@ SELECT arrival_day, cutoff, count(*) FILTER (timed AND (cutoff IS NULL OR sent_a
 FROM with_cutoff GROUP BY ALL
 """
 
+STREAM_RECENT_REDELIVERIES = f"SELECT * EXCLUDE (arrival_day) FROM ({DISTINCT_MESSAGES})"
+
 STREAM_FEED_INGEST = BUILD_CORPUS
 
 DAILY_VERDICT_UPSERT = f"""

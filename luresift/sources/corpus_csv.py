@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luresift.errors import MissingInputError
 from luresift.functions.csv_text import BYTE_ORDER_MARK
-from luresift.sources import files, versions
+from luresift.runtime import materialize, small_table
+from luresift.sources import files
 from luresift.sources.tables import LABELLED
 
 EXCHANGE_SCHEMA = "text STRING, label INT, language STRING"
@@ -25,30 +30,54 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, location: str) -> str:
-    """Replace the export at ``location`` and return the folder that holds the new files.
+    """Replace the export at ``location`` and return ``<location>/current``, which holds just the new files.
 
+    The files are moved there once they are complete, and an earlier export is kept under ``_earlier``.
     Every file starts with a byte order mark, by which spreadsheets recognise UTF-8. Spark has no
     option for one, so it is written as the first character of the header.
     """
-    first = rows.columns[0]
-    writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.format("csv")
-    writer = writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE)
-    return versions.write_version(rows.sparkSession, writer, location)
+    spark, first, name = rows.sparkSession, rows.columns[0], uuid.uuid4().hex
+    current, incoming = f"{location}/current", f"{location}/_incoming-{name}"
+    writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(incoming)
+    if files.exists(spark, current):
+        files.move(spark, current, f"{location}/_earlier/{name}")
+    files.move(spark, incoming, current)
+    return current
 
 
 def read_csv(spark: SparkSession, location: str, schema: str = EXCHANGE_SCHEMA) -> DataFrame:
-    """Read an export, checking its header against ``schema``; empty strings come back as null."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(LABELLED.locate(spark, location))
+    """Read an export, a folder of CSV files or one file, checking headers; empty strings come back as null."""
+    content = _csv_content(spark, location)
+    if content is None:
+        raise MissingInputError(f"There are no CSV files at {location}. {LABELLED.remedy}")
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(content)
 
 
 def read_corpus(spark: SparkSession, location: str) -> DataFrame:
-    """A labelled table from Parquet, or from ``*.csv`` files in the exchange schema.
+    """A labelled table from Parquet, or from CSV files in the exchange schema.
 
-    CSV rows have no ids. They get a hash of their content, so that splits do not depend on how the
-    rows are divided into files.
+    CSV records have no ids, so ``msg_id`` numbers them from 0, by file name and then by position.
     """
-    content = LABELLED.locate(spark, location)
-    if not content.endswith(".csv") and not files.matching(spark, f"{content}/*.csv"):
+    if _csv_content(spark, location) is None:
         return LABELLED.read(spark, location)
-    return read_csv(spark, location).select(F.xxhash64("text", "label").alias("msg_id"), "*")
+    return _numbered(read_csv(spark, location))
+
+
+def _csv_content(spark: SparkSession, location: str) -> str | None:
+    if location.endswith(".csv") and files.is_file(spark, location):
+        return location
+    folders = (folder for folder in (f"{location}/current", location) if files.matching(spark, f"{folder}/*.csv"))
+    return next(folders, None)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """One task reads a file from start to end, so its records get consecutive slots, which need only a shift."""
+    slot = F.monotonically_increasing_id().alias("slot")
+    placed = materialize(records.select("*", F.col("_metadata.file_name").alias("file"), slot))
+    # One row per file is collected here and broadcast below.
+    extents = sorted(placed.groupBy("file").agg(F.min("slot"), F.count("*")).collect())
+    starts = accumulate((size for *_, size in extents), initial=0)
+    shifts = [(file, start - lowest) for (file, lowest, _), start in zip(extents, starts, strict=False)]
+    shifted = placed.join(F.broadcast(small_table(records.sparkSession, shifts, "file STRING, shift BIGINT")), "file")
+    return shifted.select((F.col("slot") + F.col("shift")).alias("msg_id"), *records.columns)

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luresift.runtime import small_table
 from luresift.sources import files
 from luresift.sources.tables import FEED_FILES
 
 
 def read_feed_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``feed_files`` table at ``location``, or its equivalent for ``<source_name>/*.csv`` files."""
+    """The ``feed_files`` table at ``location``, or its equivalent for ``<source_name>/*.csv`` files.
+
+    Those are numbered by source and file name, which is then their order of precedence.
+    """
     if not files.matching(spark, f"{location}/*/*.csv"):
         return FEED_FILES.read(spark, location)
-    path = F.split("path", "/")
-    source_name, file_name = F.element_at(path, -2), F.element_at(path, -1)
     downloads = spark.read.format("binaryFile").load(f"{location}/*", pathGlobFilter="*.csv")
-    return downloads.select(
-        F.xxhash64(source_name, file_name).alias("file_id"),
-        source_name.alias("source_name"),
-        file_name.alias("file_name"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    # These names are no larger than the file listing that Spark already holds.
+    names = sorted((*path.split("/")[-2:], path) for (path,) in downloads.select("path").collect())
+    schema = "file_id BIGINT, source_name STRING, file_name STRING, path STRING"
+    numbered = small_table(spark, ((number, *name) for number, name in enumerate(names)), schema)
+    renamed = downloads.withColumnsRenamed({"modificationTime": "fetched_at", "content": "file_bytes"})
+    return renamed.join(F.broadcast(numbered), "path").select(*numbered.columns[:-1], "fetched_at", "file_bytes")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -47,3 +47,15 @@ def as_uri(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme, so that libraries other than Hadoop find the same place."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create the folder ``location`` unless it is there."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def size(spark: SparkSession, locations: list[str]) -> int:
+    """The bytes in and below all ``locations``."""
+    resolved = (_resolve(spark, location) for location in locations)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in resolved)

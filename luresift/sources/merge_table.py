@@ -2,80 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from luresift.runtime import small_table
+from luresift.runtime import SPLIT_BYTES, small_table
 from luresift.sources import files, versions
 
-_FULL = "-full"
-_LOAD = "load"
+
+class _Segment(NamedTuple):
+    """Version ``last``, which stands for all versions from ``first`` to itself."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class MergeTable:
     """A table that is the ``combine`` of everything merged into it; one writer at a time.
 
-    A merge writes only its own rows, as one atomic version (see ``versions``), so its cost does not
-    grow with the table. ``combine`` reduces rows with equal keys to one, which makes a merge an
-    insert for new keys and an update for known ones; it must give the same result however the rows
-    are split or ordered. Without it the table is append-only. After ``compact_every`` merges the
-    combined table is written out in full, so that a reader has only a few versions to combine.
+    A merge writes only its own rows, as one atomic version (see ``versions``), and lists no history, so
+    its cost does not grow with the table. ``combine`` reduces rows with equal keys to one, which makes a
+    merge an insert for new keys and an update for known ones; it must give the same result however the
+    rows are split or ordered. Without it the table is append-only. Whenever the newest ``compact_every``
+    versions are small and of similar age, they are rewritten as one. With ``partition``, rows are filed
+    under that expression's values.
 
-    Named loads are recorded by their folder names, in the same atomic write as their rows.
+    A load's name and the versions that a compaction replaces are noted beside the version's number
+    before it is written, and take effect when it is complete.
     """
 
     spark: SparkSession
     location: str
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    partition: Callable[[], Column] | None = None
     compact_every: int = 16
 
     def loads(self, pattern: str = "*") -> set[str]:
         """The names of the completed loads that match a glob pattern."""
-        folders = files.matching(self.spark, f"{self.location}/*/{_LOAD}={pattern}")
-        complete = set(versions.complete_versions(self.spark, self.location)) if folders else set()
-        parts = (folder.rpartition(f"/{_LOAD}=") for folder in folders)
-        return {name for version, _, name in parts if version in complete}
+        notes = (note.split("/")[-2:] for note in files.matching(self.spark, f"{self.location}/_loads/{pattern}/*"))
+        return {name for name, number in notes if versions.is_complete(self.spark, self._folder(int(number)))}
 
     def merge(self, rows: DataFrame, load: str | None = None) -> None:
         """Merge ``rows`` in, unless a load of this name is already recorded."""
         if load is None or not self.loads(load):
-            self.merge_loads(rows, F.lit(load or "unnamed"))
-
-    def merge_loads(self, rows: DataFrame, load: Column) -> None:
-        """Merge several loads that are not recorded yet in one write; ``load`` names each row's."""
-        tagged = rows.select(*StructType.fromDDL(self.schema).names, load.alias(_LOAD))
-        versions.write_version(self.spark, tagged.write.format("parquet").partitionBy(_LOAD), self.location)
-        if self.combine and len(self._live_versions()) > self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the combined table as one version, unless it is stored that way already."""
-        if not all(version.endswith(_FULL) for version in self._live_versions()):
-            versions.write_version(self.spark, self.read().write.format("parquet"), self.location, _FULL)
+            self.write(rows, load and f"_loads/{load}/{{number}}")
+            self._compact()
+
+    def write(self, rows: DataFrame, note: str | None = None) -> None:
+        """Store ``rows`` as the next version, after leaving the ``note`` that names its ``{number}``."""
+        number = versions.claim(self.spark, self.location)
+        if note:
+            files.make_folder(self.spark, f"{self.location}/{note.format(number=number)}")
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        writer = rows.withColumn("part", self.partition()).write.partitionBy("part") if self.partition else rows.write
+        versions.fill(writer.format("parquet"), self._folder(number))
 
     def read(self) -> DataFrame:
         """The table after its last completed merge."""
-        live = self._live_versions()
-        rows = self._scan(live)
-        combined = all(version.endswith(_FULL) for version in live)
-        return rows if combined or not self.combine else self.combine(rows)
-
-    def read_uncombined(self) -> DataFrame:
-        """The stored rows as they are, for a reader that filters or aggregates them anyway."""
-        return self._scan(self._live_versions())
+        return self._combined(self.read_uncombined())
+
+    def read_uncombined(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows as they are, in all or some partitions, for a reader that aggregates them anyway."""
+        folders = [self._folder(segment.last) for segment in self._segments()]
+        if partitions is not None:
+            pattern = f"part={{{','.join(map(str, partitions))}}}"
+            folders = [part for folder in folders for part in files.matching(self.spark, f"{folder}/{pattern}")]
+        return self._scan(folders)
+
+    def _compact(self) -> None:
+        while len(newest := list(islice(self._segments(), self.compact_every))) == self.compact_every:
+            spans, folders = [last - first + 1 for first, last in newest], [self._folder(last) for _, last in newest]
+            alike = spans[-1] < self.compact_every * spans[0]
+            if not alike or files.size(self.spark, folders) > len(folders) * SPLIT_BYTES:
+                return
+            self.write(self._combined(self._scan(folders)), f"_replaces/{{number}}/{newest[-1].first}")
+
+    def _segments(self) -> Iterator[_Segment]:
+        """The complete versions that no later one replaces, newest first."""
+        number = versions.last_claimed(self.spark, self.location)
+        while number:
+            first = number
+            if versions.is_complete(self.spark, self._folder(number)):
+                for note in files.matching(self.spark, f"{self.location}/_replaces/{number}/*"):
+                    first = int(note.rpartition("/")[2])
+                yield _Segment(first, number)
+            number = first - 1
+
+    def _folder(self, number: int) -> str:
+        return versions.folder_of(self.location, number)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows) if self.combine else rows
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _live_versions(self) -> list[str]:
-        complete = versions.complete_versions(self.spark, self.location)
-        last_full = max((at for at, version in enumerate(complete) if version.endswith(_FULL)), default=0)
-        return complete[last_full:]

@@ -48,7 +48,8 @@ class Table:
         if files.is_file(spark, source):
             # The file source accepts a folder or a pattern, but not the name of one file.
             source = f"{source[:-1]}[{source[-1]}]"
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark skips a file that is a week older than the newest one, such as a restored archive.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "365000d")
         if not whole_backlog:
             reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * SPLIT_BYTES)
         return reader.parquet(source, recursiveFileLookup=True)

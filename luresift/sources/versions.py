@@ -8,12 +8,14 @@ expiring old versions is left to the retention policy of the storage.
 
 from __future__ import annotations
 
+from bisect import bisect
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from luresift.sources import files
 
 _DIGITS = 8
-_VERSION = "v" + "[0-9]" * _DIGITS + "*"
+_VERSION = "v" + "[0-9]" * _DIGITS
 _MARKER = "/_SUCCESS"
 
 
@@ -41,17 +43,44 @@ def published_at(spark: SparkSession, location: str) -> int | None:
     return files.modified_at(spark, versions[-1] + _MARKER) if versions else None
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, location: str, suffix: str = "") -> str:
-    """Let ``writer`` fill the next version folder at ``location``, and return that folder."""
-    begun = begun_versions(spark, location)
-    last = int(begun[-1].rpartition("/v")[2][:_DIGITS]) if begun else 0
-    folder = f"{location}/v{last + 1:0{_DIGITS}d}{suffix}"
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
-    return folder
+def folder_of(location: str, number: int) -> str:
+    """The folder of a version."""
+    return f"{location}/v{number:0{_DIGITS}d}"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write into a version's folder finished."""
+    return files.exists(spark, folder + _MARKER)
+
+
+def last_claimed(spark: SparkSession, location: str) -> int:
+    """The highest version number in use, found without a listing; no folder before it may be missing."""
+
+    def is_free(number: int) -> bool:
+        return not files.exists(spark, folder_of(location, number))
+
+    limit = 1
+    while not is_free(limit):
+        limit *= 2
+    return bisect(range(1, limit), False, lo=limit // 2, key=is_free)
+
+
+def claim(spark: SparkSession, location: str) -> int:
+    """Create the folder after ``last_claimed``, so that its number is never given out again."""
+    number = last_claimed(spark, location) + 1
+    files.make_folder(spark, folder_of(location, number))
+    return number
+
+
+def fill(writer: DataFrameWriter, folder: str) -> None:
+    """Let ``writer`` fill the folder of a new version and mark it complete."""
+    writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Make ``rows`` the content of the Parquet table at ``location``; returns them as stored."""
     spark = rows.sparkSession
-    folder = write_version(spark, rows.write.format("parquet"), location)
+    last = max((int(begun[-_DIGITS:]) for begun in begun_versions(spark, location)), default=0)
+    folder = folder_of(location, last + 1)
+    fill(rows.write.format("parquet"), folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -46,7 +46,7 @@ def start(
     analyzer = Analyzer.load(spark, model, registry)
 
     def process(messages: DataFrame, load: str) -> None:
-        singles = analyzer.judge(messages.dropna(subset="sent_at")).select(
+        singles = analyzer.judge(messages).select(
             utc_hour(F.col("sent_at")).alias("hour_start"),
             "verdict",
             F.lit(1).alias("n_messages"),
@@ -55,5 +55,5 @@ def start(
         )
         hourly_table(spark, output).merge(_add_up(singles), load)
 
-    stream = first_deliveries(without_blanks(INBOX.stream(spark, inbox)), forget_after)
-    return run_batches(stream, process, output, interval)
+    timed = INBOX.stream(spark, inbox).select("sms_id", "sender", "text", "sent_at").dropna(subset="sent_at")
+    return run_batches(first_deliveries(without_blanks(timed), forget_after), process, output, interval)

@@ -13,22 +13,19 @@ from luresift.sources.tables import INBOX
 from luresift.streaming.runner import run_batches
 
 
-def first_sightings(messages: DataFrame) -> DataFrame:
-    """In update mode, the earliest message of each text, in the micro-batch that first brings it.
+def first_sighting_ids(messages: DataFrame) -> DataFrame:
+    """In update mode, the ``sms_id`` of each text's earliest message, in the micro-batch that first brings it.
 
     ``dropDuplicates`` would keep an arbitrary copy and send all copies to one task. An aggregation
     picks the earliest and thins them out map-side; a text is new while it has been in only one batch.
+    The state holds a digest and four numbers per text, however long the text is.
     """
     return (
-        without_blanks(messages)
-        .withColumn("batch", F.current_timestamp())
+        messages.withColumn("batch", F.current_timestamp())
         .groupBy(digest(F.col("text")))
-        .agg(
-            F.min(F.struct("arrived_at", "sms_id", "sender", "text")).alias("first"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
+        .agg(F.min(F.struct("arrived_at", "sms_id")).alias("first"), (F.min("batch") == F.max("batch")).alias("is_new"))
         .where("is_new")
-        .select("first.*")
+        .select("first.sms_id")
     )
 
 
@@ -39,5 +36,13 @@ def sightings_table(spark: SparkSession, output: str) -> MergeTable:
 
 def start(spark: SparkSession, inbox: str, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the first message of each text; files must land in their order of arrival."""
-    sightings = first_sightings(INBOX.stream(spark, inbox, whole_backlog=True))
-    return run_batches(sightings, sightings_table(spark, output).merge, output, interval, output_mode="update")
+
+    def process(rows: DataFrame, load: str) -> None:
+        chosen = rows.where(F.col("text").isNull()).select("sms_id")
+        sightings = rows.dropna(subset="text").join(chosen, "sms_id", "left_semi").dropDuplicates(["sms_id"])
+        sightings_table(spark, output).merge(sightings, load)
+
+    messages = without_blanks(INBOX.stream(spark, inbox, whole_backlog=True)).drop("recipient_id", "sent_at")
+    # The messages bypass the state, and reach the batch together with the bare ids that it picks.
+    both = messages.unionByName(first_sighting_ids(messages), allowMissingColumns=True)
+    return run_batches(both, process, output, interval, output_mode="update")

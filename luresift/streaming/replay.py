@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from luresift.errors import JobError
-from luresift.functions.common import utc_day
-from luresift.runtime import new_work_folder
+from luresift.operators.traffic import split_by_day
 from luresift.sources import files
 from luresift.sources.tables import INBOX
-from luresift.streaming import live_feed, new_texts
+from luresift.streaming import live_feed, new_texts, redeliveries
 
-ORDERED_JOBS = {"new-texts": new_texts.start, "live-feed": live_feed.start}
+# Each job, and the columns that it has no use for.
+ORDERED_JOBS = {
+    "new-texts": (new_texts.start, ["recipient_id", "sent_at"]),
+    "live-feed": (live_feed.start, []),
+    "first-deliveries": (redeliveries.start, []),
+}
 
-# Steps are counted from a Monday, so steps of seven days are calendar weeks.
-_FIRST_DAY = "1970-01-05"
 
+def replay(spark: SparkSession, job: str, archive: str, inbox: str, output: str) -> None:
+    """Land an archive's messages in the folder ``inbox`` one UTC day at a time, as a job works them off.
 
-def replay(spark: SparkSession, job: str, archive: str, inbox: str, output: str, days_per_step: int = 7) -> None:
-    """Land an archive's messages in the folder ``inbox``, oldest first, and let a job catch up.
-
-    An archive's files are in no particular order, so its rows are regrouped, in one pass, into whole
-    UTC days of arrival. A rerun goes on after the last step that landed, and afterwards the job can
-    continue with live files in the same folder, which must be on the shared folder's file system.
+    An archive's files are in no particular order, so its rows are first regrouped by day, in one pass.
+    A rerun goes on after the last day that landed, and afterwards the job can continue with live files
+    in the same folder, which must be on the shared folder's file system.
     """
     if job not in ORDERED_JOBS:
-        raise JobError(f"Only {' and '.join(ORDERED_JOBS)} need a replay; other jobs read an archive as it is.")
-    staging = new_work_folder(spark, "replay")
-    step = F.floor(F.datediff(utc_day(F.col("arrived_at")), F.lit(_FIRST_DAY)) / days_per_step)
-    INBOX.read(spark, archive).withColumn("step", step).write.partitionBy("step").parquet(staging)
-    steps = {int(folder.rpartition("=")[2]): folder for folder in files.matching(spark, f"{staging}/step=*")}
-    for number in sorted(steps):
-        target = f"{inbox}/replay-{number}"
-        if not files.exists(spark, target):
-            files.move(spark, steps[number], target)
-        ORDERED_JOBS[job](spark, inbox, output).awaitTermination()
+        raise JobError(f"Only {', '.join(ORDERED_JOBS)} need a replay; other jobs read an archive as it is.")
+    start, unused = ORDERED_JOBS[job]
+    days = split_by_day(INBOX.read(spark, archive).drop(*unused))
+    files.make_folder(spark, inbox)
+    query = start(spark, inbox, output, interval="20 milliseconds")
+    try:
+        for day, folder in days.items():
+            if not files.exists(spark, target := f"{inbox}/replay-{day}"):
+                files.move(spark, folder, target)
+            # The first wait can be ended by a look at the folder that began before the day landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()

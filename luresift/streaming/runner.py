@@ -6,15 +6,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from luresift.runtime import materialize, on_one_machine
+from luresift.runtime import on_one_machine
 
-# These jobs remember ids and texts for good, which outgrows the default in-memory state store.
+# These jobs remember ids and digests for good, which outgrows the default in-memory state store.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,19 +44,10 @@ def first_deliveries(messages: DataFrame, forget_after: str | None = None) -> Da
 
     Where redeliveries are known to stop after a while, ``forget_after`` bounds the state. It runs on
     the clock rather than on the messages' own times, so it never drops a message as late.
-
-    Streaming deduplication has no map-side step, so copies are first thinned out batch by batch;
-    otherwise a storm of redeliveries of one message would all reach one task.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["sms_id"].to_numpy(), return_index=True)[1])
-
-    thinned = messages.mapInArrow(thin_out, messages.schema)
     if forget_after is None:
-        return thinned.dropDuplicates(["sms_id"])
-    clocked = thinned.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
+        return messages.dropDuplicates(["sms_id"])
+    clocked = messages.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
     return clocked.dropDuplicatesWithinWatermark(["sms_id"]).drop("seen_at")
 
 
@@ -69,15 +58,19 @@ def run_batches(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start calling ``process(rows, load)`` for each micro-batch.
+    """Start calling ``process(rows, load)`` for each micro-batch that has rows.
 
     After a failure Spark repeats the last batch under the same ``load`` name, and a ``MergeTable``
     ignores a load that it has; together that is exactly once for each table.
     """
 
     def process_once(batch: DataFrame, batch_id: int) -> None:
-        # The stream's state moves on exactly once, however often or seldom the rows are then read.
-        process(materialize(batch), f"batch-{batch_id}")
+        try:
+            # Counting moves the stream's state on, however often or seldom the rows are then read.
+            if batch.persist().count():
+                process(batch, f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

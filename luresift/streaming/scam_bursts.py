@@ -22,7 +22,7 @@ from luresift.streaming.runner import first_deliveries, run_batches
 
 def bursts_table(spark: SparkSession, output: str) -> MergeTable:
     """The bursts as they stand, open ones included."""
-    return MergeTable(spark, f"{output}/bursts", bursts.BURST_SCHEMA, bursts.drop_outgrown)
+    return MergeTable(spark, f"{output}/bursts", bursts.BURST_SCHEMA, bursts.drop_outgrown, bursts.days_of_burst)
 
 
 def start(
@@ -36,13 +36,13 @@ def start(
 ) -> StreamingQuery:
     """Keep the table of bursts up to date, replacing those that a late message extends or joins."""
     analyzer = Analyzer.load(spark, model, registry)
-    tallies, found = MergeTable(spark, f"{output}/tallies", bursts.TALLY_SCHEMA), bursts_table(spark, output)
+    tallies = MergeTable(spark, f"{output}/tallies", bursts.TALLY_SCHEMA, partition=bursts.day_of_tally)
+    found = bursts_table(spark, output)
 
     def process(messages: DataFrame, load: str) -> None:
         new = materialize(bursts.tally(analyzer.judge(messages).where(F.col("verdict") == SCAM)))
         tallies.merge(new, load)
-        nearby = bursts.within_reach(tallies.read(), new, found.read_uncombined())
-        found.merge(bursts.find_bursts(nearby), load)
+        found.merge(bursts.find_bursts(bursts.within_reach(new, tallies.read_uncombined, found.read_uncombined)), load)
 
-    stream = first_deliveries(without_blanks(INBOX.stream(spark, inbox)), forget_after)
-    return run_batches(stream, process, output, interval)
+    timed = INBOX.stream(spark, inbox).drop("arrived_at").dropna(subset="sent_at")
+    return run_batches(first_deliveries(without_blanks(timed), forget_after), process, output, interval)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from luresift.errors import MissingInputError
 from luresift.runtime import small_table
-from luresift.sources import versions
+from luresift.sources import files, versions
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import Table
 from tests.support import leave_unfinished
@@ -65,7 +65,7 @@ def test_merges_insert_and_update_and_a_load_counts_once(spark, tmp_path):
 def test_an_unfinished_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = summing_table(spark, tmp_path)
     table.merge(counts(spark, a=1), "first")
-    leave_unfinished(counts(spark, a=5), tmp_path / "v00000002" / "load=second")
+    leave_unfinished(counts(spark, a=5), tmp_path / "v00000002")
     with pytest.raises(Exception, match="lost"):
         table.merge(failing_half_way(spark), "second")
     assert (dict(table.read().collect()), table.loads()) == ({"a": 1}, {"first"})
@@ -80,3 +80,29 @@ def test_compaction_bounds_what_is_read_and_forgets_no_load(spark, tmp_path):
         table.merge(counts(spark, a=1), f"load-{number}")
         assert len({file.split("/v0")[1][:7] for file in table.read().inputFiles()}) <= 2
     assert dict(table.read().collect()) == {"a": 6}
+
+
+def test_the_work_of_a_merge_stays_flat_over_fifty_loads(spark, tmp_path, monkeypatch):
+    matching, listed = files.matching, []
+
+    def counting(*arguments):
+        found = matching(*arguments)
+        listed[-1] += len(found)
+        return found
+
+    monkeypatch.setattr(files, "matching", counting)
+    table = MergeTable(spark, str(tmp_path), COUNTS.schema, compact_every=4)
+    for number in range(50):
+        listed.append(0)
+        table.merge(counts(spark, a=number), f"batch-{number}")
+    assert max(listed) < 16
+    assert len({file.split("/v0")[1][:7] for file in table.read().inputFiles()}) < 10
+    assert sorted(row.n for row in table.read().collect()) == list(range(50))
+
+
+def test_a_reader_of_some_partitions_opens_no_other_files(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), COUNTS.schema, partition=lambda: F.col("n") % 3, compact_every=2)
+    for start in (0, 3, 6):
+        table.merge(counts(spark, a=start, b=start + 1, c=start + 2))
+    assert sorted(row.n for row in table.read_uncombined([0, 2]).collect()) == [0, 2, 3, 5, 6, 8]
+    assert not table.read_uncombined([]).inputFiles()

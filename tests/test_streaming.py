@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,10 +14,11 @@ from types import ModuleType
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from luresift.operators import bursts
 from luresift.plans import corpus_sql, incremental_sql, verdicts_sql
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY, Table
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, scam_bursts, verdicts
+from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, scam_bursts, verdicts
 from luresift.streaming.replay import replay
 from tests import odd_rows
 from tests.support import assert_same_rows, moment, run_sql, selected_cases, write_rows
@@ -63,6 +66,9 @@ CASES = {
         {},
         {live_feed.days_table: incremental_sql.STREAM_LATE_ROWS, live_feed.feed_table: ACCEPTED_MESSAGES},
     ),
+    "first_deliveries": Case(
+        redeliveries, IN_ARRIVAL_ORDER, {}, {redeliveries.deliveries_table: incremental_sql.STREAM_RECENT_REDELIVERIES}
+    ),
     "feed_ingest": Case(
         feed_ingest,
         random.Random(0).sample(odd_rows.FEED_FILES, len(odd_rows.FEED_FILES)),
@@ -81,10 +87,11 @@ class Run:
         self.landing, self.output = folder / "landing", str(folder / "output")
         self.landing.mkdir()
 
-    def land(self, rows) -> None:
+    def land(self, rows, days_old: int = 0) -> None:
         # Written under a hidden name first, so that a running stream never sees half a file.
         hidden = self.landing / ".incoming"
         write_rows(self.case.source[1], rows, hidden)
+        os.utime(hidden, (0, time.time() - days_old * 86_400))
         hidden.rename(self.landing / f"{len(list(self.landing.iterdir()))}.parquet")
 
     def start(self, **options):
@@ -104,8 +111,11 @@ def parts(rows: list, count: int) -> list[list]:
 
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
-    """Each job fed in four parts, restarted for each, and made to crash just after and before a write."""
-    merge, crash_points = MergeTable.merge_loads, {}
+    """Each job fed in four parts, restarted for each, and made to crash just after and before a write.
+
+    The last part lands in a file dated a month back.
+    """
+    merge, crash_points = MergeTable.write, {}
 
     def merge_or_crash(table: MergeTable, *arguments) -> None:
         point = crash_points.get(table.location.rpartition("/")[0])
@@ -115,8 +125,9 @@ def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
             raise OSError("simulated crash")
 
     def feed(run: Run) -> Run:
-        for rows, point in zip(parts(run.case.rows, 4), [None, "after", "before", None], strict=True):
-            run.land(rows)
+        steps = zip(parts(run.case.rows, 4), [None, "after", "before", None], [0, 0, 0, 30], strict=True)
+        for rows, point, days_old in steps:
+            run.land(rows, days_old)
             if point:
                 crash_points[run.output] = point
                 with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -128,7 +139,7 @@ def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
 
     jobs = [case["job"] for case in selected_cases(request, "job")]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(jobs)) as pool:
-        patch.setattr(MergeTable, "merge_loads", merge_or_crash)
+        patch.setattr(MergeTable, "write", merge_or_crash)
         return {job: pool.submit(feed, Run(spark, CASES[job], odd_dir, tmp_path_factory.mktemp(job))) for job in jobs}
 
 
@@ -151,13 +162,45 @@ def test_with_an_interval_the_job_keeps_running(spark, odd_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("name", ["new_texts", "live_feed"])
+@pytest.mark.parametrize("name", ["new_texts", "live_feed", "first_deliveries"])
 def test_an_unordered_archive_of_many_files_can_be_replayed_day_by_day(spark, odd_dir, tmp_path, name):
     run = Run(spark, CASES[name], odd_dir, tmp_path)
     for number, rows in enumerate(parts(odd_rows.INBOX, 3)):
         write_rows(INBOX, rows, tmp_path / "archive" / f"{number}.parquet")
-    replay(spark, name.replace("_", "-"), str(tmp_path / "archive"), str(run.landing), run.output, days_per_step=1)
+    replay(spark, name.replace("_", "-"), str(tmp_path / "archive"), str(run.landing), run.output)
     run.assert_batch_result()
+    if name == "live_feed":
+        assert len(live_feed.days_table(spark, run.output).loads()) == len({row[5].date() for row in odd_rows.INBOX})
+
+
+def test_ids_behind_the_window_are_forgotten_and_stragglers_set_aside(spark, odd_dir, tmp_path):
+    run = Run(spark, CASES["first_deliveries"], odd_dir, tmp_path)
+    for arrivals in ([0, 1, 2, 3, 100], [95, 100, 200], [2, 50, 195]):
+        run.land([(minute, None, None, None, None, moment(minutes=minute)) for minute in arrivals])
+        (query := run.start(window_minutes=10)).awaitTermination()
+
+    def ids(table) -> list[int]:
+        return sorted(row.sms_id for row in table(spark, run.output).read().collect())
+
+    assert ids(redeliveries.deliveries_table) == [0, 1, 2, 3, 95, 100, 195, 200]
+    assert ids(redeliveries.stragglers_table) == [2, 50]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_a_batch_rereads_only_the_days_and_senders_that_it_touches(spark, odd_dir, tmp_path, monkeypatch):
+    run, find_bursts, n_tallies = Run(spark, CASES["bursts"], odd_dir, tmp_path), bursts.find_bursts, []
+    monkeypatch.setattr(bursts, "find_bursts", lambda rows: n_tallies.append(rows.count()) or find_bursts(rows))
+
+    def scams(sender: int, *minutes: int) -> list[tuple]:
+        return [(sender + at, 1, str(sender), odd_rows.SCAM_TEXTS[0], moment(minutes=at), moment()) for at in minutes]
+
+    noons, unbroken = [day * 1440 + 720 for day in range(50)], range(0, 3 * 1440, 30)
+    history = [*scams(9 * 10**9, *noons), *scams(8 * 10**9, *noons), *scams(7 * 10**9, *unbroken)]
+    for rows in (history, [*scams(9 * 10**9, 1), *scams(8 * 10**9, noons[-1] + 1)], scams(7 * 10**9, 3 * 1440)):
+        run.land(rows)
+        run.start().awaitTermination()
+    assert n_tallies[1] == 4
+    assert [row.n_messages for row in scam_bursts.bursts_table(spark, run.output).read().collect()] == [145]
 
 
 def test_ids_can_be_forgotten_to_bound_the_state(spark, odd_dir, tmp_path):
