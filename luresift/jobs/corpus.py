@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luresift.jobs.reporting import log_table
 from luresift.operators import feeds
-from luresift.operators.corpus import PRECEDENCE, build_summary, merge_sources
+from luresift.operators.corpus import PRECEDENCE, build_summary, merge_and_tally
 from luresift.operators.ordering import with_row_number
 from luresift.runtime import concurrently, materialize
 from luresift.sources.corpus_csv import read_corpus, write_csv
@@ -21,37 +22,33 @@ from luresift.sources.versions import publish
 def build(spark: SparkSession, labelled: str, feed_files: str, feed_sources: str, output: str) -> DataFrame:
     """Merge hand-labelled messages and outside CSV files into one corpus without repeated texts.
 
-    Writes ``csv``, ``summary``, ``file_audit`` and ``corpus`` under ``output``. ``corpus`` is returned and
-    is the input of the training job, with ``msg_id`` numbering it in order of precedence. It is written
-    last, so that its presence means that the job finished.
+    Writes ``csv/current``, ``summary``, ``file_audit`` and ``corpus`` under ``output``. ``corpus`` is
+    returned and is the input of the training job, with ``msg_id`` numbering it in order of precedence. It
+    is written last, so that its presence means that the job finished.
     """
     curated, sources = read_corpus(spark, labelled), FEED_SOURCES.read(spark, feed_sources)
     records = materialize(feeds.feed_records(read_feed_files(spark, feed_files), sources).drop("text_raw"))
 
     def merge() -> DataFrame:
-        corpus = with_row_number(merge_sources(curated, records), PRECEDENCE, "msg_id")
-        write_csv(corpus.select("text", "label", "language"), f"{output}/csv")
-        return corpus
+        texts = with_row_number(merge_and_tally(curated, records), PRECEDENCE, "msg_id")
+        concurrently(spark, [partial(export, texts), partial(summarize, texts)])
+        return texts.drop("n_curated", "in_feeds")
 
-    def summarize() -> None:
-        summary = publish(build_summary(curated, records), f"{output}/summary")
-        log_table("Corpus summary", summary.orderBy(F.desc("breakdown"), F.desc("n"), "item"))
+    def export(texts: DataFrame) -> None:
+        write_csv(texts.select("text", "label", "language"), f"{output}/csv")
 
-    def audit() -> None:
-        audited = publish(feeds.file_audit(records), f"{output}/file_audit")
-        report_failed_files(audited)
-        readable = audited.where(F.col("status") == feeds.OK).select("source_name").distinct()
-        log_table("Sources without a readable file", sources.select("source_name").subtract(readable), logging.WARNING)
+    def summarize(texts: DataFrame) -> None:
+        summary = publish(build_summary(texts, records), f"{output}/summary")
+        log_table("Corpus summary", summary.orderBy(F.desc("breakdown"), F.desc("n"), "item"))
 
-    corpus, _, _ = concurrently(spark, [merge, summarize, audit])
+    corpus, _ = concurrently(spark, [merge, partial(report_files, records, sources, output)])
     return publish(corpus, f"{output}/corpus")
 
 
-def report_failed_files(files: DataFrame) -> None:
-    """Warn about the files, among audited ones or feed records, that had to be skipped."""
-    failed = (
-        files.where(F.col("status") != feeds.OK)
-        .groupBy("source_name", "status")
-        .agg(F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id"))
-    )
-    log_table("Skipped files", failed.orderBy(F.desc("n_files")), logging.WARNING)
+def report_files(records: DataFrame, sources: DataFrame, output: str) -> None:
+    """Store the outcome of every file as ``<output>/file_audit``, and warn about failed files and sources."""
+    audited, is_ok = publish(feeds.file_audit(records), f"{output}/file_audit"), F.col("status") == feeds.OK
+    failed = audited.where(~is_ok).groupBy("source_name", "status").agg(F.count("*").alias("n_files"))
+    log_table(f"Skipped files, all named in {output}/file_audit", failed.orderBy(F.desc("n_files")), logging.WARNING)
+    readable = audited.where(is_ok).select("source_name").distinct()
+    log_table("Sources without a readable file", sources.select("source_name").subtract(readable), logging.WARNING)

@@ -6,15 +6,17 @@ never sorted or shuffled, and the outcome does not depend on how they are stored
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luresift.errors import TooFewExamplesError
+from luresift.errors import JobError, TooFewExamplesError
 from luresift.functions.common import choose
 from luresift.functions.verdict import CLASS_NAMES, is_class
 from luresift.operators.ordering import values_at_ranks
+from luresift.runtime import concurrently
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -61,6 +63,20 @@ def with_class_weight(labelled: DataFrame) -> DataFrame:
     return classified(labelled).withColumns({"class_rows": _class_rows(sizes), "weight": balanced_weight(sizes)})
 
 
+def _cut_values(rows: DataFrame, value: Column, ranks: Callable[[int], list[int]]) -> dict[int, list[int]]:
+    """``values_at_ranks`` per class, searched on a cached copy of ids and labels. Repeated ids are refused."""
+    ids = rows.select("msg_id", "label").persist()
+    repeated = ids.groupBy("msg_id").count().where(F.col("count") > 1)
+    search = partial(values_at_ranks, ids, F.col("label"), value, ranks)
+    try:
+        found, example = concurrently(ids.sparkSession, [search, repeated.first])
+    finally:
+        ids.unpersist()
+    if example:
+        raise JobError(f"Rows are divided by their ids, but the id {example.msg_id} is not unique.")
+    return found
+
+
 def _with_split(rows: DataFrame, is_test: Column) -> DataFrame:
     return rows.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
@@ -74,7 +90,7 @@ def with_holdout_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed
         return [n_test] if n_test else []
 
     is_test = F.lit(False)
-    for name, (highest,) in values_at_ranks(rows, label, drawn, last_test_rank).items():
+    for name, (highest,) in _cut_values(rows, drawn, last_test_rank).items():
         is_test |= (label == name) & (drawn <= highest)
     return _with_split(rows, is_test)
 
@@ -94,7 +110,7 @@ def with_fold(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
 
     earlier_folds = [
         F.when((label == name) & (msg_id <= last_id), fold)
-        for name, last_ids in values_at_ranks(rows, label, msg_id, last_ranks).items()
+        for name, last_ids in _cut_values(rows, msg_id, last_ranks).items()
         for fold, last_id in enumerate(last_ids, start=1)
     ]
     return rows.withColumn("fold", F.coalesce(*earlier_folds, F.lit(folds)))

@@ -25,9 +25,9 @@ def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw text and label of every well-formed CSV record; files that fail are logged."""
+    """The raw text and label of every well-formed CSV record; files that fail are named in a stored audit."""
     records = materialize(_feed_records(spark, data_dir).drop("text"))
-    corpus_job.report_failed_files(records)
+    corpus_job.report_files(records, FEED_SOURCES.load(spark, data_dir), new_work_folder(spark, "feeds"))
     return feeds.well_formed(records).select("file_id", "record_no", "source_name", "text_raw", "label_raw")
 
 
@@ -51,7 +51,7 @@ def feed_source_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of a corpus build's inputs, and its result by class, by language and by both."""
     records = materialize(feeds.usable(_feed_records(spark, data_dir)).drop("text_raw"))
-    return corpus.build_summary(LABELLED.load(spark, data_dir), records)
+    return corpus.build_summary(corpus.merge_and_tally(LABELLED.load(spark, data_dir), records), records)
 
 
 def corpus_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

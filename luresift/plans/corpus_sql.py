@@ -2,7 +2,7 @@
 
 from luresift.plans.inputs_sql import CLASSIFIED_ROWS, CORPUS_LANGUAGE, READABLE_MESSAGES, stripped
 
-_FIELD = r'(?:"(?:[^"]|"")*")?(?:[^",\n][^,\n]*)?'
+_FIELD = r'(?:"(?:[^"]|"")*")?(?:[^",\r\n][^,\r\n]*)?'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*"
 _QUOTED = '(?s)^"((?:[^"]|"")*)"(.*)'
 
@@ -17,8 +17,8 @@ decoded AS (
                               'string_agg', '')) AS content
     FROM tried),
 lined AS (
-    SELECT *, CASE WHEN regexp_full_match(content, '{_RECORD}(\n{_RECORD})*') THEN
-                  [regexp_replace(line, '\r?\n$', '') FOR line IN regexp_extract_all(content, '{_RECORD}(\n|$)')]
+    SELECT *, CASE WHEN regexp_full_match(content, '{_RECORD}([\r\n]{_RECORD})*') THEN
+                  [regexp_replace(line, '[\r\n]$', '') FOR line IN regexp_extract_all(content, '{_RECORD}([\r\n]|$)')]
               END AS lines
     FROM decoded),
 parsed AS (

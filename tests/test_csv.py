@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from luresift.errors import MissingInputError
-from luresift.operators import feeds
+from luresift.operators import feeds, splits
+from luresift.operators.corpus import curated_candidates, first_per_text
 from luresift.runtime import small_table
 from luresift.sources.corpus_csv import read_corpus, read_csv, write_csv
 from luresift.sources.downloads import read_feed_files
@@ -27,7 +29,7 @@ def parse_by_character(text: str) -> list[list[str]] | None:
         if state == "quoted":
             state = "plain" if token == '"' else "quoted"
             fields[-1] += token[0] if state == "quoted" else ""
-        elif token in ("\n", "\r\n"):
+        elif token in ("\n", "\r", "\r\n"):
             records += [] if state == "line_start" else [fields]
             fields, state = [""], "line_start"
         elif token == ",":
@@ -79,8 +81,8 @@ def test_downloads_can_lie_in_one_folder_per_source(spark, tmp_path):
     (tmp_path / "feed" / "b.csv").write_bytes("Text,Label\nइनाम,SPAM\n".encode("utf-8-sig"))
     (tmp_path / "feed" / "notes.txt").write_text("text,label\nnot a download,ham\n")
     usable = feeds.usable(feeds.feed_records(read_feed_files(spark, str(tmp_path)), sources(spark)))
-    rows = usable.select("text", "label", "language").collect()
-    assert sorted(rows) == [("café", 0, "English"), ("इनाम", 1, "Hindi")]
+    rows = usable.select("file_id", "text", "label", "language").collect()
+    assert sorted(rows) == [(0, "café", 0, "English"), (1, "इनाम", 1, "Hindi")]
 
 
 def test_random_texts_survive_export_and_import(spark, tmp_path):
@@ -100,7 +102,9 @@ def test_an_export_replaces_the_last_and_other_tools_can_read_it(spark, tmp_path
     location = str(tmp_path / "new" / "export")
     write_csv(labelled_examples(spark, {(0, "English"): ["outdated"]}).drop("msg_id"), location)
     examples = labelled_examples(spark, {(1, "Hindi"): ['इनाम, "अभी"\r\nलें'], (0, "English"): [" hi ", ""]})
-    files = list(Path(write_csv(examples.drop("msg_id"), location)).glob("*.csv"))
+    assert write_csv(examples.drop("msg_id"), location) == f"{location}/current"
+    files = list(Path(location, "current").glob("*.csv"))
+    assert spark.read.csv(location, header=True, multiLine=True, escape='"', recursiveFileLookup=True).count() == 3
 
     assert all(file.read_bytes().startswith(b"\xef\xbb\xbftext,label,language\n") for file in files)
     texts = [row["text"] for file in files for row in csv.DictReader(file.open(encoding="utf-8-sig", newline=""))]
@@ -110,6 +114,20 @@ def test_an_export_replaces_the_last_and_other_tools_can_read_it(spark, tmp_path
     assert {row.text for row in imported.collect()} == {None, " hi ", 'इनाम, "अभी"\r\nलें'}
 
 
+def test_csv_records_are_numbered_in_file_order_so_that_repeats_split_evenly(spark, tmp_path):
+    contents = {"b.csv": [("same", 1)] * 40, "a.csv": [("twice", 0)], "c.csv": [("twice", 1), *[("other", 1)] * 9]}
+    for name, records in contents.items():
+        (tmp_path / name).write_text("text,label,language\n" + "".join(f"{text},{label},\n" for text, label in records))
+    labelled = read_corpus(spark, str(tmp_path))
+    in_order = [record for name in sorted(contents) for record in contents[name]]
+    assert sorted(row[:3] for row in labelled.collect()) == [(at, *record) for at, record in enumerate(in_order)]
+
+    scams = splits.with_fold(splits.with_holdout_split(labelled)).where("label = 1").collect()
+    assert Counter(row.split for row in scams) == {"train": 40, "test": 10}
+    assert Counter(row.fold for row in scams) == dict.fromkeys(range(1, 6), 10)
+    assert first_per_text(curated_candidates(labelled)).where("text = 'twice'").first().label == 0
+
+
 def test_a_missing_export_names_the_corpus_job(spark, tmp_path):
     with pytest.raises(MissingInputError, match="build-corpus"):
         read_csv(spark, str(tmp_path / "absent"))

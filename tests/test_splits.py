@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from luresift.errors import JobError
 from luresift.operators import splits
 from luresift.operators.profile import sample_rows
 from luresift.plans import corpus
@@ -50,6 +51,12 @@ def test_folds_equal_a_sorted_cut_into_five(spark, sizes):
     assert_same_rows(splits.with_fold(rows), splits.classified(rows).withColumn("fold", by_sorting))
 
 
+@pytest.mark.parametrize("divide", [splits.with_holdout_split, splits.with_fold])
+def test_repeated_ids_are_refused(spark, divide):
+    with pytest.raises(JobError, match="the id 0 is not unique"):
+        divide(labelled(spark, 50, 50).union(labelled(spark, 1, 0)))
+
+
 def test_the_stable_split_is_about_a_fifth_and_moves_no_row(spark):
     before = sides(splits.with_stable_split(labelled(spark, 3_000, 2_000)))
     after = sides(splits.with_stable_split(labelled(spark, 1_000, 9_000)))
