@@ -39,11 +39,18 @@ _UNVERIFIED_FROM = 0
 
 @dataclass(frozen=True)
 class Finding:
-    """Something that, where it holds, gains or costs a sender points."""
+    """The outcome of a ``check`` of ``subject`` that, where it holds, gains or costs a sender points."""
 
+    check: str
+    subject: Column
     holds: Column
     points: int
-    wording: str
+    predicate: str
+
+    @property
+    def wording(self) -> Column:
+        """The finding as a sentence that quotes its subject."""
+        return F.concat(F.lit('"'), self.subject, F.lit(f'" {self.predicate}.'))
 
 
 def sender_key(sender: Column) -> Column:
@@ -71,15 +78,16 @@ def findings(key: Column, form: Column, known: Column) -> list[Finding]:
     """The score card of a sender; ``known`` tells whether its brand part holds a registry code."""
     header = form == "dlt_header"
     branded = form.isin("dlt_header", "alphanumeric")
-    usual_prefix = key.rlike(rf"\A(?:{'|'.join(HEADER_PREFIXES)})-")
+    prefix, brand = F.substring(key, 1, 2), brand_part(key, form)
+    usual_prefix = prefix.isin(*HEADER_PREFIXES)
     return [
-        Finding(form == "mobile", -4, "This is a private mobile number, which banks do not write from."),
-        Finding(form == "short_code", 1, "Registered services often use a short code like this."),
-        Finding(header & usual_prefix, 2, "The header starts with a recognised operator prefix."),
-        Finding(header & ~usual_prefix, -1, "The header's prefix belongs to no recognised operator."),
-        Finding(branded & known, 3, "The name contains a brand code from the registry."),
-        Finding(branded & ~known, -1, "The name contains no brand code from the registry."),
-        Finding(form == "other", -2, "No regular kind of sender looks like this."),
+        Finding("format", key, form == "mobile", -4, "is a private mobile number, which banks do not write from"),
+        Finding("format", key, form == "short_code", 1, "is a short code, such as registered services often use"),
+        Finding("prefix", prefix, header & usual_prefix, 2, "is the header prefix of a recognised operator"),
+        Finding("prefix", prefix, header & ~usual_prefix, -1, "is the header prefix of no recognised operator"),
+        Finding("code", brand, branded & known, 3, "contains a brand code from the registry"),
+        Finding("code", brand, branded & ~known, -1, "contains no brand code from the registry"),
+        Finding("format", key, form == "other", -2, "looks like no regular kind of sender"),
     ]
 
 

@@ -128,7 +128,7 @@ class JoinedModel(Model):
         words, chars = (term_counts(texts, "_text", block).withColumn("block", F.lit(block)) for block in (WORD, CHAR))
         raw = (1 + F.log("tf")) * F.col("idf")
         per_text = (
-            lookup(words.union(chars), self._table, ["block", "term"])
+            lookup(words.union(chars), self._table, ["block", "term"], row_id=["_text"])
             .unionByName(texts.select("_text"), allowMissingColumns=True)
             .withColumn("weight", raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy("_text", "block"))))
             .withColumn("contribution", F.col("weight") * F.col("coef"))

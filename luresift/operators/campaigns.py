@@ -60,7 +60,7 @@ def sender_rings(judged: DataFrame) -> DataFrame:
         F.count("*").alias("ring_senders"),
         F.sum("count").alias("ring_messages"),
     )
-    return lookup(members, rings, ["component"]).drop("component", "count")
+    return lookup(members, rings, ["component"], row_id=["sender_key"]).drop("component", "count")
 
 
 def trust_building(judged: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def trust_building(judged: DataFrame) -> DataFrame:
     )
     lead = F.floor((F.unix_micros("strike_at") - F.unix_micros(F.min("sent_at"))) / 1_000_000)
     return (
-        lookup(messages, prepared, pair)
+        lookup(messages, prepared, pair, row_id=["sms_id"])
         .where(F.col("sent_at") < F.col("strike.sent_at"))
         .withColumns({"strike_sms_id": F.col("strike.sms_id"), "strike_at": F.col("strike.sent_at")})
         .groupBy(*pair, "strike_sms_id", "strike_at")

@@ -34,7 +34,7 @@ def rate_links(found: DataFrame, checks: DataFrame) -> DataFrame:
     domains = found.select(*link, F.explode_outer(host_and_parents(F.col("host"))).alias("listed_host"))
     listing = F.when(F.col("rating").isNotNull(), F.struct(F.length("listed_host"), "listed_host", "rating"))
     return (
-        lookup(domains, latest_ratings(checks), ["listed_host"], "left")
+        lookup(domains, latest_ratings(checks), ["listed_host"], "left", ["sms_id"])
         .groupBy(*link)
         .agg(F.max(listing).alias("nearest"))
         .select(*link, "nearest.listed_host", F.coalesce("nearest.rating", F.lit("unknown")).alias("rating"))

@@ -1,4 +1,4 @@
-"""Ranks, row numbers and as-of values over orders too long for one window partition."""
+"""Ranks and row numbers over orders too long for one window partition."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.runtime import materialize, small_table
@@ -43,31 +43,6 @@ def with_row_number(rows: DataFrame, order: list[Column | str], name: str, start
     return numbered.drop("_range", "_place", "_first")
 
 
-def as_of(probes: DataFrame, history: DataFrame) -> DataFrame:
-    """Give every probe ``(id, key, at)`` the ``value`` that its key had at that moment.
-
-    ``history`` has one row ``(key, at, value)`` per key and moment; a null moment is the beginning
-    of time. Both inputs are sorted into common ranges, so a busy key spreads over many tasks and no
-    probe meets more than one change. Each range is then handed the last change before it.
-    """
-    in_time = ["at", "id"]
-    ranged = _in_ranges(history.unionByName(probes, allowMissingColumns=True), ["key", *in_time])
-    change = F.when(F.col("id").isNull(), F.struct("key", "at", "value"))
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = (
-        ranged.groupBy("_range")
-        .agg(F.max(change).alias("last"))
-        .select("_range", F.max("last").over(earlier_ranges).alias("last"))
-        .select("_range", "last.*")
-    )
-    so_far = Window.partitionBy("_range", "key").orderBy(*in_time).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.unionByName(handed_on, allowMissingColumns=True)
-        .select("id", "key", "at", F.last("value", ignorenulls=True).over(so_far).alias("value"))
-        .where(F.col("id").isNotNull())
-    )
-
-
 class _Span(NamedTuple):
     """A group's values from ``low`` to ``high``, which have the ranks after ``below`` up to ``top``."""
 

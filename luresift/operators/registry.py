@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from luresift.functions.common import HOUR, time_slot
 from luresift.functions.sender import is_brand_code
 from luresift.functions.text import strip
 
@@ -72,6 +73,21 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return latest.select("code", "original", "entry.*")
 
 
+def listing_steps(entries: DataFrame) -> DataFrame:
+    """``(code, changed_at, step)``: 1 where a code becomes listed, and -1 where it ceases to be."""
+
+    def turns(rows: DataFrame, within: list, initially: bool | None) -> DataFrame:
+        before = F.lag("listed", default=initially).over(Window.partitionBy(within).orderBy("changed_at"))
+        return rows.withColumn("before", before).where(~F.col("listed").eqNullSafe(F.col("before")))
+
+    deciding = F.max(F.struct("change_id", "listed"))["listed"]
+    moments = entries.groupBy("code", "changed_at").agg(deciding.alias("listed"))
+    # Changes that alter nothing go hour by hour first, so that no task sorts all those of a busy code.
+    thinned = turns(moments, ["code", time_slot(F.col("changed_at"), HOUR)], None)
+    step = F.when(F.col("listed"), 1).otherwise(-1)
+    return turns(thinned, ["code"], False).select("code", "changed_at", step.alias("step"))
+
+
 def listed_codes(latest: DataFrame) -> DataFrame:
     """The registry that ``latest_entries`` describe, with each code's ``outcome``."""
     outcome = F.when(F.col("changed_at").isNull(), "kept").when(F.col("original"), "updated").otherwise("added")

@@ -10,7 +10,7 @@ from luresift.functions.language import corpus_language
 from luresift.functions.text import has_content
 from luresift.functions.verdict import SCAM_ABOVE, is_class
 from luresift.operators.corpus import curated_candidates
-from luresift.operators.joins import lookup
+from luresift.operators.joins import salted_join
 from luresift.operators.ordering import with_row_number
 from luresift.runtime import materialize
 
@@ -56,14 +56,16 @@ def verdict_agreement(judged: DataFrame, reviews: DataFrame) -> DataFrame:
 def with_reviewed_text(reviews: DataFrame, inbox: DataFrame) -> DataFrame:
     """Each distinct review with its message's ``text``, and a ``reason`` if it cannot be used."""
     reviews = reviews.dropDuplicates(["review_id"])
-    reviewed = lookup(inbox.select("sms_id", "text"), reviews.select("sms_id").distinct(), ["sms_id"], "left_semi")
+    # Message ids are all but unique, so this join needs no salt.
+    reviewed = inbox.select("sms_id", "text").join(reviews.select("sms_id").distinct(), "sms_id", "left_semi")
     messages = reviewed.dropDuplicates(["sms_id"]).withColumn("readable", has_content(F.col("text")))
     reason = (
         F.when(F.col("label").isNull() | ~is_class(F.col("label")), "undecided")
         .when(F.col("readable").isNull(), "unknown_message")
         .when(~F.col("readable"), "blank_message")
     )
-    return lookup(reviews, messages, ["sms_id"], "left").withColumn("reason", reason).drop("readable")
+    joined = salted_join(reviews, messages, ["sms_id"], "left", ["review_id"])
+    return joined.withColumn("reason", reason).drop("readable")
 
 
 def curated_evidence(labelled: DataFrame) -> DataFrame:

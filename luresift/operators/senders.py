@@ -6,18 +6,18 @@ Spark would run as a nested loop; here it is a single pattern or an equality joi
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luresift.functions import sender as rules
-from luresift.functions.common import computed_once
+from luresift.functions.common import DAY, computed_once, time_slot
 from luresift.operators.joins import lookup
-from luresift.operators.ordering import as_of
-from luresift.runtime import materialize
+from luresift.operators.registry import listing_steps
+from luresift.runtime import concurrently, materialize
 
 # Registries up to this size are matched inside the row, with no shuffle.
 INLINE_CODES = 5_000
@@ -36,7 +36,7 @@ def with_sender_parts(messages: DataFrame) -> DataFrame:
 @cache
 def _rating() -> dict[str, Column]:
     key = F.col("sender_key")
-    card = rules.findings(key, F.col("sender_format"), F.col("known"))
+    card = rules.findings(key, F.col("sender_format"), F.col("brand_known"))
     return {
         "score": computed_once(F.when(key.isNotNull(), rules.score(card))),
         "sender_reasons": F.when(key.isNotNull(), rules.reasons(card)),
@@ -45,8 +45,8 @@ def _rating() -> dict[str, Column]:
 
 
 def _with_rating(parts: DataFrame, known: Column) -> DataFrame:
-    rated = parts.withColumn("known", F.coalesce(known, F.lit(False))).withColumns(_rating())
-    return rated.withColumn("sender_verdict", rules.sender_verdict(F.col("score"))).drop("known")
+    rated = parts.withColumn("brand_known", F.coalesce(known, F.lit(False))).withColumns(_rating())
+    return rated.withColumn("sender_verdict", rules.sender_verdict(F.col("score")))
 
 
 def contained_codes(brands: DataFrame, codes: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def contained_codes(brands: DataFrame, codes: DataFrame) -> DataFrame:
         return F.transform(starts, lambda start: F.substr(brand, start, length))
 
     pieces = F.explode(F.array_distinct(F.flatten(F.transform(lengths, windows))))
-    return lookup(brands.dropna(subset="brand_part").withColumn("code", pieces), codes, ["code"])
+    return lookup(brands.dropna(subset="brand_part").withColumn("code", pieces), codes, ["code"], row_id=["brand_part"])
 
 
 def _any_code(codes: list[str]) -> str:
@@ -90,18 +90,62 @@ class SenderCheck:
 
 
 def rate_as_of(messages: DataFrame, entries: DataFrame) -> DataFrame:
-    """Rate the sender of each distinct message against the registry as it stood at ``arrived_at``."""
-    parts = materialize(with_sender_parts(messages.select("sms_id", "sender", "arrived_at")))
-    history = materialize(
-        entries.groupBy(F.col("code").alias("key"), F.col("changed_at").alias("at")).agg(
-            F.max(F.struct("change_id", "listed"))["listed"].alias("value")
+    """Rate each message's sender against the registry as it stood at ``arrived_at``.
+
+    All work on time happens per brand part. The messages are then joined once, to the periods of their
+    day in which their brand part was known.
+    """
+    arrived_at = F.col("arrived_at")
+    extent = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    dated = messages.withColumns(dict.fromkeys(["day", "first_day", "last_day"], time_slot(arrived_at, DAY)))
+    brands = with_sender_parts(dated.groupBy("sender").agg(*extent)).groupBy("brand_part").agg(*extent)
+    small_sides = [partial(materialize, rows) for rows in (brands, listing_steps(entries))]
+    periods = _known_periods(*concurrently(messages.sparkSession, small_sides))
+    parts = with_sender_parts(dated.drop("first_day", "last_day"))
+    joined = lookup(parts, periods, ["brand_part", "day"], "left", ["sms_id"])
+
+    def covers(period: Column) -> Column:
+        return ~F.coalesce((arrived_at < period["start"]) | (arrived_at >= period["end"]), F.lit(False))
+
+    return _with_rating(joined, F.exists("periods", covers)).drop("day", "periods")
+
+
+def _known_periods(brands: DataFrame, steps: DataFrame) -> DataFrame:
+    """``(brand_part, day, periods)``: when any code in the brand part was listed. A null bound is open."""
+    brand = ["brand_part", "first_day", "last_day"]
+    in_time = Window.partitionBy(brand).orderBy("start")
+    first_day = F.greatest("first_day", time_slot(F.col("start"), DAY))
+    last_day = F.least("last_day", time_slot(F.col("end"), DAY))
+    return (
+        contained_codes(brands, steps)
+        .groupBy(*brand, F.col("changed_at").alias("start"))
+        .agg(F.sum("step").alias("step"))
+        .withColumn("n_listed", F.sum("step").over(in_time))
+        .where((F.col("n_listed") > 0) != (F.col("n_listed") > F.col("step")))
+        .withColumn("end", F.lead("start").over(in_time))
+        .where((F.col("n_listed") > 0) & (first_day <= last_day))
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .groupBy("brand_part", "day")
+        .agg(F.collect_list(F.struct("start", "end")).alias("periods"))
+    )
+
+
+def itemized_ratings(messages: DataFrame, check: SenderCheck) -> DataFrame:
+    """One row per sender and finding, whose ``points`` add up to the sender's score."""
+    senders = messages.groupBy(rules.sender_key(F.col("sender")).alias("sender")).agg(F.count("*").alias("n_messages"))
+    card = rules.findings(F.col("sender_key"), F.col("sender_format"), F.col("brand_known"))
+    lines = (
+        F.struct(
+            finding.holds.alias("holds"),
+            F.lit(finding.check).alias("finding"),
+            finding.subject.alias("subject"),
+            F.lit(finding.points).alias("points"),
+            finding.wording.alias("detail"),
         )
+        for finding in card
     )
-    ever_listed = history.where("value").select(F.col("key").alias("code")).distinct()
-    brand_codes = contained_codes(parts.select("brand_part").distinct(), ever_listed)
-    probes = lookup(parts, brand_codes, ["brand_part"]).select("sms_id", "code", "arrived_at").toDF("id", "key", "at")
-    known = as_of(probes, history).groupBy(F.col("id").alias("sms_id")).agg(F.bool_or("value").alias("known"))
-    return _with_rating(parts.join(known, "sms_id", "left"), F.col("known"))
+    itemized = check.rate(senders).select("sender_key", F.inline(F.array(*lines)), "sender_verdict", "n_messages")
+    return itemized.where("holds").drop("holds")
 
 
 def registry_matches(messages: DataFrame, registry: DataFrame) -> DataFrame:

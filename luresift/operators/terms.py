@@ -94,7 +94,7 @@ def unseen_terms(rated: DataFrame, model_terms: DataFrame, top: int = 100) -> Da
     known = model_terms.where(F.col("block") == WORD).select("term")
     order = [F.desc("n_fake_senders"), "term"]
     return (
-        lookup(sightings, known, ["term"], "left_anti")
+        lookup(sightings, known, ["term"], "left_anti", ["arrived_at"])
         .groupBy("term")
         .agg(
             F.count_distinct("fake_sender").alias("n_fake_senders"),

@@ -28,8 +28,14 @@ def sender_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_check_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's sender rated against the registry as it stood when the message arrived."""
-    rated = senders.rate_as_of(distinct_messages(INBOX.load(spark, data_dir)), _registry_history(spark, data_dir))
-    return rated.select("sms_id", "sender_key", "score", "sender_verdict")
+    rated = senders.rate_as_of(INBOX.load(spark, data_dir), _registry_history(spark, data_dir))
+    return rated.select("sms_id", "sender_key", "score", "sender_verdict").distinct()
+
+
+def sender_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check behind each sender's rating, with its points and a sentence that names what was checked."""
+    check = senders.SenderCheck(REGISTRY.load(spark, data_dir))
+    return senders.itemized_ratings(distinct_messages(INBOX.load(spark, data_dir)), check)
 
 
 def sender_registry_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +57,8 @@ def registry_sync_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, analyzer = INBOX.load(spark, data_dir), deployed_analyzer(spark, data_dir)
     synced = senders.SenderCheck(registry.listed_codes(registry.latest_entries(_registry_history(spark, data_dir))))
     changed = materialize(senders.changed_ratings(inbox, analyzer.senders, synced))
-    affected = lookup(inbox.withColumn("sender_key", sender_key(F.col("sender"))), changed, ["sender_key"], "left_semi")
+    keyed = inbox.withColumn("sender_key", sender_key(F.col("sender")))
+    affected = lookup(keyed, changed, ["sender_key"], "left_semi", ["sms_id"])
     return sender_reports.revised_verdicts(analyzer.judge(readable_messages(affected)), changed)
 
 

@@ -9,6 +9,17 @@ SENDER_RATINGS = f"""
 SELECT sms_id, sender_key, sender_format, score, sender_verdict FROM ({rated(DISTINCT_MESSAGES)})
 """
 
+# The findings without the free wording of their details.
+POINTS_PER_FINDING = f"""
+WITH senders AS ({rated(DISTINCT_MESSAGES)}),
+findings AS (
+    SELECT *, 'prefix' AS finding, sender_key[:2] AS subject, if(usual_prefix, 2, -1) AS points
+    FROM senders WHERE sender_format = 'dlt_header'
+    UNION ALL SELECT *, 'code', brand_part, if(known, 3, -1) FROM senders WHERE brand_part IS NOT NULL
+    UNION ALL SELECT *, 'format', sender_key, score FROM senders WHERE brand_part IS NULL AND score IS NOT NULL)
+SELECT sender_key, finding, subject, points, sender_verdict, count(*) AS n_messages FROM findings GROUP BY ALL
+"""
+
 SENDER_REGISTRY_MATCHES = f"""
 SELECT sender_key, code, brand, code = brand_part AS is_exact, count(*) AS n_messages
 FROM ({rated(DISTINCT_MESSAGES)}) JOIN sender_registry ON contains(brand_part, code) GROUP BY ALL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ def test_lookup_spreads_a_hot_key_when_nothing_is_broadcast(spark, monkeypatch):
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 3200
 
 
+def test_only_busy_keys_are_salted_and_the_rows_are_never_checkpointed(spark):
+    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
+    ((_, n_pieces),) = joins._busy_keys(rows, ["key"])
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    assert joins.salted_join(rows, spark.range(-1, 3).toDF("key"), ["key"], row_id=["id"]).count() == 3002
+    assert n_pieces > 4
+    assert set(folder.glob("*/rdd-*")) <= before
+
+
 def test_row_numbers_follow_the_order_across_partitions(spark):
     draw = random.Random(0)
     rows = [(draw.choice([0.5, 0.5, draw.random()]), number) for number in draw.sample(range(10**6), 3000)]
@@ -57,25 +68,6 @@ def test_values_at_ranks_are_exact_however_the_values_lie(spark):
     }
 
 
-@pytest.mark.parametrize("n_changes", [3, 400])
-def test_as_of_finds_the_last_change_at_or_before_each_probe(spark, n_changes):
-    draw, keys = random.Random(n_changes), "abbbbbbbbcd"
-    history = {(draw.choice(keys), draw.randrange(300)): draw.randrange(100) for _ in range(n_changes)}
-    originals = {"b": -1, "c": -2}
-    probes = [(number, draw.choice(keys), draw.randrange(300)) for number in range(2000)]
-
-    def value_at(key, at):
-        earlier = [change for change in history if change[0] == key and change[1] <= at]
-        return history[max(earlier)] if earlier else originals.get(key)
-
-    changes = [*((*change, value) for change, value in history.items()), *((k, None, v) for k, v in originals.items())]
-    found = ordering.as_of(
-        small_table(spark, probes, "id INT, key STRING, at INT"),
-        small_table(spark, changes, "key STRING, at INT, value INT"),
-    )
-    assert sorted(found.collect()) == [(number, key, at, value_at(key, at)) for number, key, at in probes]
-
-
 @pytest.mark.parametrize("edges_in_memory", [20, 100_000])
 def test_components_of_a_long_chain_a_star_and_scraps(spark, monkeypatch, edges_in_memory):
     monkeypatch.setattr(components, "EDGES_AT_ONCE", edges_in_memory)

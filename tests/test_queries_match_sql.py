@@ -21,6 +21,7 @@ QUERIES = named_queries()
 WITHOUT_WORDING = {
     "red_flag_checklist": (flags_sql.RAISED_FLAGS, ["detail"]),
     "sender_check": (senders_sql.SENDER_RATINGS, ["reasons", "warnings"]),
+    "sender_findings": (senders_sql.POINTS_PER_FINDING, ["detail"]),
     "verdict_advice": (verdicts_sql.ADVICE_CASES, ["headline", "reasons", "tips"]),
 }
 
