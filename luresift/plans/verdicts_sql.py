@@ -9,6 +9,8 @@ SELECT sms_id, language, {shared.PROCESSED} AS processed, scam_prob, pred, risk_
 FROM ({JUDGED_MESSAGES})
 """
 
+STRICT_ANALYZE_INBOX = f"SELECT * REPLACE (if(pred = 1, 'SCAM', verdict) AS verdict) FROM ({ANALYZE_INBOX})"
+
 REJECTED_MESSAGES = f"""
 SELECT sms_id, sender, arrived_at, if(text IS NULL, 'null_text', 'blank_text') AS reason
 FROM ({DISTINCT_MESSAGES}) ANTI JOIN ({READABLE_MESSAGES}) USING (sms_id)
