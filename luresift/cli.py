@@ -14,10 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from luresift.errors import JobError
-from luresift.jobs import chain, corpus, dashboard, inbox, registry, reviews, sightings, training
+from luresift.jobs import (
+    chain,
+    corpus,
+    dashboard,
+    explanations,
+    inbox,
+    promotion,
+    registry,
+    reviews,
+    sightings,
+    training,
+)
 from luresift.plans.catalogue import named_queries, run_query
 from luresift.session import build_session
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, replay, scam_bursts, verdicts
+from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, replay, scam_bursts, verdicts
 
 _log = logging.getLogger("luresift")
 
@@ -27,17 +38,20 @@ _COMMANDS: dict[str, Callable] = {
     "recheck": training.recheck,
     "analyze": inbox.analyze,
     "check": inbox.check_message,
+    "highlight": explanations.highlight,
     "dashboard": dashboard.build,
     "chain": chain.run,
     "load-days": sightings.load_days,
     "sync-registry": registry.sync,
     "merge-reviews": reviews.merge,
     "retrain": reviews.retrain,
+    "promote": promotion.promote,
     "stream-verdicts": verdicts.start,
     "stream-hourly": hourly.start,
     "stream-bursts": scam_bursts.start,
     "stream-new-texts": new_texts.start,
     "stream-live-feed": live_feed.start,
+    "stream-first-deliveries": redeliveries.start,
     "stream-feed-files": feed_ingest.start,
     "replay": replay.replay,
     "query": run_query,
@@ -66,12 +80,12 @@ _OPTION_HELP = {
     "stage": f"run only this stage: {', '.join(chain.STAGES)}",
     "day": "load only this UTC day, YYYY-MM-DD",
     "before": "the first UTC day that is not complete yet (default: today)",
-    "days_per_write": "days of a backlog to read in one pass",
+    "doubtful_only": "explain only the messages that the model is unsure about",
     "interval": "keep running, with a micro-batch every such interval, for example '5 minutes'",
     "forget_after": "forget a message's id this long after seeing it, for example '7 days' (default: never)",
     "job": f"the streaming job to feed: {' or '.join(replay.ORDERED_JOBS)}",
     "archive": "stored messages, in any order",
-    "days_per_step": "days of the archive to land at a time",
+    "window_minutes": "how far the stream moves past a message's arrival before its id is forgotten",
     "name": "name of the query",
     "data_dir": "folder with one <table>.parquet per input table",
 }

@@ -61,9 +61,9 @@ def train(
     require_classes(sizes, at_least=1)
     _log.info("Loaded %d rows: %d scam, %d legitimate.", sum(sizes.values()), sizes[1], sizes[0])
 
-    rows, subsets = with_holdout_split(labelled, seed=seed), [F.col("split") == TRAIN]
+    rows, subsets = with_fold(with_holdout_split(labelled, seed=seed)), [F.col("split") == TRAIN]
     if cross_validation and min(sizes.values()) >= FOLDS:
-        rows, subsets = with_fold(rows), subsets + leaving_one_out()
+        subsets += leaving_one_out()
     elif cross_validation:
         _log.warning("Cross-validation skipped: it needs %d rows of each class.", FOLDS)
     documents = as_documents(rows)
@@ -72,7 +72,7 @@ def train(
     def fit_and_test() -> Training:
         fitted = train_side.fit(c)
         fitted.save(model)
-        scored = fitted.score(documents).select("msg_id", "label", "split", "scam_prob", "pred")
+        scored = fitted.score(documents).select("msg_id", "label", "split", "fold", "scam_prob", "pred")
         predictions = publish(scored, f"{reports}/predictions")
         tested = predictions.where(F.col("split") == TEST)
         test_measures = publish(measure(tested), f"{reports}/test_measures")

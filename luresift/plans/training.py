@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from luresift.errors import TooFewExamplesError
-from luresift.jobs import chain, reviews, training
+from luresift.jobs import chain, promotion, reviews, training
 from luresift.model import alternatives, stacking, validation
 from luresift.model.training import fit_model
 from luresift.model.vocabulary import as_documents
 from luresift.operators.corpus import merge_sources
 from luresift.operators.feeds import feed_records
 from luresift.runtime import new_work_folder, small_table
+from luresift.sources.corpus_csv import read_corpus, write_csv
 from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY, REVIEWS
 
 _log = logging.getLogger(__name__)
@@ -55,6 +56,25 @@ def train_scam_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train(spark, LABELLED.under(data_dir), new_work_folder(spark, "model")).predictions
 
 
+@_returns(
+    "row_index BIGINT, text STRING, label INT, language STRING, split STRING, fold INT, scam_prob DOUBLE, pred INT"
+)
+def train_from_corpus_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the labelled messages as CSV without ids, and run the training job on those files alone."""
+    output = new_work_folder(spark, "exchange")
+    write_csv(LABELLED.load(spark, data_dir).orderBy("msg_id").drop("msg_id"), f"{output}/csv")
+    predictions = training.train(spark, f"{output}/csv", f"{output}/model").predictions
+    records = read_corpus(spark, f"{output}/csv").drop("label")
+    return records.join(predictions, "msg_id").withColumnRenamed("msg_id", "row_index")
+
+
+@_returns(f"model_name STRING, {_TEST_COUNTS}, f1 DOUBLE, is_chosen BOOLEAN")
+def validate_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the promotion job: a new model and the deployed one on reviewed messages, and which is published."""
+    inputs = (table.under(data_dir) for table in (LABELLED, INBOX, REVIEWS, MODEL_TERMS))
+    return promotion.promote(spark, *inputs, new_work_folder(spark, "promotion"))
+
+
 @_returns("block STRING, term STRING, idf DOUBLE, coef DOUBLE")
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms and coefficients of a model fitted on all labelled messages, as saved."""

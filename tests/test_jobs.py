@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 import random
+import re
 
 import pytest
 
 from luresift.cli import main
 from luresift.errors import JobError, MissingInputError
-from luresift.jobs import chain, corpus, dashboard, inbox, registry, reviews, sightings, training
+from luresift.jobs import chain, corpus, dashboard, inbox, promotion, registry, reviews, sightings, training
+from luresift.operators import joins
 from luresift.plans import corpus_sql, incremental_sql, senders_sql, verdicts_sql
+from luresift.plans.catalogue import run_query
 from luresift.sources import tables, versions
 from luresift.sources.corpus_csv import read_csv
 from tests import brute_force, odd_rows
@@ -148,9 +151,9 @@ def test_days_can_be_loaded_in_any_order_and_twice(spark, odd_dir, tmp_path):
     table = sightings.load_days(spark, messages, model, str(tmp_path), codes, before=moment(2).date())
     assert table.loads() == {"2026-03-06", "2026-03-07", "2026-03-09"}
     for _ in range(2):
-        table = sightings.load_days(spark, messages, model, str(tmp_path), codes, days_per_write=2)
+        table = sightings.load_days(spark, messages, model, str(tmp_path), codes)
         assert_holds(table.read(), incremental_sql.DAILY_VERDICT_UPSERT, odd_dir)
-    assert len(table.loads()) == 5
+    assert len(table.loads()) == len(versions.complete_versions(spark, str(tmp_path))) == 5
 
 
 def test_registry_changes_can_come_in_overlapping_loads(spark, odd_dir, tmp_path):
@@ -191,6 +194,42 @@ def test_retraining_stores_its_results_but_never_over_the_deployed_model(spark,
     assert_same_rows(stored(spark, tmp_path / "shifts").select("sms_id", "new_prob"), expected)
 
 
+def test_parsing_stores_every_failed_file(spark, odd_dir, caplog):
+    run_query(spark, "parse_feed_files", odd_dir)
+    assert_holds(stored(spark, re.search(r"named in (\S+)", caplog.text)[1]), corpus_sql.FEED_FILE_AUDIT, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["merge_reviews_into_corpus", "registry_sync_impact", "sender_check_as_of"])
+def test_joins_that_cannot_broadcast_copy_no_inbox(spark, sample_dir, monkeypatch, name):
+    frame, copied = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: copied.append(rows) or checkpoint(rows))
+    run_query(spark, name, sample_dir).collect()
+    n_messages = tables.INBOX.load(spark, sample_dir).count()
+    assert all(rows.count() < n_messages / 5 for rows in copied if "sms_id" in rows.columns)
+
+
+@pytest.mark.parametrize(("labels", "chosen"), [((0, 1), "candidate"), ((1, 0), "deployed"), ((0, 0), "deployed")])
+def test_the_model_that_does_better_on_unseen_reviews_is_published(spark, tmp_path, labels, chosen):
+    texts = {1: "send your otp", 2: "see you later", 3: "SEND OTP!", 4: " ", 5: "never reviewed"}
+    judgements = [(1, 0), (1, 1), (1, None), (2, 0), (3, 0), (4, 1), (99, 1)]
+    contents = {
+        tables.LABELLED: [(at, text, labels[at], None) for at, text in enumerate(["see you", "send otp"])],
+        tables.INBOX: [(sms_id, 1, None, text, None, moment()) for sms_id, text in texts.items()] * 2,
+        tables.REVIEWS: [(at, sms_id, 1, label, moment(at)) for at, (sms_id, label) in enumerate(judgements)],
+        tables.MODEL_TERMS: [(0, "intercept", "", 1.0, -1.0)],
+    }
+    inputs = [write_rows(table, rows, table.under(str(tmp_path))) for table, rows in contents.items()]
+    compared = {row.model_name: row for row in promotion.promote(spark, *inputs, str(tmp_path)).collect()}
+
+    assert ("candidate" in compared) == (len(set(labels)) == 2)
+    assert [name for name, row in compared.items() if row.is_chosen] == [chosen]
+    assert {(row.n_test, row.n_scam) for row in compared.values()} == {(2, 1)}
+    origin = inputs[-1] if chosen == "deployed" else tmp_path / "candidate"
+    assert_same_rows(stored(spark, tmp_path / "chosen"), stored(spark, origin))
+
+
 def test_the_command_line_trains_on_a_csv_file_and_checks_a_message(spark, tmp_path, capsys):
     (tmp_path / "corpus.csv").write_text("text,label,language\nsee you,0,English\nsend otp,1,English\n", "utf-8-sig")
     model = ["--model", str(tmp_path / "model")]

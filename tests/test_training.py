@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
+import re
 import statistics
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from luresift.model.alternatives import fit_contenders
+from luresift.model.stacking import stack
 from luresift.model.training import fit_model, training_sets
 from luresift.model.validation import folded_documents, leaving_one_out
 from luresift.model.vocabulary import as_documents
 from luresift.plans import corpus_sql, training
 from luresift.plans.catalogue import named_queries
-from luresift.runtime import small_table
+from luresift.runtime import concurrently, small_table
 from luresift.sources.tables import FEED_FILES, INBOX, LABELLED, REVIEWS
 from tests import brute_force, odd_rows
-from tests.support import read_rows, run_sql, selected_cases, write_rows
+from tests.support import assert_same_rows, read_rows, run_sql, selected_cases, write_rows
 
 # How far a fitted probability may lie from the optimum's.
 TOLERANCE = 0.005
@@ -121,11 +124,34 @@ def test_stopping_at_the_iteration_limit_warns(spark, odd_dir, caplog):
     (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
     with everything.examples() as rows:
         everything.fit_logistic(rows)
-        assert "limit" not in caplog.text
+        assert not caplog.text
         everything.fit_logistic(rows, max_iterations=2)
     assert "limit of 2 iterations" in caplog.text
 
 
+@pytest.mark.parametrize("iterations", [2, 4])
+def test_a_fit_that_misses_the_optimum_warns_with_a_true_bound(spark, odd_dir, caplog, iterations):
+    (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
+    with everything.examples() as rows:
+        fitted = everything.fit_logistic(rows, max_iterations=iterations)
+    labelled = examples(folded_rows(odd_dir))
+    reached = brute_force.Logistic.from_rows(fitted.table().collect()).objective(labelled)
+    excess = 100 * (1 - brute_force.fit(labelled).objective(labelled) / reached)
+    assert 0.1 < excess <= float(re.search(r"up to ([\d.]+)% above the minimum", caplog.text)[1])
+
+
+@result_of("train_from_corpus_csv", "odd_dir")
+def test_training_from_csv_keeps_the_order_and_every_repeat(result, data_dir):
+    stored = [(text or None, label, language or None) for _, text, label, language in sorted(odd_rows.LABELLED)]
+    assert sorted(row[:4] for row in result) == [(at, *row) for at, row in enumerate(stored) if row[1] in (0, 1)]
+    by_id = sorted(folded_rows(data_dir), key=lambda row: row["msg_id"])
+    assert [row.fold for row in sorted(result)] == [row["fold"] for row in by_id]
+    sizes = Counter(row.label for row in result)
+    assert Counter(row.label for row in result if row.split == "test") == {y: round(n / 5) for y, n in sizes.items()}
+    optimum = brute_force.fit([(row.text, row.label) for row in result if row.split == "train"])
+    assert all(row.scam_prob == pytest.approx(optimum.probability(row.text), abs=TOLERANCE) for row in result)
+
+
 @result_of("train_scam_model", "sample_dir", "odd_dir")
 def test_the_training_job_learns_from_the_train_side_only(result, data_dir):
     texts = {row["msg_id"]: row["text"] for row in folded_rows(data_dir)}
@@ -209,6 +235,24 @@ def test_every_classifier_comes_near_the_logistic_model_on_held_out_rows(result,
     assert len(mean_f1) == 5
     assert mean_f1["logistic_regression"] > 0.9
     assert min(mean_f1.values()) > 0.85 * mean_f1["logistic_regression"]
+    for row in folds["logistic_regression"][:2]:
+        assert_confusion(row, held_out_scores(data_dir, row.fold))
+
+
+def test_every_contender_gets_the_full_feature_vector(spark, odd_dir):
+    (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
+    logistic, *spark_models, network = fit_contenders(everything, max_forest_rows=40)
+    sizes = {logistic.table().count() - 1, *(model.numFeatures for model in spark_models), len(network.weights) - 2}
+    assert sizes == {len(everything.vocabulary)}
+    assert len(everything.vocabulary) > 1000
+
+
+def test_the_last_fold_has_no_effect_on_the_stacked_model(spark, odd_dir):
+    last_fold = [row["msg_id"] for row in folded_rows(odd_dir) if row["fold"] == 5]
+    labelled, is_altered = LABELLED.load(spark, odd_dir), F.col("msg_id").isin(last_fold[::2])
+    altered = labelled.withColumn("text", F.when(is_altered, "urgent prize").otherwise(F.col("text")))
+    both = concurrently(spark, [partial(stack, labelled), partial(stack, altered)])
+    assert_same_rows(*(stacked.where(~is_altered) for stacked in both))
 
 
 @result_of("stacked_boosted_model", "larger_dir")
@@ -232,5 +276,6 @@ def test_a_missing_class_gives_no_rows_and_a_warning(spark, tmp_path, caplog, na
     write_rows(LABELLED, [row for row in odd_rows.LABELLED if row[2] != 1], LABELLED.under(data_dir))
     for table in (FEED_FILES, REVIEWS):
         write_rows(table, [], table.under(data_dir))
-    assert getattr(training, name)(spark, data_dir).isEmpty()
+    untrained = ["deployed"] if name == "validate_and_promote_model" else []
+    assert [row[0] for row in getattr(training, name)(spark, data_dir).collect()] == untrained
     assert "Class Scam has 0 rows" in caplog.text
