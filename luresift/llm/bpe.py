@@ -53,8 +53,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         return {"ids": codec.encode(texts)}
 
-    encoded = with_computed(docs, whole_text(), compute, "ids BINARY", _BYTES_AT_ONCE)
-    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+    return _with_token_count(with_computed(docs, whole_text(), compute, "ids BINARY", _BYTES_AT_ONCE))
 
 
 def decode(rows: DataFrame, codec: Codec) -> DataFrame:
@@ -66,6 +65,20 @@ def decode(rows: DataFrame, codec: Codec) -> DataFrame:
     return with_computed(rows, ids, lambda packed: {"decoded": codec.decode(packed)}, "decoded STRING")
 
 
+def round_trip(docs: DataFrame, codec: Codec) -> DataFrame:
+    """``decode(encode(docs))``, with one Python worker per task instead of two."""
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = codec.encode(texts)
+        return {"ids": ids, "decoded": codec.decode(ids)}
+
+    return _with_token_count(with_computed(docs, whole_text(), compute, "ids BINARY, decoded STRING", _BYTES_AT_ONCE))
+
+
+def _with_token_count(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+
+
 class Codec:
     """A byte-level BPE tokenizer in the JSON format of the ``tokenizers`` library, with that library's results.
 

@@ -61,8 +61,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document; gives its number of tokens and digests of the ids and the decoded text."""
-    codec = bpe.Codec(bpe.default_tokenizer())
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), codec), codec)
+    decoded = bpe.round_trip(_documents(spark, data_dir), bpe.Codec(bpe.default_tokenizer()))
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
