@@ -1,6 +1,6 @@
 """Near-duplicate vectors, found through a pivot-permutation index.
 
-Vectors that are close rank a set of reference points, the pivots, almost alike (Amato and Savino, 2008;
+Vectors that are close rank a set of landmarks, the pivots, almost alike (Amato and Savino, 2008;
 Tellez, Chavez and Navarro, 2013). Each vector is described by its nearest pivots in order, and posted to
 the inverted lists of the first few. Vectors that meet in a list and share enough pivots are candidates,
 and their cosine decides.

@@ -7,6 +7,7 @@ without mandatory trigrams runs on every document.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from luresift.functions.common import computed_once
 from luresift.llm import trigram_query
 from luresift.llm.frames import fold_ascii, keeping_columns, whole_text
-from luresift.runtime import small_table
 
 _SPANS = "ARRAY<STRUCT<start: INT, rule: INT, end: INT, kind: STRING>>"
+_TERMS = "ARRAY<STRUCT<trigram: STRING, rule: INT, alternative: INT, n_trigrams: INT>>"
 
 
 @dataclass(frozen=True)
@@ -102,14 +103,15 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
 def candidates(index: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """``(document, rules)``: the numbers of the rules for which a document is in all postings of an alternative."""
     terms = [
-        (trigram, number, alternative, len(clause))
+        {"trigram": trigram, "rule": number, "alternative": alternative, "n_trigrams": len(clause)}
         for number, rule in enumerate(rules)
         for alternative, clause in enumerate(rule.query)
         for trigram in clause
     ]
-    queries = small_table(index.sparkSession, terms, "trigram STRING, rule INT, alternative INT, n_trigrams INT")
+    literal = F.from_json(F.lit(json.dumps(terms)), _TERMS)
+    queries = index.sparkSession.range(1, numPartitions=1).select(F.inline(literal))
     return (
-        index.where(F.col("trigram").isin(sorted({trigram for trigram, *_ in terms})))
+        index.where(F.col("trigram").isin(sorted({term["trigram"] for term in terms})))
         .join(F.broadcast(queries), "trigram")
         .groupBy("document", "rule", "alternative", "n_trigrams")
         .count()
