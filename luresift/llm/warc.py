@@ -27,8 +27,9 @@ from luresift.llm import warc_format
 from luresift.llm.arrays import portions
 from luresift.llm.frames import bounded_sample
 from luresift.operators.joins import salted_join
-from luresift.runtime import MEGABYTE, materialize
+from luresift.runtime import MEGABYTE, materialize, new_work_folder
 from luresift.sources import files
+from luresift.sources.versions import publish
 
 RESPONSE = "response"
 REVISIT = "revisit"
@@ -113,7 +114,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     """Give each revisit its response's ``columns``, such as the payload, and add that page's id as ``refers_to``."""
-    records = materialize(records)
+    # A stored table has its true size. By estimates from the manifest, Spark would broadcast all responses.
+    records = publish(records, new_work_folder(records.sparkSession, "records"))
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
     targets = responses.select(F.col("record_id").alias("response_id"), F.col("page_id").alias("refers_to"), *columns)
     resolved = salted_join(
