@@ -39,8 +39,8 @@ _TEXT_START = 0
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OUTER_MARKS = "¡¿«»‘’‚“”„…–—"
 
-# Each round drops all but one of the examples that agree on a MinHash value of their word pairs.
-_THINNING_ROUNDS = 3
+# Each pass drops all but one of the examples that agree on a MinHash value of their word pairs.
+_THINNING_PASSES = 3
 
 # Labels lean clearly if that is significant and changes the odds of being toxic at least this many times.
 _MIN_ODDS_RATIO = 6
@@ -103,8 +103,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_entr
     tables keeps its ``max_entries`` most frequent rows, and the rest backs off, so the model that tasks
     receive is bounded by 64 bytes per entry.
 
-    Labels without an id or with another value are ignored, and an id with both labels is toxic. Copies and
-    near copies count as one example. Without examples of both classes, every text scores 0.
+    Labels without an id or with another value are ignored, and an id with both labels is toxic. Of copies,
+    near copies and rows with the same id, only the longest is an example. Without examples of both classes,
+    every text scores 0.
     """
     examples = materialize(_without_near_copies(_examples(docs, labels, max_examples)))
     ratios = _fit_ratios(examples, max_entries)
@@ -142,7 +143,7 @@ def _look_up(table: pd.Series, keys: np.ndarray, default: float | np.ndarray) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(toxic, words)`` for the sampled documents that have words."""
+    """``(example, doc_id, toxic, words)`` for the sampled documents that have words."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     verdicts = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     classes = (bounded_sample(verdicts.where(F.col("toxic") == value), max_examples, "doc_id") for value in (0, 1))
@@ -153,7 +154,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         return {"words": pa.LargeListArray.from_arrays(offsets, words.view(np.int64))}
 
     examples = with_computed(chosen, whole_text(), hashed, "words ARRAY<BIGINT>")
-    return examples.select("toxic", "words").where(F.size("words") > 0)
+    number = F.monotonically_increasing_id().alias("example")
+    return materialize(examples.select(number, "doc_id", "toxic", "words").where(F.size("words") > 0))
 
 
 def _word_pairs() -> Column:
@@ -162,12 +164,16 @@ def _word_pairs() -> Column:
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    def thin(rows: DataFrame, seed: int) -> DataFrame:
-        sketch = F.array_min(F.transform(_word_pairs(), lambda pair: F.xxhash64(F.lit(seed), pair)))
-        longest = F.max_by("words", F.struct(F.size("words"), F.xxhash64("words"))).alias("words")
-        return rows.withColumn("sketch", sketch).groupBy("toxic", "sketch").agg(longest).drop("sketch")
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform(_word_pairs(), lambda pair: F.xxhash64(F.lit(seed), pair)))
 
-    return reduce(thin, range(_THINNING_ROUNDS), examples)
+    def thin(rows: DataFrame, place: int) -> DataFrame:
+        return rows.groupBy("toxic", F.col("entry.sketch")[place]).agg(F.max("entry").alias("entry"))
+
+    sketch = F.array("doc_id", *map(min_hash, range(_THINNING_PASSES))).alias("sketch")
+    entry = F.struct(F.size("words"), F.xxhash64("words"), "example", sketch).alias("entry")
+    longest = reduce(thin, range(1 + _THINNING_PASSES), examples.select("toxic", entry))
+    return examples.join(longest.select("entry.example"), "example", "left_semi")
 
 
 def _leans_clearly(rate: Column, n_examples: int) -> Column:
@@ -188,11 +194,8 @@ def _shared_counts(examples: DataFrame) -> DataFrame:
     share = F.coalesce("share", F.lit((n_toxic_words + 0.5) / (n_words + 1)))
     leans = _leans_clearly(usual_rate, n_examples)
     own_share = (F.col("n_toxic") + share) / (F.col("n") + 1)
-    occurrences = (
-        examples.withColumn("example", F.monotonically_increasing_id())
-        .select("example", "toxic", F.inline(_word_pairs()))
-        .withColumn("stem", F.shiftrightunsigned("word", _STEM_SHIFT))
-    )
+    stem = F.shiftrightunsigned("word", _STEM_SHIFT)
+    occurrences = examples.select("example", "toxic", F.inline(_word_pairs())).withColumn("stem", stem)
 
     def counted(*keys: str) -> DataFrame:
         holders = occurrences.select("example", "toxic", *keys).distinct()
