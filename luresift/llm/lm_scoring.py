@@ -3,13 +3,11 @@
 Such a model fits no single machine, so it is never assembled:
 
 1. Texts are turned into token numbers once, in blocks of bounded size.
-2. Each block sends its distinct n-grams with their counts to shards, chosen by the n-gram's hash. However
-   frequent an n-gram is, it arrives once per block.
-3. Each shard adds up the counts, and answers every block with the totals of the n-grams that it sent.
-4. Each block builds the part of the automaton that its texts can reach, and walks them through it.
+2. Each block sends its distinct n-grams and their counts through a ``count_exchange``, and gets back
+   their totals over the whole corpus.
+3. Each block builds the part of the automaton that its texts can reach, and walks them through it.
 
-N-grams travel in packed arrays, one for each pair of block and shard. They are told apart by 63-bit
-hashes, so among a billion n-grams the chance that any two share their count is about one in twenty.
+N-grams are told apart by 63-bit hashes. Even among a trillion, only one in ten million shares its count.
 """
 
 from __future__ import annotations
@@ -19,28 +17,30 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.llm.arrays import count_per_row, hash_each, offsets_of, portions, row_numbers, split_words
 from luresift.llm.backoff_automaton import END, START, Automaton, Grams, Totals, list_grams
+from luresift.llm.count_exchange import REQUEST_SCHEMA, Exchange, pack, totals_of, unpack
 from luresift.llm.frames import whole_text
 from luresift.runtime import MEGABYTE, materialize
 
 _BLOCK_SCHEMA = "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, tokens BINARY, token_keys BINARY, n_tokens BIGINT"
-_REQUEST_SCHEMA = "shard BIGINT, block BIGINT, key_steps BINARY, counts BINARY"
-_ANSWER_SCHEMA = "block BIGINT, shard BIGINT, counts BINARY, n_tokens BIGINT, n_distinct BIGINT"
 _SCORE_SCHEMA = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
     "base_score DOUBLE, score DOUBLE"
 )
 
+# A hub adds up at most one n-gram for this many bytes of a block's size.
+_BYTES_PER_GRAM = 4
 
-def score_documents(docs: DataFrame, held_out: Column, order: int = 2, block_bytes: int = 8 * MEGABYTE) -> DataFrame:
+
+def score_documents(
+    docs: DataFrame, held_out: Column, order: int = 2, block_bytes: int = 8 * MEGABYTE, max_fan_out: int = 4096
+) -> DataFrame:
     """Score every row under a model of all rows that are not ``held_out``.
 
     The tokens of a text are its words with A-Z in lower case, and one end token. The result has, besides
@@ -51,7 +51,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 2, block_byt
     A null or empty text is the end token alone, and a long one is scored whole. Every row counts, also if
     it is repeated or has no id. A row for which ``held_out`` is null is held out. With nothing to learn
     from, all scores are 0. Other columns are ignored, and an empty table gives no row. ``block_bytes``
-    bounds the text that a task works on at a time, and changes no result.
+    bounds the text that a task works on at a time, and ``max_fan_out`` the hubs that a block sends to;
+    neither changes the result.
     """
     held_out = F.coalesce(held_out, F.lit(True)).alias("held_out")
     texts = docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
@@ -63,37 +64,22 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 2, block_byt
     numbered = texts.mapInArrow(to_blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(numbered)
     n_tokens = blocks.select(F.sum("n_tokens")).first()[0] or 0
-    n_shards = max(math.ceil(order * n_tokens * 4 / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_hubs = math.ceil(order * n_tokens * _BYTES_PER_GRAM / block_bytes)
+    exchange = Exchange.with_hubs(max(n_hubs, docs.sparkSession.sparkContext.defaultParallelism), max_fan_out)
 
     def to_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_request(batch.slice(at, 1), order, n_shards) for batch in batches for at in range(batch.num_rows))
+        for block in (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows)):
+            opened = _OpenBlock.of(block, order)
+            counts = np.concatenate([grams.count for grams in opened.orders])
+            yield exchange.request(block["block"][0].as_py(), opened.keys(), counts)
 
-    requests = blocks.mapInArrow(to_requests, _REQUEST_SCHEMA)
-    answers = materialize(requests.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA))
-    totals = Totals(*answers.select(*(F.zeroifnull(F.sum(name)) for name in Totals._fields)).first())
+    answers = materialize(exchange.answer(blocks.mapInArrow(to_requests, REQUEST_SCHEMA)))
+    totals = Totals(*answers.select(F.zeroifnull(F.sum("odd_total")), F.zeroifnull(F.sum("odd_keys"))).first())
 
     def score_block(block: pa.Table, its_answers: pa.Table) -> pa.Table:
         return _score(block, its_answers, order, totals)
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORE_SCHEMA)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers byte position by byte position, which leaves next to nothing of unused high bytes."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[: max(-(-int(numbers.max()).bit_length() // 8), 1)]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    packed = bytes([len(planes)])
-    for plane in planes:
-        packed += compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return packed + compressor.flush()
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    content = packed.as_py()
-    planes = np.frombuffer(zstandard.decompress(content[1:]), np.uint8).reshape(content[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, : len(planes)] = planes.T
-    return numbers.view("<u8").ravel()
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score_block, _SCORE_SCHEMA)
 
 
 def _tokenize(texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -106,8 +92,8 @@ def _tokenize(texts: pa.RecordBatch) -> pa.RecordBatch:
         {
             "doc_ids": pa.ListArray.from_arrays([0, texts.num_rows], texts["doc_id"]),
             "held_out": pa.ListArray.from_arrays([0, texts.num_rows], texts["held_out"]),
-            "tokens": [_pack(tokens)],
-            "token_keys": [_pack(token_keys)],
+            "tokens": [pack(tokens)],
+            "token_keys": [pack(token_keys)],
             "n_tokens": [len(tokens)],
         }
     )
@@ -122,55 +108,18 @@ class _OpenBlock(NamedTuple):
 
     @classmethod
     def of(cls, block: pa.RecordBatch | pa.Table, order: int) -> _OpenBlock:
-        tokens = _unpack(block["tokens"][0]).astype(np.int32)
+        tokens = unpack(block["tokens"][0]).astype(np.int32)
         offsets = np.append(np.flatnonzero(tokens == START), len(tokens))
         is_counted = np.repeat(~block["held_out"][0].values.to_numpy(False), np.diff(offsets))
-        return cls(tokens, offsets, list_grams(tokens, _unpack(block["token_keys"][0]), is_counted, order))
+        return cls(tokens, offsets, list_grams(tokens, unpack(block["token_keys"][0]), is_counted, order))
 
     def keys(self) -> np.ndarray:
         return np.concatenate([grams.key for grams in self.orders])
 
 
-def _request(block: pa.RecordBatch, order: int, n_shards: int) -> pa.RecordBatch:
-    """A shard holds a range of keys. Keys are sent in order, as the small steps from one to the next."""
-    opened = _OpenBlock.of(block, order)
-    by_key = np.argsort(keys := opened.keys())
-    keys, counts = keys[by_key], np.concatenate([grams.count for grams in opened.orders])[by_key]
-    shard = ((keys >> 32) * n_shards >> 32).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(shard)) + 1
-    return pa.record_batch(
-        {
-            "shard": shard[np.append(0, cuts)],
-            "block": np.full(len(cuts) + 1, block["block"][0].as_py()),
-            "key_steps": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-            "counts": [_pack(part) for part in np.split(counts, cuts)],
-        }
-    )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """The totals for each request of one shard. The first answer also carries the shard's part of ``Totals``."""
-    counts = [_unpack(packed) for packed in requests["counts"]]
-    gram, keys = pd.factorize(np.concatenate([np.cumsum(_unpack(packed)) for packed in requests["key_steps"]]))
-    totals = np.bincount(gram, np.concatenate(counts)).astype(np.int64)
-    token_totals = totals[keys & 1 == 1]
-    is_first = np.arange(requests.num_rows) == 0
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "counts": [_pack(totals[part]) for part in np.split(gram, offsets_of(list(map(len, counts)))[1:-1])],
-            "n_tokens": is_first * token_totals.sum(),
-            "n_distinct": is_first * np.count_nonzero(token_totals),
-        }
-    )
-
-
 def _score(block: pa.Table, answers: pa.Table, order: int, totals: Totals) -> pa.Table:
     tokens, offsets, orders = opened = _OpenBlock.of(block, order)
-    answered = np.concatenate([_unpack(packed) for packed in answers.sort_by("shard")["counts"]])
-    counts = np.empty_like(answered)
-    counts[np.argsort(opened.keys())] = answered
+    counts = totals_of(opened.keys(), answers)
     for grams, start in zip(orders, offsets_of([len(grams.key) for grams in orders]), strict=False):
         grams.count[:] = counts[start : start + len(grams.key)]
     predicted, token_counts = tokens != START, orders[0].count

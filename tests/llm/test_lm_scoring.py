@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from luresift.llm import queries
 from luresift.llm.backoff_automaton import END, START, Automaton, Totals, list_grams
+from luresift.llm.count_exchange import Exchange
 from luresift.llm.lm_scoring import score_documents
 from tests.llm.brute_force import NgramModel, words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_awkward_columns
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_follow_the_formula_across_many_blocks_and_shards(cluster_like, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 100), (2, 100), (3, 6), (5, 4)])
+def test_scores_follow_the_formula_across_many_blocks_hubs_and_hops(cluster_like, order, max_fan_out):
     draw = random.Random(order)
     texts = [" ".join(draw.choices(["a", "A", "b", "c", "é"], k=draw.randrange(700))) for _ in range(25)]
     rows = [*enumerate([*texts, *ODD_TEXTS, prose(draw, 3000), "never seen a b"]), (None, "no id a"), *[(1, "a b")] * 2]
@@ -24,7 +25,7 @@ def test_scores_follow_the_formula_across_many_blocks_and_shards(cluster_like, o
     model, unigrams = NgramModel(trained, order), NgramModel(trained, 1)
 
     docs = with_awkward_columns(documents(cluster_like, rows), "held_out", "tokens")
-    result = score_documents(docs, F.col("doc_id") % 3 == 0, order, block_bytes=4000).collect()
+    result = score_documents(docs, F.col("doc_id") % 3 == 0, order, 4000, max_fan_out).collect()
     found = {(row.doc_id, row.n_tokens): row for row in result}
     assert len(result) == len(rows)
     for doc_id, text in rows:
@@ -35,6 +36,13 @@ def test_scores_follow_the_formula_across_many_blocks_and_shards(cluster_like, o
         assert (row.base_score, row.score) == pytest.approx((unigrams.score(text), model.score(text)), rel=1e-11)
 
 
+def test_no_sender_talks_to_more_hubs_than_the_fan_out():
+    exchange = Exchange.with_hubs(20_000_000, max_fan_out=4096)
+    keys = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
+    assert (exchange.hops, exchange.fan_out) == (3, 272)
+    assert exchange.request(7, keys, np.ones(len(keys), int)).num_rows == 272
+
+
 def test_the_probabilities_in_every_state_add_up_to_one():
     draw, unknown = np.random.default_rng(0), 8
     tokens = np.concatenate([[START, *draw.integers(2, unknown, size), END] for size in range(12)])
