@@ -100,7 +100,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, index: IndexSet
         )
     )
     component_id = F.coalesce("least", "vec_id").cast("long")
-    return salted_join(rows.select("vec_id", "copy_of"), outcomes, ["copy_of"], "left", ["vec_id"]).select(
+    members = materialize(rows.select("vec_id", "copy_of"))
+    return salted_join(members, outcomes, ["copy_of"], "left", ["vec_id"]).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),

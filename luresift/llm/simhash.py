@@ -164,6 +164,8 @@ def _one_bit_apart(values: DataFrame) -> DataFrame:
 def _spanning_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
     """Two rows of fingerprints: each linked one of a tile, and the lowest that it reaches there."""
     from_left, to_right = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
+    if not len(from_left):
+        return np.empty((2, 0), np.int64)
     members, number = np.unique(np.concatenate([left, right]), return_inverse=True)
     reached = members[lowest_reachable(len(members), number[from_left], number[len(left) + to_right])]
     return np.array([members, reached])[:, members != reached]
