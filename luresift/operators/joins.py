@@ -61,7 +61,9 @@ def salted_join(
 def _busy_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
     """The hashes of the keys that need several pieces, with that number; a few per shuffle partition at most."""
     most = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
-    largest = dict(counts.where(F.col("count") > _SMALLEST_PIECE).orderBy(F.desc("count")).take(most + 1))
-    piece = max(largest.pop(None, 0) / most, _SMALLEST_PIECE)
-    return [(key, math.ceil(size / piece)) for key, size in largest.items() if size > piece]
+    counts = rows.groupBy(F.xxhash64(*on)).count().persist()
+    try:
+        piece = max((counts.select(F.sum("count")).first()[0] or 0) / most, _SMALLEST_PIECE)
+        return [(key, math.ceil(size / piece)) for key, size in counts.where(F.col("count") > piece).collect()]
+    finally:
+        counts.unpersist()
