@@ -8,6 +8,7 @@ table on empty.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from luresift.llm import bpe, line_dedup, packing, quality, secret_scan, simhash
 from luresift.llm.frames import keeping_columns
 from luresift.llm.queries import read_table
 from luresift.runtime import new_work_folder
+from luresift.session import build_session
 from luresift.sources import versions
 
 
@@ -84,3 +86,16 @@ def _rewrite(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFra
         return edit(rows).select(columns)
 
     return keeping_columns(docs, work)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="where to store each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
