@@ -11,4 +11,4 @@ The package is layered; each layer uses only those listed before it:
 ``plans``      named queries over a folder of tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -44,6 +44,9 @@ def held_out_scores(data_dir: str, fold: int, **settings) -> list[dict]:
     return [row | {"prob": model.probability(row["text"])} for row in rows if row["fold"] == fold]
 
 
+default_scores = cache(held_out_scores)
+
+
 def assert_confusion(measured, scored: list[dict]) -> None:
     """The counts are those of ``scored``, give or take the rows that lie right on the threshold."""
     cells = Counter((row["label"], row["prob"] > 0.5) for row in scored)
@@ -171,6 +174,20 @@ def test_a_later_run_reproduces_the_test_measures(result, data_dir):
     assert (reported.n_total, reported.tp + reported.fn) == (sizes.total(), round(sizes[1] / 5))
 
 
+@result_of("holdout_recheck", "larger_dir")
+def test_the_holdout_is_about_as_accurate_as_cross_validation(result, data_dir):
+    scored = [row for fold in range(1, 6) for row in default_scores(data_dir, fold)]
+    assert result[0].accuracy >= statistics.mean(row["label"] == (row["prob"] > 0.5) for row in scored) - 0.05
+
+
+@result_of("build_train_score", "larger_dir")
+def test_the_chain_mostly_agrees_with_a_model_of_the_whole_corpus(spark, result, data_dir):
+    corpus = spark.createDataFrame(run_sql(f"SELECT text, label FROM ({corpus_sql.BUILD_CORPUS})", data_dir))
+    whole = fit_model(as_documents(corpus, key="text")).score(INBOX.load(spark, data_dir))
+    expected = dict(whole.select("sms_id", "pred").collect())
+    assert statistics.mean(row.pred == expected[row.sms_id] for row in result) >= 0.95
+
+
 @result_of("cross_validate_f1", "sample_dir", "odd_dir")
 def test_cross_validation_refits_everything_per_fold(result, data_dir):
     assert sorted(row.fold for row in result) == [1, 2, 3, 4, 5]
@@ -235,8 +252,8 @@ def test_every_classifier_comes_near_the_logistic_model_on_held_out_rows(result,
     assert len(mean_f1) == 5
     assert mean_f1["logistic_regression"] > 0.9
     assert min(mean_f1.values()) > 0.85 * mean_f1["logistic_regression"]
-    for row in folds["logistic_regression"][:2]:
-        assert_confusion(row, held_out_scores(data_dir, row.fold))
+    for row in folds["logistic_regression"]:
+        assert_confusion(row, default_scores(data_dir, row.fold))
 
 
 def test_every_contender_gets_the_full_feature_vector(spark, odd_dir):
@@ -257,7 +274,7 @@ def test_the_last_fold_has_no_effect_on_the_stacked_model(spark, odd_dir):
 
 @result_of("stacked_boosted_model", "larger_dir")
 def test_stacking_keeps_the_base_model_and_its_quality(result, data_dir):
-    expected = {row["msg_id"]: row["prob"] for row in held_out_scores(data_dir, 5)}
+    expected = {row["msg_id"]: row["prob"] for row in default_scores(data_dir, 5)}
     assert {row.msg_id: row.base_prob for row in result} == pytest.approx(expected, abs=TOLERANCE)
     assert all(0 <= row.stacked_prob <= 1 and row.pred == (row.stacked_prob > 0.5) for row in result)
     assert f1((row.label, row.pred) for row in result) > f1((row.label, row.base_prob > 0.5) for row in result) - 0.03
