@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from luresift.llm.arrays import as_binaries, as_bytes, hash_each, row_numbers, scramble, split_words
 from luresift.llm.frames import bounded_sample, whole_text, with_computed
-from luresift.operators.joins import salted_join
 from luresift.runtime import concurrently, materialize
 
 DISCOUNT = 0.75
@@ -63,9 +62,7 @@ class LikelihoodRatios:
 
     def margins(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The mean log-ratio of each row of word hashes. A word with an unknown stem speaks for neither class."""
-        previous = np.concatenate([np.zeros(1, np.uint64), words])
-        previous[offsets] = _TEXT_START
-        previous = previous[:-1]
+        previous = _previous(words, offsets)
         by_word = _look_up(self.words, words, _look_up(self.stems, words >> _STEM_SHIFT, np.nan))
         backed_off = _look_up(self.backoffs, previous, 0.0) + by_word
         ratios = np.nan_to_num(_look_up(self.pairs, _pair_hashes(previous, words), backed_off))
@@ -107,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_entr
     near copies and rows with the same id, only the longest is an example. Without examples of both classes,
     every text scores 0.
     """
-    examples = materialize(_without_near_copies(_examples(docs, labels, max_examples)))
+    examples = _without_near_copies(_examples(docs, labels, max_examples))
     ratios = _fit_ratios(examples, max_entries)
 
     @F.arrow_udf("DOUBLE")
@@ -131,6 +128,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[words.indices.to_numpy()], offsets
 
 
+def _previous(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    shifted = np.concatenate([np.zeros(1, np.uint64), words])
+    shifted[offsets] = _TEXT_START
+    return shifted[:-1]
+
+
 def _pair_hashes(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(previous) + words
 
@@ -143,7 +146,7 @@ def _look_up(table: pd.Series, keys: np.ndarray, default: float | np.ndarray) ->
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(example, doc_id, toxic, words)`` for the sampled documents that have words."""
+    """The sampled documents that have ``words``; ``is_new`` marks where a word pair first occurs in one."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     verdicts = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     classes = (bounded_sample(verdicts.where(F.col("toxic") == value), max_examples, "doc_id") for value in (0, 1))
@@ -151,21 +154,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     def hashed(texts: pa.Array) -> dict[str, pa.Array]:
         words, offsets = word_hashes(texts)
-        return {"words": pa.LargeListArray.from_arrays(offsets, words.view(np.int64))}
+        pairs = _pair_hashes(row_numbers(offsets), scramble(_pair_hashes(_previous(words, offsets), words)))
+        flat = {"words": words.view(np.int64), "is_new": ~pd.Index(pairs).duplicated()}
+        return {name: pa.LargeListArray.from_arrays(offsets, values) for name, values in flat.items()}
 
-    examples = with_computed(chosen, whole_text(), hashed, "words ARRAY<BIGINT>")
+    examples = with_computed(chosen, whole_text(), hashed, "words ARRAY<BIGINT>, is_new ARRAY<BOOLEAN>")
     number = F.monotonically_increasing_id().alias("example")
-    return materialize(examples.select(number, "doc_id", "toxic", "words").where(F.size("words") > 0))
+    return materialize(examples.select(number, "doc_id", "toxic", "words", "is_new").where(F.size("words") > 0))
 
 
 def _word_pairs() -> Column:
     previous = F.slice(F.array_prepend("words", F.lit(_TEXT_START).cast("long")), 1, F.size("words"))
-    return F.arrays_zip(previous.alias("previous"), F.col("words").alias("word"))
+    return F.arrays_zip(previous.alias("previous"), F.col("words").alias("word"), "is_new")
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform(_word_pairs(), lambda pair: F.xxhash64(F.lit(seed), pair)))
+        return F.array_min(F.transform(_word_pairs(), lambda pair: F.xxhash64(F.lit(seed), pair.previous, pair.word)))
 
     def thin(rows: DataFrame, place: int) -> DataFrame:
         return rows.groupBy("toxic", F.col("entry.sketch")[place]).agg(F.max("entry").alias("entry"))
@@ -173,7 +178,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     sketch = F.array("doc_id", *map(min_hash, range(_THINNING_PASSES))).alias("sketch")
     entry = F.struct(F.size("words"), F.xxhash64("words"), "example", sketch).alias("entry")
     longest = reduce(thin, range(1 + _THINNING_PASSES), examples.select("toxic", entry))
-    return examples.join(longest.select("entry.example"), "example", "left_semi")
+    return examples.join(F.broadcast(materialize(longest.select("entry.example"))), "example", "left_semi")
 
 
 def _leans_clearly(rate: Column, n_examples: int) -> Column:
@@ -185,7 +190,7 @@ def _leans_clearly(rate: Column, n_examples: int) -> Column:
     return (evidence >= 1 + math.log(n_examples + 1)) & (F.greatest(*excesses) >= _MIN_ODDS_RATIO * F.least(*excesses))
 
 
-def _shared_counts(examples: DataFrame) -> DataFrame:
+def _shared_counts(examples: DataFrame, max_entries: int) -> DataFrame:
     """``(previous, word, n, share)``: in how many examples each bigram occurs, and the toxic part of that."""
     n_examples, n_toxic, n_words, n_toxic_words = examples.select(
         *(F.zeroifnull(F.sum(size * part)) for size in (F.lit(1), F.size("words")) for part in (1, F.col("toxic")))
@@ -194,25 +199,34 @@ def _shared_counts(examples: DataFrame) -> DataFrame:
     share = F.coalesce("share", F.lit((n_toxic_words + 0.5) / (n_words + 1)))
     leans = _leans_clearly(usual_rate, n_examples)
     own_share = (F.col("n_toxic") + share) / (F.col("n") + 1)
-    stem = F.shiftrightunsigned("word", _STEM_SHIFT)
-    occurrences = examples.select("example", "toxic", F.inline(_word_pairs())).withColumn("stem", stem)
-
-    def counted(*keys: str) -> DataFrame:
-        holders = occurrences.select("example", "toxic", *keys).distinct()
-        return materialize(holders.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")))
-
-    levels = [partial(counted, *keys) for keys in (["stem"], ["stem", "word"], ["previous", "word"])]
-    stems, words, bigrams = concurrently(examples.sparkSession, levels)
-    # A null share stands for that of the whole sample.
-    stems = stems.withColumn("share", F.lit(None).cast("double")).select("stem", "share", leans.alias("stem_leans"))
-    words = salted_join(words, stems.where("stem_leans"), ["stem"], "left", ["word"])
-    word_shares = words.where(leans | F.col("stem_leans")).select("word", own_share.alias("share"))
-    bigrams = salted_join(bigrams, word_shares, ["word"], "left", ["previous"])
-    return bigrams.select("previous", "word", "n", F.when(leans, own_share).otherwise(share).alias("share"))
+    tally = F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")
+
+    def stem(word: Column) -> Column:
+        return F.shiftrightunsigned(word, _STEM_SHIFT)
+
+    def counted(items: Column, name: str) -> DataFrame:
+        holders = examples.select("toxic", F.explode(F.array_distinct(items)).alias(name))
+        # A null share stands for that of the whole sample.
+        return holders.groupBy(name).agg(*tally, F.lit(None).cast("double").alias("share"))
+
+    def bounded(rows: DataFrame, key: str, value: Column) -> DataFrame:
+        return F.broadcast(materialize(rows.orderBy(F.desc("n"), key).limit(max_entries).select(key, value)))
+
+    stems = bounded(counted(F.transform("words", stem), "stem").where(leans), "stem", F.lit(True).alias("stem_leans"))
+    words = counted(F.col("words"), "word").withColumn("stem", stem(F.col("word"))).join(stems, "stem", "left")
+    word_shares = bounded(words.where(leans | F.col("stem_leans")), "word", own_share.alias("share"))
+    return (
+        examples.select("toxic", F.inline(_word_pairs()))
+        .where("is_new")
+        .groupBy("previous", "word")
+        .agg(*tally)
+        .join(word_shares, "word", "left")
+        .select("previous", "word", "n", F.when(leans, own_share).otherwise(share).alias("share"))
+    )
 
 
 def _fit_ratios(examples: DataFrame, max_entries: int) -> LikelihoodRatios:
-    bigrams = materialize(_shared_counts(examples))
+    bigrams = materialize(_shared_counts(examples, max_entries))
     n, share = F.col("n"), F.col("share")
     # A bigram seen once is not stored, so its whole count goes to the backoff.
     discount = F.when(n > 1, DISCOUNT).otherwise(1.0)
