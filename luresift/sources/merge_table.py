@@ -61,7 +61,7 @@ class MergeTable:
             files.make_folder(self.spark, f"{self.location}/{note.format(number=number)}")
         rows = rows.select(StructType.fromDDL(self.schema).names)
         writer = rows.withColumn("part", self.partition()).write.partitionBy("part") if self.partition else rows.write
-        versions.fill(writer.format("parquet"), self._folder(number))
+        versions.fill(writer.format("parquet").mode("append"), self._folder(number))
 
     def read(self) -> DataFrame:
         """The table after its last completed merge."""
