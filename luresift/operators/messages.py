@@ -11,14 +11,14 @@ from luresift.functions.text import clean, has_content
 from luresift.runtime import MEGABYTE, fills_cluster, spread
 
 
-def _spread_if_tiny(inbox: DataFrame) -> DataFrame:
-    # The shuffle that drops copies shares out any inbox but a tiny one, which Spark would coalesce.
+def spread_if_tiny(inbox: DataFrame) -> DataFrame:
+    """The shuffle that drops copies shares out any inbox but a tiny one, which Spark would coalesce."""
     return spread(inbox, "sms_id", bytes_per_core=2 * MEGABYTE)
 
 
 def distinct_messages(inbox: DataFrame) -> DataFrame:
     """One row per ``sms_id``. Copies are dropped within each task first, then across tasks."""
-    return _spread_if_tiny(inbox).dropDuplicates(["sms_id"])
+    return spread_if_tiny(inbox).dropDuplicates(["sms_id"])
 
 
 def without_blanks(messages: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def describe(inbox: DataFrame, **facts: Column) -> DataFrame:
 
     Copies are dropped after the facts are worked out, so a large inbox never shuffles its texts.
     """
-    readable = without_blanks(_spread_if_tiny(inbox))
+    readable = without_blanks(spread_if_tiny(inbox))
     return readable.withColumns(facts).select("sms_id", *facts).dropDuplicates(["sms_id"])
 
 
@@ -63,7 +63,7 @@ def itemize(inbox: DataFrame, items: Column, number: str, name: str) -> DataFram
 
     As in ``describe``, only the items are shuffled.
     """
-    found = _spread_if_tiny(inbox).select("sms_id", F.posexplode(items).alias(number, name))
+    found = spread_if_tiny(inbox).select("sms_id", F.posexplode(items).alias(number, name))
     return found.dropna(subset=name).withColumn(number, F.col(number) + 1).distinct()
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from luresift.functions import sender as rules
 from luresift.functions.common import DAY, computed_once, time_slot
 from luresift.operators.joins import lookup
+from luresift.operators.messages import spread_if_tiny
 from luresift.operators.registry import listing_steps
 from luresift.runtime import concurrently, materialize
 
@@ -96,12 +97,13 @@ def rate_as_of(messages: DataFrame, entries: DataFrame) -> DataFrame:
     day in which their brand part was known.
     """
     arrived_at = F.col("arrived_at")
+    day = time_slot(arrived_at, DAY)
+    senders = messages.groupBy("sender").agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     extent = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
-    dated = messages.withColumns(dict.fromkeys(["day", "first_day", "last_day"], time_slot(arrived_at, DAY)))
-    brands = with_sender_parts(dated.groupBy("sender").agg(*extent)).groupBy("brand_part").agg(*extent)
+    brands = with_sender_parts(senders).groupBy("brand_part").agg(*extent)
     small_sides = [partial(materialize, rows) for rows in (brands, listing_steps(entries))]
     periods = _known_periods(*concurrently(messages.sparkSession, small_sides))
-    parts = with_sender_parts(dated.drop("first_day", "last_day"))
+    parts = with_sender_parts(spread_if_tiny(messages)).withColumn("day", day)
     joined = lookup(parts, periods, ["brand_part", "day"], "left", ["sms_id"])
 
     def covers(period: Column) -> Column:
