@@ -33,7 +33,7 @@ def assert_encodes_like_the_library(codec, library, texts: list[str]) -> None:
 
 def test_random_mixes_of_everything_that_the_split_pattern_tells_apart(codec, library):
     draw = random.Random(0)
-    pieces = [*"aesZ1.,!'|<-éà×你😀٣²    \n\n\t\r\x0b\x00\x1c\x7f\x85\xa0  ́"]
+    pieces = [*"aesZ1.,!'|<-éà×你😀٣²    \n\n\t\r\x0b\x00\x1c\x7f\x85\xa0\u2003\u2028\u0301"]
     pieces += ["'s", "'ll", "'RE", "the", "ing", "<|endoftext|>", "<|endoftext"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(30_000)]
     assert_encodes_like_the_library(codec, library, texts)
