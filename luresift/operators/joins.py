@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luresift.runtime import MEGABYTE, materialize, small_table
+from luresift.runtime import MEGABYTE, materialize
 
 BROADCAST_BYTES = 32 * MEGABYTE
 
@@ -40,17 +40,19 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The keys are counted first, from
     ``keys`` if that is a cheaper source of them than ``rows``. Only busy keys are salted: their rows
-    are split by a hash of ``row_id`` (by default the whole row), and each piece gets its own copy of
-    the key's table rows. Spark's own skew handling would not do: it skips joins that are next to an
-    aggregation on the same key, as most of these are.
+    are split by a hash of ``row_id`` (by default the whole row) and of the partition that they come
+    from, which parts even equal rows and does not depend on their order. Each piece gets its own copy
+    of the key's table rows. Spark's own skew handling would not do: it skips joins that are next to
+    an aggregation on the same key, as most of these are.
     """
-    busy = _busy_keys(rows if keys is None else keys, on)
+    busy = busy_keys(rows if keys is None else keys, on)
     if not busy:
         return rows.join(table, on, how)
-    pieces = F.broadcast(small_table(rows.sparkSession, busy, "_key BIGINT, _pieces BIGINT"))
+    listed = ", ".join(f"({key_hash}L, {count}L)" for key_hash, count in busy)
+    pieces = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS busy(_key, _pieces)"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     n_pieces = F.coalesce("_pieces", F.lit(1))
-    row_hash = F.xxhash64(*row_id) if row_id else F.xxhash64(F.to_json(F.struct("*")))
+    row_hash = F.xxhash64(F.spark_partition_id(), *(row_id or [F.to_json(F.struct("*"))]))
     salted, copies = (
         side.withColumn("_key", key).join(pieces, "_key", "left").withColumn("_salt", salt).drop("_key", "_pieces")
         for side, salt in [(rows, F.pmod(row_hash, n_pieces)), (table, F.explode(F.sequence(F.lit(0), n_pieces - 1)))]
@@ -58,7 +60,7 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _busy_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
+def busy_keys(rows: DataFrame, on: list[str]) -> list[tuple[int, int]]:
     """The hashes of the keys that need several pieces, with that number; a few per shuffle partition at most."""
     most = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*on)).count().persist()

@@ -24,19 +24,20 @@ def test_lookup_equals_a_plain_join(spark, monkeypatch, how, broadcast_bytes):
     assert_same_rows(joins.lookup(rows, table, ["key"], how), rows.join(table, ["key"], how))
 
 
-def test_lookup_spreads_a_hot_key_when_nothing_is_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("n_distinct_rows", [6400, 1])
+def test_lookup_spreads_a_hot_key_when_nothing_is_broadcast(spark, monkeypatch, n_distinct_rows):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(6400, numPartitions=64).withColumn("key", F.lit(0))
+    rows = session.range(6400, numPartitions=64).withColumns({"id": F.col("id") % n_distinct_rows, "key": F.lit(0)})
     joined = joins.lookup(rows, session.range(5).toDF("key"), ["key"])
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 3200
 
 
 def test_only_busy_keys_are_salted_and_the_rows_are_never_checkpointed(spark):
     rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
-    ((_, n_pieces),) = joins._busy_keys(rows, ["key"])
+    ((_, n_pieces),) = joins.busy_keys(rows, ["key"])
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
     assert joins.salted_join(rows, spark.range(-1, 3).toDF("key"), ["key"], row_id=["id"]).count() == 3002
