@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from luresift.llm.arrays import portions
 from luresift.operators.components import connected_components
-from luresift.operators.joins import salted_join
+from luresift.operators.joins import busy_keys, salted_join
 from luresift.runtime import MEGABYTE, materialize
 
 
@@ -35,6 +35,14 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def join_documents(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join on ``document``, a key made of ``doc_id`` and ``text``, sharing out the copies of a much repeated row."""
+    # Such a row has a busy id, and ids are counted without reading a text.
+    if not busy_keys(rows, ["doc_id"]):
+        return rows.join(table, "document", how)
+    return salted_join(rows, table, ["document"], how, row_id=["document"])
+
+
 def keeping_columns(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``work`` to ``doc_id`` and ``text``, out of reach of the names of the other columns.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.functions.common import computed_once
-from luresift.llm.frames import document_key, fold_ascii, keeping_columns, whole_text
+from luresift.llm.frames import document_key, fold_ascii, join_documents, keeping_columns, whole_text
 from luresift.operators.joins import salted_join
 from luresift.runtime import materialize
 
@@ -66,8 +66,7 @@ def _reassemble(rows: DataFrame, lost: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lost")
     shortened = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
     return (
-        rows.withColumn("document", document_key())
-        .join(lost, "document", "left")
+        join_documents(rows.withColumn("document", document_key()), lost, "left")
         .withColumn("lines", _lines())
         .select(
             "doc_id",

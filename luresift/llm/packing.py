@@ -17,12 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.llm.arrays import ROW_BYTES, as_binaries, as_bytes, portions
 from luresift.llm.bpe import ID_TYPE, Codec
 from luresift.llm.frames import whole_text
+from luresift.operators.joins import busy_keys
 from luresift.runtime import MEGABYTE
 
 _PIECE_SCHEMA = (
@@ -62,8 +63,9 @@ def pack(docs: DataFrame, codec: Codec, layout: Layout = Layout(), pool_bytes: i
     lies at ``offset`` in sequence ``sequence_id``, which has the size ``tier`` and belongs to ``step_id``.
 
     Documents are dealt by hash into pools of about ``pool_bytes`` of text, which mixes the sources and
-    makes the result independent of file layout and task retries. All sequences are exactly full, except
-    for the last one of a pool.
+    makes the result independent of task retries. File layout matters only to the copies of a row that is
+    repeated often enough to crowd a task, which are dealt by their partitions. All sequences are exactly
+    full, except for the last one of a pool.
 
     A null or empty text is the end id alone, and a text longer than the longest tier is cut. Rows are
     packed one by one, also if they are repeated or lack an id. Other columns are ignored, and an empty
@@ -78,7 +80,7 @@ def pack(docs: DataFrame, codec: Codec, layout: Layout = Layout(), pool_bytes: i
             yield _pack_texts(portion, codec, layout, sequence_ids, step_ids)
 
     return (
-        texts.withColumn("lot", F.xxhash64("doc_id", "text"))
+        texts.withColumn("lot", _lot(texts))
         .withColumn("pool", F.pmod("lot", F.lit(math.ceil(n_bytes / pool_bytes))))
         .repartition("pool")
         .sortWithinPartitions("pool", "lot")
@@ -110,6 +112,17 @@ def attention_cost(sequence: Sequence[Piece]) -> int:
     return sum(piece.length**2 for piece in sequence)
 
 
+def _lot(texts: DataFrame) -> Column:
+    """The number that decides a row's pool and its place there."""
+    identity = ["doc_id", "text"]
+    lot = F.xxhash64(*identity)
+    # A much repeated row has a busy id, and ids are counted without reading a text.
+    if not busy_keys(texts, ["doc_id"]):
+        return lot
+    is_crowded = lot.isin([row_hash for row_hash, _ in busy_keys(texts, identity)])
+    return F.when(is_crowded, F.xxhash64(lot, F.spark_partition_id())).otherwise(lot)
+
+
 class _Waiting:
     """The pieces not yet placed, by length; a tier's own are those too long for the tier below."""
 

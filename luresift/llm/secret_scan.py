@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from luresift.functions.common import computed_once
 from luresift.llm import trigram_query
-from luresift.llm.frames import fold_ascii, keeping_columns, whole_text
+from luresift.llm.frames import fold_ascii, join_documents, keeping_columns, whole_text
 
 _SPANS = "ARRAY<STRUCT<start: INT, rule: INT, end: INT, kind: STRING>>"
 _TERMS = "ARRAY<STRUCT<trigram: STRING, rule: INT, alternative: INT, n_trigrams: INT>>"
@@ -78,7 +78,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     secrets = F.sort_array(F.concat(*found)).alias("secrets")
 
     def verify(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("document", _document_hash()).join(candidates(index, rules), "document", "left")
+        marked = join_documents(rows.withColumn("document", _document_hash()), candidates(index, rules), "left")
         return marked.select(*rows.columns, secrets)
 
     return keeping_columns(docs, verify)

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from luresift.llm.arrays import as_bytes, offsets_of, places_in_rows, row_numbers, split_words
-from luresift.llm.frames import document_key, keeping_columns, least_in_component, whole_text, with_computed
+from luresift.llm.frames import (
+    document_key,
+    join_documents,
+    keeping_columns,
+    least_in_component,
+    whole_text,
+    with_computed,
+)
 from luresift.operators.components import lowest_reachable
 from luresift.operators.joins import salted_join
 from luresift.runtime import materialize
@@ -64,11 +71,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     That is the row with the smallest id. A hash of the text breaks ties, and of repeated rows one stays.
     """
     grouped = _with_representatives(docs, shingle_words, max_distance)
-    keepers = grouped.where(F.col("document") == F.col("representative")).select("document")
+    keepers = grouped.where(F.col("document") == F.col("representative")).select("document").distinct()
     repeat_number = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("others")))
 
     def keep(rows: DataFrame) -> DataFrame:
-        kept = rows.withColumn("document", document_key()).join(keepers, "document", "left_semi")
+        kept = join_documents(rows.withColumn("document", document_key()), keepers, "left_semi")
         return kept.withColumn("number", repeat_number).where(F.col("number") == 1).select(rows.columns)
 
     return keeping_columns(docs, keep)
