@@ -28,7 +28,7 @@ from luresift.llm.count_exchange import REQUEST_SCHEMA, Exchange, pack, totals_o
 from luresift.llm.frames import whole_text
 from luresift.runtime import MEGABYTE, materialize
 
-_BLOCK_SCHEMA = "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, tokens BINARY, token_keys BINARY, n_tokens BIGINT"
+_BLOCK_SCHEMA = "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, tokens BINARY, token_keys BINARY, n_grams BIGINT"
 _SCORE_SCHEMA = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
     "base_score DOUBLE, score DOUBLE"
@@ -58,13 +58,13 @@ def score_documents(
     texts = docs.select(F.col("doc_id").cast("long"), held_out, whole_text().alias("text"))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_tokenize, portions(batches, "text", block_bytes))
+        return (_tokenize(portion, order) for portion in portions(batches, "text", block_bytes))
 
     # The checkpoint pins the blocks' numbers and contents, on which the answers depend.
     numbered = texts.mapInArrow(to_blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(numbered)
-    n_tokens = blocks.select(F.sum("n_tokens")).first()[0] or 0
-    n_hubs = math.ceil(order * n_tokens * _BYTES_PER_GRAM / block_bytes)
+    n_grams = blocks.select(F.sum("n_grams")).first()[0] or 0
+    n_hubs = math.ceil(n_grams * _BYTES_PER_GRAM / block_bytes)
     exchange = Exchange.with_hubs(max(n_hubs, docs.sparkSession.sparkContext.defaultParallelism), max_fan_out)
 
     def to_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def score_documents(
     return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(score_block, _SCORE_SCHEMA)
 
 
-def _tokenize(texts: pa.RecordBatch) -> pa.RecordBatch:
+def _tokenize(texts: pa.RecordBatch, order: int) -> pa.RecordBatch:
     words, offsets = split_words(pc.ascii_lower(texts["text"]))
     words = words.dictionary_encode()
     marks = np.tile([START, END], texts.num_rows)
@@ -94,11 +94,18 @@ def _tokenize(texts: pa.RecordBatch) -> pa.RecordBatch:
             "held_out": pa.ListArray.from_arrays([0, texts.num_rows], texts["held_out"]),
             "tokens": [pack(tokens)],
             "token_keys": [pack(token_keys)],
-            "n_tokens": [len(tokens)],
+            "n_grams": [_most_grams(tokens, len(token_keys), order)],
         }
     )
 
 
+def _most_grams(tokens: np.ndarray, n_distinct: int, order: int) -> int:
+    """A bound on the keys that a block sends. Tokens and pairs are counted; longer n-grams seldom repeat."""
+    pairs = np.sort(tokens[:-1].astype(np.int64) * n_distinct + tokens[1:])
+    per_order = [n_distinct, 1 + np.count_nonzero(np.diff(pairs)), *[len(tokens)] * (order - 2)]
+    return sum(per_order[:order])
+
+
 class _OpenBlock(NamedTuple):
     """A block's tokens as a ragged array by text, and its n-grams."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from luresift.llm import queries
 from luresift.llm.backoff_automaton import END, START, Automaton, Totals, list_grams
 from luresift.llm.count_exchange import Exchange
-from luresift.llm.lm_scoring import score_documents
+from luresift.llm.lm_scoring import _most_grams, score_documents
 from tests.llm.brute_force import NgramModel, words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_awkward_columns
 
@@ -43,6 +43,14 @@ def test_no_sender_talks_to_more_hubs_than_the_fan_out():
     assert exchange.request(7, keys, np.ones(len(keys), int)).num_rows == 272
 
 
+def test_hubs_are_planned_for_the_keys_that_a_block_sends():
+    tokens = np.array([START, *np.random.default_rng(0).integers(2, 20, 5000), END])
+    orders = list_grams(tokens, np.arange(20, dtype=np.uint64), np.ones(len(tokens), bool), order=3)
+    singles, pairs, triples = np.cumsum([len(grams.key) for grams in orders])
+    assert [_most_grams(tokens, 20, order) for order in (1, 2)] == [singles, pairs]
+    assert _most_grams(tokens, 20, 3) >= triples
+
+
 def test_the_probabilities_in_every_state_add_up_to_one():
     draw, unknown = np.random.default_rng(0), 8
     tokens = np.concatenate([[START, *draw.integers(2, unknown, size), END] for size in range(12)])
