@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import xxhash
 
@@ -117,3 +118,61 @@ class NgramModel:
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(*event)) for event in self.events(text))
+
+
+def repeated_words(texts: Sequence[str | None], window: int) -> list[list[bool]]:
+    """For each word of each text, whether it lies in a window that occurs more than once."""
+    split = [words(text) for text in texts]
+    windows = [[tuple(each[at : at + window]) for at in range(len(each) - window + 1)] for each in split]
+    counts = Counter(run for runs in windows for run in runs)
+    marks = [[False] * len(each) for each in split]
+    for marked, runs in zip(marks, windows, strict=True):
+        for at in (at for at, run in enumerate(runs) if counts[run] > 1):
+            marked[at : at + window] = [True] * window
+    return marks
+
+
+def conversation_report(rows: Sequence[tuple[int | None, str | None, str | None]]) -> tuple:
+    """The counts, audit and digest of one conversation, by trying every edit after every other.
+
+    Of the ways that end in the same role, all those of least cost are followed further.
+    """
+    turns = sorted((number is not None, number or 0, role or "", text or "") for number, role, text in rows)
+    seen, faults = set(), []
+    for *_, role, text in turns:
+        cut_off = "truncated" if words(text) and words(text)[-1][-1] not in ".!?" else None
+        faults.append("blank" if not words(text) else "duplicate" if (role, text) in seen else cut_off)
+        seen.add((role, text))
+
+    def extended(ways: list, options: list) -> list:
+        longer = [
+            (cost + price, audit + letter, added[-1][0][:1] if added else last, lines + added)
+            for cost, audit, last, lines in ways
+            for price, letter, added in options
+            if not added or last + added[0][0][:1] in ("^s", "^u", "su", "ua", "au")
+        ]
+        least = {way[2]: way[0] for way in sorted(longer, reverse=True)}
+        return list({way for way in longer if way[0] == least[way[2]]})
+
+    def with_inserts(ways: list) -> list:
+        for _ in range(3):
+            ways = extended(ways, [(0, "", ()), *((2, "I", ((role, ""),)) for role in ("user", "assistant"))])
+        return ways
+
+    ways = with_inserts([(0, "", "^", ())])
+    for (*_, role, text), fault in zip(turns, faults, strict=True):
+        options, fee = [(3, "D", ())], fault == "truncated"
+        if fault in (None, "truncated"):
+            options.append((fee, "K", ((role, text),)))
+            options += [(fee + 2, "R", ((new, text),)) for new in ("user", "assistant")]
+        ways = with_inserts(extended(ways, options))
+    cost, audit, _, lines = min(way for way in ways if way[2] in "^a")
+    numbers = {number for known, number, *_ in turns if known}
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(faults.count, ("blank", "duplicate", "truncated")),
+        sum(one[2][:1] + other[2][:1] not in ("su", "ua", "au") for one, other in pairwise(turns)),
+        cost,
+        audit,
+        hashlib.sha256("\n".join(map(":".join, lines)).encode()).hexdigest(),
+    )
