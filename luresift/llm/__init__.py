@@ -1,16 +1,19 @@
 """Preparing text corpora for language-model training. Nothing else in the library depends on this package.
 
-``quality``          rule cascade, ordered by rejections per unit of cost
-``line_dedup``       removal of lines that many documents share
-``simhash``          near-duplicate documents
-``embedding_dedup``  near-duplicate vectors
-``secret_scan``      finding and masking credentials
-``toxicity``         toxicity scores from a pair of Kneser-Ney models
-``lm_scoring``       log-probabilities under an n-gram model of the whole corpus
-``bpe``              byte-level BPE encoding and decoding
-``packing``          training sequences of several lengths
-``warc``             dictionary-compressed web archives
-``queries``          each of these as a report over a folder of tables
+``quality``              rule cascade, ordered by rejections per unit of cost
+``filter_audit``         what each filter removes, in every order of the filters
+``line_dedup``           removal of lines that many documents share
+``substring_dedup``      removal of passages that occur more than once
+``simhash``              near-duplicate documents
+``embedding_dedup``      near-duplicate vectors
+``secret_scan``          finding and masking credentials
+``toxicity``             toxicity scores from a pair of Kneser-Ney models
+``lm_scoring``           log-probabilities under an n-gram model of the whole corpus
+``conversation_repair``  cheapest edits that make chat transcripts well-formed
+``bpe``                  byte-level BPE encoding and decoding
+``packing``              training sequences of several lengths
+``warc``                 dictionary-compressed web archives
+``queries``              each of these as a report over a folder of tables
 
 A table of documents has an integer ``doc_id`` and a ``text``. Either may be null, and neither need be
 unique. A word is a run of characters other than ASCII white space. Where an operator is said to add

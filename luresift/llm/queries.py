@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from luresift.llm import (
     bpe,
     embedding_dedup,
+    filter_audit,
     line_dedup,
     lm_scoring,
     packing,
     quality,
     secret_scan,
     simhash,
+    substring_dedup,
     text_measures,
     toxicity,
     warc,
@@ -124,3 +126,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = packing.pack(spark.read.parquet(f"{data_dir}/documents.parquet"), bpe.Codec(bpe.default_tokenizer()))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and the digest of the words that stay."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\x09-\x0D]", " "))
+    cleaned = substring_dedup.drop_repeated_passages(docs, window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, at every step of each of their 120 orders."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents", "doc_id"), labels)

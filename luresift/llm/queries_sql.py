@@ -90,3 +90,44 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[{_SPACE}]',
            AND word_chars BETWEEN 2 * n_words AND 20 * n_words AS kept
 FROM texts LEFT JOIN per_text USING (doc_id)
 """
+
+DEDUPLICATED_PASSAGES = f"""
+WITH split AS (SELECT doc_id, {_words(_TEXT)} AS words FROM documents),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS wording FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+counted AS (SELECT *, count(wording) OVER (PARTITION BY wording) > 1 AS recurs FROM windows),
+judged AS (SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM counted)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+beginnings(filter_order) AS (
+    SELECT '' UNION ALL SELECT filter_order || letter FROM beginnings, letters WHERE NOT contains(filter_order, letter)),
+steps AS (SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM beginnings WHERE length(filter_order) = 5),
+texts AS (SELECT doc_id, coalesce(source, '') AS part, {_TEXT} AS body, {_words(_TEXT)} AS words FROM documents),
+tested AS (
+    SELECT doc_id, part,
+           concat(if(len(words) < 50, 'A', ''), if(100 * list_unique(words) < 65 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts),
+followed AS (
+    SELECT part, filter_order, step, failed, quality, toxic,
+           coalesce(list_filter([1, 2, 3, 4, 5], lambda n: contains(failed, filter_order[n]))[1], 6) AS leaves_at
+    FROM tested LEFT JOIN (SELECT doc_id, quality, toxic FROM labels) USING (doc_id), steps),
+counted AS (
+    SELECT part, filter_order, step, count(*) FILTER (leaves_at > step) AS kept,
+           count(*) FILTER (leaves_at = step) AS removed,
+           count(*) FILTER (leaves_at < step AND contains(failed, filter_order[step])) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (leaves_at = step AND quality = 1) AS good_lost,
+           count(*) FILTER (leaves_at = step AND toxic = 1) AS toxic_lost
+    FROM followed GROUP BY part, filter_order, step)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""

@@ -88,9 +88,12 @@ def write_tables(folder: Path, empty: bool = False) -> str:
     ids = [(at - 5) * 2**33 + at for at in range(len(texts))]
     clashing = {name: [name] * len(ids) for name in ("kept", "score", "n_lines", "ids", "others")}
     vectors = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], *[[1.0, at / 50] for at in range(len(ids) - 5)]]
+    sources = [["web", "books", None, "", "web"][at % 5] for at in range(len(ids))]
+    marks = [[0, 1, 0, None][at % 4] for at in range(len(ids))]
+    lengths = [text and len(text) or None for text in texts]
     tables = {
-        "documents": {"doc_id": ids, "text": texts, "n_chars": [text and len(text) or None for text in texts]},
-        "labels": {"doc_id": ids, "toxic": [[0, 1, 0, None][at % 4] for at in range(len(ids))]},
+        "documents": {"doc_id": ids, "text": texts, "source": sources, "n_chars": lengths},
+        "labels": {"doc_id": ids, "toxic": marks, "quality": marks[::-1]},
         "pages": {"page_id": ids, "url": [None, *(f"http://example.com/{at}" for at in ids[1:])], "html": texts},
         "embeddings": {"vec_id": ids, "embedding": vectors, "label": [[1, 2, None][at % 3] for at in range(len(ids))]},
     }

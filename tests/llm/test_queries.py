@@ -34,6 +34,7 @@ COLUMNS = {
         "doc_id int64, start int64, length int64, ids_crc32 int64, doc_tokens int64, sequence_id int64, "
         "offset int64, tier int64, step_id int64"
     ),
+    "deduplicated_passages": "doc_id int64, n_words int64, n_removed int64, kept_sha256 string",
 }
 INPUTS = {"doc_id": "documents", "page_id": "pages", "vec_id": "embeddings"}
 
@@ -78,7 +79,7 @@ def test_a_report_has_its_columns_and_covers_every_row(report, name, data_dir):
     assert sorted(reported) == sorted(pq.read_table(f"{data_dir}/{INPUTS[key]}.parquet")[key].to_pylist())
 
 
-@pytest.mark.parametrize("name", [name for name in COLUMNS if hasattr(queries_sql, name.upper())])
+@pytest.mark.parametrize("name", [name for name in vars(queries) if hasattr(queries_sql, name.upper())])
 def test_a_report_equals_its_statement(report, name, data_dir):
     assert_same_rows(report, run_sql(getattr(queries_sql, name.upper()), data_dir))
 
