@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from luresift.jobs import corpus as corpus_job
+from luresift.jobs import families
 from luresift.jobs import reviews as review_jobs
 from luresift.operators import corpus, feeds, profile, splits
 from luresift.runtime import materialize, new_work_folder
@@ -105,3 +106,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled message's weight when both classes are to count equally."""
     return splits.with_class_weight(LABELLED.load(spark, data_dir)).select("msg_id", "label", "class_rows", "weight")
+
+
+def template_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the family job: each labelled message's family of like wording, and whether it leaks into the test."""
+    return families.group(spark, LABELLED.under(data_dir), new_work_folder(spark, "families"))

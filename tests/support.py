@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from luresift.runtime import small_table
+from luresift.sources import versions
 from luresift.sources.tables import Table
 
 
@@ -50,6 +51,11 @@ def read_rows(table: Table, data_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(table.under(data_dir)).to_pylist()]
 
 
+def published(spark: SparkSession, location: Path) -> list:
+    """The rows of a table that a job has stored."""
+    return spark.read.parquet(versions.current(spark, str(location))).collect()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
