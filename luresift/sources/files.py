@@ -55,6 +55,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def make_file(spark: SparkSession, location: str) -> None:
+    """Create an empty file at ``location`` unless there is one."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def size(spark: SparkSession, locations: list[str]) -> int:
     """The bytes in and below all ``locations``."""
     resolved = (_resolve(spark, location) for location in locations)

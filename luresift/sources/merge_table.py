@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from luresift.errors import MissingInputError
 from luresift.runtime import SPLIT_BYTES, small_table
 from luresift.sources import files, versions
 
@@ -46,7 +47,7 @@ class MergeTable:
     def loads(self, pattern: str = "*") -> set[str]:
         """The names of the completed loads that match a glob pattern."""
         notes = (note.split("/")[-2:] for note in files.matching(self.spark, f"{self.location}/_loads/{pattern}/*"))
-        return {name for name, number in notes if versions.is_complete(self.spark, self._folder(int(number)))}
+        return {name for name, number in notes if self._is_complete(int(number))}
 
     def merge(self, rows: DataFrame, load: str | None = None) -> None:
         """Merge ``rows`` in, unless a load of this name is already recorded."""
@@ -75,6 +76,11 @@ class MergeTable:
             folders = [part for folder in folders for part in files.matching(self.spark, f"{folder}/{pattern}")]
         return self._scan(folders)
 
+    def partitions(self) -> set[str]:
+        """The values of ``partition`` that have rows, as text."""
+        patterns = (f"{self._folder(segment.last)}/part=*" for segment in self._segments())
+        return {part.rpartition("=")[2] for pattern in patterns for part in files.matching(self.spark, pattern)}
+
     def _compact(self) -> None:
         while len(newest := list(islice(self._segments(), self.compact_every))) == self.compact_every:
             spans, folders = [last - first + 1 for first, last in newest], [self._folder(last) for _, last in newest]
@@ -88,12 +94,18 @@ class MergeTable:
         number = versions.last_claimed(self.spark, self.location)
         while number:
             first = number
-            if versions.is_complete(self.spark, self._folder(number)):
+            if self._is_complete(number):
                 for note in files.matching(self.spark, f"{self.location}/_replaces/{number}/*"):
                     first = int(note.rpartition("/")[2])
                 yield _Segment(first, number)
             number = first - 1
 
+    def _is_complete(self, number: int) -> bool:
+        folder = self._folder(number)
+        if not files.exists(self.spark, folder):
+            raise MissingInputError(f"The folder {folder} is part of its table's record, but is gone. Restore it.")
+        return versions.is_complete(self.spark, folder)
+
     def _folder(self, number: int) -> str:
         return versions.folder_of(self.location, number)
 

@@ -3,7 +3,8 @@
 Every write goes to a new numbered folder, ``<location>/v00000001`` and so on, and counts only once
 Spark has put its ``_SUCCESS`` marker there. Readers take the newest complete folder, so they never
 see half-written output, and a failed rerun leaves the earlier result in place. Nothing is deleted:
-expiring old versions is left to the retention policy of the storage.
+expiring the old versions of a published table is left to the retention policy of the storage. The
+versions of a ``MergeTable`` add up instead of replacing each other, and must stay.
 """
 
 from __future__ import annotations
@@ -54,10 +55,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def last_claimed(spark: SparkSession, location: str) -> int:
-    """The highest version number in use, found without a listing; no folder before it may be missing."""
+    """The highest version number in use, found without a listing, even if folders before it are gone."""
 
     def is_free(number: int) -> bool:
-        return not files.exists(spark, folder_of(location, number))
+        return not any(files.exists(spark, place) for place in _claim_places(location, number))
 
     limit = 1
     while not is_free(limit):
@@ -68,19 +69,33 @@ def last_claimed(spark: SparkSession, location: str) -> int:
 def claim(spark: SparkSession, location: str) -> int:
     """Create the folder after ``last_claimed``, so that its number is never given out again."""
     number = last_claimed(spark, location) + 1
-    files.make_folder(spark, folder_of(location, number))
+    for place in _claim_places(location, number):
+        files.make_folder(spark, place)
     return number
 
 
+def _claim_places(location: str, number: int) -> list[str]:
+    return [folder_of(location, number), f"{location}/_claims/{number}"]
+
+
 def fill(writer: DataFrameWriter, folder: str) -> None:
     """Let ``writer`` fill the folder of a new version and mark it complete."""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
 
+def next_folder(spark: SparkSession, location: str) -> str:
+    """The folder after the newest one that was begun."""
+    return folder_of(location, 1 + max((int(begun[-_DIGITS:]) for begun in begun_versions(spark, location)), default=0))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a version count that was written by other means than ``fill``."""
+    files.make_file(spark, folder + _MARKER)
+
+
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Make ``rows`` the content of the Parquet table at ``location``; returns them as stored."""
     spark = rows.sparkSession
-    last = max((int(begun[-_DIGITS:]) for begun in begun_versions(spark, location)), default=0)
-    folder = folder_of(location, last + 1)
+    folder = next_folder(spark, location)
     fill(rows.write.format("parquet"), folder)
     return spark.read.schema(rows.schema).parquet(folder)

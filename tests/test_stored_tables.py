@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,19 @@ def test_a_reader_of_some_partitions_opens_no_other_files(spark, tmp_path):
         table.merge(counts(spark, a=start, b=start + 1, c=start + 2))
     assert sorted(row.n for row in table.read_uncombined([0, 2]).collect()) == [0, 2, 3, 5, 6, 8]
     assert not table.read_uncombined([]).inputFiles()
+
+
+def test_a_table_that_has_lost_a_folder_never_reads_short(spark, tmp_path):
+    def copy_without(folder: str) -> MergeTable:
+        shutil.copytree(tmp_path / "table", tmp_path / folder, ignore=shutil.ignore_patterns(folder))
+        return summing_table(spark, tmp_path / folder, compact_every=2)
+
+    for number in range(3):
+        summing_table(spark, tmp_path / "table", compact_every=2).merge(counts(spark, a=1), f"load-{number}")
+    compacted_away = copy_without("v00000001")
+    compacted_away.merge(counts(spark, a=1), "load-3")
+    assert dict(compacted_away.read().collect()) == {"a": 4}
+    with pytest.raises(MissingInputError, match="v00000001"):
+        compacted_away.merge(counts(spark, a=1), "load-0")
+    with pytest.raises(MissingInputError, match="v00000004"):
+        copy_without("v00000004").read()
