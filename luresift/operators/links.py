@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from luresift.functions.contacts import host_and_parents, link_host, links
 from luresift.functions.text import has_content, strip
+from luresift.operators.edit_distance import within_two_edits
 from luresift.operators.joins import lookup
-from luresift.operators.messages import itemize
+from luresift.operators.messages import itemize, spread_if_tiny
+from luresift.runtime import materialize
 
 
 def message_links(inbox: DataFrame) -> DataFrame:
@@ -39,3 +41,27 @@ def rate_links(found: DataFrame, checks: DataFrame) -> DataFrame:
         .agg(F.max(listing).alias("nearest"))
         .select(*link, "nearest.listed_host", F.coalesce("nearest.rating", F.lit("unknown")).alias("rating"))
     )
+
+
+def linked_hosts(inbox: DataFrame) -> DataFrame:
+    """``(host, n_messages, first_seen)`` for every host that a message links to."""
+    found = spread_if_tiny(inbox).select("sms_id", "arrived_at", F.explode(links(F.col("text"))).alias("link"))
+    mentions = found.select("sms_id", "arrived_at", link_host(F.col("link")).alias("host")).dropna(subset="host")
+    spread = F.count_distinct("sms_id").alias("n_messages"), F.min("arrived_at").alias("first_seen")
+    return mentions.groupBy("host").agg(*spread)
+
+
+def lookalikes(hosts: DataFrame, checks: DataFrame) -> DataFrame:
+    """Pair each of ``linked_hosts`` that has no reputation with all checked hosts one or two edits away.
+
+    A match with a clean host is likely an imitation of it, and one with a malicious host a respelling that
+    dodges its listing. ``match_rank`` counts a host's matches from the nearest.
+    """
+    hosts, ratings = materialize(hosts), materialize(latest_ratings(checks))
+    domains = hosts.select("host", F.explode(host_and_parents(F.col("host"))).alias("listed_host"))
+    unrated = materialize(hosts.join(lookup(domains, ratings, ["listed_host"], "left_semi"), "host", "left_anti"))
+    pairs = within_two_edits(unrated.select("host"), ratings.select("listed_host"))
+    rank = F.row_number().over(Window.partitionBy("host").orderBy("distance", "checked_host")).alias("match_rank")
+    matches = materialize(pairs.toDF("host", "checked_host", "distance"))
+    rated = lookup(matches, ratings.toDF("checked_host", "rating"), ["checked_host"], row_id=["host"])
+    return rated.join(unrated, "host").select(*matches.columns, "rating", rank, "n_messages", "first_seen")

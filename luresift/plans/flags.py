@@ -49,6 +49,11 @@ def link_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.rate_links(embedded_links(spark, data_dir), HOST_CHECKS.load(spark, data_dir))
 
 
+def lookalike_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked hosts without a reputation, each with the checked hosts whose names are one or two edits away."""
+    return links.lookalikes(links.linked_hosts(INBOX.load(spark, data_dir)), HOST_CHECKS.load(spark, data_dir))
+
+
 def red_flag_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red flags that each message raises, with severity, evidence and an explanation."""
     return flags.checklist(INBOX.load(spark, data_dir))

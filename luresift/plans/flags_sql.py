@@ -25,16 +25,33 @@ SELECT *, nullif(rtrim(regexp_extract(regexp_replace(lower(link), '^(https?://)?
 FROM links
 """
 
+_RATINGS = f"""
+SELECT lower({shared.stripped("host")}) AS listed_host, rating FROM host_reputation
+WHERE listed_host <> '' AND rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY listed_host ORDER BY checked_at DESC, check_id DESC) = 1
+"""
+
 LINK_REPUTATION = f"""
-WITH ratings AS (
-    SELECT lower({shared.stripped("host")}) AS listed_host, rating FROM host_reputation
-    WHERE listed_host <> '' AND rating IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY listed_host ORDER BY checked_at DESC, check_id DESC) = 1)
+WITH ratings AS ({_RATINGS})
 SELECT sms_id, link_no, host, listed_host, coalesce(rating, 'unknown') AS rating
 FROM ({EMBEDDED_LINKS}) LEFT JOIN ratings ON ends_with('.' || host, '.' || listed_host)
 QUALIFY row_number() OVER (PARTITION BY sms_id, link_no ORDER BY length(listed_host) DESC) = 1
 """
 
+# DuckDB counts edits in bytes. Linked hosts are ASCII, so one byte can stand for any other code point.
+LOOKALIKE_HOSTS = f"""
+WITH unrated AS (
+    SELECT host, count(DISTINCT sms_id) AS n_messages, min(arrived_at) AS first_seen
+    FROM ({LINK_REPUTATION}) JOIN ({READABLE_MESSAGES}) USING (sms_id)
+    WHERE listed_host IS NULL AND host IS NOT NULL GROUP BY host),
+compared AS (
+    SELECT *, levenshtein(host, regexp_replace(listed_host, '[^[:ascii:]]', '?', 'g'))::INT AS distance
+    FROM unrated, ({_RATINGS}))
+SELECT host, listed_host AS checked_host, distance, rating,
+       (row_number() OVER (PARTITION BY host ORDER BY distance, listed_host))::INT AS match_rank, n_messages, first_seen
+FROM compared WHERE distance IN (1, 2)
+"""
+
 # The checklist without the free wording of its explanations.
 RAISED_FLAGS = f"""
 SELECT sms_id, flag_no, flag, severity, if(flag = 'url', NULL, matches[flag_no]) AS evidence

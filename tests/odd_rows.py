@@ -90,6 +90,8 @@ HOST_CHECKS = [
     (8, "bit.ly", "suspicious", moment(-1)),
     (9, None, "malicious", moment(0)),
     (10, " ", "malicious", moment(0)),
+    (11, "hotprize.example", "malicious", moment(0)),
+    (12, "nötprizé.example", "clean", moment(0)),
 ]
 
 FEED_SOURCES = [
@@ -154,10 +156,10 @@ def _labelled(draw: random.Random) -> list[tuple]:
 
 
 def _reviews(draw: random.Random) -> list[tuple]:
-    reviewed = [17, *(row[0] for row in draw.sample(INBOX, 60))]
+    reviewed, labels = [17, *(row[0] for row in draw.sample(INBOX, 60))], [0, 0, 1, 1, None, 2]
     rows = [
-        (review_id, draw.choice(reviewed), 1, draw.choice([0, 0, 1, 1, None, 2]), moment(6, minutes=draw.randrange(3)))
-        for review_id in draw.sample(range(10**10), 120)
+        (number, draw.choice(reviewed), number % 5, draw.choice(labels), moment(6, minutes=draw.randrange(3)))
+        for number in draw.sample(range(10**10), 120)
     ]
     return rows + rows[:10]
 
