@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from luresift.errors import JobError
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import INBOX
-from luresift.streaming.runner import run_batches
+from luresift.streaming.runner import run_batches, with_recent_firsts
 
 
 def deliveries_table(spark: SparkSession, output: str) -> MergeTable:
@@ -49,6 +49,5 @@ def start(
         clock.merge(_newest(rows), load)
 
     messages = INBOX.stream(spark, inbox, whole_backlog=True)
-    firsts = messages.withWatermark("arrived_at", f"{window_minutes} minutes").dropDuplicates(["sms_id", "arrived_at"])
-    both = firsts.withColumn("is_first", F.lit(True)).unionByName(messages.withColumn("is_first", F.lit(False)))
-    return run_batches(both, process, output, interval)
+    marked = with_recent_firsts(messages, F.col("arrived_at"), f"{window_minutes} minutes")
+    return run_batches(marked, process, output, interval)

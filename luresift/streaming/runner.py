@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from luresift.functions.common import DAY
 from luresift.runtime import on_one_machine
 
 # These jobs remember ids and digests for good, which outgrows the default in-memory state store.
@@ -21,6 +22,9 @@ _STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+# Spark's first watermark is the Unix epoch. Moved on by this much, no instant since the year 1 begins behind it.
+_HEAD_START_MICROS = 2000 * 365 * DAY * 1_000_000
+
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
@@ -51,6 +55,17 @@ def first_deliveries(messages: DataFrame, forget_after: str | None = None) -> Da
     return clocked.dropDuplicatesWithinWatermark(["sms_id"]).drop("seen_at")
 
 
+def with_recent_firsts(messages: DataFrame, moment: Column, window: str) -> DataFrame:
+    """Every row of a message stream with ``is_first`` false, and each message's first once more with it true.
+
+    Copies must share their ``moment``. An id is forgotten when the stream has moved ``window`` past that, and
+    a row from further back is never a first. Spark would drop it unseen; here the caller can set it aside.
+    """
+    clocked = messages.withColumn("moment", F.timestamp_micros(F.unix_micros(moment) + _HEAD_START_MICROS))
+    firsts = clocked.withWatermark("moment", window).dropDuplicates(["sms_id", "moment"]).drop("moment")
+    return firsts.withColumn("is_first", F.lit(True)).unionByName(messages.withColumn("is_first", F.lit(False)))
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, str], None],

@@ -228,3 +228,11 @@ def test_late_messages_extend_and_join_stored_bursts(spark, odd_dir, tmp_path):
     assert bursts_after(659) == [(30, 5), (210, 3), (599, 3)]
     assert bursts_after(180) == [(30, 9), (599, 3)]
     assert bursts_after(0, 261) == [(0, 10), (599, 3)]
+
+
+def test_arrivals_at_and_before_the_epoch_are_passed_on(spark, odd_dir, tmp_path):
+    run = Run(spark, CASES["first_deliveries"], odd_dir, tmp_path)
+    arrivals = [moment().replace(year, 1, 1) for year in (1970, 1950, 2023)]
+    run.land([(sms_id, 1, None, "hello", None, arrived) for sms_id, arrived in enumerate(arrivals)] * 2)
+    run.start().awaitTermination()
+    assert sorted(row.sms_id for row in redeliveries.deliveries_table(spark, run.output).read().collect()) == [0, 1, 2]
