@@ -11,8 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 from luresift.jobs import sightings
 from luresift.plans.corpus import CORPUS_COLUMNS
 from luresift.runtime import new_work_folder
-from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, scam_bursts, verdicts
+from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY, REGISTRY_CHANGES
+from luresift.streaming import (
+    closed_hours,
+    feed_ingest,
+    hourly,
+    live_feed,
+    live_registry,
+    new_texts,
+    redeliveries,
+    scam_bursts,
+    verdicts,
+)
 from luresift.streaming.replay import replay
 
 
@@ -34,6 +44,21 @@ def stream_analyze_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.verdicts_table(spark, _judge_stream(spark, data_dir, verdicts.start)).read()
 
 
+def stream_live_registry_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's verdict under the registry at its arrival, when messages and changes are two streams."""
+    inputs = (table.under(data_dir) for table in (INBOX, REGISTRY_CHANGES, MODEL_TERMS))
+    output = new_work_folder(spark, "stream")
+    live_registry.start(spark, *inputs, output, REGISTRY.under(data_dir)).awaitTermination()
+    return live_registry.verdicts_table(spark, output).read().select(live_registry.VERDICT_COLUMNS)
+
+
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final verdict figures of every hour that has closed when the inbox has streamed by day by day."""
+    archive, model, registry = (table.under(data_dir) for table in (INBOX, MODEL_TERMS, REGISTRY))
+    output = new_work_folder(spark, "stream")
+    return closed_hours.backfill(spark, archive, f"{output}/landing", model, output, registry)
+
+
 def stream_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live verdict counts per hour of sending, late messages included."""
     return hourly.hourly_table(spark, _judge_stream(spark, data_dir, hourly.start)).read()

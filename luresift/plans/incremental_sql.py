@@ -1,12 +1,18 @@
 """The final tables of ``incremental`` as single DuckDB queries over all input."""
 
 from luresift.plans.corpus_sql import BUILD_CORPUS
-from luresift.plans.inputs_sql import DISTINCT_MESSAGES, JUDGED_MESSAGES, READABLE_MESSAGES
+from luresift.plans.inputs_sql import DISTINCT_MESSAGES, JUDGED_MESSAGES, READABLE_MESSAGES, SCORED_MESSAGES, verdict
+from luresift.plans.senders_sql import SENDER_CHECK_AS_OF
 
 STREAM_ANALYZE_INBOX = f"""
 SELECT sms_id, language, scam_prob, pred, risk_band, flags, sender_verdict, verdict FROM ({JUDGED_MESSAGES})
 """
 
+STREAM_LIVE_REGISTRY_VERDICTS = f"""
+SELECT sms_id, sender_key, score, sender_verdict, scam_prob, pred, {verdict()} AS verdict
+FROM ({SCORED_MESSAGES}) JOIN ({SENDER_CHECK_AS_OF}) USING (sms_id)
+"""
+
 STREAM_HOURLY_VERDICTS = f"""
 SELECT date_trunc('hour', sent_at) AS hour_start, verdict, count(*) AS n_messages,
        count(*) FILTER (len(flags) > 0) AS n_flagged, avg(scam_prob) AS mean_scam_prob
@@ -41,6 +47,19 @@ SELECT arrival_day, cutoff, count(*) FILTER (timed AND (cutoff IS NULL OR sent_a
 FROM with_cutoff GROUP BY ALL
 """
 
+STREAM_CLOSED_HOURS = f"""
+WITH timed AS (SELECT * FROM ({DISTINCT_MESSAGES}) WHERE sent_at <= arrived_at),
+hours AS (
+    SELECT date_trunc('hour', sent_at) AS hour_start, verdict, count(*) AS n_messages,
+           count(DISTINCT recipient_id) AS n_recipients
+    FROM ({JUDGED_MESSAGES}) JOIN ({STREAM_LATE_ROWS}) USING (arrival_day)
+    WHERE sent_at <= arrived_at AND (cutoff IS NULL OR sent_at > cutoff) GROUP BY ALL),
+dated AS (
+    SELECT *, (SELECT min(arrival_day) FROM timed WHERE sent_at >= hour_start + INTERVAL 70 MINUTE) AS closed_on
+    FROM hours)
+SELECT * FROM dated WHERE closed_on IS NOT NULL
+"""
+
 STREAM_RECENT_REDELIVERIES = f"SELECT * EXCLUDE (arrival_day) FROM ({DISTINCT_MESSAGES})"
 
 STREAM_FEED_INGEST = BUILD_CORPUS

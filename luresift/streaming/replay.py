@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from luresift.errors import JobError
 from luresift.operators.traffic import split_by_day
@@ -28,9 +32,14 @@ def replay(spark: SparkSession, job: str, archive: str, inbox: str, output: str)
     if job not in ORDERED_JOBS:
         raise JobError(f"Only {', '.join(ORDERED_JOBS)} need a replay; other jobs read an archive as it is.")
     start, unused = ORDERED_JOBS[job]
-    days = split_by_day(INBOX.read(spark, archive).drop(*unused))
+    land_day_by_day(INBOX.read(spark, archive).drop(*unused), inbox, partial(start, spark, inbox, output))
+
+
+def land_day_by_day(messages: DataFrame, inbox: str, start: Callable[..., StreamingQuery]) -> None:
+    """Run ``start(interval=...)``, which watches ``inbox``, until it has worked off each day of ``messages``."""
+    spark, days = messages.sparkSession, split_by_day(messages)
     files.make_folder(spark, inbox)
-    query = start(spark, inbox, output, interval="20 milliseconds")
+    query = start(interval="20 milliseconds")
     try:
         for day, folder in days.items():
             if not files.exists(spark, target := f"{inbox}/replay-{day}"):
