@@ -55,7 +55,7 @@ def check_message(
     if message.isEmpty():
         raise JobError("The message is blank; there is nothing to judge.")
     analyzer = Analyzer.load(spark, model, registry, strict)
-    words = explain(message, analyzer.model.score).where(F.col("word_rank") <= _WORDS_SHOWN)
+    words = explain(message, analyzer.model).where(F.col("word_rank") <= _WORDS_SHOWN)
     details = _listed(checklist(message), "flag_no", F.concat_ws(": ", "severity", "detail"), "flag_details")
     weights = _listed(words, "word_rank", F.format_string("%s %+.3f", "word", "weight"), "word_weights")
     verdict = with_advice(analyzer.judge(message)).select(*VERDICT_COLUMNS, "content_label", "confidence")

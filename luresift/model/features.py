@@ -43,11 +43,16 @@ class Features:
         index = TermIndex(terms.combine_chunks(), token_separators(spark))
         self._index = spark.sparkContext.broadcast(cloudpickle.dumps(index))
 
-    def _column(self, summarize: Callable[[TermIndex, Hits], pa.Array], result: DataType | str) -> Column:
+    def index_loader(self) -> Callable[[], TermIndex]:
+        """A function by which a task gets the index."""
         shared = self._index
+        return lambda: cloudpickle.loads(shared.value)
+
+    def _column(self, summarize: Callable[[TermIndex, Hits], pa.Array], result: DataType | str) -> Column:
+        load_index = self.index_loader()
 
         def known_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            index = cloudpickle.loads(shared.value)
+            index = load_index()
             for texts in batches:
                 yield index.apply(summarize, texts)
 

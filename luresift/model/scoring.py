@@ -67,22 +67,22 @@ class BroadcastModel(Model):
     def __init__(self, spark: SparkSession, table: pa.Table) -> None:
         self.intercept = _only_intercept(table.filter(pc.field("block") == INTERCEPT)["coef"].to_pylist())
         self._spark, self._table = spark, table
-        self._features = features.Features(spark, table.filter(pc.field("block").isin(BLOCKS)).sort_by("feature_id"))
+        self.features = features.Features(spark, table.filter(pc.field("block").isin(BLOCKS)).sort_by("feature_id"))
 
     def table(self) -> DataFrame:
         return self._spark.createDataFrame(self._table, MODEL_TERMS.schema)
 
     def with_vector(self, messages: DataFrame) -> DataFrame:
-        return self._attach(messages, "vector", self._features.sparse_lists())
+        return self._attach(messages, "vector", self.features.sparse_lists())
 
     def with_known_counts(self, messages: DataFrame) -> DataFrame:
-        return self._attach(messages, "known", self._features.known_counts())
+        return self._attach(messages, "known", self.features.known_counts())
 
     def with_contributions(self, messages: DataFrame, top: int) -> DataFrame:
-        return self._attach(messages, "contributions", self._features.strongest_contributions(top))
+        return self._attach(messages, "contributions", self.features.strongest_contributions(top))
 
     def _with_dot_product(self, messages: DataFrame) -> DataFrame:
-        return self._attach(messages, "_dot", self._features.dot_product())
+        return self._attach(messages, "_dot", self.features.dot_product())
 
     @staticmethod
     def _attach(messages: DataFrame, name: str, value: Column) -> DataFrame:

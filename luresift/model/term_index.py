@@ -27,7 +27,7 @@ def _lists(n_lists: int, owner: np.ndarray, values: np.ndarray | pa.Array) -> pa
     return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(n_lists + 1)), values)
 
 
-def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One number for each pair of numbers; negative if either is."""
     return first.astype(np.int64) << 32 | second
 
@@ -75,7 +75,7 @@ class TermIndex:
         code_points = np.array(terms.take(positions).to_pylist(), f"U{longest}").view(np.uint32).reshape(-1, longest)
         node, self._trie = code_points[:, 0], []
         for length in CHAR_TERM_LENGTHS:
-            node, edges = pd.factorize(_key(node, code_points[:, length - 1]))
+            node, edges = pd.factorize(pair_key(node, code_points[:, length - 1]))
             term_at = np.full(len(edges) + 1, -1, np.int32)
             term_at[node[lengths == length]] = positions[lengths == length]
             self._trie.append((pd.Index(edges), term_at))
@@ -100,6 +100,12 @@ class TermIndex:
         block = 2 * hits.row + self.is_char[hits.term]
         return raw / np.sqrt(np.bincount(block, raw * raw))[block]
 
+    def extend(self, level: int, nodes: np.ndarray, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The trie nodes and the terms that one more code point leads to. At level 0, a node is a code point."""
+        edges, term_at = self._trie[level]
+        nodes = edges.get_indexer(pair_key(nodes, code_points))
+        return nodes, term_at[nodes]
+
     def _find(self, texts: pa.Array) -> Hits:
         # Each distinct word is taken apart once, and its parts are then copied to where it occurs.
         # An occurrence of a term is packed into one number, row << bits | term, so that it sorts fast.
@@ -135,9 +141,9 @@ class TermIndex:
         padded = f" {'  '.join(words.to_numpy(zero_copy_only=False))} "
         code_points = np.frombuffer(padded.encode("utf-32-le"), "<u4")
         node, found = code_points, np.full((len(code_points), len(self._trie)), -1, np.int32)
-        for level, (edges, term_at) in enumerate(self._trie):
-            node = edges.get_indexer(_key(node[:-1], code_points[level + 1 :]))
-            found[: len(node), level] = term_at[node]
+        for level in range(len(self._trie)):
+            node, terms = self.extend(level, node[:-1], code_points[level + 1 :])
+            found[: len(node), level] = terms
         word = np.repeat(np.arange(len(words)), (pc.utf8_length(words).to_numpy() + 2) * len(self._trie))
         known = np.flatnonzero(found >= 0)
         return _lists(len(words), word[known], found.ravel()[known])
