@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from luresift.errors import TooFewExamplesError
-from luresift.jobs import chain, promotion, reviews, training
+from luresift.jobs import calibration, chain, promotion, reviews, selection, training
 from luresift.model import alternatives, stacking, validation
 from luresift.model.training import fit_model
 from luresift.model.vocabulary import as_documents
 from luresift.operators.corpus import merge_sources
 from luresift.operators.feeds import feed_records
+from luresift.plans.inputs import deployed_model
 from luresift.runtime import new_work_folder, small_table
 from luresift.sources.corpus_csv import read_corpus, write_csv
 from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY, REVIEWS
@@ -144,3 +145,29 @@ def cross_source_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model fitted on the hand-labelled texts does on each outside source."""
     records = feed_records(FEED_FILES.load(spark, data_dir), FEED_SOURCES.load(spark, data_dir))
     return validation.transfer_to_sources(merge_sources(LABELLED.load(spark, data_dir), records))
+
+
+@_returns("origin STRING, row_id BIGINT, label INT, raw_prob DOUBLE, calibrated_prob DOUBLE, risk_band STRING")
+def calibrate_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the calibration jobs: the raw and the calibrated probability of every labelled row and inbox message."""
+    output = new_work_folder(spark, "calibration")
+    labelled = calibration.calibrate(spark, LABELLED.under(data_dir), f"{output}/model", output)
+    inbox = calibration.score(spark, INBOX.under(data_dir), REVIEWS.under(data_dir), f"{output}/model", output)
+    both = labelled.withColumn("origin", F.lit("labelled")).union(inbox.withColumn("origin", F.lit("inbox")))
+    return both.withColumnRenamed("msg_id", "row_id")
+
+
+@_returns(
+    "language STRING, model_name STRING, metric STRING, n_rows BIGINT, cells ARRAY<BIGINT>, estimate DOUBLE, "
+    "ci_low DOUBLE, ci_high DOUBLE"
+)
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals for each language's measures under the deployed model and a new one, and for their gap."""
+    return validation.intervals_against(_folded(spark, data_dir), deployed_model(spark, data_dir))
+
+
+@_returns(selection.TRIALS_SCHEMA)
+def tune_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the selection job: the cross-validated F1 of a small and a full vocabulary, by a Spark ML pipeline."""
+    output = new_work_folder(spark, "selection")
+    return selection.select_model(spark, LABELLED.under(data_dir), f"{output}/model", output)

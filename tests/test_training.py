@@ -296,3 +296,31 @@ def test_a_missing_class_gives_no_rows_and_a_warning(spark, tmp_path, caplog, na
     untrained = ["deployed"] if name == "validate_and_promote_model" else []
     assert [row[0] for row in getattr(training, name)(spark, data_dir).collect()] == untrained
     assert "Class Scam has 0 rows" in caplog.text
+
+
+@result_of("calibrate_and_score", "odd_dir")
+def test_calibration_starts_from_out_of_fold_scores(result, data_dir):
+    expected = {row["msg_id"]: row["prob"] for fold in range(1, 6) for row in default_scores(data_dir, fold)}
+    found = {row.row_id: row.raw_prob for row in result if row.origin == "labelled"}
+    assert found == pytest.approx(expected, abs=TOLERANCE)
+    assert {row.origin for row in result} == {"labelled", "inbox"}
+
+
+@result_of("metric_confidence_intervals", "odd_dir")
+def test_intervals_pair_the_deployed_model_with_out_of_fold_predictions(result, data_dir):
+    deployed, cells = brute_force.Logistic.from_rows(odd_rows.MODEL_TERMS), Counter()
+    for row in (row for fold in range(1, 6) for row in default_scores(data_dir, fold)):
+        cell = 4 * row["label"] + 2 * (deployed.probability(row["text"]) > 0.5) + (row["prob"] > 0.5)
+        cells.update([(None, cell), ("unknown" if row["language"] is None else row["language"], cell)])
+    assert len(result) == 12 * len({language for language, _ in cells})
+    assert all(row.cells == [cells[row.language, cell] for cell in range(8)] for row in result)
+
+
+@result_of("tune_vocabulary_size", "odd_dir")
+def test_the_cross_validator_of_spark_ml_refits_the_vocabulary_in_each_fold(result, data_dir):
+    assert [row.is_best for row in sorted(result, key=lambda row: (-row.mean_f1, row[0]))] == [True, False]
+    for row in result:
+        limits = {"word": row.max_word_terms, "char": row.max_char_terms}
+        folds = [held_out_scores(data_dir, fold, limits=limits) for fold in range(1, 6)]
+        low, high = (statistics.mean(lucky_f1(fold, luck) for fold in folds) for luck in (-TOLERANCE, TOLERANCE))
+        assert low - 1e-9 <= row.mean_f1 <= high + 1e-9
