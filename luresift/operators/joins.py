@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from luresift.runtime import MEGABYTE, materialize
 
 BROADCAST_BYTES = 32 * MEGABYTE
+_NUMERIC_ROW_BYTES = 64
 
 # A busy key is cut into pieces of this share of an average task, but not into crumbs.
 _PIECES_PER_TASK = 8
@@ -45,7 +46,20 @@ def salted_join(
     of the key's table rows. Spark's own skew handling would not do: it skips joins that are next to
     an aggregation on the same key, as most of these are.
     """
-    busy = busy_keys(rows if keys is None else keys, on)
+    return _join_in_pieces(rows, table, on, how, row_id, busy_keys(rows if keys is None else keys, on))
+
+
+def repeated_lookup(rows: DataFrame, on: str, n_keys: int, row_id: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Plan a ``lookup`` once, for a loop that joins ``rows`` to ever new tables of one number per numeric key."""
+    if n_keys * _NUMERIC_ROW_BYTES <= BROADCAST_BYTES:
+        return lambda table: rows.join(F.broadcast(table), on)
+    busy = busy_keys(rows, [on])
+    return lambda table: _join_in_pieces(rows, table, [on], "inner", row_id, busy)
+
+
+def _join_in_pieces(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, row_id: Sequence[str], busy: list[tuple[int, int]]
+) -> DataFrame:
     if not busy:
         return rows.join(table, on, how)
     listed = ", ".join(f"({key_hash}L, {count}L)" for key_hash, count in busy)

@@ -8,12 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from luresift.errors import JobError
-from luresift.plans import corpus, evaluation, flags, incremental, senders, text, training, verdicts
+from luresift.plans import corpus, evaluation, flags, incremental, reviewing, senders, text, training, verdicts
 from luresift.sources.versions import publish
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (corpus, text, flags, senders, verdicts, evaluation, training, incremental)
+_MODULES = (corpus, text, flags, senders, verdicts, reviewing, evaluation, training, incremental)
 
 
 def named_queries() -> dict[str, Query]:
