@@ -15,20 +15,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from luresift.errors import JobError
 from luresift.jobs import (
+    calibration,
     chain,
     corpus,
     dashboard,
     explanations,
+    families,
     inbox,
+    new_words,
     promotion,
     registry,
+    review_desk,
     reviews,
+    selection,
     sightings,
     training,
 )
 from luresift.plans.catalogue import named_queries, run_query
 from luresift.session import build_session
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, replay, scam_bursts, verdicts
+from luresift.streaming import (
+    closed_hours,
+    feed_ingest,
+    hourly,
+    live_feed,
+    live_registry,
+    new_texts,
+    redeliveries,
+    replay,
+    scam_bursts,
+    verdicts,
+)
 
 _log = logging.getLogger("luresift")
 
@@ -36,6 +52,12 @@ _COMMANDS: dict[str, Callable] = {
     "build-corpus": corpus.build,
     "train": training.train,
     "recheck": training.recheck,
+    "families": families.group,
+    "select-model": selection.select_model,
+    "calibrate": calibration.calibrate,
+    "score-calibrated": calibration.score,
+    "match-spellings": new_words.match_spellings,
+    "learn-neighbours": new_words.learn_neighbours,
     "analyze": inbox.analyze,
     "check": inbox.check_message,
     "highlight": explanations.highlight,
@@ -43,11 +65,17 @@ _COMMANDS: dict[str, Callable] = {
     "chain": chain.run,
     "load-days": sightings.load_days,
     "sync-registry": registry.sync,
+    "review-batch": review_desk.pick_batch,
+    "settle-reviews": review_desk.settle,
     "merge-reviews": reviews.merge,
     "retrain": reviews.retrain,
     "promote": promotion.promote,
     "stream-verdicts": verdicts.start,
     "stream-hourly": hourly.start,
+    "stream-live-registry": live_registry.start,
+    "stream-closed-hours": closed_hours.start,
+    "close-day": closed_hours.close_day,
+    "backfill-hours": closed_hours.backfill,
     "stream-bursts": scam_bursts.start,
     "stream-new-texts": new_texts.start,
     "stream-live-feed": live_feed.start,
@@ -66,7 +94,7 @@ _OPTION_HELP = {
     "model": "location of the model",
     "new_model": "where to save the retrained model",
     "registry": "table of brand codes (default: the built-in codes)",
-    "changes": "a load of registry changes",
+    "changes": "registry changes: one load, or the folder where they land",
     "reviews": "a load of human reviews",
     "output": "where to write the results",
     "reports": "where to write the reports (default: <model>_reports)",
@@ -81,6 +109,7 @@ _OPTION_HELP = {
     "day": "load only this UTC day, YYYY-MM-DD",
     "before": "the first UTC day that is not complete yet (default: today)",
     "doubtful_only": "explain only the messages that the model is unsure about",
+    "size": "how many messages to pick",
     "interval": "keep running, with a micro-batch every such interval, for example '5 minutes'",
     "forget_after": "forget a message's id this long after seeing it, for example '7 days' (default: never)",
     "job": f"the streaming job to feed: {' or '.join(replay.ORDERED_JOBS)}",
