@@ -107,7 +107,8 @@ FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id) GROUP BY doc
 FILTER_INTERACTIONS = f"""
 WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
 beginnings(filter_order) AS (
-    SELECT '' UNION ALL SELECT filter_order || letter FROM beginnings, letters WHERE NOT contains(filter_order, letter)),
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM beginnings, letters WHERE NOT contains(filter_order, letter)),
 steps AS (SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM beginnings WHERE length(filter_order) = 5),
 texts AS (SELECT doc_id, coalesce(source, '') AS part, {_TEXT} AS body, {_words(_TEXT)} AS words FROM documents),
 tested AS (

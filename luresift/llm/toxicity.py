@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from luresift.llm.arrays import as_binaries, as_bytes, hash_each, row_numbers, scramble, split_words
 from luresift.llm.frames import bounded_sample, whole_text, with_computed
-from luresift.runtime import concurrently, materialize
+from luresift.operators.joins import lookup, salted_join
+from luresift.runtime import materialize
 
 DISCOUNT = 0.75
 
@@ -38,8 +39,9 @@ _TEXT_START = 0
 _SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OUTER_MARKS = "¡¿«»‘’‚“”„…–—"
 
-# Each pass drops all but one of the examples that agree on a MinHash value of their word pairs.
-_THINNING_PASSES = 3
+# An example is a near copy of another if their runs of so many words have this Jaccard similarity.
+_SHINGLE_WORDS, _COPY_SIMILARITY = 5, 0.8
+_MIN_HASHES = 3
 
 # Labels lean clearly if that is significant and changes the odds of being toxic at least this many times.
 _MIN_ODDS_RATIO = 6
@@ -93,19 +95,19 @@ class ToxicityModel:
         return with_computed(docs, whole_text(), compute, "margin DOUBLE, score DOUBLE")
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_entries: int = 250_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 1 or 0.
 
-    At most ``max_examples`` of each class are drawn by a hash of their ids. Each of the model's four
-    tables keeps its ``max_entries`` most frequent rows, and the rest backs off, so the model that tasks
-    receive is bounded by 64 bytes per entry.
+    At most ``max_examples`` of each class are drawn by a hash of their ids. That is the only bound: the model
+    that tasks receive has 16 bytes for every word of the examples, and for every pair that two of them share.
 
-    Labels without an id or with another value are ignored, and an id with both labels is toxic. Of copies,
-    near copies and rows with the same id, only the longest is an example. Without examples of both classes,
-    every text scores 0.
+    Labels without an id or with another value are ignored, and an id with both labels is toxic. A null or
+    wordless text is no example, and nor is one that proves to be a copy or near copy of another of its class.
+    A very long text is learnt from whole, and counts once for each of its n-grams like any other. Without
+    examples of both classes, every text scores 0.
     """
     examples = _without_near_copies(_examples(docs, labels, max_examples))
-    ratios = _fit_ratios(examples, max_entries)
+    ratios = _fit_ratios(examples)
 
     @F.arrow_udf("DOUBLE")
     def margin(words: pa.Array) -> pa.Array:
@@ -156,11 +158,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         words, offsets = word_hashes(texts)
         pairs = _pair_hashes(row_numbers(offsets), scramble(_pair_hashes(_previous(words, offsets), words)))
         flat = {"words": words.view(np.int64), "is_new": ~pd.Index(pairs).duplicated()}
-        return {name: pa.LargeListArray.from_arrays(offsets, values) for name, values in flat.items()}
+        lists = {name: pa.LargeListArray.from_arrays(offsets, values) for name, values in flat.items()}
+        return lists | {"sketch": _min_hashes(words, offsets)}
 
-    examples = with_computed(chosen, whole_text(), hashed, "words ARRAY<BIGINT>, is_new ARRAY<BOOLEAN>")
+    schema = "words ARRAY<BIGINT>, is_new ARRAY<BOOLEAN>, sketch ARRAY<BIGINT>"
+    examples = with_computed(chosen, whole_text(), hashed, schema)
     number = F.monotonically_increasing_id().alias("example")
-    return materialize(examples.select(number, "doc_id", "toxic", "words", "is_new").where(F.size("words") > 0))
+    return materialize(examples.select(number, "toxic", "words", "is_new", "sketch").where(F.size("words") > 0))
 
 
 def _word_pairs() -> Column:
@@ -169,16 +173,32 @@ def _word_pairs() -> Column:
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform(_word_pairs(), lambda pair: F.xxhash64(F.lit(seed), pair.previous, pair.word)))
-
-    def thin(rows: DataFrame, place: int) -> DataFrame:
-        return rows.groupBy("toxic", F.col("entry.sketch")[place]).agg(F.max("entry").alias("entry"))
-
-    sketch = F.array("doc_id", *map(min_hash, range(_THINNING_PASSES))).alias("sketch")
-    entry = F.struct(F.size("words"), F.xxhash64("words"), "example", sketch).alias("entry")
-    longest = reduce(thin, range(1 + _THINNING_PASSES), examples.select("toxic", entry))
-    return examples.join(F.broadcast(materialize(longest.select("entry.example"))), "example", "left_semi")
+    """Compares each example with the longest of its class that has the same MinHash value, for a few hashes."""
+
+    def shingles(words: str) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+
+    rank = F.struct(F.size("words"), F.xxhash64("words"), "example").alias("rank")
+    buckets = materialize(examples.select("example", "toxic", rank, F.explode("sketch").alias("bucket")))
+    longest = buckets.groupBy("toxic", "bucket").agg(F.max("rank")["example"].alias("original"))
+    suspects = buckets.join(F.broadcast(longest), ["toxic", "bucket"]).where(F.col("example") != F.col("original"))
+    suspects = F.broadcast(materialize(suspects.select("example", "original").distinct()))
+    originals = examples.select("example", "words").toDF("original", "its_words").join(suspects, "original", "semi")
+    paired = salted_join(examples.join(suspects, "example"), originals, ["original"], row_id=["example"], keys=suspects)
+    both = paired.select("example", shingles("words").alias("own"), shingles("its_words").alias("other"))
+    similarity = F.size(F.array_intersect("own", "other")) / F.size(F.array_union("own", "other"))
+    copies = materialize(both.select("example", similarity.alias("alike"))).where(F.col("alike") >= _COPY_SIMILARITY)
+    return examples.join(F.broadcast(copies), "example", "left_anti")
+
+
+def _min_hashes(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each text and hash, the lowest value among the runs of words that end at any of its words."""
+    shingles = reduce(lambda run, _: _pair_hashes(_previous(run, offsets), words), range(_SHINGLE_WORDS - 1), words)
+    lowest = np.full((_MIN_HASHES, len(offsets) - 1), np.iinfo(np.int64).max)
+    for seed, values in enumerate(lowest):
+        np.minimum.at(values, row_numbers(offsets), scramble(shingles + seed).view(np.int64))
+    return pa.FixedSizeListArray.from_arrays(lowest.T.ravel(), _MIN_HASHES)
 
 
 def _leans_clearly(rate: Column, n_examples: int) -> Column:
@@ -190,7 +210,7 @@ def _leans_clearly(rate: Column, n_examples: int) -> Column:
     return (evidence >= 1 + math.log(n_examples + 1)) & (F.greatest(*excesses) >= _MIN_ODDS_RATIO * F.least(*excesses))
 
 
-def _shared_counts(examples: DataFrame, max_entries: int) -> DataFrame:
+def _shared_counts(examples: DataFrame) -> DataFrame:
     """``(previous, word, n, share)``: in how many examples each bigram occurs, and the toxic part of that."""
     n_examples, n_toxic, n_words, n_toxic_words = examples.select(
         *(F.zeroifnull(F.sum(size * part)) for size in (F.lit(1), F.size("words")) for part in (1, F.col("toxic")))
@@ -209,24 +229,16 @@ def _shared_counts(examples: DataFrame, max_entries: int) -> DataFrame:
         # A null share stands for that of the whole sample.
         return holders.groupBy(name).agg(*tally, F.lit(None).cast("double").alias("share"))
 
-    def bounded(rows: DataFrame, key: str, value: Column) -> DataFrame:
-        return F.broadcast(materialize(rows.orderBy(F.desc("n"), key).limit(max_entries).select(key, value)))
-
-    stems = bounded(counted(F.transform("words", stem), "stem").where(leans), "stem", F.lit(True).alias("stem_leans"))
-    words = counted(F.col("words"), "word").withColumn("stem", stem(F.col("word"))).join(stems, "stem", "left")
-    word_shares = bounded(words.where(leans | F.col("stem_leans")), "word", own_share.alias("share"))
-    return (
-        examples.select("toxic", F.inline(_word_pairs()))
-        .where("is_new")
-        .groupBy("previous", "word")
-        .agg(*tally)
-        .join(word_shares, "word", "left")
-        .select("previous", "word", "n", F.when(leans, own_share).otherwise(share).alias("share"))
-    )
+    stems = counted(F.transform("words", stem), "stem").where(leans).select("stem", F.lit(True).alias("stem_leans"))
+    words = lookup(counted(F.col("words"), "word").withColumn("stem", stem(F.col("word"))), stems, ["stem"], "left")
+    word_shares = words.where(leans | F.col("stem_leans")).select("word", own_share.alias("share"))
+    pairs = examples.select("toxic", F.inline(_word_pairs())).where("is_new").groupBy("previous", "word").agg(*tally)
+    toxic_part = F.when(leans, own_share).otherwise(share).alias("share")
+    return lookup(pairs, word_shares, ["word"], "left", ["previous"]).select("previous", "word", "n", toxic_part)
 
 
-def _fit_ratios(examples: DataFrame, max_entries: int) -> LikelihoodRatios:
-    bigrams = materialize(_shared_counts(examples, max_entries))
+def _fit_ratios(examples: DataFrame) -> LikelihoodRatios:
+    bigrams = materialize(_shared_counts(examples))
     n, share = F.col("n"), F.col("share")
     # A bigram seen once is not stored, so its whole count goes to the backoff.
     discount = F.when(n > 1, DISCOUNT).otherwise(1.0)
@@ -234,8 +246,8 @@ def _fit_ratios(examples: DataFrame, max_entries: int) -> LikelihoodRatios:
     def by_class(count: Column | int, name: str) -> Column:
         return F.array(F.sum(count * share), F.sum(count * (1 - share))).alias(name)
 
-    def most_frequent(rows: DataFrame, count: str, *keys: str) -> dict[str, np.ndarray]:
-        table = rows.orderBy(F.desc(F.round(F.col(count)[0] + F.col(count)[1])), *keys).limit(max_entries).toArrow()
+    def collected(rows: DataFrame, *keys: str) -> dict[str, np.ndarray]:
+        table = rows.toArrow()
         names = table.column_names[len(keys) :]
         counts = {name: pc.list_flatten(table[name]).to_numpy().reshape(-1, 2) for name in names}
         return counts | {key: table[key].to_numpy().view(np.uint64) for key in keys}
@@ -243,19 +255,10 @@ def _fit_ratios(examples: DataFrame, max_entries: int) -> LikelihoodRatios:
     contexts = bigrams.groupBy("previous").agg(by_class(n, "total"), by_class(discount, "reserved"))
     pairs = bigrams.where(n > 1).select("previous", "word", F.array(n * share, n * (1 - share)).alias("count"))
     words = bigrams.groupBy("word").agg(by_class(1, "continuations"))
-    *tables, (n_types,) = concurrently(
-        examples.sparkSession,
-        [
-            partial(most_frequent, pairs, "count", "previous", "word"),
-            partial(most_frequent, contexts, "total", "previous"),
-            partial(most_frequent, words, "continuations", "word"),
-            bigrams.select(by_class(1, "n_types")).first,
-        ],
-    )
-    return _kneser_ney(*tables, np.array([count or 1.0 for count in n_types]))
+    return _kneser_ney(collected(pairs, "previous", "word"), collected(contexts, "previous"), collected(words, "word"))
 
 
-def _kneser_ney(pairs: dict, contexts: dict, words: dict, n_types: np.ndarray) -> LikelihoodRatios:
+def _kneser_ney(pairs: dict, contexts: dict, words: dict) -> LikelihoodRatios:
     """Both models at once: every count has a column for the toxic class and one for the ordinary class."""
 
     def discounted(counts: np.ndarray) -> np.ndarray:
@@ -270,7 +273,7 @@ def _kneser_ney(pairs: dict, contexts: dict, words: dict, n_types: np.ndarray) -
     seen_stem = discounted(forms) / forms.sum(axis=0)
     any_stem = (1 - seen_stem.sum(axis=0)) / (len(stems) + 1)
 
-    continuation = discounted(words["continuations"]) / n_types
+    continuation = discounted(words["continuations"]) / words["continuations"].sum(axis=0)
     reserved = 1 - continuation.sum(axis=0)
     any_form = reserved * (seen_stem + any_stem) / (forms.sum(axis=1, keepdims=True) + 1)
     unigram = continuation + any_form[stem]

@@ -176,3 +176,52 @@ def conversation_report(rows: Sequence[tuple[int | None, str | None, str | None]
         audit,
         hashlib.sha256("\n".join(map(":".join, lines)).encode()).hexdigest(),
     )
+
+
+class KneserNey:
+    """The bigram model of one class, from counts that both classes share. A stem is four letters, less padding."""
+
+    def __init__(self, examples: Sequence[tuple[list[str], int]], toxic: int) -> None:
+        labels = defaultdict(list)
+        for text, label in examples:
+            for gram in {*pairwise([None, *text]), *text, *((word[:4],) for word in text)}:
+                labels[gram].append(label)
+        usual_rate = (sum(label for _, label in examples) + 0.5) / (len(examples) + 1)
+        word_labels = [label for text, label in examples for _ in text]
+        usual_share = (sum(word_labels) + 0.5) / (len(word_labels) + 1)
+
+        def leans(gram, rate: float) -> bool:
+            seen = [labels[gram].count(1), labels[gram].count(0)]
+            excess = [seen[0] / sum(seen) / rate, seen[1] / sum(seen) / (1 - rate)]
+            evidence = sum(n * math.log(times) for n, times in zip(seen, excess, strict=True) if n)
+            return evidence >= 1 + math.log(len(examples) + 1) and max(excess) >= 6 * min(excess)
+
+        self.pairs, self.totals, self.reserves, self.words, self.stems = {}, Counter(), Counter(), {}, {}
+        for previous, word in [gram for gram in labels if isinstance(gram, tuple) and len(gram) == 2]:
+            rate, share, n = usual_rate, usual_share, len(labels[previous, word])
+            if leans(word, rate) or leans((word[:4],), rate):
+                rate = share = (sum(labels[word]) + share) / (len(labels[word]) + 1)
+            if leans((previous, word), rate):
+                share = (sum(labels[previous, word]) + share) / (n + 1)
+            part, discount = share if toxic else 1 - share, 0.75 if n > 1 else 1
+            self.pairs[previous, word] = (n - discount) * part
+            self.totals[previous] += n * part
+            self.reserves[previous] += discount * part
+            self.words.setdefault(word, []).append(part)
+        for word, parts in self.words.items():
+            self.stems.setdefault(word[:4], []).append(sum(parts) / len(parts))
+        self._seen_word, self._seen_stem = self._discounted(self.words), self._discounted(self.stems)
+
+    @staticmethod
+    def _discounted(table: dict[str, list[float]]) -> Counter:
+        total = sum(map(sum, table.values()))
+        return Counter({key: sum(parts) * (1 - 0.75 / len(parts)) / total for key, parts in table.items()})
+
+    def probability(self, previous: str | None, word: str) -> float:
+        """All unseen forms of a stem count as one word, and so do all words of unseen stems."""
+        stem = word[:4].rstrip()
+        of_stem = self._seen_stem[stem] + (1 - self._seen_stem.total()) / (len(self.stems) + 1)
+        alone = self._seen_word[word] + (1 - self._seen_word.total()) * of_stem / (len(self.stems.get(stem, [])) + 1)
+        if previous not in self.totals:
+            return alone
+        return (self.pairs.get((previous, word), 0) + self.reserves[previous] * alone) / self.totals[previous]

@@ -1,16 +1,27 @@
-"""Toxicity by held-out accuracy. The insults are made up for the tests."""
+"""Toxicity by held-out accuracy and against plain dictionaries. The insults are made up for the tests."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from luresift.llm import queries, toxicity
 from luresift.runtime import small_table
-from tests.llm.corpora import ODD_TEXTS, assert_awkward_columns_kept, documents, prose, with_awkward_columns
+from tests.llm import brute_force
+from tests.llm.corpora import (
+    BOILERPLATE,
+    ODD_TEXTS,
+    assert_awkward_columns_kept,
+    documents,
+    prose,
+    with_awkward_columns,
+)
 from tests.support import assert_same_rows
 
 INSULTS = ["grumk", "snarv", "blörp", "yekk"]
@@ -40,6 +51,10 @@ def scores(spark, model, texts) -> np.ndarray:
     return np.array([row.score for row in model.score(documents(spark, enumerate(texts))).collect()])
 
 
+def n_known(model, words: list[str]) -> int:
+    return np.isin(toxicity.word_hashes(pa.array(words))[0], model.ratios.words.index).sum()
+
+
 COPIED = "zork quux frob " + prose(random.Random(1), 200)
 
 
@@ -85,15 +100,42 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark, model):
     assert 0 <= min(found) <= max(found[:-2]) < 0.5 < found[-1] == found[-2] <= 1
 
 
-def test_the_bounds_hold_and_a_pruned_model_still_works(spark):
+def test_the_bound_on_examples_holds_and_a_small_model_still_works(spark):
     draw = random.Random(7)
     examples = [(sprinkled(draw, prose(draw, 60), INSULTS if at % 2 else ["fine"]), at % 2) for at in range(600)]
-    small = fit(spark, examples[:400], max_examples=100, max_entries=200)
-    assert max(map(len, [small.ratios.pairs, small.ratios.backoffs, small.ratios.words])) == 200
+    marked = [(f"{text} own{at}", toxic) for at, (text, toxic) in enumerate(examples[:400])]
+    small = fit(spark, marked, max_examples=100)
+    assert n_known(small, [f"own{at}" for at in range(400)]) == 200
     texts, labels = zip(*examples[400:], strict=True)
     assert np.mean((scores(spark, small, texts) >= 0.5) == labels) >= 0.99
 
 
+def test_unrelated_and_very_long_texts_are_all_learnt_from_whole(spark):
+    draw = random.Random(8)
+    texts = [f"{BOILERPLATE} {prose(draw, 30 if at else 200_000)} own{at}" for at in range(5000)]
+    model = fit(spark, [(text, at % 2) for at, text in enumerate(texts)])
+    assert n_known(model, [f"own{at}" for at in range(5000)]) == 5000
+    holders = Counter(pair for text in texts for pair in set(pairwise([None, *text.lower().split()])))
+    assert len(model.ratios.pairs) == sum(n_texts > 1 for n_texts in holders.values())
+
+
+def test_margins_equal_those_of_plain_kneser_ney_models_that_sum_to_one(spark):
+    draw = random.Random(9)
+    examples = [example(draw, int(at % 3 == 0)) for at in range(400)]
+    plain = [brute_force.KneserNey([(text.lower().split(), label) for text, label in examples], of) for of in (1, 0)]
+    for model, previous in product(plain, [None, "get", "baba", "unheard"]):
+        outcomes = [*model.words, *(f"{stem:<4}?" for stem in model.stems), "????"]
+        assert sum(model.probability(previous, word) for word in outcomes) == pytest.approx(1)
+
+    def margin(words: list[str]) -> float:
+        known = [pair for pair in pairwise([None, *words]) if pair[1][:4] in plain[0].stems]
+        return sum(np.log(plain[0].probability(*pair) / plain[1].probability(*pair)) for pair in known) / len(words)
+
+    texts = [*(example(draw, at % 2)[0] for at in range(60)), "wibble grumkish get lost"]
+    found = fit(spark, examples).score(documents(spark, enumerate(texts))).collect()
+    assert [row.margin for row in found] == pytest.approx([margin(text.lower().split()) for text in texts], abs=1e-9)
+
+
 @pytest.mark.parametrize("examples", [[("grumk you", 1), (None, 0), ("fine", None), ("fine", 7)], [("all fine", 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, examples):
     assert scores(spark, fit(spark, examples), ["grumk you", "all fine"]).tolist() == [0.0, 0.0]
