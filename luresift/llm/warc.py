@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from luresift.errors import JobError
 from luresift.llm import warc_format
 from luresift.llm.arrays import portions
 from luresift.llm.frames import bounded_sample
@@ -34,6 +35,9 @@ from luresift.sources.versions import publish
 RESPONSE = "response"
 REVISIT = "revisit"
 
+# Hadoop's URI schemes, and what PyArrow calls the same stores.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"} | {same: same for same in ("s3", "gs", "abfs", "abfss", "hdfs", "viewfs", "file")}
+
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 _MANIFEST_SCHEMA = "archive STRING, n_records BIGINT, n_bytes BIGINT"
@@ -77,19 +81,28 @@ def write_archives(
     as a response and the others as revisits of it. Rows that tie for that id are all responses, repeated
     rows share a record id, and a null id ranks lowest. Null html is an empty payload, a null url is
     ``about:blank``, and characters that a URI cannot hold are percent-encoded. Pages of any size are
-    stored whole, other columns are ignored, and an empty table gives no archive. A handful of pages is
-    too few for a dictionary, and is compressed without one. ``captured_at`` defaults to now.
+    stored whole, other columns are ignored, and an empty table gives no archive. Even a single page
+    gets a dictionary. ``captured_at`` defaults to now.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
-    writer = _ArchiveWriter(files.as_uri(spark, folder), date, _train_dictionary(captures, date, settings), settings)
+    folder_uri = store_uri(files.as_uri(spark, folder))
+    writer = _ArchiveWriter(folder_uri, date, _train_dictionary(captures, date, settings), settings)
     manifest = _with_originals(captures, min_revisit_bytes).mapInArrow(writer.write, _MANIFEST_SCHEMA)
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
+def store_uri(hadoop_uri: str) -> str:
+    """The address under which tasks reach a place. They take credentials from their environment, not from Hadoop."""
+    scheme, colon, rest = hadoop_uri.partition(":")
+    if scheme not in _SCHEMES:
+        raise JobError(f"Archives cannot lie on {scheme}. Use one of: {', '.join(_SCHEMES)}.")
+    return _SCHEMES[scheme] + colon + rest
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """``(archive, n_records, n_bytes)`` for each archive in ``folder``."""
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
@@ -101,7 +114,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A revisit has a null payload and its response's record id as ``response_id``. A damaged or
     shortened archive fails the job.
     """
-    folder_uri = files.as_uri(spark, folder)
+    folder_uri = store_uri(files.as_uri(spark, folder))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -140,7 +153,7 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     return joined.select(*captures.columns, original.alias("original"))
 
 
-def _train_dictionary(captures: DataFrame, date: str, settings: ArchiveSettings) -> bytes | None:
+def _train_dictionary(captures: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
     openings = captures.withColumn("payload", F.substring("payload", 1, settings.sample_payload_bytes))
     sample = bounded_sample(openings, settings.sample_records, "page_id", "url").collect()
     records = [_format_capture(date, **capture.asDict()) for capture in sample]
@@ -184,7 +197,7 @@ def _format_capture(
 class _ArchiveWriter:
     folder_uri: str
     date: str
-    dictionary: bytes | None
+    dictionary: bytes
     settings: ArchiveSettings
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

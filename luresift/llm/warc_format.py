@@ -15,6 +15,7 @@ import zstandard
 
 _FRAME_HEADER = "<II"
 _DICTIONARY_MAGIC = 0x184D2A5D
+_FEWEST_SAMPLES = 32
 _LINE_END = b"\r\n"
 _RECORD_END = b"\r\n\r\n"
 
@@ -41,26 +42,22 @@ def read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def train_dictionary(records: list[bytes], n_bytes: int, level: int) -> bytes | None:
-    """A dictionary of at most ``n_bytes`` for records like these; ``None`` if they are too few to learn from."""
-    try:
-        return zstandard.train_dictionary(n_bytes, records, k=512, d=8, level=level).as_bytes()
-    except zstandard.ZstdError:
-        return None
+def train_dictionary(records: list[bytes], n_bytes: int, level: int) -> bytes:
+    """A dictionary of at most ``n_bytes`` for records like these. If they are few, the trainer sees them often."""
+    records = records or [format_record({"WARC-Type": "response"}, b"")]
+    samples = records * -(-_FEWEST_SAMPLES // len(records))
+    return zstandard.train_dictionary(n_bytes, samples, k=512, d=8, level=level).as_bytes()
 
 
-def dictionary_frame(dictionary: bytes | None) -> bytes:
+def dictionary_frame(dictionary: bytes) -> bytes:
     """What an archive starts with."""
-    if dictionary is None:
-        return b""
     packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
     return struct.pack(_FRAME_HEADER, _DICTIONARY_MAGIC, len(packed)) + packed
 
 
-def record_compressor(dictionary: bytes | None, level: int) -> zstandard.ZstdCompressor:
+def record_compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
     """A compressor whose frames carry their size, their checksum and the dictionary's id."""
-    prepared = dictionary and zstandard.ZstdCompressionDict(dictionary)
-    return zstandard.ZstdCompressor(level, prepared, write_checksum=True)
+    return zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
 
 
 def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 
+from luresift.errors import JobError
 from luresift.llm import warc
 from luresift.runtime import small_table
 from tests.llm.corpora import ODD_TEXTS, in_any_order, prose, with_awkward_columns
@@ -106,3 +107,17 @@ def test_a_finished_folder_is_never_overwritten(spark, tmp_path):
     assert warc.write_archives(pages(spark, []), str(tmp_path)).isEmpty()
     with pytest.raises(Exception, match="already exists"):
         warc.write_archives(pages(spark, site(1)), str(tmp_path))
+
+
+@pytest.mark.parametrize("rows", [[(1, None, None)], site(3)])
+def test_even_a_few_pages_get_a_dictionary(spark, tmp_path, rows):
+    warc.write_archives(pages(spark, rows), str(tmp_path))
+    assert {archive.read_bytes()[:4] for archive in tmp_path.glob("*.warc.zst")} == {struct.pack("<I", 0x184D2A5D)}
+    assert restored(spark, tmp_path, "page_id") == [row[:1] for row in rows]
+
+
+def test_hadoop_schemes_are_translated_and_unknown_ones_refused():
+    assert warc.store_uri("s3a://some-bucket/a%20b:c") == "s3://some-bucket/a%20b:c"
+    assert warc.store_uri("hdfs://names:8020/archives") == "hdfs://names:8020/archives"
+    with pytest.raises(JobError, match="cannot lie on ftp"):
+        warc.store_uri("ftp://example.com/archives")
