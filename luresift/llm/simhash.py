@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luresift.llm.arrays import as_bytes, offsets_of, places_in_rows, row_numbers, split_words
@@ -37,6 +37,9 @@ SHINGLE_SEED = 42
 # The most fingerprints on one side of a comparison; a segment value with more is split.
 BLOCK_SIZE = 1024
 
+# Tiles of up to this many pairs are compared by Spark itself.
+_SMALL_TILE = 16
+
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -100,8 +103,16 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
             edges = np.hstack([_spanning_links(left, right, max_distance) for left, right in zip(*sides, strict=True)])
             yield pa.record_batch({"node": edges[0], "other": edges[1]})
 
-    pairs = tiles.select("members", "other_members")
-    return pairs.repartition(*pairs.columns).mapInArrow(verify, "node BIGINT, other BIGINT")
+    def links(one: Column, other: Column) -> Column:
+        return F.bit_count(one.bitwiseXOR(other)).between(1, max_distance)
+
+    # Nearly all tiles are chance meetings of single fingerprints, which end here without being moved again.
+    is_small = F.size("members") * F.size("other_members") <= _SMALL_TILE
+    has_link = F.exists("members", lambda one: F.exists("other_members", lambda other: links(one, other)))
+    pairs = materialize(tiles.select("members", "other_members").where(~is_small | has_link))
+    small = pairs.where(is_small).select(F.explode("members").alias("node"), F.explode("other_members").alias("other"))
+    crowded = pairs.where(~is_small).repartition(*pairs.columns).mapInArrow(verify, "node BIGINT, other BIGINT")
+    return small.where(links(F.col("node"), F.col("other"))).union(crowded)
 
 
 def _with_representatives(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

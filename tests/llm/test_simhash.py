@@ -66,3 +66,15 @@ def test_exactly_one_row_of_each_component_stays(spark):
     assert kept.columns == docs.columns
     assert_awkward_columns_kept(kept, "fingerprint")
     assert in_any_order(row[:2] for row in kept.collect()) == [(5, "a b c"), (5, "other"), (8, None), (None, "no id")]
+
+
+def test_meetings_of_single_fingerprints_never_reach_python(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A tile reached Python.")
+
+    monkeypatch.setattr(simhash, "_spanning_links", refuse)
+    draw = random.Random(3)
+    bases = [draw.getrandbits(64) - 2**63 for _ in range(200)]
+    prints = [[base ^ flipped] for base in bases for flipped in (0, 1 - 2**63, 0b1110)]
+    edges = simhash.link_fingerprints(small_table(spark, prints, "fingerprint BIGINT"), max_distance=2).collect()
+    assert set(map(frozenset, edges)) == {frozenset([base, base ^ (1 - 2**63)]) for base in bases}
