@@ -6,7 +6,8 @@ the inverted lists of the first few. Vectors that meet in a list and share enoug
 and their cosine decides.
 
 No pair ever leaves a task: lists are compared in tiles of bounded size, and a tile reports only each
-vector's number of links and one vector that it reaches.
+vector's number of links and one vector that it reaches. A vector goes to every tile of its block, so a
+list of many blocks is first divided by a second pivot.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 
 from luresift.llm.frames import bounded_sample, least_in_component
 from luresift.operators.components import lowest_reachable
-from luresift.operators.joins import salted_join
+from luresift.operators.joins import lookup, salted_join
 from luresift.runtime import materialize
 
-_NO_CORE = -1
+_LIST = ["space", "list", "branch"]
+
+_NO_CORE = _UNDIVIDED = -1
 _MIN_PIVOTS = 16
 _SAMPLE_PER_PIVOT = 4
 
@@ -187,33 +190,59 @@ def _links_in_cores(described: DataFrame) -> DataFrame:
 
 
 def _links_in_lists(described: DataFrame, threshold: float, index: IndexSettings) -> DataFrame:
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, threshold, index)
+
+    tiles = _tile_rows(described, index).groupBy(*_LIST, "low", "high")
+    return tiles.applyInArrow(compare, "node BIGINT, other BIGINT, n_links BIGINT")
+
+
+def _with_branches(postings: DataFrame, index: IndexSettings) -> DataFrame:
+    """Add ``branch``: a further pivot by which a long list is divided, wherever that moves fewer vectors.
+
+    Candidates share ``min_shared`` pivots, so the lowest that they share outside the list's name is among
+    the lowest few of either. Posting a vector under those few loses no candidate.
+    """
+    if min(index.min_shared, index.n_described) <= index.pivots_per_list:
+        return postings.withColumn("branch", F.lit(_UNDIVIDED))
+    n_branches = F.greatest(F.size("nearest") - index.min_shared + 1, F.lit(1))
+    branches = F.slice(F.array_sort(F.array_except("nearest", "list")), 1, n_branches)
+    n_moved, is_branch = F.col("count") * F.ceil(F.col("count") / index.block_size), F.col("branch") != _UNDIVIDED
+    divided = (
+        postings.select("space", "list", F.explode(F.array_append(branches, _UNDIVIDED)).alias("branch"))
+        .groupBy(_LIST)
+        .count()
+        .groupBy("space", "list")
+        .agg((F.sum(F.when(is_branch, n_moved)) < F.sum(F.when(~is_branch, n_moved))).alias("is_divided"))
+        .where("is_divided")
+    )
+    chosen = F.explode(F.when(F.col("is_divided"), branches).otherwise(F.lit([_UNDIVIDED])))
+    return lookup(postings, divided, ["space", "list"], "left", ["node"]).withColumn("branch", chosen)
+
+
+def _tile_rows(described: DataFrame, index: IndexSettings) -> DataFrame:
     """Post the vectors, cut each list into blocks, and send each block to a tile with every other."""
     choices = combinations(range(index.n_posted), index.pivots_per_list)
     names = (F.array_sort(F.array_compact(F.array(*(F.get("nearest", at) for at in choice)))) for choice in choices)
     is_complete = F.size("list") == F.least(F.lit(index.pivots_per_list), F.size("nearest"))
     postings = described.withColumn("list", F.explode(F.array_distinct(F.array(*names)))).where(is_complete)
+    postings = _with_branches(postings, index)
     layouts = (
-        postings.groupBy("space", "list", "core")
+        postings.groupBy(*_LIST, "core")
         .agg(F.ceil(F.count("*") / index.block_size).alias("n_blocks"))
-        .groupBy("space", "list")
+        .groupBy(_LIST)
         .agg(F.map_from_entries(F.collect_list(F.struct("core", "n_blocks"))).alias("layout"))
     )
     core, other_core = F.col("core"), F.col("other_core")
     own_block = F.shiftleft(core, _BLOCK_BITS) + F.pmod(F.xxhash64("node"), F.col("layout")[core])
     other_block = F.shiftleft(other_core, _BLOCK_BITS) + F.col("number")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold, index)
-
     return (
-        salted_join(postings, layouts, ["space", "list"], row_id=["node"])
+        salted_join(postings, layouts, _LIST, row_id=["node"])
         .select("*", own_block.alias("block"), F.explode("layout").alias("other_core", "n_blocks"))
         .where((core == _NO_CORE) | (core != other_core))
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", other_block), "high": F.greatest("block", other_block)})
-        .select("space", "list", "low", "high", "block", "node", "embedding", "n_copies", "nearest")
-        .groupBy("space", "list", "low", "high")
-        .applyInArrow(compare, "node BIGINT, other BIGINT, n_links BIGINT")
+        .select(*_LIST, "low", "high", "block", "node", "embedding", "n_copies", "nearest")
     )
 
 
@@ -229,8 +258,11 @@ def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray, index: Inde
     """The pairs that share enough pivots and meet in no earlier list, so that each pair counts once."""
     nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(tile.num_rows, -1)
     name, posted = tile["list"][0].as_py(), nearest[:, : index.n_posted]
-    up_to_name = np.where(posted <= name[-1], posted, -1 - np.arange(tile.num_rows)[:, None])
-    is_first_meeting = _shared_counts(up_to_name, left, right) == len(name)
+    unshared, branch = -1 - np.arange(tile.num_rows)[:, None], tile["branch"][0].as_py()
+    is_first_meeting = _shared_counts(np.where(posted <= name[-1], posted, unshared), left, right) == len(name)
+    if branch != _UNDIVIDED:
+        earlier_branches = np.where((nearest < branch) & ~np.isin(nearest, name), nearest, unshared)
+        is_first_meeting &= _shared_counts(earlier_branches, left, right) == 0
     shares_enough = _shared_counts(nearest, left, right) >= min(index.min_shared, nearest.shape[1])
     return is_first_meeting & shares_enough & (left[:, None] != right)
 

@@ -9,7 +9,17 @@ from pathlib import Path
 from pyspark import cloudpickle
 
 import luresift
-from luresift.llm import embedding_dedup, lm_scoring, packing, quality, simhash, toxicity, warc
+from luresift.llm import (
+    embedding_dedup,
+    lm_scoring,
+    packing,
+    quality,
+    repair_plans,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 
 
 def test_task_code_runs_where_the_package_is_not_installed(codec):
@@ -19,7 +29,9 @@ def test_task_code_runs_where_the_package_is_not_installed(codec):
         embedding_dedup._compare_tile,
         lm_scoring._score,
         packing._pack_texts,
+        repair_plans.Planner,
         simhash._spanning_links,
+        substring_dedup._Search,
         toxicity.ToxicityModel,
         warc._ArchiveWriter,
     ]

@@ -96,3 +96,35 @@ def test_single_precision_vectors_are_compared_in_double_precision(spark):
     slopes = [float(np.nextafter(slope, np.float32(side))) for side in (0, 1)]
     rows = [(2 * at + end, [1.0, slopes[at] * end], at) for at in range(2) for end in range(2)]
     assert [row.n_links for row in sorted(near_duplicates(vectors(spark, rows, "FLOAT")).collect())] == [1, 1, 0, 0]
+
+
+def test_copies_of_a_vector_stay_flat_as_lists_grow(spark):
+    def copies_per_vector(n_vectors: int) -> float:
+        nearest = np.random.default_rng(0).random((n_vectors, 256)).argsort(axis=1)[:, :12].tolist()
+        rows = ((at, 0, None, 1, pivots, -1) for at, pivots in enumerate(nearest))
+        schema = "node LONG, space INT, embedding ARRAY<FLOAT>, n_copies LONG, nearest ARRAY<INT>, core LONG"
+        tiled = embedding_dedup._tile_rows(small_table(spark, rows, schema), IndexSettings(block_size=32))
+        return tiled.count() / n_vectors
+
+    # Undivided lists would take about 40, 70 and 100 copies. At the last size, the branches outgrow a block too.
+    assert [copies_per_vector(20_000), copies_per_vector(35_000)] == pytest.approx([32, 32], abs=2)
+    assert copies_per_vector(50_000) < 50
+
+
+def test_dividing_long_lists_changes_no_result(spark, monkeypatch):
+    with_branches, n_divided = embedding_dedup._with_branches, []
+
+    def counting(*arguments):
+        postings = with_branches(*arguments)
+        n_divided.append(postings.where("branch >= 0").count())
+        return postings
+
+    monkeypatch.setattr(embedding_dedup, "_with_branches", counting)
+    draw = np.random.default_rng(4)
+    base = unit(draw.normal(size=(600, 32)))
+    table = numbered(spark, np.vstack([base, turned(draw, base, 0.99)]), [0] * 1200)
+    settings = (IndexSettings(n_described=6, min_shared=3, n_posted=2, block_size=size) for size in (5, 1024))
+    divided, whole = (sorted(near_duplicates(table, index=index).collect()) for index in settings)
+    assert n_divided[0] > 1000 > n_divided[1] == 0
+    assert divided == whole
+    assert sum(row.n_links for row in whole) > 1100
