@@ -9,7 +9,10 @@ table on empty.
 from __future__ import annotations
 
 import argparse
+import hashlib
+import inspect
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from luresift.llm.frames import keeping_columns
 from luresift.llm.queries import read_table
 from luresift.runtime import new_work_folder
 from luresift.session import build_session
-from luresift.sources import versions
+from luresift.sources import files, versions
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +31,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that three or more documents share from all of them but one. Every row stays."""
-    return _rewrite(docs, lambda rows: line_dedup.drop_repeated_lines(rows).withColumn("changes", F.col("n_dropped")))
+    """Remove the lines that three or more documents share from all of them but one, and the stubs that this leaves."""
+
+    def shorten(rows: DataFrame) -> DataFrame:
+        is_long_enough = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{quality.MIN_WORDS}}}")
+        shortened = line_dedup.drop_repeated_lines(rows).withColumn("changes", F.col("n_dropped"))
+        return shortened.where((F.col("changes") == 0) | is_long_enough)
+
+    return _rewrite(docs, shorten)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,17 +73,31 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to ``documents.parquet`` in ``sf_dir``, and return the packed pieces.
 
     Each stage's result is stored as Parquet under ``output``, by default a new place in the shared work
-    folder. A run that is given the ``output`` of an earlier one resumes after its last complete stage.
+    folder. A run that is given the ``output`` of an earlier one resumes after its last complete stage, as far
+    as the input files, the tokenizer and the code with its settings are still the same.
     """
     output = output or new_work_folder(spark, "corpus-pipeline")
-    docs = read_table(spark, sf_dir, "documents", "doc_id")
+    docs, origin = read_table(spark, sf_dir, "documents", "doc_id"), _fingerprint(spark, sf_dir)
     for name, stage in STAGES:
         location = f"{output}/{name}"
         finished = versions.complete_versions(spark, location)
-        docs = spark.read.parquet(finished[-1]) if finished else versions.publish(stage(spark, docs, sf_dir), location)
+        if finished and files.exists(spark, f"{finished[-1]}/_from_{origin}"):
+            docs = spark.read.parquet(finished[-1])
+        else:
+            docs = versions.publish(stage(spark, docs, sf_dir), location)
+            files.make_file(spark, f"{versions.current(spark, location)}/_from_{origin}")
     return docs
 
 
+def _fingerprint(spark: SparkSession, sf_dir: str) -> str:
+    """Stands for all that the results depend on. Input files go by name, size and time, and are not opened."""
+    listed = spark.read.load(f"{sf_dir}/documents.parquet", "binaryFile", recursiveFileLookup=True)
+    inputs = listed.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    code = [*(stage for _, stage in STAGES), bpe, line_dedup, packing, quality, secret_scan, simhash]
+    described = repr([inputs, *map(inspect.getsource, code)]).encode()
+    return hashlib.sha256(described + Path(bpe.default_tokenizer()).read_bytes()).hexdigest()
+
+
 def _rewrite(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an ``edit`` that rewrites ``text`` and counts its ``changes``, and keep ``n_chars`` true."""
 
