@@ -51,6 +51,22 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, library, tmp_path):
     assert [folder.parent.name for folder in output.glob("*/v00000002")] == ["packing"]
 
 
+def test_other_input_is_not_mistaken_for_finished_work(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    draw = random.Random(0)
+    for n_documents in (1, 2):
+        added = small_table(spark, [(n_documents, prose(draw, 99), "xx", None)], SCHEMA)
+        added.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+        assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output")).count() == n_documents
+
+
+def test_line_dedup_leaves_no_stubs(spark):
+    draw = random.Random(0)
+    rows = [(n_words, f"{prose(draw, n_words)}\n{BOILERPLATE}", "xx", None) for n_words in (0, 1, 19, 20, 40)]
+    kept = corpus_pipeline.drop_repeated_lines(spark, small_table(spark, rows, SCHEMA), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [20, 40]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows_clashing_columns_and_no_rows(spark, name, stage):
     draw = random.Random(0)
