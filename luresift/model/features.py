@@ -48,7 +48,8 @@ class Features:
         shared = self._index
         return lambda: cloudpickle.loads(shared.value)
 
-    def _column(self, summarize: Callable[[TermIndex, Hits], pa.Array], result: DataType | str) -> Column:
+    def column(self, summarize: Callable[[TermIndex, Hits], pa.Array], result: DataType | str) -> Column:
+        """The value that ``summarize`` makes of each text's known terms."""
         load_index = self.index_loader()
 
         def known_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,7 +61,7 @@ class Features:
 
     def positions(self) -> Column:
         """The row positions of the terms that the text holds."""
-        return self._column(lambda index, hits: hits.as_lists(hits.term.astype(np.int32)), "ARRAY<INT>")
+        return self.column(lambda index, hits: hits.as_lists(hits.term.astype(np.int32)), "ARRAY<INT>")
 
     def known_counts(self) -> Column:
         """The number of occurrences of known terms in each block."""
@@ -69,7 +70,7 @@ class Features:
             counts = np.bincount(2 * hits.row + index.is_char[hits.term], hits.tf, 2 * hits.n_rows)
             return pa.StructArray.from_arrays(list(counts.astype(np.int64).reshape(-1, 2).T), ["word", "char"])
 
-        return self._column(summarize, "STRUCT<word: BIGINT, char: BIGINT>")
+        return self.column(summarize, "STRUCT<word: BIGINT, char: BIGINT>")
 
     def sparse_lists(self) -> Column:
         """The TF-IDF vector as parallel lists of ascending feature ids and weights."""
@@ -78,7 +79,7 @@ class Features:
             lists = [hits.as_lists(index.column("feature_id")[hits.term]), hits.as_lists(index.weights(hits))]
             return pa.StructArray.from_arrays(lists, ["feature_ids", "weights"])
 
-        return self._column(summarize, "STRUCT<feature_ids: ARRAY<BIGINT>, weights: ARRAY<DOUBLE>>")
+        return self.column(summarize, "STRUCT<feature_ids: ARRAY<BIGINT>, weights: ARRAY<DOUBLE>>")
 
     def ml_vector(self) -> Column:
         """The TF-IDF vector as a sparse Spark ML vector, indexed by row position."""
@@ -93,7 +94,7 @@ class Features:
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        return self._column(summarize, VectorUDT())
+        return self.column(summarize, VectorUDT())
 
     def dot_product(self) -> Column:
         """The sum of weight times ``coef`` over the text's known terms."""
@@ -102,7 +103,7 @@ class Features:
             contribution = index.weights(hits) * index.column("coef")[hits.term]
             return pa.array(np.bincount(hits.row, contribution, hits.n_rows), pa.float64())
 
-        return self._column(summarize, "DOUBLE")
+        return self.column(summarize, "DOUBLE")
 
     def strongest_contributions(self, top: int) -> Column:
         """The ``top`` summands of ``dot_product`` by size, ties in ``feature_id`` order."""
@@ -115,4 +116,4 @@ class Features:
             structs = pa.StructArray.from_arrays(fields, ["block", "term", "contribution"])
             return hits._replace(row=hits.row[kept]).as_lists(structs)
 
-        return self._column(summarize, "ARRAY<STRUCT<block: STRING, term: STRING, contribution: DOUBLE>>")
+        return self.column(summarize, "ARRAY<STRUCT<block: STRING, term: STRING, contribution: DOUBLE>>")

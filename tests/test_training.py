@@ -12,6 +12,7 @@ from functools import cache, partial
 import pytest
 from pyspark.sql import functions as F
 
+from luresift.model import network
 from luresift.model.alternatives import fit_contenders
 from luresift.model.stacking import stack
 from luresift.model.training import fit_model, training_sets
@@ -258,12 +259,20 @@ def test_every_classifier_comes_near_the_logistic_model_on_held_out_rows(result,
 
 def test_every_contender_gets_the_full_feature_vector(spark, odd_dir):
     (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
-    logistic, *spark_models, network = fit_contenders(everything, max_forest_rows=40)
-    sizes = {logistic.table().count() - 1, *(model.numFeatures for model in spark_models), len(network.weights) - 2}
+    logistic, *spark_models, neural = fit_contenders(everything, max_forest_rows=40)
+    sizes = {logistic.table().count() - 1, *(model.numFeatures for model in spark_models), len(neural.weights) - 2}
     assert sizes == {len(everything.vocabulary)}
     assert len(everything.vocabulary) > 1000
 
 
+def test_the_network_does_not_depend_on_the_partitioning(spark, odd_dir, uncoalesced, monkeypatch):
+    monkeypatch.setattr(network, "SHARD_ROWS", 60)
+    (everything,) = training_sets(as_documents(LABELLED.load(spark, odd_dir)), [F.lit(True)])
+    divided = (everything.documents.withColumn("weight", F.lit(1.0)).repartition(count) for count in (1, 4))
+    one, four = (network.Network.fit(rows, everything.n_rows, everything.features) for rows in divided)
+    assert abs(one.weights - four.weights).max() < 1e-12
+
+
 def test_the_last_fold_has_no_effect_on_the_stacked_model(spark, odd_dir):
     last_fold = [row["msg_id"] for row in folded_rows(odd_dir) if row["fold"] == 5]
     labelled, is_altered = LABELLED.load(spark, odd_dir), F.col("msg_id").isin(last_fold[::2])
