@@ -1,4 +1,4 @@
-"""What a scam pretends to be about, told by its wording."""
+"""The seed words from which ``model.kinds`` learns what a scam pretends to be about."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from luresift.functions.contacts import LINK
 OTHER = "other"
 
 # How the telling words of each kind begin, in English, romanised Hindi, Hindi, Tamil and Telugu.
-# Pretexts come before the requests that any of them may end in, as the first kind found is the main one.
+# Pretexts come before the request for a code, which any of them may end in.
 KINDS = {
     "kyc": r"kyc|aadhaa?r|pan card|केवाईसी|आधार|ஆதார்|ఆధార్",
     "sim_expiry": r"e?sim\b|सिम |சிம் |సిమ్",
@@ -44,12 +44,12 @@ KINDS = {
     ),
     "otp": r"otp|pin\b|cvv|password|ओटीपी|पिन|गुप्त अंक|ரகசிய எண்|கடவு|ఓటీపీ|పిన్|రహస్య సంఖ్య",
 }
+PRETEXTS = [kind for kind in KINDS if kind != "otp"]
 
 
-def scam_kinds(text: Column) -> Column:
-    """The kinds whose wording a text from ``wording`` has, the main one first; ``other`` if there is none."""
-    found = strings_where((text.rlike(rf"(?<![\p{{L}}\p{{M}}])(?:{cues})"), kind) for kind, cues in KINDS.items())
-    return F.when(F.size(found) > 0, found).otherwise(F.lit([OTHER]))
+def seeded_kinds(text: Column) -> Column:
+    """The kinds whose seed words a text from ``wording`` has, in the order above."""
+    return strings_where((text.rlike(rf"(?<![\p{{L}}\p{{M}}])(?:{cues})"), kind) for kind, cues in KINDS.items())
 
 
 def wording(text: Column) -> Column:

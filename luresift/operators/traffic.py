@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from luresift.functions.common import utc_day
 from luresift.functions.language import ENGLISH, main_script_language, uses_script
-from luresift.functions.scam_kinds import scam_kinds, wording
 from luresift.functions.sender import FAKE_SENDER, GENUINE_SENDER, NO_SENDER, UNVERIFIED_SENDER
 from luresift.functions.verdict import LEGITIMATE, SCAM, SUSPICIOUS, final_verdict
 from luresift.operators.messages import describe
@@ -95,17 +94,15 @@ def verdict_rollup(judged: DataFrame) -> DataFrame:
     )
 
 
-def kind_breakdown(judged: DataFrame) -> DataFrame:
-    """The messages with the verdict ``SCAM``, per language and kind of scam.
+def kind_breakdown(scams: DataFrame) -> DataFrame:
+    """Scams that have their ``kind`` and ``mentions``, per language and kind.
 
     ``n_scams`` counts those of which this is the main kind, so it adds up to all scams, and ``share`` is its
     part of the language's. ``n_mentions`` also counts those that use the kind's wording on the side.
     """
-    is_main = F.col("place") == 0
+    is_main = F.col("kind") == F.col("main")
     return (
-        judged.where(F.col("verdict") == SCAM)
-        .withColumn("wording", wording(F.col("text")))
-        .select("language", "sender_key", F.posexplode(scam_kinds(F.col("wording"))).alias("place", "kind"))
+        scams.select("language", "sender_key", F.col("kind").alias("main"), F.explode("mentions").alias("kind"))
         .groupBy("language", "kind")
         .agg(
             F.count_if(is_main).alias("n_scams"),
