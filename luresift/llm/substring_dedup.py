@@ -43,13 +43,14 @@ from luresift.llm.word_windows import Tally, Windows, runs_of
 from luresift.operators.joins import busy_keys
 from luresift.runtime import MEGABYTE, materialize
 
-_PASSAGES = "block BIGINT, passage STRING, copies BIGINT"
-_PHRASES = "block BIGINT, phrase STRING"
+_PASSAGES = "block INT, passage STRING, copies BIGINT"
+_PHRASES = "block INT, phrase STRING"
 _ADDED = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 # The phrases compiled at a time. An automaton takes some 70 bytes for each of theirs.
 _AUTOMATON_BYTES = 2 * MEGABYTE
 
+_SMALLEST_BLOCK = MEGABYTE // 8
 _MAX_FAN_OUT = 4096
 
 
@@ -71,8 +72,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int =
     def work(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
         n_bytes = rows.select(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
-        n_blocks = max(math.ceil(n_bytes / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
-        return _Search(window, n_blocks).run(rows)
+        n_tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + n_bytes // _SMALLEST_BLOCK)
+        return _Search(window, max(math.ceil(n_bytes / block_bytes), n_tasks)).run(rows)
 
     return keeping_columns(docs, work)
 
@@ -99,7 +100,8 @@ class _Search:
         return materialize(rows.withColumn("block", F.pmod(lot, F.lit(self.n_blocks))))
 
     def _by(self, block: str, rows: DataFrame) -> GroupedData:
-        return rows.repartition(self.n_blocks, block).groupBy(block)
+        """Exactly one block per task, where a hash would leave a third of the tasks idle and crowd a few."""
+        return rows.withColumn(block, F.col(block).cast("int")).repartitionById(self.n_blocks, block).groupBy(block)
 
     def _count(
         self,
