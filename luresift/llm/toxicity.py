@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from luresift.llm.arrays import as_binaries, as_bytes, hash_each, row_numbers, scramble, split_words
 from luresift.llm.frames import bounded_sample, whole_text, with_computed
 from luresift.operators.joins import lookup, salted_join
-from luresift.runtime import materialize
+from luresift.runtime import materialize, new_work_folder
+from luresift.sources.versions import publish
 
 DISCOUNT = 0.75
 
@@ -238,7 +239,8 @@ def _shared_counts(examples: DataFrame) -> DataFrame:
 
 
 def _fit_ratios(examples: DataFrame) -> LikelihoodRatios:
-    bigrams = materialize(_shared_counts(examples))
+    # As Parquet, these many narrow rows take a fraction of the room of a checkpoint.
+    bigrams = publish(_shared_counts(examples), new_work_folder(examples.sparkSession, "bigrams"))
     n, share = F.col("n"), F.col("share")
     # A bigram seen once is not stored, so its whole count goes to the backoff.
     discount = F.when(n > 1, DISCOUNT).otherwise(1.0)
@@ -283,7 +285,7 @@ def _kneser_ney(pairs: dict, contexts: dict, words: dict) -> LikelihoodRatios:
     word = pd.Index(words["word"]).get_indexer(pairs["word"])
     bigram = discounted(pairs["count"]) / contexts["total"][context] + backoff[context] * unigram[word]
     return LikelihoodRatios(
-        pd.Series(log_ratio(bigram), _pair_hashes(pairs["previous"], pairs["word"]))[(context >= 0) & (word >= 0)],
+        pd.Series(log_ratio(bigram), _pair_hashes(pairs["previous"], pairs["word"])),
         pd.Series(log_ratio(backoff), contexts["previous"]),
         pd.Series(log_ratio(unigram), words["word"]),
         pd.Series(log_ratio(any_form), stems),
