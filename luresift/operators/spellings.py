@@ -16,10 +16,10 @@ EXACT, BY_SOUND, UNKNOWN = "exact", "by_sound", "none"
 
 def spellings(messages: DataFrame, labelled: DataFrame) -> DataFrame:
     """One row per ``word`` of either table's texts, with its script, counts, ``sound_key`` and ``coverage``."""
-    sides = [rows.select("text", F.lit(rows is labelled).alias("is_labelled")) for rows in (messages, labelled)]
     word, is_labelled = F.col("word"), F.col("is_labelled")
     words = materialize(
-        DataFrame.union(*sides)
+        messages.select("text", F.lit(False).alias("is_labelled"))
+        .union(labelled.select("text", F.lit(True)))
         .dropna(subset="text")
         .select(F.explode(script_words(clean(F.col("text")))).alias("word"), is_labelled)
         .groupBy(word)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from luresift.analysis import Analyzer
+from luresift.errors import JobError
 from luresift.functions.common import DAY, HOUR, time_slot
 from luresift.functions.text import has_content
 from luresift.jobs.reporting import log_table
@@ -109,7 +110,10 @@ def start(
 
 def close_day(spark: SparkSession, output: str) -> DataFrame:
     """Declare the newest day of arrival over while the stream is stopped, and account for every message so far."""
-    newest = days_table(spark, output).read_uncombined().select(F.unix_date(F.max("arrival_day"))).first()[0]
+    days = days_table(spark, output)
+    if not all(map(days.loads, open_hours(spark, output).tallies.loads())):
+        raise JobError("The stream stopped in the middle of a batch. Start it again before closing the day.")
+    newest = days.read_uncombined().select(F.unix_date(F.max("arrival_day"))).first()[0]
     if newest is not None:
         _settle(spark, output, newest)
     return account(spark, output)

@@ -92,7 +92,7 @@ def start(
 
         entries = history.read_uncombined()
         judged = as_stored(scorer.score(rate_as_of(without_blanks(messages), entries)).withColumn("revision", F.lit(0)))
-        if affected := _affected(verdicts, change_entries(reported)):
+        if (affected := _affected(verdicts, change_entries(reported))) is not None:
             rerated = rate_as_of(affected.withColumnRenamed("score", "old_score"), entries)
             revised = rerated.where(F.col("score") != F.col("old_score")).withColumn("revision", F.col("revision") + 1)
             judged = judged.union(as_stored(revised))

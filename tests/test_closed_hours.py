@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from luresift.errors import JobError
 from luresift.plans.incremental_sql import STREAM_CLOSED_HOURS, STREAM_LATE_ROWS
 from luresift.sources.merge_table import MergeTable
 from luresift.streaming import closed_hours
@@ -31,6 +32,9 @@ def test_days_cut_anywhere_and_crashes_change_nothing(spark, odd_dir, tmp_path,
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
             patch.setattr(MergeTable, "write", write_then_crash)
             run.start().awaitTermination()
+        if crash_after == "/open_":
+            with pytest.raises(JobError, match="middle of a batch"):
+                closed_hours.close_day(spark, run.output)
         run.start().awaitTermination()
         before, so_far = so_far, set(closed_hours.hours_table(spark, run.output).read().collect())
         assert before < so_far
