@@ -53,6 +53,7 @@ _COMMANDS: dict[str, Callable] = {
     "train": training.train,
     "recheck": training.recheck,
     "families": families.group,
+    "measure-leakage": families.measure_leakage,
     "select-model": selection.select_model,
     "calibrate": calibration.calibrate,
     "score-calibrated": calibration.score,

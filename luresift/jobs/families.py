@@ -1,10 +1,11 @@
-"""The family job: which labelled messages share a template, and what that means for the test split."""
+"""The family jobs: which labelled messages share a template, and what that means for the test split."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from luresift.jobs.reporting import log_table
+from luresift.model.validation import compare_splits
 from luresift.operators.families import leakage, with_families
 from luresift.operators.splits import SEED, with_holdout_split
 from luresift.runtime import spread
@@ -22,3 +23,14 @@ def group(spark: SparkSession, corpus: str, output: str, seed: int = SEED) -> Da
     families = publish(with_families(spread(divided, "msg_id")), f"{output}/families")
     log_table("Test rows with a relative in training", publish(leakage(families), f"{output}/leakage"))
     return families
+
+
+def measure_leakage(spark: SparkSession, corpus: str, output: str, seed: int = SEED) -> DataFrame:
+    """Show how much shared templates flatter the model, by also testing one on families that it has never seen.
+
+    Groups the families as above, and also writes ``split_comparison``, which it returns.
+    """
+    families = group(spark, corpus, output, seed).join(read_corpus(spark, corpus).select("msg_id", "text"), "msg_id")
+    compared = publish(compare_splits(families), f"{output}/split_comparison")
+    log_table("Test measures by kind of split", compared)
+    return compared

@@ -95,9 +95,14 @@ def with_holdout_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed
     return _with_split(rows, is_test)
 
 
-def with_stable_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Like ``with_holdout_split``, but only about ``test_share``, so that no row ever changes sides."""
-    uniform = lot(F.col("msg_id"), seed) / 2.0**64 + 0.5
+def with_stable_split(
+    labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, by: str = "msg_id"
+) -> DataFrame:
+    """Like ``with_holdout_split``, but only about ``test_share``, so that no row ever changes sides.
+
+    Rows that are equal in the column ``by`` fall on the same side.
+    """
+    uniform = lot(F.col(by), seed) / 2.0**64 + 0.5
     return _with_split(classified(labelled), uniform < test_share)
 
 

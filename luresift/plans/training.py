@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from luresift.errors import TooFewExamplesError
-from luresift.jobs import calibration, chain, promotion, reviews, selection, training
+from luresift.jobs import calibration, chain, families, promotion, reviews, selection, training
 from luresift.model import alternatives, stacking, validation
 from luresift.model.training import fit_model
 from luresift.model.vocabulary import as_documents
@@ -171,3 +171,9 @@ def tune_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the selection job: the cross-validated F1 of a small and a full vocabulary, by a Spark ML pipeline."""
     output = new_work_folder(spark, "selection")
     return selection.select_model(spark, LABELLED.under(data_dir), f"{output}/model", output)
+
+
+@_returns(f"split_kind STRING, test_rows STRING, {_TEST_COUNTS}, f1 DOUBLE")
+def family_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test measures with and without relatives in training, and under a split that keeps families whole."""
+    return families.measure_leakage(spark, LABELLED.under(data_dir), new_work_folder(spark, "families"))

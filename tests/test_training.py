@@ -18,7 +18,8 @@ from luresift.model.stacking import stack
 from luresift.model.training import fit_model, training_sets
 from luresift.model.validation import folded_documents, leaving_one_out
 from luresift.model.vocabulary import as_documents
-from luresift.plans import corpus_sql, training
+from luresift.operators.splits import with_stable_split
+from luresift.plans import corpus, corpus_sql, training
 from luresift.plans.catalogue import named_queries
 from luresift.runtime import concurrently, small_table
 from luresift.sources.tables import FEED_FILES, INBOX, LABELLED, REVIEWS
@@ -333,3 +334,18 @@ def test_the_cross_validator_of_spark_ml_refits_the_vocabulary_in_each_fold(resu
         folds = [held_out_scores(data_dir, fold, limits=limits) for fold in range(1, 6)]
         low, high = (statistics.mean(lucky_f1(fold, luck) for fold in folds) for luck in (-TOLERANCE, TOLERANCE))
         assert low - 1e-9 <= row.mean_f1 <= high + 1e-9
+
+
+@result_of("family_split_evaluation", "odd_dir")
+def test_a_split_by_family_tests_only_on_families_that_the_model_has_not_seen(spark, result, data_dir):
+    families = corpus.template_families(spark, data_dir).withColumnRenamed("split", "by_row")
+    divided = with_stable_split(families, by="family_id").withColumnRenamed("split", "by_family")
+    texts = {row["msg_id"]: row["text"] for row in folded_rows(data_dir)}
+    rows = [row.asDict() | {"text": texts[row.msg_id]} for row in divided.collect()]
+    assert len({(row["family_id"], row["by_family"]) for row in rows}) == len({row["family_id"] for row in rows})
+    assert {row[:2] for row in result} >= {("by_family", "all"), ("by_row", "all"), ("by_row", "with_relative")}
+    for measured in result:
+        model = brute_force.fit(examples(row for row in rows if row[measured.split_kind] == "train"))
+        wanted = {"all": (True, False), "with_relative": (True,), "without_relative": (False,)}[measured.test_rows]
+        tested = (row for row in rows if row[measured.split_kind] == "test" and row["leaked"] in wanted)
+        assert_confusion(measured, [row | {"prob": model.probability(row["text"])} for row in tested])
