@@ -1,15 +1,20 @@
-"""The family jobs: which labelled messages share a template, and what that means for the test split."""
+"""The family jobs: which messages share a template, and what that means for the test split and the inbox."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from luresift.jobs.reporting import log_table
+from luresift.model.scoring import load_model
 from luresift.model.validation import compare_splits
+from luresift.operators import templates
 from luresift.operators.families import leakage, with_families
+from luresift.operators.messages import once_per_message
 from luresift.operators.splits import SEED, with_holdout_split
-from luresift.runtime import spread
+from luresift.runtime import materialize, spread
 from luresift.sources.corpus_csv import read_corpus
+from luresift.sources.tables import INBOX
 from luresift.sources.versions import publish
 
 
@@ -34,3 +39,18 @@ def measure_leakage(spark: SparkSession, corpus: str, output: str, seed: int = S
     compared = publish(compare_splits(families), f"{output}/split_comparison")
     log_table("Test measures by kind of split", compared)
     return compared
+
+
+def find_templates(spark: SparkSession, inbox: str, corpus: str, model: str, output: str) -> DataFrame:
+    """Group the inbox by template, and find the templates that have no relative among the labelled messages.
+
+    Writes under ``output``: ``templates``, which it returns, each with its pattern, spread and labelled relatives;
+    ``assignments``, the template of every readable message; and ``novelty``, each day's share of unseen wording.
+    """
+    scored = once_per_message(INBOX.read(spark, inbox), load_model(spark, model).score)
+    related = templates.with_relatives(scored, spread(read_corpus(spark, corpus), "msg_id"))
+    described = materialize(templates.describe_templates(related))
+    assigned = publish(templates.assignments(related, described), f"{output}/assignments")
+    novelty = publish(templates.daily_novelty(assigned), f"{output}/novelty")
+    log_table("Messages of templates that the corpus lacks", novelty.orderBy(F.desc("arrival_day")))
+    return publish(described.drop("family"), f"{output}/templates")

@@ -29,6 +29,15 @@ def wording(processed: Column) -> Column:
     return F.sort_array(words)
 
 
+def families_of(rows: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """``(wording, family)`` for rows whose key ``wording`` stands for their ``items``. Families get any numbers."""
+    distinct = rows.groupBy("wording").agg(F.first("items").alias("items"))
+    # The checkpoint pins the numbers.
+    wordings = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    linked = wordings.drop("items").join(similar_groups(wordings, min_similarity), "node", "left")
+    return linked.select("wording", F.coalesce("component", "node").alias("family"))
+
+
 def with_families(divided: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The family of each row ``(msg_id, text, label, split)``, and whether it ``leaked`` from training to test.
 
@@ -41,10 +50,7 @@ def with_families(divided: DataFrame, min_similarity: Fraction = MIN_SIMILARITY)
     # A row without words is filed under its id, which no wording equals as it has digits.
     key = digest(F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(msg_id.cast("string")))
     rows = materialize(worded.withColumn("wording", key))
-    wordings = materialize(rows.groupBy("wording").agg(F.min(msg_id).alias("node"), F.first(words).alias("items")))
-
-    linked = wordings.drop("items").join(similar_groups(wordings, min_similarity), "node", "left")
-    family_of = linked.select("wording", F.coalesce("component", "node").alias("family"))
+    family_of = families_of(rows, min_similarity)
     members = materialize(lookup(rows.drop("items"), family_of, ["wording"], row_id=["msg_id"]).drop("wording"))
     families = members.groupBy("family").agg(
         F.min(msg_id).alias("family_id"),

@@ -10,7 +10,7 @@ from luresift.jobs import reviews as review_jobs
 from luresift.operators import corpus, feeds, profile, splits
 from luresift.runtime import materialize, new_work_folder
 from luresift.sources.corpus_csv import read_csv, write_csv
-from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, REVIEWS
+from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REVIEWS
 
 CORPUS_COLUMNS = ["text", "label", "language", "source", "origin_id", "record_no"]
 
@@ -111,3 +111,9 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the family job: each labelled message's family of like wording, and whether it leaks into the test."""
     return families.group(spark, LABELLED.under(data_dir), new_work_folder(spark, "families"))
+
+
+def inbox_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the template job: the pattern and spread of each template in the inbox, and what the corpus knows of it."""
+    inputs = (table.under(data_dir) for table in (INBOX, LABELLED, MODEL_TERMS))
+    return families.find_templates(spark, *inputs, new_work_folder(spark, "templates"))
