@@ -51,15 +51,21 @@ def linked_hosts(inbox: DataFrame) -> DataFrame:
     return mentions.groupBy("host").agg(*spread)
 
 
+def unrated_hosts(hosts: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Those of ``linked_hosts`` that ``latest_ratings`` cover neither by name nor by a domain above them."""
+    hosts = materialize(hosts)
+    domains = hosts.select("host", F.explode(host_and_parents(F.col("host"))).alias("listed_host"))
+    return materialize(hosts.join(lookup(domains, ratings, ["listed_host"], "left_semi"), "host", "left_anti"))
+
+
 def lookalikes(hosts: DataFrame, checks: DataFrame) -> DataFrame:
     """Pair each of ``linked_hosts`` that has no reputation with all checked hosts one or two edits away.
 
     A match with a clean host is likely an imitation of it, and one with a malicious host a respelling that
     dodges its listing. ``match_rank`` counts a host's matches from the nearest.
     """
-    hosts, ratings = materialize(hosts), materialize(latest_ratings(checks))
-    domains = hosts.select("host", F.explode(host_and_parents(F.col("host"))).alias("listed_host"))
-    unrated = materialize(hosts.join(lookup(domains, ratings, ["listed_host"], "left_semi"), "host", "left_anti"))
+    ratings = materialize(latest_ratings(checks))
+    unrated = unrated_hosts(hosts, ratings)
     pairs = within_two_edits(unrated.select("host"), ratings.select("listed_host"))
     rank = F.row_number().over(Window.partitionBy("host").orderBy("distance", "checked_host")).alias("match_rank")
     matches = materialize(pairs.toDF("host", "checked_host", "distance"))

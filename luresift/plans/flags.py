@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from luresift.functions.contacts import phones
 from luresift.functions.red_flags import FLAG_BY_NAME
-from luresift.operators import flags, links
+from luresift.operators import flags, impersonation, links
 from luresift.operators.messages import describe, itemize
 from luresift.operators.splits import classified
 from luresift.plans.inputs import labelled_texts
@@ -54,6 +54,12 @@ def lookalike_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.lookalikes(links.linked_hosts(INBOX.load(spark, data_dir)), HOST_CHECKS.load(spark, data_dir))
 
 
+def impersonating_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked hosts without a reputation that wear a clean site's name, respelled, among other words or as subdomain."""
+    hosts = links.linked_hosts(INBOX.load(spark, data_dir))
+    return impersonation.impersonations(hosts, HOST_CHECKS.load(spark, data_dir))
+
+
 def red_flag_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red flags that each message raises, with severity, evidence and an explanation."""
     return flags.checklist(INBOX.load(spark, data_dir))

@@ -38,12 +38,15 @@ FROM ({EMBEDDED_LINKS}) LEFT JOIN ratings ON ends_with('.' || host, '.' || liste
 QUALIFY row_number() OVER (PARTITION BY sms_id, link_no ORDER BY length(listed_host) DESC) = 1
 """
 
+_UNRATED_HOSTS = f"""
+SELECT host, count(DISTINCT sms_id) AS n_messages, min(arrived_at) AS first_seen
+FROM ({LINK_REPUTATION}) JOIN ({READABLE_MESSAGES}) USING (sms_id)
+WHERE listed_host IS NULL AND host IS NOT NULL GROUP BY host
+"""
+
 # DuckDB counts edits in bytes. Linked hosts are ASCII, so one byte can stand for any other code point.
 LOOKALIKE_HOSTS = f"""
-WITH unrated AS (
-    SELECT host, count(DISTINCT sms_id) AS n_messages, min(arrived_at) AS first_seen
-    FROM ({LINK_REPUTATION}) JOIN ({READABLE_MESSAGES}) USING (sms_id)
-    WHERE listed_host IS NULL AND host IS NOT NULL GROUP BY host),
+WITH unrated AS ({_UNRATED_HOSTS}),
 compared AS (
     SELECT *, levenshtein(host, regexp_replace(listed_host, '[^[:ascii:]]', '?', 'g'))::INT AS distance
     FROM unrated, ({_RATINGS}))
@@ -52,6 +55,34 @@ SELECT host, listed_host AS checked_host, distance, rating,
 FROM compared WHERE distance IN (1, 2)
 """
 
+
+def _own_labels(host: str) -> str:
+    ending = rf"if(regexp_matches({host}, '\.(ac|co|com|edu|gov|net|nic|org)\.[a-z][a-z]$'), 2, 1)"
+    return f"string_split({host}, '.')[:-1 - {ending}]"
+
+
+def _skeleton(name: str) -> str:
+    return f"replace(replace(translate(strip_accents({name}), '01345i-', 'oleasl'), 'rn', 'm'), 'vv', 'w')"
+
+
+IMPERSONATING_HOSTS = f"""
+WITH named AS (SELECT listed_host, ({_own_labels("listed_host")})[-1] AS name FROM ({_RATINGS}) WHERE rating = 'clean'),
+sites AS (
+    SELECT {_skeleton("name")} AS look, min(listed_host) AS site, arg_min(name, listed_host) AS site_name,
+           count(*) AS n_sites
+    FROM named GROUP BY look HAVING length(look) >= 5),
+host_labels AS (
+    SELECT *, unnest(own) AS part, generate_subscripts(own, 1) = len(own) AS is_registered
+    FROM (SELECT *, {_own_labels("host")} AS own FROM ({_UNRATED_HOSTS}))),
+words AS (SELECT *, unnest([part] || string_split(part, '-')) AS worn_as FROM host_labels)
+SELECT host, site, n_sites, worn_as, worn_as <> site_name AS is_respelled,
+       CASE WHEN NOT is_registered THEN 'subdomain' WHEN worn_as = part THEN 'own_name' ELSE 'added_words' END AS trick,
+       n_messages, first_seen
+FROM words JOIN sites ON {_skeleton("worn_as")} = look
+QUALIFY row_number() OVER (
+    PARTITION BY host, site ORDER BY trick = 'subdomain', trick = 'added_words', is_respelled, worn_as) = 1
+"""
+
 # The checklist without the free wording of its explanations.
 RAISED_FLAGS = f"""
 SELECT sms_id, flag_no, flag, severity, if(flag = 'url', NULL, matches[flag_no]) AS evidence
