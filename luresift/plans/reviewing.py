@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luresift.jobs import review_desk
+from luresift.jobs import review_desk, risk
 from luresift.runtime import new_work_folder
-from luresift.sources.tables import INBOX, MODEL_TERMS, REVIEWS
+from luresift.sources.tables import INBOX, LABELLED, MODEL_TERMS, REVIEWS
 
 
 def diverse_review_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +18,9 @@ def diverse_review_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One judgement for each reviewed message, with every vote weighed by its reviewer's reliability."""
     return review_desk.settle(spark, INBOX.under(data_dir), REVIEWS.under(data_dir), new_work_folder(spark, "votes"))
+
+
+def triage_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the triage job: block, pass or review, with cutoffs for 1% false alarms and 5% missed scams per language."""
+    inputs = (table.under(data_dir) for table in (INBOX, LABELLED, REVIEWS, MODEL_TERMS))
+    return risk.triage(spark, *inputs, new_work_folder(spark, "triage"))

@@ -1,5 +1,7 @@
 """The exact queries of ``reviewing`` in DuckDB SQL."""
 
+from luresift.plans.inputs_sql import MESSAGE_LANGUAGE, SCORED_MESSAGES, SCORED_ROWS
+
 
 def _weighing(number: int) -> str:
     return f"""
@@ -24,3 +26,17 @@ SELECT sms_id, n_votes, n_scam_votes, beliefs_20.belief AS scam_belief,
             ELSE 'unsettled' END AS consensus
 FROM beliefs_0 JOIN beliefs_20 USING (sms_id)
 """
+
+# A class is ruled out if its p-value, the share of its rows that are as strange as the message, is within the rate.
+TRIAGE_INBOX = f"""
+WITH known AS (SELECT {MESSAGE_LANGUAGE} AS tongue, label, round(scam_prob * 1e9) AS known_score FROM ({SCORED_ROWS})),
+messages AS (SELECT sms_id, language, scam_prob, round(scam_prob * 1e9) AS score FROM ({SCORED_MESSAGES})),
+tested AS (
+    SELECT sms_id, language, scam_prob,
+           100 * (1 + count(*) FILTER (label = 0 AND known_score >= score)) <= 1 + count(*) FILTER (label = 0) AS not_0,
+           20 * (1 + count(*) FILTER (label = 1 AND known_score <= score)) <= 1 + count(*) FILTER (label = 1) AS not_1
+    FROM messages LEFT JOIN known ON tongue = language GROUP BY sms_id, language, scam_prob)
+SELECT sms_id, language, scam_prob,
+       CASE WHEN not_0 = not_1 THEN 'review' WHEN not_0 THEN 'block' ELSE 'pass' END AS action
+FROM tested
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from luresift.errors import TooFewExamplesError
-from luresift.jobs import calibration, chain, families, promotion, reviews, selection, training
+from luresift.jobs import calibration, chain, families, promotion, reviews, risk, selection, training
 from luresift.model import alternatives, stacking, validation
 from luresift.model.training import fit_model
 from luresift.model.vocabulary import as_documents
@@ -177,3 +177,10 @@ def tune_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def family_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test measures with and without relatives in training, and under a split that keeps families whole."""
     return families.measure_leakage(spark, LABELLED.under(data_dir), new_work_folder(spark, "families"))
+
+
+@_returns("arrival_day DATE, n_messages BIGINT, mean_prob DOUBLE, scam_share DOUBLE, std_error DOUBLE")
+def daily_scam_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the prevalence job: each day's share of scams, freed of the corpus's own mix of classes."""
+    inputs = (table.under(data_dir) for table in (INBOX, LABELLED, MODEL_TERMS))
+    return risk.estimate_prevalence(spark, *inputs, new_work_folder(spark, "prevalence"))
