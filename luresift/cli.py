@@ -21,12 +21,14 @@ from luresift.jobs import (
     dashboard,
     explanations,
     families,
+    hosts,
     inbox,
     new_words,
     promotion,
     registry,
     review_desk,
     reviews,
+    risk,
     selection,
     sightings,
     training,
@@ -54,9 +56,13 @@ _COMMANDS: dict[str, Callable] = {
     "recheck": training.recheck,
     "families": families.group,
     "measure-leakage": families.measure_leakage,
+    "find-templates": families.find_templates,
     "select-model": selection.select_model,
     "calibrate": calibration.calibrate,
     "score-calibrated": calibration.score,
+    "triage": risk.triage,
+    "estimate-prevalence": risk.estimate_prevalence,
+    "watch-hosts": hosts.watch,
     "match-spellings": new_words.match_spellings,
     "learn-neighbours": new_words.learn_neighbours,
     "analyze": inbox.analyze,
@@ -97,12 +103,15 @@ _OPTION_HELP = {
     "registry": "table of brand codes (default: the built-in codes)",
     "changes": "registry changes: one load, or the folder where they land",
     "reviews": "a load of human reviews",
+    "host_checks": "table of reputation checks of link hosts",
     "output": "where to write the results",
     "reports": "where to write the reports (default: <model>_reports)",
     "text": "the message",
     "sender": "its sender",
     "strict": "judge a message without a sender on its content",
     "c": "inverse strength of the regularisation",
+    "false_alarm_rate": "share of legitimate messages that may be blocked",
+    "miss_rate": "share of scams that may be passed",
     "seed": "seed of the 80/20 split",
     "cross_validation": "also report five-fold cross-validation",
     "holdout": "measure only on the rows that the training job kept from the model",
