@@ -21,12 +21,17 @@ PLAIN_LETTERS = {
     if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
-ENDING = rf"(?:\.(?:{'|'.join(SHARED_LEVELS)})\.[a-z]{{2}}|(?:^|\.)[^.]*)$"
+_ENDING = rf"(?:\.(?:{'|'.join(SHARED_LEVELS)})\.[a-z]{{2}}|(?:^|\.)[^.]*)$"
 
 
 def own_labels(host: Column) -> Column:
     """The labels that the owner of a host chose: its subdomains, and last the name that was registered."""
-    return F.split(F.regexp_replace(host, ENDING, ""), r"\.")
+    return F.split(F.regexp_replace(host, _ENDING, ""), r"\.")
+
+
+def registered_domain(host: Column) -> Column:
+    """The registered name of a host with its ending, which all hosts of one owner share."""
+    return F.concat(F.element_at(own_labels(host), -1), F.regexp_extract(host, _ENDING, 0))
 
 
 def skeleton(name: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luresift.functions.disguises import own_labels, skeleton
+from luresift.functions.disguises import own_labels, registered_domain, skeleton
 from luresift.operators.joins import lookup
 from luresift.operators.links import latest_ratings, unrated_hosts
 from luresift.runtime import materialize
@@ -28,9 +28,14 @@ def impersonations(hosts: DataFrame, checks: DataFrame) -> DataFrame:
     ``worn_as`` is the part of the host that has the name, ``is_respelled`` tells whether it only looks like it,
     and ``trick`` is where it stands: as the registered name, with words added to that, or in a subdomain. Sites
     whose names look alike count as one; ``site`` is the first of these ``n_sites``, so no host meets a crowd.
+    A host in the same registered domain as a clean site has that site's owner, and is not suspected.
     """
     ratings = materialize(latest_ratings(checks))
-    matches = lookup(_words(unrated_hosts(hosts, ratings)), _clean_names(ratings), ["skeleton"], row_id=["host"])
+    clean = ratings.where(F.col("rating") == "clean")
+    owners = clean.select(registered_domain(F.col("listed_host")).alias("domain")).distinct()
+    unrated = unrated_hosts(hosts, ratings).withColumn("domain", registered_domain(F.col("host")))
+    strangers = lookup(unrated, owners, ["domain"], "left_anti", ["host"])
+    matches = lookup(_words(strangers), _names(clean), ["skeleton"], row_id=["host"])
     is_respelled = (F.col("worn_as") != F.col("name")).alias("is_respelled")
     return (
         matches.groupBy(*hosts.columns, "site", "n_sites")
@@ -55,9 +60,9 @@ def by_site(found: DataFrame) -> DataFrame:
     )
 
 
-def _clean_names(ratings: DataFrame) -> DataFrame:
+def _names(sites: DataFrame) -> DataFrame:
     site = F.col("listed_host")
-    named = ratings.where(F.col("rating") == "clean").withColumn("name", F.element_at(own_labels(site), -1))
+    named = sites.withColumn("name", F.element_at(own_labels(site), -1))
     return (
         named.groupBy(skeleton(F.col("name")).alias("skeleton"))
         .agg(F.min(site).alias("site"), F.min_by("name", site).alias("name"), F.count("*").alias("n_sites"))

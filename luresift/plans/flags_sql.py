@@ -61,6 +61,10 @@ def _own_labels(host: str) -> str:
     return f"string_split({host}, '.')[:-1 - {ending}]"
 
 
+def _domain(host: str) -> str:
+    return f"string_split({host}, '.')[len({_own_labels(host)}):]"
+
+
 def _skeleton(name: str) -> str:
     return f"replace(replace(translate(strip_accents({name}), '01345i-', 'oleasl'), 'rn', 'm'), 'vv', 'w')"
 
@@ -73,7 +77,8 @@ sites AS (
     FROM named GROUP BY look HAVING length(look) >= 5),
 host_labels AS (
     SELECT *, unnest(own) AS part, generate_subscripts(own, 1) = len(own) AS is_registered
-    FROM (SELECT *, {_own_labels("host")} AS own FROM ({_UNRATED_HOSTS}))),
+    FROM (SELECT *, {_own_labels("host")} AS own FROM ({_UNRATED_HOSTS}))
+    ANTI JOIN named ON {_domain("host")} = {_domain("listed_host")}),
 words AS (SELECT *, unnest([part] || string_split(part, '-')) AS worn_as FROM host_labels)
 SELECT host, site, n_sites, worn_as, worn_as <> site_name AS is_respelled,
        CASE WHEN NOT is_registered THEN 'subdomain' WHEN worn_as = part THEN 'own_name' ELSE 'added_words' END AS trick,

@@ -13,6 +13,7 @@ RATINGS = {
     "pay.acmebank.example": "clean",
     "zip-wallet.co.in": "clean",
     "pay.example": "clean",
+    "m.cornerstore.co.in": "clean",
     "invalid": None,
     "prizes.example": "malicious",
     "acmebank-kyc.example": "malicious",
@@ -29,7 +30,7 @@ IMITATIONS = [
 ]
 UNSUSPECTED = [
     *("help.acmebank.example", "acmebank-kyc.example", "pay-now.test", "prizes.test", "acmebanker.test"),
-    *("shop.acmebank", "acmebank", "--..-.test", "x" * 20_000 + ".test"),
+    *("cornerstore.co.in", "pay.cornerstore.co.in", "shop.acmebank", "acmebank", "--..-.test", "x" * 20_000 + ".test"),
 ]
 
 
