@@ -17,6 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luresift.functions.common import computed_once
 from luresift.llm import bpe, line_dedup, packing, quality, secret_scan, simhash
 from luresift.llm.frames import keeping_columns
 from luresift.llm.queries import read_table
@@ -36,7 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     def shorten(rows: DataFrame) -> DataFrame:
         is_long_enough = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{quality.MIN_WORDS}}}")
         shortened = line_dedup.drop_repeated_lines(rows).withColumn("changes", F.col("n_dropped"))
-        return shortened.where((F.col("changes") == 0) | is_long_enough)
+        reassembled = shortened.withColumn("text", computed_once(F.col("text")))
+        return reassembled.where((F.col("changes") == 0) | is_long_enough)
 
     return _rewrite(docs, shorten)
 
