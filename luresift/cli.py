@@ -57,6 +57,7 @@ _COMMANDS: dict[str, Callable] = {
     "families": families.group,
     "measure-leakage": families.measure_leakage,
     "find-templates": families.find_templates,
+    "judge-by-template": families.judge_by_template,
     "select-model": selection.select_model,
     "calibrate": calibration.calibrate,
     "score-calibrated": calibration.score,

@@ -9,13 +9,14 @@ from luresift.jobs.reporting import log_table
 from luresift.model.scoring import load_model
 from luresift.model.validation import compare_splits
 from luresift.operators import templates
+from luresift.operators.evaluation import measure
 from luresift.operators.families import leakage, with_families
 from luresift.operators.messages import once_per_message
 from luresift.operators.splits import SEED, with_holdout_split
 from luresift.runtime import materialize, spread
 from luresift.sources.corpus_csv import read_corpus
-from luresift.sources.tables import INBOX
-from luresift.sources.versions import publish
+from luresift.sources.tables import INBOX, REVIEWS
+from luresift.sources.versions import current, publish
 
 
 def group(spark: SparkSession, corpus: str, output: str, seed: int = SEED) -> DataFrame:
@@ -54,3 +55,19 @@ def find_templates(spark: SparkSession, inbox: str, corpus: str, model: str, out
     novelty = publish(templates.daily_novelty(assigned), f"{output}/novelty")
     log_table("Messages of templates that the corpus lacks", novelty.orderBy(F.desc("arrival_day")))
     return publish(described.drop("family"), f"{output}/templates")
+
+
+def judge_by_template(spark: SparkSession, inbox: str, corpus: str, reviews: str, model: str, output: str) -> DataFrame:
+    """Let a few reviews of a template decide all its messages, which stops a new scam before any retraining.
+
+    Finds the templates as above, and also writes ``verdicts``, which it returns, and ``gain``: the measures on
+    reviewed messages of the model alone, and together with the other messages' reviews.
+    """
+    find_templates(spark, inbox, corpus, model, output)
+    assigned = spark.read.parquet(current(spark, f"{output}/assignments"))
+    verdicts = publish(templates.spread_reviews(assigned, REVIEWS.read(spark, reviews)), f"{output}/verdicts")
+    judges = {"pred": "model", "template_pred": "with_reviews"}
+    reviewed = verdicts.dropna(subset="label").withColumnsRenamed(judges)
+    gain = measure(reviewed.unpivot("label", list(judges.values()), "judge", "pred"), "judge")
+    log_table("Measures on reviewed messages", publish(gain, f"{output}/gain"))
+    return verdicts

@@ -18,11 +18,15 @@ from luresift.functions.sender import sender_key
 from luresift.operators.families import MIN_SIMILARITY, families_of, wording
 from luresift.operators.joins import lookup
 from luresift.operators.messages import with_processed
+from luresift.operators.reviews import latest_decisions
 from luresift.operators.splits import classified
 from luresift.runtime import materialize
 
 UNSEEN = "unseen"
 
+# By how many standard deviations of a fair coin one class must lead among a template's reviews.
+MIN_LEAD = 2
+
 _SLOT = "*"
 
 
@@ -69,9 +73,9 @@ def describe_templates(related: DataFrame) -> DataFrame:
 
 
 def assignments(related: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each message's ``template_id`` and ``known_as``, and the day on which that template first came."""
+    """Each message's ``pred``, ``template_id`` and ``known_as``, and the day on which that template first came."""
     about = templates.select("family", "template_id", "known_as", utc_day(F.col("first_seen")).alias("first_day"))
-    messages = _messages(related).select("sms_id", utc_day(F.col("arrived_at")).alias("arrival_day"), "family")
+    messages = _messages(related).select("sms_id", "pred", utc_day(F.col("arrived_at")).alias("arrival_day"), "family")
     return lookup(messages, about, ["family"], row_id=["sms_id"]).drop("family")
 
 
@@ -87,6 +91,29 @@ def daily_novelty(assigned: DataFrame) -> DataFrame:
     return days.withColumn("unseen_share", ratio(F.col("n_unseen"), F.col("n_messages")))
 
 
+def spread_reviews(assigned: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Give each of the ``assignments`` a ``template_pred``: what reviews of its template say, or else its ``pred``.
+
+    Each reviewed message is one vote, by its latest decision. The votes overrule the model only if they pass a
+    sign test, for which four unanimous ones are the fewest. A message's own ``label`` is never among its votes,
+    so comparing the two measures the method as if that message had not been reviewed.
+    """
+    label, n_votes, n_scam_votes = F.col("label"), F.col("n_votes"), F.col("n_scam_votes")
+    decided = latest_decisions(reviews).select("sms_id", "review.label")
+    rows = materialize(assigned.select("sms_id", "template_id", "pred").join(decided, "sms_id", "left"))
+    tallies = F.count("*").alias("n_votes"), F.sum(label).alias("n_scam_votes")
+    votes = rows.dropna(subset="label").groupBy("template_id").agg(*tallies)
+    of_others = {
+        "n_votes": F.zeroifnull(n_votes) - label.isNotNull().cast("int"),
+        "n_scam_votes": F.zeroifnull(n_scam_votes) - F.zeroifnull(label),
+    }
+    lead = 2 * n_scam_votes - n_votes
+    is_clear = (n_votes > 0) & (F.abs(lead) >= MIN_LEAD * F.sqrt(n_votes))
+    voted = lookup(rows, votes, ["template_id"], "left", ["sms_id"]).withColumns(of_others)
+    template_pred = F.when(is_clear, (lead > 0).cast("int")).otherwise(F.col("pred")).alias("template_pred")
+    return voted.select(*rows.columns, *of_others, template_pred)
+
+
 def _messages(related: DataFrame) -> DataFrame:
     return related.dropna(subset="sms_id")
 

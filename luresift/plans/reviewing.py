@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from luresift.jobs import review_desk, risk
+from luresift.jobs import families, review_desk, risk
 from luresift.runtime import new_work_folder
 from luresift.sources.tables import INBOX, LABELLED, MODEL_TERMS, REVIEWS
 
@@ -24,3 +24,9 @@ def triage_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the triage job: block, pass or review, with cutoffs for 1% false alarms and 5% missed scams per language."""
     inputs = (table.under(data_dir) for table in (INBOX, LABELLED, REVIEWS, MODEL_TERMS))
     return risk.triage(spark, *inputs, new_work_folder(spark, "triage"))
+
+
+def template_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's class once clear reviews of other messages of its template have overruled the model."""
+    inputs = (table.under(data_dir) for table in (INBOX, LABELLED, REVIEWS, MODEL_TERMS))
+    return families.judge_by_template(spark, *inputs, new_work_folder(spark, "templates"))

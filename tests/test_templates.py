@@ -12,7 +12,7 @@ import pytest
 from luresift.jobs import families
 from luresift.operators import joins, templates
 from luresift.runtime import small_table
-from luresift.sources.tables import INBOX, LABELLED, MODEL_TERMS
+from luresift.sources.tables import INBOX, LABELLED, MODEL_TERMS, REVIEWS
 from tests import brute_force
 from tests.support import moment, published, read_rows
 from tests.test_families import all_pairs_groups
@@ -76,3 +76,26 @@ def test_a_new_mailing_stands_out_with_its_slots(spark, monkeypatch):
         (502, 0, 0, "disputed", "see you soon"),
         (503, 0, 0, "unseen", "*"),
     ]
+
+
+def test_only_a_clear_lead_among_the_other_messages_overrules_the_model(spark):
+    votes = {0: [1] * 4, 100: [1] * 3, 200: [1] * 8 + [0], 300: [1] * 6 + [0] * 4, 400: [0] * 5, 500: []}
+    rows = [(first + at, first, int(first >= 400)) for first, labels in votes.items() for at in range(len(labels) + 1)]
+    assigned = small_table(spark, rows, "sms_id LONG, template_id LONG, pred INT")
+    decided = [(first + at, label) for first, labels in votes.items() for at, label in enumerate(labels, start=1)]
+    reviews = [(sms_id, sms_id, 1, label, moment(1)) for sms_id, label in decided] * 2
+    reviews += [(-1, 1, 2, 0, moment(0)), (-2, 2, 2, None, moment(2)), (-3, 999, 2, 1, moment(2))]
+    found = templates.spread_reviews(assigned, small_table(spark, reviews, REVIEWS.schema)).collect()
+    assert len(found) == len(rows)
+    assert {row.sms_id for row in found if row.template_pred != row.pred} == {0, *range(200, 210), *range(400, 406)}
+    tallies = {row.sms_id: (row.n_votes, row.n_scam_votes) for row in found}
+    assert [tallies[sms_id] for sms_id in (200, 201, 209, 500)] == [(9, 8), (8, 7), (8, 8), (0, 0)]
+
+
+def test_reviews_of_a_template_improve_on_the_model(spark, larger_dir, tmp_path):
+    inputs = (table.under(larger_dir) for table in (INBOX, LABELLED, REVIEWS, MODEL_TERMS))
+    verdicts = families.judge_by_template(spark, *inputs, str(tmp_path)).collect()
+    readable = {row[0] for row in read_rows(INBOX, larger_dir) if (row[3] or "").strip()}
+    assert sorted(row.sms_id for row in verdicts) == sorted(readable)
+    f1 = {row.judge: row.f1 for row in published(spark, tmp_path / "gain")}
+    assert f1["with_reviews"] > f1["model"]
