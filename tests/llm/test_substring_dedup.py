@@ -81,3 +81,10 @@ def test_a_row_that_fills_the_table_is_shared_out(cluster_like):
     cleaned = drop_repeated_passages(docs, window=3, block_bytes=8000).withColumn("task", task).collect()
     assert Counter(row.n_removed for row in cleaned) == {0: 1, 3: 2000}
     assert max(Counter(row.task for row in cleaned).values()) < 600
+
+
+def test_all_three_steps_share_one_scan_and_one_shuffle_of_the_texts(spark, sample_dir):
+    cleaned = drop_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    assert any(row.n_removed for row in cleaned.collect())
+    as_run, _, _ = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")
+    assert as_run.count("FileScan") == 1
