@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luresift.functions.common import HOUR, time_slot
+from luresift.functions.common import choose
 from luresift.functions.sender import is_brand_code
 from luresift.functions.text import strip
+from luresift.operators.timelines import first_after, last_before, longest_timeline, total_before, with_scans
 
 # An entry says what a code's listing became at some moment. Original listings have no moment.
 ENTRY_SCHEMA = (
@@ -73,19 +74,49 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return latest.select("code", "original", "entry.*")
 
 
-def listing_steps(entries: DataFrame) -> DataFrame:
-    """``(code, changed_at, step)``: 1 where a code becomes listed, and -1 where it ceases to be."""
+def _turns(entries: DataFrame, longest: int, *details: str) -> DataFrame:
+    """The moments at which a code is listed, withdrawn or gets other ``details``, with whether it ``was_listed``."""
+    listed, was_listed = F.col("listed"), F.coalesce("before.listed", F.lit(False))
+    state = F.struct(listed, *(F.when(listed, F.col(name)).alias(name) for name in details)).alias("state")
+    moments = entries.groupBy("code", "changed_at").agg(F.max(F.struct("change_id", state))["state"].alias("state"))
+    return (
+        with_scans(moments, ["code"], ["changed_at"], longest, before=last_before(F.col("state")))
+        .where(F.when(was_listed, F.col("state") != F.col("before")).otherwise(F.col("state.listed")))
+        .select("code", "changed_at", "state.*", was_listed.alias("was_listed"))
+    )
 
-    def turns(rows: DataFrame, within: list, initially: bool | None) -> DataFrame:
-        before = F.lag("listed", default=initially).over(Window.partitionBy(within).orderBy("changed_at"))
-        return rows.withColumn("before", before).where(~F.col("listed").eqNullSafe(F.col("before")))
 
-    deciding = F.max(F.struct("change_id", "listed"))["listed"]
-    moments = entries.groupBy("code", "changed_at").agg(deciding.alias("listed"))
-    # Changes that alter nothing go hour by hour first, so that no task sorts all those of a busy code.
-    thinned = turns(moments, ["code", time_slot(F.col("changed_at"), HOUR)], None)
+def listing_steps(entries: DataFrame) -> DataFrame:
+    """``(code, changed_at, step)``: 1 where a code becomes listed, and -1 where it ceases to be."""
     step = F.when(F.col("listed"), 1).otherwise(-1)
-    return turns(thinned, ["code"], False).select("code", "changed_at", step.alias("step"))
+    return _turns(entries, longest_timeline(entries, ["code"])).select("code", "changed_at", step.alias("step"))
+
+
+def listing_history(entries: DataFrame) -> DataFrame:
+    """One row for each ``version`` of a code's listing, valid from ``valid_from`` until just before ``valid_to``.
+
+    A null bound is open. Of changes at the same moment the highest id counts, and a change that alters nothing
+    starts no version. ``opened_as`` is original, added, updated or relisted; ``closed_as`` is updated or withdrawn.
+    """
+    longest, listed = longest_timeline(entries, ["code"]), F.col("listed")
+    scans = {"n_earlier": total_before(listed.cast("int")), "next": first_after(F.struct("changed_at", listed))}
+    versions = with_scans(_turns(entries, longest, "brand", "sector"), ["code"], ["changed_at"], longest, **scans)
+    opened_as = (
+        F.when(F.col("changed_at").isNull(), "original")
+        .when(F.col("n_earlier") == 0, "added")
+        .when(F.col("was_listed"), "updated")
+        .otherwise("relisted")
+    )
+    return versions.where(listed).select(
+        "code",
+        (F.col("n_earlier") + 1).alias("version"),
+        "brand",
+        "sector",
+        F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"),
+        opened_as.alias("opened_as"),
+        choose(F.col("next.listed"), {True: "updated", False: "withdrawn"}).alias("closed_as"),
+    )
 
 
 def listed_codes(latest: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luresift.functions import sender as rules
@@ -18,6 +18,7 @@ from luresift.functions.common import DAY, computed_once, time_slot
 from luresift.operators.joins import lookup
 from luresift.operators.messages import spread_if_tiny
 from luresift.operators.registry import listing_steps
+from luresift.operators.timelines import first_after, total_before, with_scans
 from luresift.runtime import concurrently, materialize
 
 # Registries up to this size are matched inside the row, with no shuffle.
@@ -115,17 +116,16 @@ def rate_as_of(messages: DataFrame, entries: DataFrame) -> DataFrame:
 def _known_periods(brands: DataFrame, steps: DataFrame) -> DataFrame:
     """``(brand_part, day, periods)``: when any code in the brand part was listed. A null bound is open."""
     brand = ["brand_part", "first_day", "last_day"]
-    in_time = Window.partitionBy(brand).orderBy("start")
     first_day = F.greatest("first_day", time_slot(F.col("start"), DAY))
     last_day = F.least("last_day", time_slot(F.col("end"), DAY))
+    is_known, n_steps = F.col("n_before") + F.col("step") > 0, steps.count()
+    moments = contained_codes(brands, steps).groupBy(*brand, F.col("changed_at").alias("start"))
+    summed = moments.agg(F.sum("step").alias("step"))
+    counted = with_scans(summed, brand, ["start"], n_steps, n_before=total_before(F.col("step")))
+    turns = counted.where(is_known != (F.col("n_before") > 0))
     return (
-        contained_codes(brands, steps)
-        .groupBy(*brand, F.col("changed_at").alias("start"))
-        .agg(F.sum("step").alias("step"))
-        .withColumn("n_listed", F.sum("step").over(in_time))
-        .where((F.col("n_listed") > 0) != (F.col("n_listed") > F.col("step")))
-        .withColumn("end", F.lead("start").over(in_time))
-        .where((F.col("n_listed") > 0) & (first_day <= last_day))
+        with_scans(turns, brand, ["start"], n_steps, end=first_after(F.col("start")))
+        .where(is_known & (first_day <= last_day))
         .withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .groupBy("brand_part", "day")
         .agg(F.collect_list(F.struct("start", "end")).alias("periods"))
