@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,12 +45,27 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _thinned(messages: DataFrame) -> DataFrame:
+    """The messages with one copy of an ``sms_id`` per Arrow batch, which by default has 10,000 rows.
+
+    A stream, unlike a table, drops nothing before it shuffles, so a storm of copies would all reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["sms_id"].dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(ids.to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(thin, messages.schema)
+
+
 def first_deliveries(messages: DataFrame, forget_after: str | None = None) -> DataFrame:
     """A message stream with every ``sms_id`` once, however far apart its copies arrive.
 
     Where redeliveries are known to stop after a while, ``forget_after`` bounds the state. It runs on
     the clock rather than on the messages' own times, so it never drops a message as late.
     """
+    messages = _thinned(messages)
     if forget_after is None:
         return messages.dropDuplicates(["sms_id"])
     clocked = messages.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
@@ -61,7 +78,7 @@ def with_recent_firsts(messages: DataFrame, moment: Column, window: str) -> Data
     Copies must share their ``moment``. An id is forgotten when the stream has moved ``window`` past that, and
     a row from further back is never a first. Spark would drop it unseen; here the caller can set it aside.
     """
-    clocked = messages.withColumn("moment", F.timestamp_micros(F.unix_micros(moment) + _HEAD_START_MICROS))
+    clocked = _thinned(messages).withColumn("moment", F.timestamp_micros(F.unix_micros(moment) + _HEAD_START_MICROS))
     firsts = clocked.withWatermark("moment", window).dropDuplicates(["sms_id", "moment"]).drop("moment")
     return firsts.withColumn("is_first", F.lit(True)).unionByName(messages.withColumn("is_first", F.lit(False)))
 

@@ -18,7 +18,7 @@ from luresift.operators import bursts
 from luresift.plans import corpus_sql, incremental_sql, verdicts_sql
 from luresift.sources.merge_table import MergeTable
 from luresift.sources.tables import FEED_FILES, FEED_SOURCES, INBOX, LABELLED, MODEL_TERMS, REGISTRY, Table
-from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, scam_bursts, verdicts
+from luresift.streaming import feed_ingest, hourly, live_feed, new_texts, redeliveries, runner, scam_bursts, verdicts
 from luresift.streaming.replay import replay
 from tests import odd_rows
 from tests.support import assert_same_rows, moment, run_sql, selected_cases, write_rows
@@ -236,3 +236,15 @@ def test_arrivals_at_and_before_the_epoch_are_passed_on(spark, odd_dir, tmp_path
     run.land([(sms_id, 1, None, "hello", None, arrived) for sms_id, arrived in enumerate(arrivals)] * 2)
     run.start().awaitTermination()
     assert sorted(row.sms_id for row in redeliveries.deliveries_table(spark, run.output).read().collect()) == [0, 1, 2]
+
+
+def test_a_storm_of_copies_is_thinned_before_it_is_shuffled(spark, tmp_path):
+    rows = [*odd_rows.INBOX, *[odd_rows.INBOX[0]] * 25_000]
+    stream, seen = INBOX.stream(spark, write_rows(INBOX, rows, tmp_path / "inbox" / "storm.parquet")), []
+
+    def note_ids(batch, load):
+        seen.extend(sms_id for (sms_id,) in batch.select("sms_id").collect())
+
+    runner.run_batches(runner._thinned(stream), note_ids, str(tmp_path), None).awaitTermination()
+    assert set(seen) == {row[0] for row in rows}
+    assert len(seen) <= len(set(seen)) + 2
