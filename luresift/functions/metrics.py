@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The (label, pred) pair that each cell of the confusion matrix counts.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
+# 95% of a normal distribution lie within this many standard deviations.
+_Z_95 = 1.96
+
 
 def confusion_counts() -> list[Column]:
     """Aggregates ``tn``, ``fp``, ``fn`` and ``tp`` over the columns ``label`` and ``pred``."""
@@ -22,6 +25,18 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def share_interval(hits: Column, trials: Column) -> tuple[Column, Column]:
+    """Wilson's 95% interval of a share, which holds for few trials too; without any it is 0 to 1."""
+    margin = _Z_95 * F.sqrt(ratio(hits, trials) * (trials - hits) + _Z_95**2 / 4)
+    centre, whole = hits + _Z_95**2 / 2, trials + _Z_95**2
+    return (centre - margin) / whole, (centre + margin) / whole
+
+
+def is_clear_lead(votes: Column, other_votes: Column) -> Column:
+    """A sign test: whether ``votes`` lead by two standard deviations of a fair coin, as four to none just do."""
+    return (votes > 0) & (votes - other_votes >= 2 * F.sqrt(votes + other_votes))
+
+
 class Confusion:
     """Measures over the four count columns; ``Confusion(positive=0)`` takes the other class's view."""
 

@@ -1,4 +1,4 @@
-"""The family jobs: which messages share a template, and what that means for the test split and the inbox."""
+"""The family jobs: which messages share a template, and what that means for test split, labels and inbox."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luresift.jobs.reporting import log_table
+from luresift.model import label_audit
 from luresift.model.scoring import load_model
 from luresift.model.validation import compare_splits
 from luresift.operators import templates
@@ -42,6 +43,21 @@ def measure_leakage(spark: SparkSession, corpus: str, output: str, seed: int = S
     return compared
 
 
+def audit_labels(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Find the labels that both their template family and an out-of-fold model speak against, and correct them.
+
+    Writes under ``output``: ``audit``, which it returns, with an action and its grounds for every row labelled 0
+    or 1; ``corrected_corpus``, all rows, ready for training; and ``noise``, the findings per language and label.
+    Like cross-validation, it needs five rows of each class.
+    """
+    labelled = read_corpus(spark, corpus)
+    evidence = label_audit.gather_evidence(labelled.select("msg_id", "text", "label", "language"))
+    judged = publish(label_audit.judge_labels(evidence), f"{output}/audit")
+    publish(label_audit.corrected(labelled, judged), f"{output}/corrected_corpus")
+    log_table("Wrong and doubtful labels", publish(label_audit.noise_by_language(judged), f"{output}/noise"))
+    return judged
+
+
 def find_templates(spark: SparkSession, inbox: str, corpus: str, model: str, output: str) -> DataFrame:
     """Group the inbox by template, and find the templates that have no relative among the labelled messages.
 

@@ -38,6 +38,17 @@ def families_of(rows: DataFrame, min_similarity: Fraction) -> DataFrame:
     return linked.select("wording", F.coalesce("component", "node").alias("family"))
 
 
+def with_family(labelled: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
+    """The rows with the number of their ``family`` in place of their text; see ``with_families``."""
+    words = F.col("items")
+    worded = with_processed(labelled).withColumn("items", wording(F.col("processed"))).drop("text", "processed")
+    # A row without words is filed under its id, which no wording equals as it has digits.
+    key = digest(F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(F.col("msg_id").cast("string")))
+    rows = materialize(worded.withColumn("wording", key))
+    family_of = families_of(rows, min_similarity)
+    return materialize(lookup(rows.drop("items"), family_of, ["wording"], row_id=["msg_id"]).drop("wording"))
+
+
 def with_families(divided: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The family of each row ``(msg_id, text, label, split)``, and whether it ``leaked`` from training to test.
 
@@ -45,15 +56,9 @@ def with_families(divided: DataFrame, min_similarity: Fraction = MIN_SIMILARITY)
     words. A family is all that chains of relatives connect, and is named after its lowest id. A row with an
     empty wording is a family alone.
     """
-    msg_id, words = F.col("msg_id"), F.col("items")
-    worded = with_processed(divided).select("msg_id", "label", "split", wording(F.col("processed")).alias("items"))
-    # A row without words is filed under its id, which no wording equals as it has digits.
-    key = digest(F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(msg_id.cast("string")))
-    rows = materialize(worded.withColumn("wording", key))
-    family_of = families_of(rows, min_similarity)
-    members = materialize(lookup(rows.drop("items"), family_of, ["wording"], row_id=["msg_id"]).drop("wording"))
+    members = with_family(divided.select("msg_id", "text", "label", "split"), min_similarity)
     families = members.groupBy("family").agg(
-        F.min(msg_id).alias("family_id"),
+        F.min("msg_id").alias("family_id"),
         F.count("*").alias("family_size"),
         F.count_if(F.col("label") == 1).alias("family_scams"),
         F.bool_or(F.col("split") == TRAIN).alias("in_training"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luresift.functions.common import digest, utc_day
-from luresift.functions.metrics import ratio
+from luresift.functions.metrics import is_clear_lead, ratio
 from luresift.functions.sender import sender_key
 from luresift.operators.families import MIN_SIMILARITY, families_of, wording
 from luresift.operators.joins import lookup
@@ -24,9 +24,6 @@ from luresift.runtime import materialize
 
 UNSEEN = "unseen"
 
-# By how many standard deviations of a fair coin one class must lead among a template's reviews.
-MIN_LEAD = 2
-
 _SLOT = "*"
 
 
@@ -107,11 +104,10 @@ def spread_reviews(assigned: DataFrame, reviews: DataFrame) -> DataFrame:
         "n_votes": F.zeroifnull(n_votes) - label.isNotNull().cast("int"),
         "n_scam_votes": F.zeroifnull(n_scam_votes) - F.zeroifnull(label),
     }
-    lead = 2 * n_scam_votes - n_votes
-    is_clear = (n_votes > 0) & (F.abs(lead) >= MIN_LEAD * F.sqrt(n_votes))
+    n_other_votes = n_votes - n_scam_votes
+    outcome = F.when(is_clear_lead(n_scam_votes, n_other_votes), 1).when(is_clear_lead(n_other_votes, n_scam_votes), 0)
     voted = lookup(rows, votes, ["template_id"], "left", ["sms_id"]).withColumns(of_others)
-    template_pred = F.when(is_clear, (lead > 0).cast("int")).otherwise(F.col("pred")).alias("template_pred")
-    return voted.select(*rows.columns, *of_others, template_pred)
+    return voted.select(*rows.columns, *of_others, F.coalesce(outcome, "pred").alias("template_pred"))
 
 
 def _messages(related: DataFrame) -> DataFrame:
