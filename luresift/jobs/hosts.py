@@ -1,4 +1,4 @@
-"""The host watch job: which linked hosts nobody has checked yet, and which checked ones they imitate."""
+"""The host jobs: which checked hosts the unchecked ones imitate, and which links were exposed too late."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from luresift.jobs.reporting import log_table
 from luresift.operators.impersonation import by_site, impersonations
+from luresift.operators.link_history import daily_blind_spots, late_warnings, rate_links_as_of
 from luresift.operators.links import linked_hosts, lookalikes
 from luresift.runtime import materialize
 from luresift.sources.tables import HOST_CHECKS, INBOX
@@ -25,3 +26,16 @@ def watch(spark: SparkSession, inbox: str, host_checks: str, output: str) -> Dat
     sites = publish(by_site(found), f"{output}/imitated_sites")
     log_table("Most imitated sites", sites.orderBy(F.desc("n_mentions"), "site"))
     return found
+
+
+def recall_links(spark: SparkSession, inbox: str, host_checks: str, output: str) -> DataFrame:
+    """Find the links that turned out malicious after they were delivered, and the recipients to warn.
+
+    Writes under ``output``: ``links``, which it returns, each with its rating on arrival and today;
+    ``warnings``, one per recipient and domain; and ``blind_spots``, what the checks missed on each day.
+    """
+    rated = publish(rate_links_as_of(INBOX.read(spark, inbox), HOST_CHECKS.read(spark, host_checks)), f"{output}/links")
+    publish(late_warnings(rated), f"{output}/warnings")
+    days = publish(daily_blind_spots(rated), f"{output}/blind_spots")
+    log_table("Malicious links that no check had exposed on arrival", days.orderBy(F.desc("arrival_day")))
+    return rated

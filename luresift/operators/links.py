@@ -12,19 +12,24 @@ from luresift.operators.joins import lookup
 from luresift.operators.messages import itemize, spread_if_tiny
 from luresift.runtime import materialize
 
+MALICIOUS, UNRATED = "malicious", "unknown"
+
 
 def message_links(inbox: DataFrame) -> DataFrame:
     """``(sms_id, link_no, link, host)`` for every link of every distinct message."""
     return itemize(inbox, links(F.col("text")), "link_no", "link").withColumn("host", link_host(F.col("link")))
 
 
+def successful_checks(checks: DataFrame) -> DataFrame:
+    """The checks that name a host and gave a rating, with that host in its plain form as ``listed_host``."""
+    usable = checks.where(has_content(F.col("host")) & F.col("rating").isNotNull())
+    return usable.select(F.lower(strip(F.col("host"))).alias("listed_host"), "rating", "checked_at", "check_id")
+
+
 def latest_ratings(checks: DataFrame) -> DataFrame:
     """``(listed_host, rating)`` from the most recent successful check of each host."""
-    return (
-        checks.where(has_content(F.col("host")) & F.col("rating").isNotNull())
-        .groupBy(F.lower(strip(F.col("host"))).alias("listed_host"))
-        .agg(F.max_by("rating", F.struct("checked_at", "check_id")).alias("rating"))
-    )
+    latest = F.max_by("rating", F.struct("checked_at", "check_id")).alias("rating")
+    return successful_checks(checks).groupBy("listed_host").agg(latest)
 
 
 def rate_links(found: DataFrame, checks: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def rate_links(found: DataFrame, checks: DataFrame) -> DataFrame:
         lookup(domains, latest_ratings(checks), ["listed_host"], "left", ["sms_id"])
         .groupBy(*link)
         .agg(F.max(listing).alias("nearest"))
-        .select(*link, "nearest.listed_host", F.coalesce("nearest.rating", F.lit("unknown")).alias("rating"))
+        .select(*link, "nearest.listed_host", F.coalesce("nearest.rating", F.lit(UNRATED)).alias("rating"))
     )
 
 
