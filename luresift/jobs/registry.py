@@ -1,15 +1,19 @@
-"""The registry job: keeps the stored list of brand codes in step with its change feed."""
+"""The registry jobs: keep the list of brand codes in step with its change feed, and find the codes it lacks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from luresift.analysis import Analyzer
 from luresift.jobs.reporting import log_table
+from luresift.operators import proposals
 from luresift.operators import registry as entries
+from luresift.operators.messages import once_per_message
+from luresift.operators.proposals import ListingPolicy
 from luresift.runtime import concurrently
 from luresift.sources.literals import read_registry
 from luresift.sources.merge_table import MergeTable
-from luresift.sources.tables import REGISTRY_CHANGES
+from luresift.sources.tables import HOST_CHECKS, INBOX, REGISTRY_CHANGES, REVIEWS
 from luresift.sources.versions import publish
 
 
@@ -38,3 +42,41 @@ def sync(spark: SparkSession, changes: str, output: str, registry: str | None =
         log_table("Changes in quarantine", quarantine.read().groupBy("reason").count())
 
     return concurrently(spark, [apply_valid, set_aside_invalid])[0]
+
+
+def trace(spark: SparkSession, changes: str, output: str, registry: str | None = None) -> DataFrame:
+    """Write ``<output>/history`` and return it: every version of every listing, with the time when it held.
+
+    ``changes`` is the whole feed since ``registry``, in any order. Invalid changes are left out.
+    """
+    everything = entries.all_entries(read_registry(spark, registry), REGISTRY_CHANGES.read(spark, changes))
+    history = publish(entries.listing_history(everything), f"{output}/history")
+    log_table("Versions of listings", history.groupBy("opened_as", "closed_as").count())
+    return history
+
+
+def propose(
+    spark: SparkSession,
+    inbox: str,
+    reviews: str,
+    host_checks: str,
+    model: str,
+    output: str,
+    registry: str | None = None,
+    min_days: int = ListingPolicy.min_days,
+    min_recipients: int = ListingPolicy.min_recipients,
+    max_scam_share: float = ListingPolicy.max_scam_share,
+) -> DataFrame:
+    """Propose the codes of steady, honest senders that the registry lacks. The registry itself is not changed.
+
+    Writes under ``output``: ``proposals``, which it returns, with a decision and its grounds for every unlisted
+    brand; ``decisions``, their totals; and ``proposed_registry``, which any job takes as its registry.
+    """
+    policy, analyzer = ListingPolicy(min_days, min_recipients, max_scam_share), Analyzer.load(spark, model, registry)
+    messages = INBOX.read(spark, inbox)
+    judged = once_per_message(messages, lambda rows: analyzer.judge(rows).where(proposals.is_unlisted()))
+    traffic = proposals.brand_traffic(judged, REVIEWS.read(spark, reviews), HOST_CHECKS.read(spark, host_checks))
+    decided = publish(proposals.propose(traffic, policy), f"{output}/proposals")
+    publish(proposals.with_proposed(read_registry(spark, registry), decided), f"{output}/proposed_registry")
+    log_table("Unlisted brands", publish(proposals.by_decision(decided), f"{output}/decisions"))
+    return decided

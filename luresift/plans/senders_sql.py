@@ -1,7 +1,7 @@
 """The exact queries of ``senders`` in DuckDB SQL."""
 
 from luresift.plans import inputs_sql as shared
-from luresift.plans.flags_sql import EMBEDDED_LINKS, EMBEDDED_PHONES
+from luresift.plans.flags_sql import EMBEDDED_LINKS, EMBEDDED_PHONES, LINK_REPUTATION
 from luresift.plans.inputs_sql import DISTINCT_MESSAGES, JUDGED_MESSAGES, rated
 
 # The sender check without the free wording of its reasons.
@@ -56,6 +56,58 @@ WITH periods AS ({_LISTING_PERIODS})
 SELECT sms_id, sender_key, score, sender_verdict FROM ({rated(DISTINCT_MESSAGES, _LISTED_AT_ARRIVAL)})
 """
 
+REGISTRY_HISTORY = f"""
+WITH moments AS (
+    SELECT code, changed_at, if(change_kind = 'upsert', [brand, sector], NULL) AS listing FROM ({_VALID_CHANGES})
+    QUALIFY row_number() OVER (PARTITION BY code, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL SELECT code, NULL, [brand, sector] FROM sender_registry),
+turns AS (
+    SELECT *, lag(listing) OVER (PARTITION BY code ORDER BY changed_at NULLS FIRST) AS earlier FROM moments
+    QUALIFY listing IS DISTINCT FROM earlier)
+SELECT code, count(listing) OVER in_time AS version, listing[1] AS brand, listing[2] AS sector,
+       changed_at AS valid_from, lead(changed_at) OVER in_time AS valid_to,
+       CASE WHEN changed_at IS NULL THEN 'original' WHEN version = 1 THEN 'added'
+            WHEN earlier IS NULL THEN 'relisted' ELSE 'updated' END AS opened_as,
+       CASE WHEN lead(listing) OVER in_time IS NOT NULL THEN 'updated'
+            WHEN valid_to IS NOT NULL THEN 'withdrawn' END AS closed_as
+FROM turns WINDOW in_time AS (PARTITION BY code ORDER BY changed_at NULLS FIRST) QUALIFY listing IS NOT NULL
+"""
+
+
+def _wilson(hits: str, trials: str, side: str) -> str:
+    share, n = f"(({hits}) / nullif({trials}, 0))", f"nullif({trials}, 0)"
+    spread = f"1.96 * sqrt({share} * (1 - {share}) / {n} + 1.96 ** 2 / (4 * {n} ** 2))"
+    return f"({share} + 1.96 ** 2 / (2 * {n}) {side} {spread}) / (1 + 1.96 ** 2 / {n})"
+
+
+REGISTRY_PROPOSALS = f"""
+WITH decisions AS (
+    SELECT sms_id, label FROM sms_reviews WHERE label IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY sms_id ORDER BY reviewed_at DESC, review_id DESC) = 1),
+messages AS (
+    SELECT *, pred = 1 OR sms_id IN (SELECT sms_id FROM ({LINK_REPUTATION}) WHERE rating = 'malicious') AS suspected
+    FROM ({rated(shared.SCORED_MESSAGES)}) LEFT JOIN decisions USING (sms_id)
+    WHERE brand_part IS NOT NULL AND NOT known),
+traffic AS MATERIALIZED (
+    SELECT brand_part AS code, count(*) AS n_messages, count(DISTINCT arrival_day) AS n_days,
+           count(DISTINCT recipient_id) AS n_recipients, count(*) FILTER (coalesce(label = 1, suspected)) AS n_scams,
+           count(label) AS n_reviewed, count(*) FILTER (label = 1) AS n_reported
+    FROM messages GROUP BY ALL),
+sheltered AS (
+    SELECT own.code, (sum(other.n_messages) - own.n_messages)::BIGINT AS n_sheltered,
+           (sum(other.n_scams) - own.n_scams)::BIGINT AS n_sheltered_scams
+    FROM traffic AS own JOIN traffic AS other ON contains(other.code, own.code)
+    WHERE own.n_days >= 7 AND own.n_recipients >= 20 GROUP BY own.code, own.n_messages, own.n_scams)
+SELECT *, {_wilson("n_scams", "n_messages", "+")} AS scam_share_at_most,
+       CASE WHEN n_sheltered IS NULL THEN 'too_new'
+            WHEN {_wilson("n_reported", "n_reviewed", "-")} > 0.15 THEN 'reported'
+            WHEN {_wilson("n_scams", "n_messages", "-")} > 0.15 THEN 'sends_scams'
+            WHEN scam_share_at_most > 0.15 THEN 'undecided'
+            WHEN {_wilson("n_scams + n_sheltered_scams", "n_messages + n_sheltered", "+")} > 0.15 THEN 'shelters_scams'
+            ELSE 'list' END AS decision
+FROM traffic LEFT JOIN sheltered USING (code)
+"""
+
 REGISTRY_SYNC_IMPACT = f"""
 WITH synced AS ({SYNC_SENDER_REGISTRY}),
 afterwards AS (SELECT sms_id, sender_verdict AS new_sender_verdict FROM ({rated(DISTINCT_MESSAGES, "FROM synced")}))
