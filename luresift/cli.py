@@ -56,6 +56,7 @@ _COMMANDS: dict[str, Callable] = {
     "recheck": training.recheck,
     "families": families.group,
     "measure-leakage": families.measure_leakage,
+    "audit-labels": families.audit_labels,
     "find-templates": families.find_templates,
     "judge-by-template": families.judge_by_template,
     "select-model": selection.select_model,
@@ -64,6 +65,7 @@ _COMMANDS: dict[str, Callable] = {
     "triage": risk.triage,
     "estimate-prevalence": risk.estimate_prevalence,
     "watch-hosts": hosts.watch,
+    "recall-links": hosts.recall_links,
     "match-spellings": new_words.match_spellings,
     "learn-neighbours": new_words.learn_neighbours,
     "analyze": inbox.analyze,
@@ -73,6 +75,8 @@ _COMMANDS: dict[str, Callable] = {
     "chain": chain.run,
     "load-days": sightings.load_days,
     "sync-registry": registry.sync,
+    "trace-registry": registry.trace,
+    "propose-listings": registry.propose,
     "review-batch": review_desk.pick_batch,
     "settle-reviews": review_desk.settle,
     "merge-reviews": reviews.merge,
@@ -113,6 +117,9 @@ _OPTION_HELP = {
     "c": "inverse strength of the regularisation",
     "false_alarm_rate": "share of legitimate messages that may be blocked",
     "miss_rate": "share of scams that may be passed",
+    "min_days": "on how many days a brand must have sent messages",
+    "min_recipients": "how many people a brand must have written to",
+    "max_scam_share": "share of a brand's messages that may count as scams, false alarms included",
     "seed": "seed of the 80/20 split",
     "cross_validation": "also report five-fold cross-validation",
     "holdout": "measure only on the rows that the training job kept from the model",

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from luresift.functions.contacts import phones
 from luresift.functions.red_flags import FLAG_BY_NAME
+from luresift.jobs.hosts import recall_links
 from luresift.operators import flags, impersonation, links
 from luresift.operators.messages import describe, itemize
 from luresift.operators.splits import classified
 from luresift.plans.inputs import labelled_texts
+from luresift.runtime import new_work_folder
 from luresift.sources.tables import HOST_CHECKS, INBOX
 
 
@@ -49,6 +51,11 @@ def link_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.rate_links(embedded_links(spark, data_dir), HOST_CHECKS.load(spark, data_dir))
 
 
+def link_reputation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the recall job: every link's rating on arrival and today, and when a missed malicious one was exposed."""
+    return recall_links(spark, INBOX.under(data_dir), HOST_CHECKS.under(data_dir), new_work_folder(spark, "recall"))
+
+
 def lookalike_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked hosts without a reputation, each with the checked hosts whose names are one or two edits away."""
     return links.lookalikes(links.linked_hosts(INBOX.load(spark, data_dir)), HOST_CHECKS.load(spark, data_dir))

@@ -38,6 +38,22 @@ FROM ({EMBEDDED_LINKS}) LEFT JOIN ratings ON ends_with('.' || host, '.' || liste
 QUALIFY row_number() OVER (PARTITION BY sms_id, link_no ORDER BY length(listed_host) DESC) = 1
 """
 
+LINK_REPUTATION_AS_OF = f"""
+WITH checks AS (
+    SELECT lower({shared.stripped("host")}) AS domain, rating, {shared.utc("checked_at")} AS checked_at, check_id
+    FROM host_reputation WHERE domain <> '' AND rating IS NOT NULL),
+rated AS (
+    SELECT *, coalesce((
+        SELECT checks.rating FROM checks WHERE ends_with('.' || host, '.' || domain) AND checked_at <= arrived_at
+        ORDER BY length(domain) DESC, checked_at DESC, check_id DESC LIMIT 1), 'unknown') AS rating_then
+    FROM ({LINK_REPUTATION}) JOIN ({READABLE_MESSAGES}) USING (sms_id))
+SELECT sms_id, link_no, host, recipient_id, arrived_at, rating_then, listed_host, rating AS rating_now,
+       (SELECT min(checked_at) FROM checks
+        WHERE domain = listed_host AND checks.rating = 'malicious' AND checked_at > arrived_at
+          AND rated.rating = 'malicious' AND rating_then <> 'malicious') AS exposed_at
+FROM rated
+"""
+
 _UNRATED_HOSTS = f"""
 SELECT host, count(DISTINCT sms_id) AS n_messages, min(arrived_at) AS first_seen
 FROM ({LINK_REPUTATION}) JOIN ({READABLE_MESSAGES}) USING (sms_id)

@@ -30,3 +30,8 @@ def template_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's class once clear reviews of other messages of its template have overruled the model."""
     inputs = (table.under(data_dir) for table in (INBOX, LABELLED, REVIEWS, MODEL_TERMS))
     return families.judge_by_template(spark, *inputs, new_work_folder(spark, "templates"))
+
+
+def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the label audit: keep, review or relabel each labelled row, by its family's vote and an unseen score."""
+    return families.audit_labels(spark, LABELLED.under(data_dir), new_work_folder(spark, "label-audit"))

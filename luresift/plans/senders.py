@@ -12,10 +12,10 @@ from luresift.operators.joins import lookup
 from luresift.operators.messages import distinct_messages, readable_messages
 from luresift.plans.inputs import deployed_analyzer, judged_inbox
 from luresift.runtime import materialize, new_work_folder
-from luresift.sources.tables import INBOX, REGISTRY, REGISTRY_CHANGES
+from luresift.sources.tables import HOST_CHECKS, INBOX, MODEL_TERMS, REGISTRY, REGISTRY_CHANGES, REVIEWS
 
 
-def _registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.all_entries(REGISTRY.load(spark, data_dir), REGISTRY_CHANGES.load(spark, data_dir))
 
 
@@ -28,7 +28,7 @@ def sender_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_check_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's sender rated against the registry as it stood when the message arrived."""
-    rated = senders.rate_as_of(INBOX.load(spark, data_dir), _registry_history(spark, data_dir))
+    rated = senders.rate_as_of(INBOX.load(spark, data_dir), _all_entries(spark, data_dir))
     return rated.select("sms_id", "sender_key", "score", "sender_verdict").distinct()
 
 
@@ -49,13 +49,25 @@ def sync_sender_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_job.sync(spark, REGISTRY_CHANGES.under(data_dir), output, REGISTRY.under(data_dir))
 
 
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every code's listing, with the time when it held and what began and ended it."""
+    output = new_work_folder(spark, "registry")
+    return registry_job.trace(spark, REGISTRY_CHANGES.under(data_dir), output, REGISTRY.under(data_dir))
+
+
+def registry_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the proposal job: for every brand that the registry lacks, whether to list it or why not."""
+    inputs = (table.under(data_dir) for table in (INBOX, REVIEWS, HOST_CHECKS, MODEL_TERMS))
+    return registry_job.propose(spark, *inputs, new_work_folder(spark, "proposals"), REGISTRY.under(data_dir))
+
+
 def registry_sync_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senders that a registry sync rates differently, and how many verdicts that overturns.
 
     Only the messages of those senders are scored.
     """
     inbox, analyzer = INBOX.load(spark, data_dir), deployed_analyzer(spark, data_dir)
-    synced = senders.SenderCheck(registry.listed_codes(registry.latest_entries(_registry_history(spark, data_dir))))
+    synced = senders.SenderCheck(registry.listed_codes(registry.latest_entries(_all_entries(spark, data_dir))))
     changed = materialize(senders.changed_ratings(inbox, analyzer.senders, synced))
     keyed = inbox.withColumn("sender_key", sender_key(F.col("sender")))
     affected = lookup(keyed, changed, ["sender_key"], "left_semi", ["sms_id"])

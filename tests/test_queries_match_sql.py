@@ -10,7 +10,7 @@ import pytest
 
 from luresift import runtime
 from luresift.model import features
-from luresift.operators import joins, messages, senders
+from luresift.operators import joins, messages, senders, timelines
 from luresift.plans import flags_sql, senders_sql, verdicts_sql
 from luresift.plans.catalogue import named_queries
 from tests.support import assert_same_rows, run_sql, selected_cases
@@ -76,6 +76,12 @@ def test_with_tables_too_large_to_broadcast(spark, odd_dir, uncoalesced, monkeyp
     check(spark, name, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["link_reputation_as_of", "registry_history", "sender_check_as_of"])
+def test_with_timelines_too_long_for_one_task(spark, odd_dir, uncoalesced, monkeypatch, name):
+    monkeypatch.setattr(timelines, "ROWS_PER_WINDOW", 0)
+    check(spark, name, odd_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     ["analyze_inbox", "inbox_feature_vectors", "stream_analyze_inbox", "term_contributions", "vocabulary_coverage"],
