@@ -7,6 +7,7 @@ pipelined stream filters", 2004). It decides the cost and which rule gets the bl
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,15 +15,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from luresift.llm import text_measures as measures
-from luresift.llm.frames import bounded_sample, whole_text, with_computed
+from luresift.llm.frames import whole_text, with_computed
 
 Measure = Callable[[pa.Array], np.ndarray]
 
 # What a rule costs, in seconds per document, once its measures are known.
 _COMPARISON_SECONDS = 1e-9
 
+# Enough sampled texts in one task that a measure's time is not mostly that of calling it.
+_TEXTS_PER_TASK = 250
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -90,7 +95,10 @@ def judge(
 
 
 def profile(docs: DataFrame, rules: Sequence[Rule], sample_size: int) -> Profile:
-    """Run every rule on at most ``sample_size`` documents, and time the measures on an executor."""
+    """Run every rule on a sample of documents, time the measures, and keep at most ``sample_size`` results.
+
+    Several tasks share the texts and stream through them, so that long ones need not fit into memory together.
+    """
     needed = list(dict.fromkeys(measure for rule in rules for measure in rule.measures))
 
     def try_all(texts: pa.Array) -> dict[str, list]:
@@ -102,9 +110,11 @@ def profile(docs: DataFrame, rules: Sequence[Rule], sample_size: int) -> Profile
         verdicts = np.array([rule.rejects(*map(values.get, rule.measures)) for rule in rules])
         return {"rejected": verdicts.T.tolist(), "seconds": [seconds] * len(texts)}
 
-    sample = bounded_sample(docs.select("doc_id", "text"), sample_size, "doc_id")
+    # Four standard deviations to spare keep the draw from falling short.
+    share = min((sample_size + 4 * math.sqrt(sample_size)) / max(docs.count(), 1), 1.0)
+    sample = docs.select("text").sample(share, seed=0).repartition(max(sample_size // _TEXTS_PER_TASK, 1))
     tried = with_computed(sample, whole_text(), try_all, "rejected ARRAY<BOOLEAN>, seconds ARRAY<DOUBLE>")
-    trials = tried.select("rejected", "seconds").collect()
+    trials = tried.select("rejected", "seconds", F.rand(0).alias("lot")).orderBy("lot").take(sample_size)
     rejected = np.array([trial.rejected for trial in trials], bool).reshape(len(trials), len(rules))
     seconds = np.mean([trial.seconds for trial in trials] or [[0.0] * len(needed)], axis=0)
     return Profile(dict(zip(rules, rejected.T, strict=True)), dict(zip(needed, seconds, strict=True)))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 
 from luresift.llm import quality, queries, text_measures
 from luresift.llm.quality import Profile, Rule
@@ -71,6 +72,16 @@ def test_costs_and_rejections_are_measured_on_a_bounded_sample(spark):
     assert profile.best_order() == [quick, slow]
 
 
+def test_the_sample_is_shared_among_tasks_even_if_all_rows_are_copies(spark):
+    def task_number(texts):
+        return np.full(len(texts), TaskContext.get().partitionId())
+
+    in_first_task = Rule("in_first_task", (task_number,), lambda task: task == 0)
+    profile = quality.profile(documents(spark, [(1, "a copy")] * 5000), [in_first_task], sample_size=1000)
+    assert len(profile.rejected[in_first_task]) == 1000
+    assert profile.rejected[in_first_task].sum() == pytest.approx(250, abs=30)
+
+
 def test_a_rejected_text_never_reaches_later_rules(spark):
     def fragile(texts):
         lengths = pc.utf8_length(texts).to_numpy()
