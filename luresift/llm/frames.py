@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from luresift.llm.arrays import portions
 from luresift.operators.components import connected_components
 from luresift.operators.joins import busy_keys, salted_join
-from luresift.runtime import MEGABYTE, materialize
+from luresift.runtime import MEGABYTE, SPLIT_BYTES, materialize
 
 
 def whole_text() -> Column:
@@ -91,6 +92,12 @@ def bounded_sample(rows: DataFrame, size: int, *identity: Column | str) -> DataF
     return thinned.orderBy(lot).limit(size)
 
 
+def tasks_for(spark: SparkSession, n_groups: int, group_bytes: int) -> int:
+    """A task for each group while the session has shuffle partitions to spare, and at least one per split of data."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(n_groups, max(n_partitions, math.ceil(n_groups * group_bytes / SPLIT_BYTES))), 1)
+
+
 def least_in_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, least)`` for the ``nodes`` that have edges: the lowest ``first`` among all they can reach."""
     members = materialize(connected_components(edges).join(nodes.select("node", "first"), "node"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from luresift.llm.arrays import ROW_BYTES, as_binaries, as_bytes, portions
 from luresift.llm.bpe import ID_TYPE, Codec
-from luresift.llm.frames import whole_text
+from luresift.llm.frames import tasks_for, whole_text
 from luresift.operators.joins import busy_keys
 from luresift.runtime import MEGABYTE
 
@@ -73,6 +73,7 @@ def pack(docs: DataFrame, codec: Codec, layout: Layout = Layout(), pool_bytes: i
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     n_bytes = texts.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+    n_pools = math.ceil(n_bytes / pool_bytes)
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence_ids, step_ids = (count(key[0].as_py() << _POOL_SHIFT) for _ in range(2))
@@ -81,8 +82,8 @@ def pack(docs: DataFrame, codec: Codec, layout: Layout = Layout(), pool_bytes: i
 
     return (
         texts.withColumn("lot", _lot(texts))
-        .withColumn("pool", F.pmod("lot", F.lit(math.ceil(n_bytes / pool_bytes))))
-        .repartition("pool")
+        .withColumn("pool", F.pmod("lot", F.lit(n_pools)).cast("int"))
+        .repartitionById(tasks_for(docs.sparkSession, n_pools, pool_bytes), "pool")
         .sortWithinPartitions("pool", "lot")
         .groupBy("pool")
         .applyInArrow(pack_pool, _PIECE_SCHEMA)

@@ -8,7 +8,9 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from luresift.llm import frames
 from luresift.llm.packing import Layout, Piece, fill_tiers, pack
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_awkward_columns
 
@@ -69,6 +71,15 @@ def test_the_result_does_not_depend_on_how_the_input_is_stored(spark, codec, tex
     assert sorted(pack(reordered, codec, pool_bytes=1 << 20).collect()) == sorted(pieces)
 
 
+def test_the_number_of_tasks_grows_with_the_pools(spark, codec, monkeypatch):
+    monkeypatch.setattr(frames, "SPLIT_BYTES", 20_000)
+    docs = documents(spark, enumerate(["a few words to pack " * 10] * 600))
+    pools = pack(docs, codec, pool_bytes=10_000).select(F.spark_partition_id(), F.shiftright("sequence_id", 32))
+    pools_per_task = Counter(task for task, _ in set(pools.collect()))
+    assert len(pools_per_task) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(pools_per_task.values()) == 2
+
+
 def test_long_windows_are_filled_from_shorter_tiers_before_these_are_packed():
     assert fill_tiers([13, 2, 1, 4, 2, 2], tiers=[4, 8]) == {
         8: [[Piece(0, 0, 8)], [Piece(0, 8, 5), Piece(5, 0, 2), Piece(2, 0, 1)]],
