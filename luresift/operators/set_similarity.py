@@ -3,16 +3,22 @@
 Candidates come from prefix, length and position filters (Xiao, Wang, Lin and Yu, "Efficient similarity
 joins for near duplicate detection", 2008): with items ordered from rare to common, two similar sets share
 one of their first few. The sets filed under one such item make a list, and lists are compared in tiles of
-bounded size, each of which reports only enough links to connect its members.
+bounded size. A tile applies the prefix filter once more, in its own order of rarity, and reports only enough
+links to connect its members.
 
-A mass mailing fills its lists with sets that are all related. So a first pass compares each list only within
-its blocks, which finds the large groups at linear cost. The second then makes up for all that was left out,
-except for the pairs inside a list's largest group, which could add nothing.
+A list only has to find the pairs that share no rarer item, so all that matters of a member is its tail: its
+size and its items from there on. The sets of one template differ in rare items and have few tails between them.
+Sets with the same tail are therefore filed as one stand-in, and what is similar to that is similar to each of them.
+
+Lists can still be full of sets that are all related. So a first pass compares each list only within its blocks,
+which finds the large groups at linear cost. The second then makes up for all that was left out, except for the
+pairs inside a list's largest group, which could add nothing.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -26,13 +32,24 @@ from luresift.operators.joins import lookup
 from luresift.runtime import materialize
 
 # About how many sets make a block; a tile is one block or two.
-BLOCK_SETS = 512
+BLOCK_SETS = 16_384
+
+# Within a tile, up to this many sets are compared each with each, unfiltered.
+_SETS_AT_ONCE = 512
 
-# Tiles below this share of a block are compared several at a time.
+# Tiles below this share of that are compared several at a time.
 _SMALL_TILE = 1 / 8
 
+_SETS_PER_TASK = 256_000
 _ITEMS_AT_ONCE = 4096
 
+# A set has stand-ins under at most this many items and is filed itself under the rest, which bounds their size.
+_STAND_INS_PER_SET = 32
+
+# An item's number is its class of frequency, of which a doubling spans the first, above this many bits of id.
+_CLASSES_PER_DOUBLING = 8
+_ID_BITS = 54
+
 
 def similar_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(node, component)`` for each set that is at least ``threshold`` similar to another one.
@@ -42,10 +59,30 @@ def similar_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    ranked = materialize(_rarest_first(sets))
-    members = materialize(_list_members(ranked, threshold))
+    # The checkpoints pin the numbers: from 0 up for the sets, and below that for their stand-ins.
+    ranked = _rarest_first(sets).withColumnRenamed("node", "given")
+    ranked = materialize(ranked.withColumn("node", F.monotonically_increasing_id()))
+    tails = _tails(ranked, threshold)
+    filed = materialize(_distinct_tails(tails))
+    stand_ins, n_left = filed.where(F.col("node") < 0), F.col("n_left")
+    examples = stand_ins.join(ranked.select(F.col("node").alias("example"), "shared"), "example")
+    spelt_out = materialize(examples.select("node", "size", F.slice("shared", -n_left, n_left).alias("shared")))
+    compared = spelt_out.unionByName(ranked.drop("given"))
+    groups = _groups(materialize(_list_members(filed, threshold)), compared, threshold)
+
+    is_linked = F.col("component").isNotNull() | (_largest_partner(threshold) == F.col("size"))
+    hubs = stand_ins.join(groups, "node", "left").where(is_linked).select("tail", F.coalesce("component", "node"))
+    spokes = lookup(tails.select("node", "tail"), hubs.toDF("tail", "other"), ["tail"], row_id=["node"]).drop("tail")
+    components = connected_components(spokes.distinct().union(groups.where(F.col("node") >= 0)))
+    members = materialize(components.join(ranked.select("node", "given"), "node").drop("node"))
+    names = members.groupBy("component").agg(F.min("given").alias("name"))
+    return lookup(members, names, ["component"], row_id=["given"]).select("given", "name").toDF("node", "component")
+
+
+def _groups(members: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(node, component)`` for the list members that are similar to another one."""
     within_blocks = members.select("node", F.array("list", _block(F.col("n_members"))).alias("tile"))
-    groups = materialize(connected_components(_links(within_blocks, ranked, threshold)))
+    groups = connected_components(_links(within_blocks, ranked, threshold))
     crowded = members.where(F.col("n_members") > BLOCK_SETS)
     if crowded.isEmpty():
         return groups
@@ -54,29 +91,55 @@ def similar_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """``(node, size, shared)``: the numbers of the items that some other set has too."""
-    held = sets.select("node", F.size("items").cast("long").alias("size"), F.explode("items").alias("item"))
-    shared = held.groupBy("item").count().where(F.col("count") > 1)
-    numbered = lookup(held, shared.withColumn("number", F.monotonically_increasing_id()), ["item"], row_id=["node"])
-    in_order = F.sort_array(F.collect_list(F.struct("count", "number")))["number"]
-    return numbered.groupBy("node", "size").agg(in_order.alias("shared"))
+    """``(node, size, shared)``: the ascending numbers of the items that some other set has too."""
+    held = sets.select("node", F.size("items").cast("long").alias("size"), "items")
+    held = held.select("node", "size", F.explode("items").alias("item"))
+    frequency = F.shiftleft(F.floor(_CLASSES_PER_DOUBLING * F.log2("count")), _ID_BITS)
+    number = (frequency + F.monotonically_increasing_id()).alias("number")
+    shared = held.groupBy("item").count().where(F.col("count") > 1).select("item", number)
+    numbered = lookup(held, shared, ["item"], row_id=["node"])
+    return numbered.groupBy("node", "size").agg(F.sort_array(F.collect_list("number")).alias("shared"))
 
 
-def _list_members(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(list, node, n_members)``. Two similar sets meet under their rarest common item and the smaller one's band."""
+def _smallest_partner(threshold: Fraction) -> Column:
+    return F.ceil(F.col("size") * threshold.numerator / threshold.denominator)
+
+
+def _largest_partner(threshold: Fraction) -> Column:
+    """If a tail begins with the first item that two sets share, only its ``n_left`` items can make up their overlap."""
     part, whole, size = threshold.numerator, threshold.denominator, F.col("size")
+    return F.least(size, F.floor(F.col("n_left").cast("long") * (part + whole) / part) - size)
+
+
+def _tails(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(node, size, item, n_left, tail)`` for each item in a set's prefix; ``tail`` is a 128-bit hash."""
+    place, n_left = F.col("place"), F.size("shared") - F.col("place")
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - _smallest_partner(threshold) + 1, F.lit(0)).cast("int"))
+    unlike_any_other = F.array(-1 - F.col("node"))
+    content = F.when(place < _STAND_INS_PER_SET, F.slice("shared", place + 1, n_left)).otherwise(unlike_any_other)
+    tail = F.struct(*(F.xxhash64(F.lit(half), "size", n_left, content).alias(half) for half in ("high", "low")))
+    placed = ranked.select("node", "size", "shared", F.posexplode(prefix).alias("place", "item"))
+    return placed.select("node", "size", "item", n_left.alias("n_left"), tail.alias("tail"))
+
+
+def _distinct_tails(tails: DataFrame) -> DataFrame:
+    """Each tail once, with an ``example`` of its sets. Its ``node`` is its only set's, or else a stand-in's."""
+    alike = tails.groupBy("tail", "size", "item", "n_left")
+    counted = alike.agg(F.min("node").alias("example"), F.count("*").alias("n"))
+    node = F.when(F.col("n") == 1, F.col("example")).otherwise(-1 - F.monotonically_increasing_id())
+    return counted.withColumns({"node": node, "tail": F.when(F.col("n") > 1, F.col("tail"))}).drop("n")
+
+
+def _list_members(filed: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(list, node, n_members)``. Two similar sets meet under their rarest common item and the smaller one's band."""
+    size = F.col("size")
 
     def band(n_items: Column) -> Column:
         return F.length(F.bin(n_items))
 
-    smallest_partner = F.ceil(size * part / whole)
-    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - smallest_partner + 1, F.lit(0)).cast("int"))
-    # If this item is the first that two sets share, only those from here on can make up their overlap.
-    largest_partner = F.least(size, F.floor((F.col("n_shared") - F.col("place")) * (part + whole) / part) - size)
     postings = (
-        ranked.select("node", "size", F.size("shared").alias("n_shared"), F.posexplode(prefix).alias("place", "item"))
-        .withColumn("reach", largest_partner)
-        .withColumn("band", F.explode(F.sequence(band(smallest_partner), band(F.col("reach")))))
+        filed.withColumn("reach", _largest_partner(threshold))
+        .withColumn("band", F.explode(F.sequence(band(_smallest_partner(threshold)), band(F.col("reach")))))
         .withColumn("list", F.xxhash64("item", "band"))
     )
     can_be_smaller = (F.col("reach") == size) & (F.col("band") == band(size))
@@ -121,10 +184,11 @@ def _links(tiled: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFram
     """Edges ``(node, other)`` that connect what is similar within each tile. Items join only the distinct tiles."""
     gathered = tiled.groupBy("tile").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     tiles = materialize(gathered.where(F.size("nodes") > 1).select("nodes").distinct())
-    is_small, name = F.size("nodes") < _SMALL_TILE * BLOCK_SETS, F.xxhash64("nodes")
+    at_once = min(_SETS_AT_ONCE, BLOCK_SETS)
+    is_small, name = F.size("nodes") < _SMALL_TILE * at_once, F.xxhash64("nodes")
     n_sets, n_in_small = tiles.select(F.sum(F.size("nodes")), F.sum(F.when(is_small, F.size("nodes")))).first()
-    bundle = F.when(is_small, F.pmod(name, F.lit(math.ceil(2 * (n_in_small or 1) / BLOCK_SETS)))).otherwise(name)
-    tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, (n_sets or 0) // (500 * BLOCK_SETS))
+    bundle = F.when(is_small, F.pmod(name, F.lit(math.ceil(2 * (n_in_small or 1) / at_once)))).otherwise(name)
+    tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, (n_sets or 0) // _SETS_PER_TASK)
     return (
         tiles.select(bundle.alias("bundle"), F.explode("nodes").alias("node"))
         .join(ranked, "node")
@@ -136,15 +200,53 @@ def _links(tiled: DataFrame, ranked: DataFrame, threshold: Fraction) -> DataFram
 
 def _spanning_links(members: pa.Table, threshold: Fraction) -> pa.Table:
     node, size, shared = members["node"].to_numpy(), members["size"].to_numpy(), members["shared"].combine_chunks()
-    _, item, n_holders = np.unique(shared.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    matters = (n_holders > 1)[item]
-    holder, column = pc.list_parent_indices(shared).to_numpy()[matters], np.cumsum(n_holders > 1)[item[matters]] - 1
-    overlap = np.zeros((len(node), len(node)), np.int64)
+    sets = pa.ListArray.from_arrays(np.append(0, np.cumsum(shared.value_lengths())), _by_rarity(shared.flatten()))
+    root = np.arange(len(node))
+    for waiting in _candidates(sets, size, threshold):
+        # Sets from outside the largest group meet all that still wait, until only that group is left.
+        while len(outside := waiting[root[waiting] != np.bincount(root[waiting]).argmax()]):
+            some = outside[:_SETS_AT_ONCE]
+            waiting = np.setdiff1d(waiting, some, assume_unique=True)
+            for others in np.array_split(waiting, math.ceil(len(waiting) / (4 * _SETS_AT_ONCE))):
+                met = np.append(some, others)
+                left, right = (root[met[at]] for at in _similar(sets.take(met), size[met], len(some), threshold))
+                if (apart := left != right).any():
+                    root = lowest_reachable(len(node), left[apart], right[apart])[root]
+    return pa.table({"node": node, "other": node[root]}).filter(node != node[root])
+
+
+def _by_rarity(items: pa.Array) -> np.ndarray:
+    """The items, numbered anew from 0 by how often they occur here."""
+    _, item, n_holders = np.unique(items.to_numpy(), return_inverse=True, return_counts=True)
+    return np.argsort(np.argsort(n_holders, kind="stable"))[item]
+
+
+def _candidates(sets: pa.ListArray, size: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
+    """Selections of a tile's sets such that any two similar ones are together in at least one."""
+    if len(sets) <= _SETS_AT_ONCE:
+        yield np.arange(len(sets))
+        return
+    holder, item = np.divmod(np.sort(pc.list_parent_indices(sets).to_numpy() << 32 | sets.flatten().to_numpy()), 2**32)
+    n_left = sets.offsets.to_numpy()[holder + 1] - np.arange(len(item))
+    in_prefix = n_left * threshold.denominator >= size[holder] * threshold.numerator
+    in_prefix &= np.bincount(item, in_prefix)[item] > 1
+    item, holder = np.divmod(np.sort(item[in_prefix] << 32 | holder[in_prefix]), 2**32)
+    selection = np.searchsorted(item, item) * 2 // _SETS_AT_ONCE
+    yield from (np.unique(some) for some in np.split(holder, np.flatnonzero(np.diff(selection)) + 1) if len(some))
+
+
+def _similar(sets: pa.ListArray, size: np.ndarray, n_first: int, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """The positions of the similar pairs that have one of the ``n_first`` sets in them."""
+    item = sets.flatten().to_numpy()
+    is_shared = np.bincount(item) > 1
+    matters = is_shared[item]
+    holder, column = pc.list_parent_indices(sets).to_numpy()[matters], np.cumsum(is_shared)[item[matters]] - 1
+    overlap = np.zeros((n_first, len(sets)), np.int64)
     for start in range(0, column.max(initial=-1) + 1, _ITEMS_AT_ONCE):
         now = column // _ITEMS_AT_ONCE == start // _ITEMS_AT_ONCE
-        holds = np.zeros((len(node), column[now].max() - start + 1), np.float32)
+        holds = np.zeros((len(sets), column[now].max() - start + 1), np.float32)
         holds[holder[now], column[now] - start] = 1
-        overlap += (holds @ holds.T).astype(np.int64)
-    is_similar = overlap * threshold.denominator >= (size[:, None] + size - overlap) * threshold.numerator
-    other = node[lowest_reachable(len(node), *np.nonzero(np.triu(is_similar, 1)))]
-    return pa.table({"node": node, "other": other}).filter(node != other)
+        overlap += (holds[:n_first] @ holds.T).astype(np.int64)
+    overlap *= threshold.numerator + threshold.denominator
+    overlap -= threshold.numerator * size[:n_first, None]
+    return np.nonzero(np.triu(overlap >= threshold.numerator * size, 1))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from luresift.jobs import families
@@ -95,3 +96,64 @@ def test_families_and_leaks_equal_those_of_all_pairs(spark, request, tmp_path, t
     n_test, n_leaked = Counter(split.values())["test"], sum(row[-1] for row in expected)
     report = len({row[2] for row in expected}), n_test, n_leaked, n_leaked / max(n_test, 1)
     assert published(spark, tmp_path / "leakage") == [report]
+
+
+def test_the_work_on_a_mailing_of_unrelated_messages_grows_only_with_its_size(spark, monkeypatch):
+    """The mailing's sets are too far apart to link, and one smaller set under their rarest item keeps them listed."""
+    links, n_placed = set_similarity._links, []
+
+    def counting(tiled, *arguments):
+        n_placed.append(tiled.count())
+        return links(tiled, *arguments)
+
+    monkeypatch.setattr(set_similarity, "BLOCK_SETS", 32)
+    monkeypatch.setattr(set_similarity, "_links", counting)
+    mailing = {node: {*range(8), 1000 + node, 2000 + node} for node in range(600)}
+    common = {node: {*range(1, 8), *range(50, 80)} for node in range(600, 1800)}
+    sets = mailing | common | {-1: {0, *range(50, 58)}}
+    assert found_groups(spark, sets, Fraction(7, 10)) == {frozenset(common)}
+    assert sum(n_placed) <= len(sets)
+
+
+def test_sets_with_equal_common_items_are_linked_only_by_a_set_that_is_similar_to_them(spark):
+    reached = {node: {*range(8), 1000 + node, 2000 + node} for node in range(5)}
+    alone = {node: {*range(20, 28), 1000 + node, 2000 + node} for node in range(5, 10)}
+    sets = reached | alone | {-(2**63): set(range(8))}
+    assert found_groups(spark, sets, Fraction(7, 10)) == {frozenset([*reached, -(2**63)])}
+
+
+def tile_groups(sets: dict[int, set], threshold: Fraction) -> set[frozenset]:
+    rows = [{"node": node, "size": len(items), "shared": sorted(items)} for node, items in sets.items()]
+    members = defaultdict(set)
+    for link in set_similarity._spanning_links(pa.Table.from_pylist(rows), threshold).to_pylist():
+        members[link["other"]] |= set(link.values())
+    return set(map(frozenset, members.values()))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(1)])
+@pytest.mark.parametrize("at_once", [2, 16])
+def test_no_link_is_missed_within_a_large_tile(monkeypatch, threshold, at_once):
+    monkeypatch.setattr(set_similarity, "_SETS_AT_ONCE", at_once)
+    draw = random.Random(at_once)
+    templates = [draw.sample(range(60), draw.randrange(1, 16)) for _ in range(25)]
+    sets = {
+        node: {item for item in draw.choice(templates) if draw.random() < 0.85}
+        | set(draw.choices(range(150), k=node % 4))
+        for node in range(500)
+    }
+    expected = {group for group in all_pairs_groups(sets, threshold).values() if len(group) > 1}
+    assert len(expected) > 10
+    assert tile_groups(sets, threshold) == expected
+
+
+def test_sets_that_share_only_a_name_are_not_compared_each_with_each(monkeypatch):
+    similar, n_pairs = set_similarity._similar, []
+
+    def counting(sets, size, n_first, threshold):
+        n_pairs.append(n_first * len(sets))
+        return similar(sets, size, n_first, threshold)
+
+    monkeypatch.setattr(set_similarity, "_similar", counting)
+    sets = {node: {-1, *range(node // 2 * 9, node // 2 * 9 + 9)} for node in range(10_000)}
+    assert tile_groups(sets, Fraction(7, 10)) == {frozenset([node, node + 1]) for node in range(0, 10_000, 2)}
+    assert sum(n_pairs) < 200 * len(sets)
