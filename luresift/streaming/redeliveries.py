@@ -50,4 +50,4 @@ def start(
 
     messages = INBOX.stream(spark, inbox, whole_backlog=True)
     marked = with_recent_firsts(messages, F.col("arrived_at"), f"{window_minutes} minutes")
-    return run_batches(marked, process, output, interval)
+    return run_batches(marked, process, output, interval, bounded_state=True)

@@ -70,3 +70,13 @@ def test_state_stays_flat_and_a_row_of_an_ended_day_is_set_aside(spark, odd_dir,
     assert (n_ids, n_tallies) == ([24] * 4, [24, 25, 25, 25])
     fates = {fate: n_messages for fate, n_messages in closed_hours.close_day(spark, run.output).collect() if n_messages}
     assert fates == {"published": 4 * 24 - 1, "in_open_hour": 1, "straggler": 1}
+
+
+def test_a_session_of_many_partitions_gives_the_stream_one_state_store_per_core(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    run = Run(session, CASE, odd_dir, tmp_path)
+    run.land(BY_DAY[:5])
+    (query := run.start()).awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "40"
