@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luresift.functions.common import digest
+from luresift.functions.common import computed_once
 from luresift.functions.metrics import ratio
 from luresift.functions.patterns import DIGIT
 from luresift.operators.joins import lookup
@@ -24,29 +24,32 @@ MIN_SIMILARITY = Fraction(7, 10)
 
 
 def wording(processed: Column) -> Column:
-    """The distinct words of a cleaned text in code point order, without amounts, codes and others with a digit."""
+    """The distinct words of a cleaned text, joined in code point order, without amounts and others with a digit."""
     words = F.filter(F.array_distinct(F.split(processed, " ")), lambda word: (word != "") & ~word.rlike(DIGIT))
-    return F.sort_array(words)
+    return F.array_join(F.sort_array(words), " ")
+
+
+def words_of(joined: Column) -> Column:
+    """The words of a ``wording``."""
+    return F.array_remove(F.split(joined, " "), "")
 
 
 def families_of(rows: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """``(wording, family)`` for rows whose key ``wording`` stands for their ``items``. Families get any numbers."""
-    distinct = rows.groupBy("wording").agg(F.first("items").alias("items"))
+    """``(wording, family)`` for the distinct wordings of ``rows``. Families get any numbers."""
     # The checkpoint pins the numbers.
-    wordings = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    linked = wordings.drop("items").join(similar_groups(wordings, min_similarity), "node", "left")
+    wordings = materialize(rows.select("wording").distinct().withColumn("node", F.monotonically_increasing_id()))
+    sets = wordings.select("node", computed_once(words_of(F.col("wording"))).alias("items"))
+    linked = wordings.join(similar_groups(sets, min_similarity), "node", "left")
     return linked.select("wording", F.coalesce("component", "node").alias("family"))
 
 
 def with_family(labelled: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:
     """The rows with the number of their ``family`` in place of their text; see ``with_families``."""
-    words = F.col("items")
-    worded = with_processed(labelled).withColumn("items", wording(F.col("processed"))).drop("text", "processed")
-    # A row without words is filed under its id, which no wording equals as it has digits.
-    key = digest(F.when(F.size(words) > 0, F.array_join(words, " ")).otherwise(F.col("msg_id").cast("string")))
-    rows = materialize(worded.withColumn("wording", key))
-    family_of = families_of(rows, min_similarity)
-    return materialize(lookup(rows.drop("items"), family_of, ["wording"], row_id=["msg_id"]).drop("wording"))
+    worded = with_processed(labelled).withColumn("wording", computed_once(wording(F.col("processed"))))
+    # A row without words gets its id as its only one, which no other wording has, as it is made of digits.
+    key = F.when(F.col("wording") != "", F.col("wording")).otherwise(F.col("msg_id").cast("string"))
+    rows = materialize(worded.withColumn("wording", key).drop("text", "processed"))
+    return materialize(lookup(rows, families_of(rows, min_similarity), ["wording"], row_id=["msg_id"]).drop("wording"))
 
 
 def with_families(divided: DataFrame, min_similarity: Fraction = MIN_SIMILARITY) -> DataFrame:

@@ -12,10 +12,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luresift.functions.common import digest, utc_day
+from luresift.functions.common import utc_day
 from luresift.functions.metrics import is_clear_lead, ratio
 from luresift.functions.sender import sender_key
-from luresift.operators.families import MIN_SIMILARITY, families_of, wording
+from luresift.operators.families import MIN_SIMILARITY, families_of, wording, words_of
 from luresift.operators.joins import lookup
 from luresift.operators.messages import with_processed
 from luresift.operators.reviews import latest_decisions
@@ -35,10 +35,9 @@ def with_relatives(scored: DataFrame, labelled: DataFrame, min_similarity: Fract
     sender = sender_key(F.col("sender")).alias("sender_key")
     inbox = with_processed(scored).select("sms_id", sender, "arrived_at", "pred", "processed")
     corpus = with_processed(classified(labelled)).select("msg_id", "label", "processed")
-    worded = inbox.unionByName(corpus, allowMissingColumns=True).withColumn("items", wording(F.col("processed")))
-    rows = materialize(worded.withColumn("wording", digest(F.array_join("items", " "))))
-    related = lookup(rows, families_of(rows, min_similarity), ["wording"], row_id=["sms_id", "msg_id"])
-    return materialize(related.drop("wording"))
+    both = inbox.unionByName(corpus, allowMissingColumns=True)
+    rows = materialize(both.withColumn("wording", wording(F.col("processed"))))
+    return materialize(lookup(rows, families_of(rows, min_similarity), ["wording"], row_id=["sms_id", "msg_id"]))
 
 
 def describe_templates(related: DataFrame) -> DataFrame:
@@ -116,7 +115,8 @@ def _messages(related: DataFrame) -> DataFrame:
 
 def _patterns(messages: DataFrame, templates: DataFrame) -> DataFrame:
     """``(family, pattern)``. A mass mailing's words are counted before they move, and meet only one of its texts."""
-    holders = messages.select("family", F.explode("items").alias("word")).groupBy("family", "word").count()
+    held = messages.select("family", F.explode(words_of(F.col("wording"))).alias("word"))
+    holders = held.groupBy("family", "word").count()
     firsts = messages.join(templates.select(F.col("template_id").alias("sms_id"), "n_messages"), "sms_id")
     shown = F.when(2 * F.col("count") > F.col("n_messages"), F.col("word")).otherwise(_SLOT).alias("shown")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", shown)))["shown"], " ")
