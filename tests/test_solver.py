@@ -66,6 +66,21 @@ def test_many_times_the_rows_take_hardly_more_iterations(spark):
     assert iterations(60_000) <= 1.5 * iterations(3000)
 
 
+@pytest.mark.parametrize(("scam_wordings", "wrong_share", "most"), [(100, 0.02, 12), (1, 0.0, 30), (100, 0.5, 30)])
+def test_a_fit_takes_few_iterations_on_usual_lopsided_and_random_labels(spark, scam_wordings, wrong_share, most):
+    # Made-up messages: one of two hundred wordings and a number.
+    draw = random.Random(0)
+    wordings = [" ".join(f"w{draw.randrange(500)}" for _ in range(8)) for _ in range(200)]
+    labels = [int((at % 200 < scam_wordings) != (draw.random() < wrong_share)) for at in range(60_000)]
+    rows = [(at, f"{wordings[at % 200]} {draw.randrange(999)}", label, None) for at, label in enumerate(labels)]
+    given = set_of(spark, rows)
+    idf = given.vocabulary["idf"].to_numpy()
+    with solver_for(given.documents, given.features, idf, given.class_sizes, tasks=2) as solver:
+        solution = solver.minimise(training.DEFAULT_C, max_iterations=60)
+    assert solution.converged
+    assert solution.iterations <= most
+
+
 def test_texts_without_any_term_give_an_even_model(spark):
     rows = [(1, "", 0, None), (2, "!", 1, None), (3, "?", 1, None)]
     assert set_of(spark, rows).fit().intercept == pytest.approx(0, abs=1e-6)
