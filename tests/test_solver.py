@@ -6,12 +6,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from luresift.model import packed, training
+from luresift.model import alternatives, packed, training
 from luresift.model.solver import solver_for
 from luresift.model.vocabulary import as_documents
-from luresift.runtime import small_table
+from luresift.runtime import materialize, small_table
 from luresift.sources.tables import LABELLED
 from tests import brute_force, odd_rows
 
@@ -89,3 +90,21 @@ def test_texts_without_any_term_give_an_even_model(spark):
 def test_stopping_at_the_iteration_limit_warns(spark, caplog):
     set_of(spark, odd_rows.LABELLED).fit_each([2.0], max_iterations=2)
     assert "limit of 2 iterations" in caplog.text
+
+
+def test_contenders_need_no_cached_vectors_and_the_svm_is_as_good_as_that_of_spark_ml(spark):
+    everything = set_of(spark, odd_rows.LABELLED)
+    fitted = alternatives.fit_contenders(everything, max_forest_rows=40)
+    examples = materialize(everything.as_examples(everything.documents))
+    labels, weights, vectors = zip(*examples.collect(), strict=True)
+    dense, signs = np.array([vector.toArray() for vector in vectors]), 2 * np.array(labels) - 1
+
+    def objective(coefficients: np.ndarray, intercept: float) -> float:
+        return coefficients @ coefficients / 2 + np.maximum(1 - signs * (dense @ coefficients + intercept), 0) @ weights
+
+    point = np.array([row.coef for row in sorted(fitted.linear_svm.model.table().collect())])
+    usual = alternatives.spark_svm(everything, examples)
+    assert objective(point[:-1], point[-1]) < 1.02 * objective(usual.coefficients.toArray(), usual.intercept)
+    with_vectors = everything.documents.withColumn("features", everything.features.ml_vector())
+    predicted = PipelineModel(list(fitted[1:4])).transform(with_vectors).collect()
+    assert [row.linear_svm for row in predicted] == list(dense @ point[:-1] + point[-1] > 0)
