@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from itertools import accumulate
 
@@ -72,7 +73,10 @@ def _csv_content(spark: SparkSession, location: str) -> str | None:
 
 
 def _numbered(records: DataFrame) -> DataFrame:
-    """One task reads a file from start to end, so its records get consecutive slots, which need only a shift."""
+    """One task reads a file from start to end, so its records get consecutive slots, which need only a shift.
+
+    They are then dealt out anew, so that the number and sizes of the files do not limit the work on their texts.
+    """
     slot = F.monotonically_increasing_id().alias("slot")
     placed = materialize(records.select("*", F.col("_metadata.file_name").alias("file"), slot))
     # One row per file is collected here and broadcast below.
@@ -80,4 +84,7 @@ def _numbered(records: DataFrame) -> DataFrame:
     starts = accumulate((size for *_, size in extents), initial=0)
     shifts = [(file, start - lowest) for (file, lowest, _), start in zip(extents, starts, strict=False)]
     shifted = placed.join(F.broadcast(small_table(records.sparkSession, shifts, "file STRING, shift BIGINT")), "file")
-    return shifted.select((F.col("slot") + F.col("shift")).alias("msg_id"), *records.columns)
+    numbered = shifted.select((F.col("slot") + F.col("shift")).alias("msg_id"), *records.columns)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(sum(size for *_, size in extents) / (cores * _ROWS_PER_FILE))
+    return numbered.repartition(max(waves, 1) * cores, "msg_id")

@@ -128,6 +128,13 @@ def test_csv_records_are_numbered_in_file_order_so_that_repeats_split_evenly(spa
     assert first_per_text(curated_candidates(labelled)).where("text = 'twice'").first().label == 0
 
 
+def test_the_records_of_one_csv_file_are_shared_among_all_cores(spark, tmp_path):
+    (tmp_path / "all.csv").write_text("text,label,language\n" + "".join(f"text {at},1,\n" for at in range(1000)))
+    shares = read_corpus(spark, str(tmp_path)).rdd.glom().collect()
+    assert max(map(len, shares)) < 1.5 * 1000 / spark.sparkContext.defaultParallelism
+    assert sorted(row[:2] for share in shares for row in share) == [(at, f"text {at}") for at in range(1000)]
+
+
 def test_a_missing_export_names_the_corpus_job(spark, tmp_path):
     with pytest.raises(MissingInputError, match="build-corpus"):
         read_csv(spark, str(tmp_path / "absent"))
