@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from luresift.functions.common import choose
 from luresift.functions.metrics import is_clear_lead
 from luresift.functions.verdict import CLASS_NAMES
-from luresift.model.training import DEFAULT_C, training_sets
-from luresift.model.validation import folded_documents, leaving_one_out, out_of_fold_scores
+from luresift.model.training import DEFAULT_C, fit_models
+from luresift.model.validation import folded_documents, held_out_scores, leaving_one_out
 from luresift.operators.families import with_family
 from luresift.operators.joins import lookup
 from luresift.runtime import concurrently, materialize
@@ -30,7 +30,7 @@ def gather_evidence(labelled: DataFrame, c: float = DEFAULT_C) -> DataFrame:
     folded = folded_documents(labelled)
 
     def unseen_scores() -> DataFrame:
-        scored = out_of_fold_scores(folded, training_sets(folded, leaving_one_out()), c)
+        scored = held_out_scores(folded, fit_models(folded, leaving_one_out(), c))
         return materialize(scored.select("msg_id", "scam_prob"))
 
     members, scores = concurrently(labelled.sparkSession, [lambda: with_family(folded.drop("fold")), unseen_scores])

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from luresift.model import solver, training
+from luresift.model import label_audit, solver, training
 from luresift.model.vocabulary import as_documents, contenders
 from luresift.plans import training as queries
 from luresift.runtime import small_table
@@ -33,6 +33,11 @@ def optimum_without(*folds: int) -> brute_force.Logistic:
     return brute_force.fit([(text, label) for at, text, label, _ in ROWS if at // 20 + 1 not in folds])
 
 
+def unseen_probabilities() -> list[float]:
+    optima = [optimum_without(fold) for fold in range(1, 6)]
+    return [optima[at // 20].probability(text) for at, text, _, _ in ROWS]
+
+
 @pytest.fixture(autouse=True)
 def packings(monkeypatch) -> Mock:
     """Every set counts as large, and each call of the result stands for one packing of its documents."""
@@ -92,3 +97,9 @@ def test_training_from_csv_packs_its_rows_once_for_all_six_models(spark, tables,
     assert sorted(row[:4] for row in result) == ROWS
     optimum = brute_force.fit([(row.text, row.label) for row in result if row.split == "train"])
     assert max(abs(row.scam_prob - optimum.probability(row.text)) for row in result) < 1e-3
+
+
+def test_the_label_audit_packs_its_rows_once(spark, packings):
+    evidence = label_audit.gather_evidence(small_table(spark, ROWS, LABELLED.schema)).orderBy("msg_id").collect()
+    assert packings.call_count == 1
+    assert [row.scam_prob for row in evidence] == pytest.approx(unseen_probabilities(), abs=1e-3)
