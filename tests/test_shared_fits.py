@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from luresift.model import label_audit, solver, training
+from luresift.model import label_audit, solver, training, validation
+from luresift.model.scoring import model_from_table
 from luresift.model.vocabulary import as_documents, contenders
 from luresift.plans import training as queries
 from luresift.runtime import small_table
-from luresift.sources.tables import LABELLED
+from luresift.sources.tables import LABELLED, MODEL_TERMS
 from tests import brute_force
 from tests.support import write_rows
 
@@ -103,3 +105,12 @@ def test_the_label_audit_packs_its_rows_once(spark, packings):
     evidence = label_audit.gather_evidence(small_table(spark, ROWS, LABELLED.schema)).orderBy("msg_id").collect()
     assert packings.call_count == 1
     assert [row.scam_prob for row in evidence] == pytest.approx(unseen_probabilities(), abs=1e-3)
+
+
+def test_confidence_intervals_pack_their_rows_once(spark, packings):
+    always_scam = model_from_table(small_table(spark, [(0, "intercept", "", 1.0, 1.0)], MODEL_TERMS.schema))
+    folded = validation.folded_documents(small_table(spark, ROWS, LABELLED.schema))
+    intervals = validation.intervals_against(folded, always_scam).collect()
+    assert packings.call_count == 1
+    cells = Counter(4 * row[2] + 2 + (prob > 0.5) for row, prob in zip(ROWS, unseen_probabilities(), strict=True))
+    assert {tuple(row.cells) for row in intervals} == {tuple(cells[number] for number in range(8))}
