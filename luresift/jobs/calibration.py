@@ -10,11 +10,11 @@ from luresift.functions.verdict import risk_band
 from luresift.jobs.reporting import log_table
 from luresift.model.calibration import CALIBRATED, RAW, brier_scores, fit_calibration, reliability
 from luresift.model.stages import ScamModel, TextCleaner, load_pipeline, publish_pipeline
-from luresift.model.training import DEFAULT_C, training_sets
-from luresift.model.validation import folded_documents, leaving_one_out, out_of_fold_scores
+from luresift.model.training import DEFAULT_C, fit_models
+from luresift.model.validation import folded_documents, held_out_scores, leaving_one_out
 from luresift.operators.messages import once_per_message
 from luresift.operators.reviews import latest_decisions
-from luresift.runtime import concurrently, materialize
+from luresift.runtime import materialize
 from luresift.sources.corpus_csv import read_corpus
 from luresift.sources.tables import INBOX, REVIEWS
 from luresift.sources.versions import publish
@@ -27,13 +27,8 @@ def calibrate(spark: SparkSession, corpus: str, model: str, output: str, c: floa
     returns it: each labelled row's score by the model that did not see it, before and after calibration.
     """
     folded = folded_documents(read_corpus(spark, corpus).select("msg_id", "text", "label"))
-    everything, *folds = training_sets(folded, [F.lit(True), *leaving_one_out()])
-
-    def unseen_scores() -> DataFrame:
-        scored = out_of_fold_scores(folded, folds, c)
-        return materialize(scored.select("msg_id", "label", F.col("scam_prob").alias(RAW)))
-
-    classifier, scored = concurrently(spark, [lambda: everything.fit(c), unseen_scores])
+    classifier, *folds = fit_models(folded, [F.lit(True), *leaving_one_out()], c)
+    scored = materialize(held_out_scores(folded, folds).select("msg_id", "label", F.col("scam_prob").alias(RAW)))
     calibration = fit_calibration(scored)
     stages = [TextCleaner(), ScamModel(classifier, c=c, probabilityCol=RAW), calibration]
     publish_pipeline(spark, PipelineModel(stages), model)

@@ -114,3 +114,11 @@ def test_confidence_intervals_pack_their_rows_once(spark, packings):
     assert packings.call_count == 1
     cells = Counter(4 * row[2] + 2 + (prob > 0.5) for row, prob in zip(ROWS, unseen_probabilities(), strict=True))
     assert {tuple(row.cells) for row in intervals} == {tuple(cells[number] for number in range(8))}
+
+
+def test_cross_validation_packs_its_rows_once(spark, tables, packings):
+    folds = sorted(queries.cross_validate_f1(spark, tables).collect())
+    assert packings.call_count == 1
+    cells = Counter((at // 20, 2 * ROWS[at][2] + (prob > 0.5)) for at, prob in enumerate(unseen_probabilities()))
+    expected = [[cells[fold, cell] for cell in range(4)] for fold in range(5)]
+    assert [[row.tn, row.fp, row.fn, row.tp] for row in folds] == expected
