@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from luresift.functions.red_flags import RED_FLAGS
 from luresift.functions.verdict import prediction
-from luresift.model.training import training_sets
-from luresift.model.validation import folded_documents, leaving_one_out, out_of_fold_scores
+from luresift.model.training import fit_models
+from luresift.model.validation import folded_documents, held_out_scores, leaving_one_out
 from luresift.operators.evaluation import measure
 from luresift.operators.splits import FOLDS, SEED
-from luresift.runtime import concurrently, materialize
+from luresift.runtime import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -33,9 +33,8 @@ def stack(labelled: DataFrame) -> DataFrame:
     flag_values = F.array(*(flag.raised(F.col("text")).cast("double") for flag in RED_FLAGS))
     folded = folded_documents(labelled, flag_values=flag_values)
     held_out = folded.where(F.col("fold") == FOLDS)
-    training, *inner = training_sets(folded, [F.col("fold") < FOLDS, *leaving_one_out(FOLDS - 1)])
-    fits = [training.fit, lambda: out_of_fold_scores(folded, inner)]
-    base, unseen_scores = concurrently(folded.sparkSession, fits, training.fits_at_once)
+    base, *inner = fit_models(folded, [F.col("fold") < FOLDS, *leaving_one_out(FOLDS - 1)])
+    unseen_scores = held_out_scores(folded, inner)
     # The trees sample their split points by position, so a fixed row order makes them repeatable.
     unordered = _with_tree_features(unseen_scores).select("msg_id", "label", "features")
     examples = materialize(unordered.repartition("msg_id").sortWithinPartitions("msg_id"))

@@ -122,3 +122,10 @@ def test_cross_validation_packs_its_rows_once(spark, tables, packings):
     cells = Counter((at // 20, 2 * ROWS[at][2] + (prob > 0.5)) for at, prob in enumerate(unseen_probabilities()))
     expected = [[cells[fold, cell] for cell in range(4)] for fold in range(5)]
     assert [[row.tn, row.fp, row.fn, row.tp] for row in folds] == expected
+
+
+def test_stacking_packs_its_rows_once_for_the_base_and_the_inner_models(spark, tables, packings):
+    stacked, optimum = sorted(queries.stacked_boosted_model(spark, tables).collect()), optimum_without(5)
+    assert packings.call_count == 1
+    expected = [optimum.probability(text) for _, text, _, _ in ROWS[80:]]
+    assert [row.base_prob for row in stacked] == pytest.approx(expected, abs=1e-3)
