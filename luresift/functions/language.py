@@ -51,7 +51,8 @@ def _first_script(text: Column, mixed_names: Mapping[str, str], at_least: int) -
         F.when(uses_script(text, language, at_least), F.when(with_latin, mixed).otherwise(language))
         for language, mixed in mixed_names.items()
     )
-    return F.coalesce(*found, F.lit(ENGLISH))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, ENGLISH).otherwise(F.coalesce(*found, F.lit(ENGLISH)))
 
 
 def corpus_language(text: Column) -> Column:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
+from string import ascii_letters
 
 from luresift.functions.text import WORD_CHARACTERS
 
@@ -17,10 +20,11 @@ _NOT_AFTER_WORD = f"(?<![{WORD_CHARACTERS}{_ASTRAL_DIGIT}])"
 
 # The characters beyond ASCII that equal an ASCII letter when case is ignored.
 _CASE_TWINS = {
-    "i": "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}-\N{LATIN SMALL LETTER DOTLESS I}",
+    "i": "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{LATIN SMALL LETTER DOTLESS I}",
     "k": "\N{KELVIN SIGN}",
     "s": "\N{LATIN SMALL LETTER LONG S}",
 }
+CASE_TWINS = "".join(_CASE_TWINS.values())
 
 
 def _in_any_case(letters: Iterable[str]) -> str:
@@ -47,3 +51,26 @@ def phrase_pattern(pattern: str) -> str:
     """
     body = pattern.removeprefix(r"\b").replace(r"\b", f"(?:(?![{WORD_CHARACTERS}])|{_NOT_AFTER_WORD})")
     return f"{quick_reject(pattern)}(?iud){_NOT_AFTER_WORD}{body}"
+
+
+def phrase_openings(pattern: str) -> list[str]:
+    """The plain letters with which the alternatives of a phrase begin, leaving out those after a gap."""
+    leading = re.sub(r"}(?:\\b)?\([a-z|]+\)", "}", pattern)
+    return re.findall("[(|]+([a-z]*)(?![?*{])", leading)
+
+
+def word_openings(openings: Iterable[str]) -> str:
+    """A pattern whose successive matches hold, as group 1, the ``openings`` that begin a run of ASCII letters.
+
+    It ignores the case of ASCII letters only, and ends on empty groups. Striding from word to word costs a fraction
+    of a search at every position, and atomic groups keep the stack flat. Spelled-out letters test faster than ranges.
+    """
+    groups = groupby(sorted(set(openings)), key=itemgetter(0))
+    wanted = "|".join(f"{head}(?:{'|'.join(opening[1:] for opening in group)})" for head, group in groups)
+    gap = f"[^{ascii_letters}]*"
+    return rf"\G(?>{gap})(?>[{ascii_letters}]+{gap})*?((?i){wanted}|\z)"
+
+
+def skip_to(characters: str) -> str:
+    """A prefix that tries a pattern only where one of ``characters`` stands, for tests of whether it matches."""
+    return rf"\A(?>[^{characters}]*)(?>[{characters}][^{characters}]*)*?"

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from luresift.functions.common import strings_where
 from luresift.functions.contacts import LINK, PHONE
-from luresift.functions.patterns import phrase_pattern
+from luresift.functions.patterns import CASE_TWINS, phrase_openings, phrase_pattern, skip_to, word_openings
 
 # The wording that raises each phrase flag. Stems such as "suspend" match only as whole words.
 PHRASES = {
@@ -34,6 +35,11 @@ PHRASES = {
 
 _PATTERNS = {name: phrase_pattern(phrase) for name, phrase in PHRASES.items()} | {"phone": PHONE, "url": LINK}
 
+# The same patterns for when it matters only whether they match, not where.
+_TESTS = _PATTERNS | {"phone": skip_to("6-9") + PHONE, "url": skip_to("bhtwBHTW") + LINK}
+
+_OPENINGS = {name: phrase_openings(phrase) for name, phrase in PHRASES.items()}
+
 
 @dataclass(frozen=True)
 class RedFlag:
@@ -47,7 +53,7 @@ class RedFlag:
 
     def raised(self, text: Column) -> Column:
         """Whether ``text`` raises the flag; false for a null text."""
-        return text.isNotNull() & text.rlike(_PATTERNS[self.name])
+        return text.isNotNull() & text.rlike(_TESTS[self.name])
 
     def match(self, text: Column) -> Column:
         """The words that raise the flag, spelled as in ``text``; null if there are none."""
@@ -73,8 +79,14 @@ FLAG_BY_NAME = {flag.name: flag for flag in RED_FLAGS}
 
 
 def raised_flags(text: Column) -> Column:
-    """The names of the flags that ``text`` raises, in checklist order; empty for a null text."""
-    return strings_where((flag.raised(text), flag.name) for flag in RED_FLAGS)
+    """The names of the flags that ``text`` raises, in checklist order; empty for a null text.
+
+    One scan finds the words that can open any phrase, and a phrase is searched for only if one of its own is there.
+    """
+    opened = F.array_join(F.regexp_extract_all(text, F.lit(word_openings(chain(*_OPENINGS.values()))), 1), "")
+    has_twin = reduce(or_, map(text.contains, CASE_TWINS))
+    possible = {name: has_twin | opened.rlike(f"(?i){'|'.join(words)}") for name, words in _OPENINGS.items()}
+    return strings_where((possible.get(flag.name, F.lit(True)) & flag.raised(text), flag.name) for flag in RED_FLAGS)
 
 
 def any_flag(text: Column) -> Column:
